@@ -23,11 +23,11 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.get(F.flatten(complete), 0)
 
 
-def has_json_type(value: Column, type_name: str) -> Column:
-    """Whether a variant is an 'OBJECT', an 'ARRAY' or a 'STRING'; null for null."""
-    return F.schema_of_variant(value).startswith(type_name)
+def json_type(value: Column) -> Column:
+    """The type of a variant, such as 'OBJECT', 'ARRAY', 'STRING' or, for JSON's null, 'VOID'; null if absent."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
 
 
-def records_json(records: Column) -> Column:
-    """A list of structs as a JSON array, with null fields kept."""
-    return F.to_json(records, {"ignoreNullFields": "false"})
+def to_json_with_nulls(value: Column) -> Column:
+    """A struct or a list of structs as JSON. Null fields are kept, which Spark would leave out."""
+    return F.to_json(value, {"ignoreNullFields": "false"})

@@ -6,7 +6,7 @@ carry a label, such as a batch number; writing a label again does nothing, which
 A table has one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -15,96 +15,100 @@ from pyspark.sql.types import StructType
 
 from sprintgauge.sources import files
 
+VERSION = "_version"
 _MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One finished write. It either `replaces` all earlier rows or adds to them."""
+    """One finished write. It either `replaces` all earlier content or adds to it."""
 
     number: int
+    folder: str
     replaces: bool
     label: str
 
 
-class StoredTable:
-    """A table that jobs replace or append to. With a declared `schema` it reads as empty until then."""
+class VersionedFolder:
+    """The numbered writes under one location."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make these rows the table's whole content."""
-        self._write(rows, "replace", label)
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows to the table."""
-        self._write(rows, "append", label)
-
-    def read(self, label: str | None = None) -> DataFrame:
-        """The table's rows: now, or just after the write with the given label."""
-        return self.read_versions(self.live_versions(label)).drop("_version")
-
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [version.label for version in self.versions() if version.label]
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
         found = []
-        for path in files.find(self.spark, self.location, f"_version=*/{_MARKER}.*"):
-            folder, marker = path.split("/")[-2:]
+        for path in files.find(self.spark, self.location, f"{VERSION}=*/{_MARKER}.*"):
+            folder, marker = path.rsplit("/", 1)
             _, mode, label = marker.split(".", 2)
-            found.append(Version(_number_of(folder), mode == "replace", unquote(label)))
+            found.append(Version(int(_value_of(folder)), folder, mode == "replace", unquote(label)))
         return sorted(found)
 
-    def live_versions(self, label: str | None = None) -> list[Version]:
-        """The writes that make up the content. Housekeeping may remove the data files of older ones."""
+    def live_versions(self) -> list[Version]:
+        """The writes that make up the present content: the last replacement and all that follow it."""
         live: list[Version] = []
         for version in self.versions():
             live = [version] if version.replaces else [*live, version]
-            if version.label == label:
-                return live
-        if label is not None:
-            raise FileNotFoundError(f"{self.location} has no write labelled {label!r}")
         return live
 
-    def read_versions(self, versions: Iterable[Version]) -> DataFrame:
-        """The rows of the given writes, with each one's number in `_version`."""
-        return self._read_folders([self.folder_of(version.number) for version in versions])
+    def labels(self) -> list[str]:
+        """The labels of all finished writes, oldest first."""
+        return [version.label for version in self.versions() if version.label]
+
+    def add_version(self, write: Callable[[str], None], replaces: bool, label: str = "") -> None:
+        """Have `write` fill a new folder, then mark it finished. Folders of failed writes are passed over."""
+        if label and label in self.labels():
+            return
+        taken = [int(_value_of(folder)) for folder in files.find(self.spark, self.location, f"{VERSION}=*")]
+        folder = f"{self.location}/{VERSION}={max(taken, default=0) + 1}"
+        write(folder)
+        mode = "replace" if replaces else "append"
+        files.touch(self.spark, f"{folder}/{_MARKER}.{mode}.{quote(label, safe='')}")
+
 
-    def folder_of(self, number: int) -> str:
-        """The plain Parquet folder of one write."""
-        return f"{self.location}/_version={number}"
+class _ParquetVersions(VersionedFolder):
+    """Versions that hold rows. With a declared `schema`, a table that was never written reads as empty."""
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+        super().__init__(spark, location)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, with the number of their write in `VERSION`."""
         if not folders and self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.location}")
         reader = self.spark.read.option("basePath", self.location) if folders else self.spark.read
         if self.schema is not None:
-            reader = reader.schema(StructType(list(self.schema)).add("_version", "integer"))
+            reader = reader.schema(StructType(list(self.schema)).add(VERSION, "integer"))
         return reader.parquet(*map(files.literal_path, folders))
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        if label and label in self.labels():
-            return
-        folder = self._next_folder()
-        self.schema = self.schema or rows.schema
-        rows.select(*self.schema.names).write.parquet(folder)
-        self._commit(folder, mode, label)
 
-    def _next_folder(self) -> str:
-        """A folder after all existing ones, those of unfinished writes included."""
-        taken = map(_number_of, files.find(self.spark, self.location, "_version=*"))
-        return self.folder_of(max(taken, default=0) + 1)
+class StoredTable(_ParquetVersions):
+    """A table that jobs replace as a whole or append to."""
 
-    def _commit(self, folder: str, mode: str, label: str = "") -> None:
-        files.touch(self.spark, f"{folder}/{_MARKER}.{mode}.{quote(label, safe='')}")
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make these rows the table's whole content."""
+        self.add_version(self._in_schema(rows).write.parquet, True, label)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows to the table."""
+        self.add_version(self._in_schema(rows).write.parquet, False, label)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add those of the rows whose keys, which must be unique and not null, the table lacks."""
+        self.append(self._in_schema(rows).join(self.read(), list(keys), "left_anti"))
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change what the returned frame holds."""
+        return self.read_folders([version.folder for version in self.live_versions()]).drop(VERSION)
+
+    def _in_schema(self, rows: DataFrame) -> DataFrame:
+        self.schema = self.schema or rows.schema
+        return rows.select(*self.schema.names)
 
 
-class PartitionedTable(StoredTable):
+class PartitionedTable(_ParquetVersions):
     """A table in which each write replaces some partitions, such as run dates, and keeps the others.
 
     Partition values become folder names, so they must be dates, numbers or plain words.
@@ -116,29 +120,28 @@ class PartitionedTable(StoredTable):
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence[object]]) -> None:
         """Replace the listed partitions by these rows. One that gets no rows becomes empty."""
-        folder = self._next_folder()
-        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder)
-        for values in partitions:
-            steps = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
-            files.make_folder(self.spark, "/".join((folder, *steps)))
-        self._commit(folder, "append")
-
-    def partitions(self, label: str | None = None) -> dict[tuple[str, ...], str]:
-        """The current folder of each partition, by the partition's values as text."""
-        depth = len(self.partition_by)
-        live = {version.number for version in self.live_versions(label)}
-        pattern = "/".join(f"{name}=*" for name in ("_version", *self.partition_by))
-        found = (path.split("/")[-depth - 1 :] for path in files.find(self.spark, self.location, pattern))
+
+        def write(folder: str) -> None:
+            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder)
+            for values in partitions:
+                steps = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
+                files.make_folder(self.spark, "/".join((folder, *steps)))
+
+        self.add_version(write, replaces=False)
+
+    def partitions(self) -> dict[tuple[str, ...], str]:
+        """The newest folder of each partition, by the partition's values as text."""
+        pattern = "/".join(f"{name}=*" for name in self.partition_by)
         return {
-            tuple(step.partition("=")[2] for step in steps): "/".join((self.location, version, *steps))
-            for version, *steps in sorted(found, key=lambda path: _number_of(path[0]))
-            if _number_of(version) in live
+            tuple(map(_value_of, folder.removeprefix(f"{version.folder}/").split("/"))): folder
+            for version in self.versions()
+            for folder in files.find(self.spark, version.folder, pattern)
         }
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """The newest write of every partition."""
-        return self._read_folders(list(self.partitions(label).values())).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change what the returned frame holds."""
+        return self.read_folders(list(self.partitions().values())).select(*self.schema.names)
 
 
-def _number_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _value_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
