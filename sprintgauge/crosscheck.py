@@ -7,7 +7,7 @@ own names. A comment `-- uses: a, b` lets it read the results of other statement
 import re
 from pathlib import Path
 
-_STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def crosscheck_sql(name: str) -> str:
@@ -19,7 +19,7 @@ def crosscheck_sql(name: str) -> str:
 
 
 def _gather(name: str, steps: dict[str, str]) -> None:
-    text = _STATEMENTS[name].read_text(encoding="utf-8")
+    text = STATEMENTS[name].read_text(encoding="utf-8")
     for used in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for other in used.split(", "):
             _gather(other, steps)

@@ -1,9 +1,10 @@
 """Completion in points, measured over the distinct states that work has been in.
 
 These measures keep superseded snapshots: an issue counts once for each state it has had, and once for
-each different plan row of its assignee. With `latest_only`, only its newest state counts.
+each different plan row of its assignee. With `latest_only`, it counts once per manager, in its newest state.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,7 @@ from pyspark.sql import functions as F
 
 from sprintgauge.functions.lists import or_empty, ordered_list
 from sprintgauge.functions.measures import OVERALLOCATED
-from sprintgauge.operators.capacity import (
-    PLANNED_ROW_COLUMNS,
-    SEAT,
-    plan_entries,
-    with_team_capacity,
-)
+from sprintgauge.operators.capacity import REPORTING_LINE, SEAT, plan_entries, seat_capacity, with_team_capacity
 from sprintgauge.operators.joins import join_on
 from sprintgauge.operators.snapshots import (
     exclude_backlog,
@@ -29,7 +25,8 @@ from sprintgauge.operators.snapshots import (
 from sprintgauge.operators.workload import allocate_members, judge_teams, summarize_work
 from sprintgauge.settings import DEFAULTS, Settings
 
-_STATE = ("member_id", *(name for name in PLANNED_ROW_COLUMNS if name not in ("snapshot_id", "manager", "capacity")))
+_WORK_STATE = ("assignee", "email", "points", "status", "done")
+_ISSUE_DETAILS = ("issue_key", "member_id", "sprint_start_date", "sprint_end_date", "priority", "issue_type", "created")
 
 
 def issue_states(
@@ -39,8 +36,8 @@ def issue_states(
 
     Both sides lose their repeats before the join, which leaves none to remove after it.
     """
-    work = _sprint_work(snapshots, sprints, settings, latest_only).select(*_STATE).distinct()
-    return join_on(work, plan_entries(plan, sprints).distinct(), SEAT)
+    work = _sprint_work(snapshots, sprints, settings, latest_only).select(*SEAT, *_WORK_STATE, *_ISSUE_DETAILS)
+    return join_on(work.distinct(), _plan_variants(plan, sprints, REPORTING_LINE, latest_only), SEAT)
 
 
 def points_performance(
@@ -51,12 +48,12 @@ def points_performance(
     A state here leaves out the issue and the sprint, so issues with equal points and status merge.
     With `latest_only` they stay apart.
     """
-    state = ["assignee", "email", "points", "status", "done", *(["issue_key"] if latest_only else [])]
-    work = named_only(_sprint_work(snapshots, sprints, settings, latest_only), "assignee")
-    entries = plan_entries(plan, sprints).where(F.col("manager").isNotNull())
-    states = join_on(work.select(*SEAT, *state).distinct(), entries.select(*SEAT, "manager", "capacity").distinct(), SEAT)
-    if not latest_only:
-        states = states.drop(*SEAT).distinct()
+    work = named_only(_sprint_work(snapshots, sprints, settings, latest_only), "assignee").select(*SEAT, *_WORK_STATE)
+    entries = _plan_variants(plan.where(F.col("manager").isNotNull()), sprints, ["manager"], latest_only)
+    if latest_only:
+        states = join_on(work, entries, SEAT)
+    else:
+        states = join_on(work.distinct(), entries, SEAT).drop(*SEAT).distinct()
     return allocate_members(states, settings).select(
         "manager",
         F.col("individual_name").alias("assignee"),
@@ -98,3 +95,10 @@ def score_teams(states: DataFrame, settings: Settings = DEFAULTS, plan: DataFram
 def _sprint_work(snapshots: DataFrame, sprints: DataFrame, settings: Settings, latest_only: bool) -> DataFrame:
     work = in_sprints(exclude_backlog(snapshots, settings), sprints)
     return with_person(with_progress(latest_snapshot(work) if latest_only else work, settings))
+
+
+def _plan_variants(plan: DataFrame, sprints: DataFrame, line: Sequence[str], latest_only: bool) -> DataFrame:
+    entries = plan_entries(plan, sprints)
+    if latest_only:
+        return seat_capacity(entries, [*SEAT, "manager"])
+    return entries.select(*SEAT, *line, "capacity").distinct()

@@ -20,7 +20,7 @@ def stream_current_issues(
     table = current_issues_table(spark, job.output)
     newest = F.max_by(F.struct(*table.columns), F.struct(*SNAPSHOT_ORDER))
     snapshots = job.read(source, "issue_snapshots", table.columns)
-    job.run(snapshots.groupBy("issue_key").agg(newest.alias("newest")).select("newest.*"), table.upsert)
+    job.mirror(snapshots.groupBy("issue_key").agg(newest.alias("newest")).select("newest.*"), table)
     return table.read()
 
 

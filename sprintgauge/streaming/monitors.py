@@ -36,7 +36,7 @@ def stream_extraction_volume(
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    job.run(volume, table.upsert)
+    job.mirror(volume, table)
     return table.read()
 
 
@@ -57,7 +57,7 @@ def stream_model_health(
         )
         .withColumns({"window_start": F.col("window.start"), "failure_share": F.col("failures") / F.col("calls")})
     )
-    job.run(health, table.upsert)
+    job.mirror(health, table)
     return table.read()
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sprintgauge.sources import files
+from sprintgauge.sources.keyed_table import KeyedTable
 from sprintgauge.sources.readers import Source, TableSource, conform, load, locate, map_columns, read_table
 from sprintgauge.sources.schemas import SCHEMAS
 from sprintgauge.sources.tables import VersionedFolder
@@ -69,6 +70,18 @@ class StreamJob:
         finally:
             query.stop()
 
+    def mirror(self, aggregate: DataFrame, table: KeyedTable) -> None:
+        """Run a streaming aggregation, keeping a table equal to it."""
+
+        def write_batch(rows: DataFrame, label: str) -> None:
+            if label in table.log.labels():
+                # Spark saves the aggregation's state only while a batch is read, so a retry must read it too.
+                rows.write.format("noop").mode("append").save()
+            else:
+                table.upsert(rows, label)
+
+        self.run(aggregate, write_batch)
+
     def _watch(self, stored: TableSource, present: DataFrame) -> DataFrame:
         per_batch = self.options.files_per_batch or math.ceil(len(present.inputFiles()) / self.options.batches)
         reader = self.spark.readStream.format(stored.format).schema(present.schema).options(**stored.options)
