@@ -1,23 +1,22 @@
 """Compact tables derived from the snapshots, so that readers need not rescan their whole history."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintgauge.functions.dates import moment
 from sprintgauge.operators.changes import state_periods
 from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, SNAPSHOT_ORDER
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_snapshots
 from sprintgauge.sources.tables import StoredTable
-from sprintgauge.sources.workspace import output_folder
+from sprintgauge.sources.workspace import output_folder, stage
 
 _NEWEST = (*SNAPSHOT_ORDER, "status", "backlog", "member_id", "story_points")
 _ISSUE_STATES = """
     issue_key string, sprint_name string, snapshot_id bigint, execution_timestamp timestamp_ntz, status string,
     backlog string, member_id string, story_points string, first_seen timestamp_ntz, snapshots bigint,
-    batch_counts array<struct<batch: string, snapshots: bigint>>
+    batch_counts array<struct<batch: date, snapshots: bigint>>
 """
 
 
@@ -27,13 +26,15 @@ def current_issues_merge(spark: SparkSession, source: Source, output: str | None
     Each merge is recorded with the month's row count. A later run takes up only the months that are
     new, were interrupted, or have grown since.
     """
-    snapshots = read_snapshots(spark, source)
+    batch = F.col("batch")
+    snapshots = read_snapshots(spark, source).withColumn("batch", F.trunc(F.to_date("loaded_at"), "month"))
     table = issue_state_table(spark, output_folder(spark, output))
+    labels = {month: f"{month:%Y-%m}-with-{rows}-rows" for month, rows in snapshots.groupBy(batch).count().collect()}
     merged = table.labels()
-    months = snapshots.groupBy(F.trunc(F.to_date("loaded_at"), "month")).count().collect()
-    for month, rows in sorted(months):
-        if (label := f"{month:%Y-%m}-with-{rows}-rows") not in merged:
-            table.replace(merge_batch(table.read(), _loaded_in(snapshots, month), f"{month:%Y-%m}"), label)
+    if pending := sorted(month for month, label in labels.items() if label not in merged):
+        summaries = stage(_summarize_batches(snapshots.where(batch.isin(pending))), "batch")
+        for month in pending:
+            table.replace(merge_batch(table.read(), summaries.where(batch == month), month), labels[month])
     return table.read().drop("batch_counts")
 
 
@@ -42,21 +43,18 @@ def issue_state_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/issue_states", _ISSUE_STATES)
 
 
-def merge_batch(states: DataFrame, snapshots: DataFrame, batch: str) -> DataFrame:
-    """The issue states after a batch of snapshots. A late, older snapshot never overwrites a newer one.
+def merge_batch(states: DataFrame, summary: DataFrame, batch: date) -> DataFrame:
+    """The issue states after one summarized batch. A late, older snapshot never overwrites a newer one.
 
     Snapshots are counted per batch, so merging a batch again replaces its count instead of adding to it.
-    Copies of a snapshot must be in the same batch, as they are when batches go by time of first arrival.
+    Copies of a snapshot share its time of first arrival, and so are never in different batches.
     """
-    newest = F.struct(*_NEWEST)
-    count = F.struct(F.lit(batch).alias("batch"), F.count_distinct("snapshot_id").alias("snapshots"))
-    arriving = snapshots.groupBy(*ISSUE_IN_SPRINT).agg(
-        F.max(newest).alias("newest"), F.min("execution_timestamp").alias("first_seen"), F.array(count).alias("counts")
-    )
+    arriving = summary.select(*ISSUE_IN_SPRINT, "newest", "first_seen", F.array(F.struct("batch", "snapshots")))
     other_batches = F.filter("batch_counts", lambda entry: entry["batch"] != batch)
     in_all = F.aggregate("batch_counts.snapshots", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
     return (
-        arriving.union(states.select(*ISSUE_IN_SPRINT, newest, "first_seen", other_batches))
+        states.select(*ISSUE_IN_SPRINT, F.struct(*_NEWEST).alias("newest"), "first_seen", other_batches.alias("counts"))
+        .union(arriving)
         .groupBy(*ISSUE_IN_SPRINT)
         .agg(
             F.max("newest").alias("newest"),
@@ -76,8 +74,10 @@ def issue_state_history(
     return table.read()
 
 
-def _loaded_in(snapshots: DataFrame, month: date) -> DataFrame:
-    """One month's arrivals, selected by a range so that a source can skip the files of other months."""
-    start = datetime.combine(month, time())
-    end = (start + timedelta(days=32)).replace(day=1)
-    return snapshots.where((F.col("loaded_at") >= moment(start)) & (F.col("loaded_at") < moment(end)))
+def _summarize_batches(snapshots: DataFrame) -> DataFrame:
+    """One row per batch, issue and sprint, so that a single scan serves any number of merges."""
+    return snapshots.groupBy("batch", *ISSUE_IN_SPRINT).agg(
+        F.max(F.struct(*_NEWEST)).alias("newest"),
+        F.min("execution_timestamp").alias("first_seen"),
+        F.count_distinct("snapshot_id").alias("snapshots"),
+    )

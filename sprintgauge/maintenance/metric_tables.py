@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from sprintgauge.functions.dates import moment
 from sprintgauge.operators.capacity import eligible_snapshots, plan_entries, planned_rows
-from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.joins import KeyList, join_on
 from sprintgauge.operators.snapshots import (
     ISSUE_IN_SPRINT,
     active_sprints,
-    in_sprints,
     latest_snapshot,
     newest_first,
     sprints_of,
@@ -51,10 +50,10 @@ def sprint_metrics_refresh(
     snapshots, plan, active = read_active(spark, source, settings)
     is_new = F.col("loaded_at") >= moment(loaded_since or settings.as_of - timedelta(days=1))
 
-    def measure(rows: DataFrame, sprints: DataFrame) -> DataFrame:
+    def measure(rows: DataFrame, sprints: KeyList) -> DataFrame:
         return measure_sprints(planned_rows(rows, plan, sprints, settings), plan, settings)
 
-    touched = sprints_of(in_sprints(snapshots.where(is_new), active))
+    touched = sprints_of(active.keep(snapshots.where(is_new).select("sprint_name").distinct()))
     fresh = measure(snapshots, touched)
     table = KeyedTable(spark, f"{output_folder(spark, output)}/sprint_metrics", fresh.schema, ["sprint_name"])
     if not table.log.versions():
@@ -62,8 +61,8 @@ def sprint_metrics_refresh(
         table.upsert(measure(earlier, active_sprints(earlier, settings.as_of)))
 
     before = table.read()
-    ended = join_on(before.select("sprint_name"), active, ["sprint_name"], "left_anti")
-    table.reconcile(fresh, sprints_of(touched.union(ended)))
+    ended = active.exclude(before.select("sprint_name"))
+    table.reconcile(fresh, sprints_of(touched.values.union(ended)))
     return _movements(before, table.read())
 
 

@@ -27,7 +27,7 @@ def plan_sheet_load(spark: SparkSession, source: Source, output: str | None = No
     Accepted rows go to `plan_revisions` along with their origin, and faulty lines to `sheet_quarantine`.
     Known lines add no rows.
     """
-    lines = materialize(judge_sheet_lines(read_table(spark, source, "plan_sheet_lines")))
+    lines = materialize(parse_sheet_lines(read_table(spark, source, "plan_sheet_lines")))
     output, origin = output_folder(spark, output), ["line_id", "file_name"]
     accepted = lines.where(F.col("verdict") == "ok").select(*PLAN.names, *origin, "uploaded_at")
     faulty = lines.where(F.col("verdict").isin(*FAULTS)).select(*origin, "raw_line", "verdict")
@@ -38,14 +38,14 @@ def plan_sheet_load(spark: SparkSession, source: Source, output: str | None = No
 
 def capacity_plan_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge the uploaded revisions into the plan, and store the whole result as `capacity_plan`."""
-    lines = judge_sheet_lines(read_table(spark, source, "plan_sheet_lines"))
+    lines = parse_sheet_lines(read_table(spark, source, "plan_sheet_lines"))
     revisions = materialize(lines.drop("raw_line")).where(F.col("verdict") == "ok")
     table = StoredTable(spark, f"{output_folder(spark, output)}/capacity_plan")
     table.replace(merge_revisions(read_plan(spark, source), revisions))
     return table.read()
 
 
-def judge_sheet_lines(lines: DataFrame) -> DataFrame:
+def parse_sheet_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `verdict` and, if that is 'ok', the plan's columns."""
     terminated = F.concat("raw_line", F.lit(","))
     first, sprint, capacity = (F.get("cells", place) for place in (0, 1, 3))

@@ -32,7 +32,7 @@ def snapshot_feed_load(
     Accepted lines go to `issue_snapshots`, which the analyses can read, with the line's id as snapshot id
     and the run's moment as load time. The others go to `feed_quarantine`. Known lines add no rows.
     """
-    lines = materialize(judge_feed_lines(read_table(spark, source, "snapshot_feed"), feed_names))
+    lines = materialize(parse_feed_lines(read_table(spark, source, "snapshot_feed"), feed_names))
     output, accepted = output_folder(spark, output), F.col("verdict") == "ok"
     snapshots = lines.where(accepted).select(
         F.col("line_id").alias("snapshot_id"), "snapshot.*", moment(settings.as_of).alias("loaded_at"), "line_digest"
@@ -54,7 +54,7 @@ def snapshot_feed_load(
     )
 
 
-def judge_feed_lines(lines: DataFrame, feed_names: Mapping[str, str] = FEED_NAMES) -> DataFrame:
+def parse_feed_lines(lines: DataFrame, feed_names: Mapping[str, str] = FEED_NAMES) -> DataFrame:
     """Each line's `verdict`, with its typed `snapshot` if that is 'ok' and its `raw_line` if not."""
     names = {column: feed_names.get(column, column) for column in TRACKER_FIELDS.names}
     loose = ", ".join(f"`{name}` {'variant' if column in LIST_FIELDS else 'string'}" for column, name in names.items())

@@ -39,7 +39,7 @@ _FIRST_SIGHT = (
 def spillover_risk_model(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None, test_days: int = 28
 ) -> DataFrame:
-    """The risk that each issue is unfinished when its sprint ends, judged from its first snapshot there.
+    """The risk that each issue is unfinished when its sprint ends, predicted from its first snapshot there.
 
     A logistic regression learns from the sprints that ended more than `test_days` ago, is tested on
     those that have ended since, and scores the running and future ones. It is saved as

@@ -20,7 +20,7 @@ MIN_WORD_LETTERS = 2
 VOCABULARY_SIZE = 4096
 TERMS_PER_THEME = 5
 TRAINING_ROWS_PER_TASK = 200_000
-MIN_TRAINING_TASKS = 4
+MIN_TRAINING_TASKS = 8
 SEED = 7
 
 

@@ -9,13 +9,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintgauge.operators.joins import join_on
-from sprintgauge.operators.snapshots import exclude_backlog, in_sprints, latest_snapshot, with_person, with_progress
+from sprintgauge.operators.joins import KeyList, join_on
+from sprintgauge.operators.snapshots import (
+    ISSUE_IN_SPRINT,
+    SNAPSHOT_ORDER,
+    exclude_backlog,
+    latest_snapshot,
+    narrow_to,
+    with_person,
+    with_progress,
+)
 from sprintgauge.settings import DEFAULTS, Settings
+from sprintgauge.sources.workspace import materialize
 
 SEAT = ("person", "sprint_name")
 REPORTING_LINE = ("senior_director", "director", "associate_director", "manager")
 
+# The snapshot columns that the load metrics read.
+WORK_COLUMNS = (
+    *ISSUE_IN_SPRINT,
+    *SNAPSHOT_ORDER,
+    "sprint_start_date",
+    "sprint_end_date",
+    "backlog",
+    "member_id",
+    "assignee",
+    "email",
+    "manager",
+    "story_points",
+    "status",
+    "priority",
+    "issue_type",
+    "created",
+)
+
 PLANNED_ROW_COLUMNS = (
     "issue_key",
     "sprint_name",
@@ -36,10 +63,11 @@ PLANNED_ROW_COLUMNS = (
 )
 
 
-def plan_entries(plan: DataFrame, sprints: DataFrame | None = None) -> DataFrame:
+def plan_entries(plan: DataFrame, sprints: KeyList | None = None) -> DataFrame:
     """The plan rows of some sprints, as `person`, `sprint_name`, `capacity` and the reporting line."""
     names = {"current_sprint": "sprint_name", "total_capacity_story_points": "capacity"}
-    return in_sprints(with_person(plan).drop("member_id").withColumnsRenamed(names), sprints)
+    entries = with_person(plan).drop("member_id").withColumnsRenamed(names)
+    return sprints.keep(entries) if sprints else entries
 
 
 def seat_capacity(entries: DataFrame, keys: Sequence[str] = SEAT) -> DataFrame:
@@ -67,14 +95,24 @@ def eligible_snapshots(
 def planned_rows(
     snapshots: DataFrame,
     plan: DataFrame,
-    sprints: DataFrame | None,
+    sprints: KeyList | None,
     settings: Settings = DEFAULTS,
     same_manager: bool = False,
 ) -> DataFrame:
     """Each issue's newest eligible snapshot in each of the given sprints, or of all for `None`."""
-    snapshots, entries = in_sprints(snapshots, sprints), plan_entries(plan, sprints)
+    snapshots = narrow_to(snapshots, sprints) if sprints else snapshots
+    entries = plan_entries(plan, sprints)
     if settings.latest_first:
         rows = eligible_snapshots(latest_snapshot(snapshots), entries, settings, same_manager)
     else:
         rows = latest_snapshot(eligible_snapshots(snapshots, entries, settings, same_manager))
     return with_progress(rows, settings).select(*PLANNED_ROW_COLUMNS)
+
+
+def contenders(snapshots: DataFrame, sprints: KeyList) -> DataFrame:
+    """The few snapshots that `planned_rows` could pick under any of its options, stored.
+
+    A job that needs the planned rows both with and without `same_manager` then reads the history once.
+    """
+    whatever_decides = [*ISSUE_IN_SPRINT, "backlog", "member_id", "manager"]
+    return materialize(latest_snapshot(narrow_to(snapshots, sprints), whatever_decides).select(*WORK_COLUMNS))

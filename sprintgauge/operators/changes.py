@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from sprintgauge.functions.dates import elapsed_hours
 from sprintgauge.functions.measures import is_done
 from sprintgauge.operators.ordering import Ordering
-from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, SNAPSHOT_ORDER, timeline, with_person, with_progress
+from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, SNAPSHOT_ORDER, along_timeline, with_person, with_progress
 from sprintgauge.settings import DEFAULTS, Settings
 
-_ISSUE_TIMELINE = Ordering(["issue_key"], ["execution_timestamp"])
-_SPRINT_TIMELINE = Ordering(ISSUE_IN_SPRINT, ["execution_timestamp"])
+_TIME = "execution_timestamp"
+_ISSUE_TIMELINE = Ordering(["issue_key"], [_TIME])
+_SPRINT_TIMELINE = Ordering(ISSUE_IN_SPRINT, [_TIME])
 
 
 def status_changes(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each change of an issue's status, as a completion, a reopening, a hold or another move."""
-    words = settings.vocabulary
-    rows = timeline(snapshots.select("issue_key", *SNAPSHOT_ORDER, "status"), _ISSUE_TIMELINE, settings)
-    old, new = F.col("previous.status"), F.col("status")
+    words, old, new = settings.vocabulary, F.col("previous.status"), F.col("status")
     was_done, now_done = is_done(old, words), is_done(new, words)
     kind = (
         F.when(now_done & ~was_done, "completed")
@@ -27,47 +26,51 @@ def status_changes(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .when(new == words.hold, "held")
         .otherwise("moved")
     )
-    return (
-        _mark_changes(rows, _ISSUE_TIMELINE, ["status"])
-        .where(F.col("changed") & F.col("previous").isNotNull())
-        .select(
-            "issue_key",
-            F.col("execution_timestamp").alias("changed_at"),
-            old.alias("from_status"),
-            new.alias("to_status"),
-            kind.alias("kind"),
-        )
-    )
+    change = [F.col(_TIME).alias("changed_at"), old.alias("from_status"), new.alias("to_status"), kind.alias("kind")]
+
+    def changes(rows: DataFrame) -> DataFrame:
+        marked = _mark_changes(rows, _ISSUE_TIMELINE, ["status"])
+        return marked.where(F.col("changed") & F.col("previous").isNotNull()).select("issue_key", *change)
+
+    return along_timeline(snapshots.select("issue_key", *SNAPSHOT_ORDER, "status"), _ISSUE_TIMELINE, changes, settings)
 
 
 def status_spells(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unbroken stay of an issue in one status, with its `hours`; null for the stay still going on."""
-    time = F.col("execution_timestamp")
-    rows = timeline(snapshots.select("issue_key", *SNAPSHOT_ORDER, "project", "status"), _ISSUE_TIMELINE, settings)
-    starts = _mark_changes(rows, _ISSUE_TIMELINE, ["status"]).where("changed")
-    return _ISSUE_TIMELINE.shift(starts, until=(time, 1)).select(
-        "issue_key", "project", "status", time.alias("since"), elapsed_hours(time, F.col("until")).alias("hours")
-    )
+
+    def spells(rows: DataFrame) -> DataFrame:
+        starts = _mark_changes(rows, _ISSUE_TIMELINE, ["status"]).where("changed")
+        hours = elapsed_hours(F.col(_TIME), F.col("until"))
+        return _ISSUE_TIMELINE.shift(starts, until=(F.col(_TIME), 1)).select(
+            "issue_key", "project", "status", F.col(_TIME).alias("since"), hours.alias("hours")
+        )
+
+    sightings = snapshots.select("issue_key", *SNAPSHOT_ORDER, "project", "status")
+    return along_timeline(sightings, _ISSUE_TIMELINE, spells, settings)
 
 
 def state_periods(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One numbered period for each stretch in which an issue's status, flag, person and points stand still."""
-    state, time, ordering = ("status", "backlog", "person", "points"), F.col("execution_timestamp"), _SPRINT_TIMELINE
-    columns = (*ISSUE_IN_SPRINT, *SNAPSHOT_ORDER, "status", "backlog", "member_id", "story_points")
-    rows = with_person(with_progress(timeline(snapshots.select(*columns), ordering, settings), settings))
-    marked = ordering.shift(_mark_changes(rows, ordering, state), next_time=(time, 1))
-    return (
-        ordering.running_sum(marked, version=F.col("changed").cast("long"))
-        .groupBy(*ISSUE_IN_SPRINT, "version", *state)
-        .agg(
-            F.min(time).alias("valid_from"),
-            F.max_by("next_time", time).alias("valid_to"),
-            F.count("*").alias("snapshots"),
+    state = ("status", "backlog", "person", "points")
+
+    def periods(rows: DataFrame) -> DataFrame:
+        marked = _mark_changes(with_person(with_progress(rows, settings)), _SPRINT_TIMELINE, state)
+        return (
+            _SPRINT_TIMELINE.running_sum(marked, version=F.col("changed").cast("long"))
+            .groupBy(*ISSUE_IN_SPRINT, "version", *state)
+            .agg(
+                F.min(_TIME).alias("valid_from"),
+                F.max_by("next_time", _TIME).alias("valid_to"),
+                F.count("*").alias("snapshots"),
+            )
         )
-    )
+
+    sightings = snapshots.select(*ISSUE_IN_SPRINT, *SNAPSHOT_ORDER, "status", "backlog", "member_id", "story_points")
+    return along_timeline(sightings, _SPRINT_TIMELINE, periods, settings)
 
 
-def _mark_changes(rows: DataFrame, ordering: Ordering, state: Sequence[str]) -> DataFrame:
-    """Add the `previous` state, null on a key's first row, and whether this row has `changed` it."""
+def _mark_changes(rows: DataFrame, timeline: Ordering, state: Sequence[str]) -> DataFrame:
+    """Add the `previous` state, null on a key's first row, whether this row `changed` it, and `next_time`."""
     current = F.struct(*state)
-    return ordering.shift(rows, previous=(current, -1)).withColumn("changed", ~current.eqNullSafe(F.col("previous")))
+    with_neighbours = timeline.shift(rows, previous=(current, -1), next_time=(F.col(_TIME), 1))
+    return with_neighbours.withColumn("changed", ~current.eqNullSafe(F.col("previous")))

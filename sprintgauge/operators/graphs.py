@@ -1,7 +1,8 @@
 """Following links to any depth with joins.
 
 The number of passes grows with the logarithm of the longest path, and none has an upper limit. Each
-pass is written to the shared folder, so a lost executor costs one pass at most.
+pass is written to the shared folder, so a lost executor costs one pass at most. The first pass reads
+its input several times, so that should come from storage too.
 """
 
 from collections.abc import Sequence
@@ -24,14 +25,12 @@ def roll_up_forest(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     table stays at one row per node and never lists pairs of ancestors and descendants.
     """
     has_parent, climbing = F.col("parent").isNotNull(), F.col("climbing")
-    state = stage(
-        nodes.select(
-            "node",
-            F.coalesce("parent", "node").alias("ancestor"),
-            has_parent.cast("long").alias("depth"),
-            has_parent.alias("climbing"),
-            *amounts,
-        )
+    state = nodes.select(
+        "node",
+        F.coalesce("parent", "node").alias("ancestor"),
+        has_parent.cast("long").alias("depth"),
+        has_parent.alias("climbing"),
+        *amounts,
     )
     before, remaining = None, state.where(climbing).count()
     # Depths have no gaps, so once a pass brings no node to a root, only cycles are left.
@@ -64,7 +63,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     A node on a cycle reaches itself. Each pass extends only the paths of exactly the longest length
     searched so far, by the paths already known, which doubles that length.
     """
-    paths = stage(links.select("origin", "target", F.lit(1).cast("long").alias("distance")))
+    paths = links.select("origin", "target", F.lit(1).cast("long").alias("distance"))
     searched = 1
     while not (longest := paths.where(F.col("distance") == searched)).isEmpty():
         first_legs = longest.select("origin", F.col("target").alias("via"))

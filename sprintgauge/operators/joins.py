@@ -1,15 +1,16 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 import operator
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.sources.workspace import materialize
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# What one entry of a broadcast hash table takes beyond its text.
 _BYTES_PER_ENTRY = 64
 
 
@@ -30,13 +31,38 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(names: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """A one-column list of names, marked for broadcast only if its measured size allows.
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several frames with the same column names."""
+    return reduce(lambda first, second: first.unionByName(second), frames)
+
+
+class KeyList:
+    """The distinct values of a text column, stored and measured, to filter other tables by.
 
     The planner sizes an aggregate by its input, and would shuffle the whole snapshot history to filter
-    it by a short list of sprints. A list above the limit is joined by shuffle.
+    it by a short list of sprints. So the list is marked for broadcast if its measured size is within the
+    session's `spark.sql.autoBroadcastJoinThreshold`. A longer list is joined by shuffle.
     """
-    (name,) = names.columns
-    names = materialize(names)
-    size = names.agg(F.sum(F.zeroifnull(F.octet_length(name)) + _BYTES_PER_ENTRY)).first()[0]
-    return F.broadcast(names) if (size or 0) <= max_bytes else names
+
+    def __init__(self, rows: DataFrame, column: str):
+        self.column = column
+        self.values = materialize(rows.select(column).where(F.col(column).isNotNull()).distinct())
+        size = self.values.agg(F.sum(F.octet_length(column) + _BYTES_PER_ENTRY)).first()[0]
+        self.is_small = (size or 0) <= _broadcast_limit(rows.sparkSession)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose value is in the list."""
+        return self._join(rows, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows whose value is not in the list."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return join_on(rows, F.broadcast(self.values) if self.is_small else self.values, [self.column], how)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -3,13 +3,16 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sprintgauge.operators.joins import join_on
 from sprintgauge.sources.workspace import materialize
 
 SLICE = "_slice"
+_COUNT_BUCKETS = 16_384
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -28,9 +31,32 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1).drop("position")
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str], max_rows: int) -> bool:
-    """Whether some key has more than `max_rows` rows. Only hashes and partial counts are shuffled."""
-    return not rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > max_rows).isEmpty()
+def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column | None:
+    """A condition that selects all keys with more than about `max_rows` rows; `None` if there are none.
+
+    Keys are counted in a fixed number of hash buckets, so next to nothing is shuffled. A large key makes
+    its bucket stand out above the emptiest one. The condition also selects the bucket's other keys.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_COUNT_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    emptiest, fullest = sizes.agg(
+        F.when(F.count("*") == _COUNT_BUCKETS, F.min("count")).otherwise(0),
+        F.collect_list(F.when(F.col("count") > max_rows, F.struct("bucket", "count"))),
+    ).first()
+    large = [number for number, size in fullest if size - emptiest > max_rows]
+    return bucket.isin(large) if large else None
+
+
+def grouped_in_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str], page_size: int | None) -> GroupedData:
+    """Rows grouped by key and, given a `page_size`, by a `page` that holds that many of them in order.
+
+    Pages bound the size of a list that is collected from the group, without losing any of its entries.
+    """
+    if page_size is None:
+        return rows.groupBy(*keys)
+    ordering = Ordering(keys, order)
+    numbered = ordering.number(ordering.split(rows), "_place")
+    return numbered.groupBy(*keys, F.ceil(F.col("_place") / page_size).alias("page"))
 
 
 @dataclass(frozen=True)
@@ -45,15 +71,24 @@ class Ordering:
     keys: Sequence[str]
     order: Sequence[Column | str]
 
+    def apply(self, rows: DataFrame, calculate: Step, max_rows: int, thin_out: Step = lambda rows: rows) -> DataFrame:
+        """The result of `calculate`, which must treat each key by itself, with only the large keys sliced.
+
+        For all other keys a single shuffle serves every window. `thin_out` comes first, and may remove
+        ties. Finding the large keys reads the rows once more, so they should come from storage.
+        """
+        is_large = large_groups(rows, self.keys, max_rows)
+        small = rows if is_large is None else rows.where(~is_large)
+        result = calculate(thin_out(small.repartition(*self.keys)))
+        if is_large is None:
+            return result
+        return result.unionByName(calculate(self.split(thin_out(rows.where(is_large)))).drop(SLICE))
+
     def split(self, rows: DataFrame) -> DataFrame:
         """Cut rows into slices of similar size. The checkpoint keeps the cuts fixed if tasks are rerun."""
         ranges = rows.repartitionByRange(*self.keys, *self.order)
         return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
-    def split_if_large(self, rows: DataFrame, max_rows: int) -> DataFrame:
-        """`split` rows only if a key has more than `max_rows`. The check reads them, so they should be stored."""
-        return self.split(rows) if has_large_group(rows, self.keys, max_rows) else rows
-
     def shift(self, rows: DataFrame, **columns: tuple[Column, int]) -> DataFrame:
         """Add values of nearby rows. Each is given with its offset: -1 is the row before, 1 the next."""
         sliced = SLICE in rows.columns

@@ -7,41 +7,33 @@ each different plan row of its assignee. With `latest_only`, it counts once per
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sprintgauge.functions import measures
 from sprintgauge.functions.lists import or_empty, ordered_list
-from sprintgauge.functions.measures import OVERALLOCATED
 from sprintgauge.operators.capacity import REPORTING_LINE, SEAT, plan_entries, seat_capacity, with_team_capacity
-from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.joins import KeyList, join_on
 from sprintgauge.operators.snapshots import (
+    ISSUE_IN_SPRINT,
     exclude_backlog,
-    in_sprints,
     latest_snapshot,
     named_only,
+    narrow_to,
     with_person,
     with_progress,
 )
-from sprintgauge.operators.workload import allocate_members, judge_teams, summarize_work
+from sprintgauge.operators.workload import TEAM, TEAM_MEMBER, allocate_members, rate_members, rate_teams
 from sprintgauge.settings import DEFAULTS, Settings
+from sprintgauge.sources.workspace import materialize
 
 _WORK_STATE = ("assignee", "email", "points", "status", "done")
 _ISSUE_DETAILS = ("issue_key", "member_id", "sprint_start_date", "sprint_end_date", "priority", "issue_type", "created")
-
-
-def issue_states(
-    snapshots: DataFrame, plan: DataFrame, sprints: DataFrame, settings: Settings = DEFAULTS, latest_only: bool = False
-) -> DataFrame:
-    """The distinct states of each issue in the given sprints, with the plan's manager and capacity.
-
-    Both sides lose their repeats before the join, which leaves none to remove after it.
-    """
-    work = _sprint_work(snapshots, sprints, settings, latest_only).select(*SEAT, *_WORK_STATE, *_ISSUE_DETAILS)
-    return join_on(work.distinct(), _plan_variants(plan, sprints, REPORTING_LINE, latest_only), SEAT)
+_SUMS = ("assigned_points", "completed_points", "completed_issues_count", *measures.WORK_MIX)
 
 
 def points_performance(
-    snapshots: DataFrame, plan: DataFrame, sprints: DataFrame, settings: Settings = DEFAULTS, latest_only: bool = False
+    snapshots: DataFrame, plan: DataFrame, sprints: KeyList, settings: Settings = DEFAULTS, latest_only: bool = False
 ) -> DataFrame:
     """Points and completion of each named person under each plan manager.
 
@@ -65,40 +57,111 @@ def points_performance(
     )
 
 
-def score_teams(states: DataFrame, settings: Settings = DEFAULTS, plan: DataFrame | None = None) -> DataFrame:
-    """One scorecard for each manager and sprint of `issue_states`, with the manager's ranked people.
+def score_members(
+    snapshots: DataFrame, plan: DataFrame, sprints: KeyList, settings: Settings = DEFAULTS, latest_only: bool = False
+) -> DataFrame:
+    """Load, completion and allocation of each person under each plan manager, over the states of their issues."""
+    states = _issue_states(snapshots, sprints, settings, latest_only)
+    seats = _seats(_plan_variants(plan, sprints, REPORTING_LINE, latest_only))
+    return _members(_weighted_work(states, seats, settings), settings)
+
+
+def score_teams(
+    snapshots: DataFrame,
+    plan: DataFrame,
+    sprints: KeyList,
+    settings: Settings = DEFAULTS,
+    latest_only: bool = False,
+    planned_capacity: bool = False,
+) -> DataFrame:
+    """One scorecard for each plan manager and sprint, with the manager's ranked people.
 
-    Team capacity is the sum of the distinct capacity values among the manager's states, so two people
-    with the same capacity count once. Pass `plan` to use the planned total of that team and sprint.
+    Team capacity is the sum of the distinct capacity values of the manager's people with work, so two
+    people with the same capacity count once. `planned_capacity` uses the plan's total for the sprint.
     """
-    keys = ["manager", "sprint_name"]
-    work = summarize_work(states, keys, settings, issues_repeat=True)
-    if plan is None:
-        teams = with_team_capacity(work, states.select("manager", "capacity").distinct(), ["manager"])
-    else:
-        teams = with_team_capacity(work, plan_entries(plan), keys)
-    teams = judge_teams(teams, replace(settings, completion_in_points=True))
+    states = materialize(_issue_states(snapshots, sprints, settings, latest_only))
+    variants = _plan_variants(plan, sprints, REPORTING_LINE, latest_only)
+    seats = _seats(variants)
+    work = materialize(_weighted_work(states, seats, settings))
 
-    members = allocate_members(states, settings)
-    card = F.struct(*(name for name in members.columns if name != "manager"))
-    rankings = members.groupBy(F.col("manager").alias("manager_name")).agg(
-        F.count_if(F.col("individual_allocation_status") == OVERALLOCATED).alias("overallocated"),
-        ordered_list(card, [-F.col("rate_of_completion"), "individual_name", "email"]).alias("ranked"),
-    )
-    return join_on(teams, rankings, ["manager_name"], "left").select(
-        *teams.columns,
-        F.zeroifnull("overallocated").alias("overallocated_individuals_count"),
-        or_empty("ranked").alias("team_members_performance"),
+    teams = work.groupBy(*TEAM).agg(
+        *measures.sprint_bounds(), *_summed(), F.count_distinct("assignee").alias("team_members_count")
     )
+    teams = join_on(teams, _issue_counts(states, seats), TEAM, nulls_match=True)
+    if planned_capacity:
+        teams = with_team_capacity(teams, plan_entries(plan), TEAM)
+    else:
+        capacities = join_on(variants, work, SEAT, "left_semi").select("manager", "capacity").distinct()
+        teams = with_team_capacity(teams, capacities, ["manager"])
+    teams = rate_teams(teams, replace(settings, completion_in_points=True))
+    return _with_ranked_members(teams, _members(work, settings))
 
 
-def _sprint_work(snapshots: DataFrame, sprints: DataFrame, settings: Settings, latest_only: bool) -> DataFrame:
-    work = in_sprints(exclude_backlog(snapshots, settings), sprints)
+def _sprint_work(snapshots: DataFrame, sprints: KeyList, settings: Settings, latest_only: bool) -> DataFrame:
+    work = exclude_backlog(narrow_to(snapshots, sprints), settings)
     return with_person(with_progress(latest_snapshot(work) if latest_only else work, settings))
 
 
-def _plan_variants(plan: DataFrame, sprints: DataFrame, line: Sequence[str], latest_only: bool) -> DataFrame:
+def _issue_states(snapshots: DataFrame, sprints: KeyList, settings: Settings, latest_only: bool) -> DataFrame:
+    work = _sprint_work(snapshots, sprints, settings, latest_only).where(F.col("member_id").isNotNull())
+    return work.select(*SEAT, *_WORK_STATE, *_ISSUE_DETAILS).distinct()
+
+
+def _plan_variants(plan: DataFrame, sprints: KeyList, line: Sequence[str], latest_only: bool) -> DataFrame:
     entries = plan_entries(plan, sprints)
     if latest_only:
         return seat_capacity(entries, [*SEAT, "manager"])
     return entries.select(*SEAT, *line, "capacity").distinct()
+
+
+def _seats(variants: DataFrame) -> DataFrame:
+    """Each person, sprint and manager, with the number of its different plan rows as `weight`."""
+    return variants.groupBy(*SEAT, "manager").agg(F.count("*").alias("weight"), F.max("capacity").alias("capacity"))
+
+
+def _weighted_work(states: DataFrame, seats: DataFrame, settings: Settings) -> DataFrame:
+    """The `_SUMS` of each seat. Multiplying sums by a weight stands in for pairing states with plan rows."""
+    sums = states.groupBy(*SEAT, "assignee", "email").agg(
+        *measures.sprint_bounds(),
+        F.sum("points").alias("assigned_points"),
+        measures.completed_points().alias("completed_points"),
+        F.count_if("done").alias("completed_issues_count"),
+        *measures.work_mix(settings.vocabulary),
+    )
+    return join_on(sums, seats, SEAT).withColumns({name: F.col(name) * F.col("weight") for name in _SUMS})
+
+
+def _summed() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
+
+
+def _members(work: DataFrame, settings: Settings) -> DataFrame:
+    capacity = F.max("capacity").alias("individual_capacity")
+    return rate_members(work.groupBy(*TEAM_MEMBER).agg(capacity, *_summed()), settings)
+
+
+def _issue_counts(states: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each team's distinct issues. Only those that changed hands need to meet the plan one by one."""
+    holders = states.groupBy(*ISSUE_IN_SPRINT).agg(
+        F.min("person").alias("person"), (F.min("person") != F.max("person")).alias("changed_hands")
+    )
+    kept = holders.where(~F.col("changed_hands")).groupBy(*SEAT).agg(F.count("*").alias("kept_issues"))
+    passed_on = join_on(states.select(*SEAT, "issue_key"), holders.where("changed_hands"), ISSUE_IN_SPRINT, "left_semi")
+    return (
+        join_on(kept.unionByName(passed_on, allowMissingColumns=True), seats, SEAT)
+        .groupBy(*TEAM)
+        .agg((measures.total("kept_issues") + F.count_distinct("issue_key")).alias("total_issues_count"))
+    )
+
+
+def _with_ranked_members(teams: DataFrame, members: DataFrame) -> DataFrame:
+    card = F.struct(*members.drop("manager").columns)
+    rankings = members.groupBy(F.col("manager").alias("manager_name")).agg(
+        F.count_if(F.col("individual_allocation_status") == measures.OVERALLOCATED).alias("overallocated"),
+        ordered_list(card, [-F.col("rate_of_completion"), "individual_name", "email"]).alias("ranked"),
+    )
+    return join_on(teams, rankings, ["manager_name"], "left").select(
+        *teams.columns,
+        F.zeroifnull("overallocated").alias("overallocated_individuals_count"),
+        or_empty("ranked").alias("team_members_performance"),
+    )

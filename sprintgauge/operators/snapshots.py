@@ -9,39 +9,47 @@ from pyspark.sql import functions as F
 from sprintgauge.functions.cleaning import normalize_member_id, parse_points
 from sprintgauge.functions.dates import moment
 from sprintgauge.functions.measures import is_done
-from sprintgauge.operators.joins import broadcast_if_small, join_on
-from sprintgauge.operators.ordering import Ordering, first_per_key, has_large_group
+from sprintgauge.operators.joins import KeyList
+from sprintgauge.operators.ordering import Ordering, Step, first_per_key
 from sprintgauge.settings import DEFAULTS, Settings
 
 ISSUE_IN_SPRINT = ("issue_key", "sprint_name")
 SNAPSHOT_ORDER = ("execution_timestamp", "snapshot_id")
 
 
-def active_sprints(snapshots: DataFrame, as_of: datetime) -> DataFrame:
-    """The names of sprints that end after `as_of` on any snapshot. Future sprints count."""
-    running = snapshots.where(F.col("sprint_name").isNotNull() & (F.col("sprint_end_date") > moment(as_of)))
-    return sprints_of(running)
+def sprints_of(rows: DataFrame) -> KeyList:
+    """The sprints that some rows name."""
+    return KeyList(rows, "sprint_name")
 
 
-def sprints_of(rows: DataFrame) -> DataFrame:
-    """The distinct sprint names of some rows, ready to be given to `in_sprints`."""
-    return broadcast_if_small(rows.select("sprint_name").distinct())
+def active_sprints(snapshots: DataFrame, as_of: datetime) -> KeyList:
+    """The sprints that end after `as_of` on any snapshot. Future sprints count."""
+    return sprints_of(snapshots.where(F.col("sprint_end_date") > moment(as_of)))
 
 
-def named_sprints(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """A caller's list of sprint names, ready to be given to `in_sprints`."""
-    return spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("sprint_name"))
+def named_sprints(spark: SparkSession, names: Iterable[str]) -> KeyList:
+    """The sprints in a caller's list."""
+    return sprints_of(spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("sprint_name")))
 
 
-def last_ending_sprint(snapshots: DataFrame) -> DataFrame:
-    """The name of the one sprint with the latest end; ties go to the first name."""
+def last_ending_sprint(snapshots: DataFrame) -> KeyList:
+    """The one sprint with the latest end; ties go to the first name."""
     dated = snapshots.where(F.col("sprint_name").isNotNull() & F.col("sprint_end_date").isNotNull())
     return sprints_of(dated.orderBy(F.desc("sprint_end_date"), "sprint_name").limit(1))
 
 
-def in_sprints(rows: DataFrame, sprints: DataFrame | None) -> DataFrame:
-    """The rows of the listed sprints; `None` stands for all sprints."""
-    return rows if sprints is None else join_on(rows, sprints, ["sprint_name"], "left_semi")
+def narrow_to(snapshots: DataFrame, sprints: KeyList) -> DataFrame:
+    """All snapshots of the given sprints, and as few others as is possible without shuffling them.
+
+    A short list filters exactly. For one too long to broadcast, the earliest end that these sprints ever
+    had still rules out the older history. Callers then join with the sprints' plan, which does the rest.
+    """
+    if sprints.is_small:
+        return sprints.keep(snapshots)
+    end = F.col("sprint_end_date")
+    ends = sprints.keep(snapshots.groupBy("sprint_name").agg(F.min(end).alias("earliest")))
+    earliest = ends.agg(F.min("earliest")).first()[0]
+    return snapshots.where(end.isNull() | (end >= moment(earliest or datetime.max)))
 
 
 def exclude_backlog(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,13 +108,7 @@ def current_issues(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return with_progress(latest_snapshot(snapshots, ["issue_key"]), settings)
 
 
-def timeline(snapshots: DataFrame, ordering: Ordering, settings: Settings = DEFAULTS) -> DataFrame:
-    """The newest snapshot for each key and step of an ordering, laid out for its calculations.
-
-    Normally one shuffle by key serves this and all following windows. If a key is too large for that,
-    its rows are thinned out in parallel and then split into slices.
-    """
-    steps = [*ordering.keys, *ordering.order]
-    if has_large_group(snapshots, ordering.keys, settings.max_group_rows):
-        return ordering.split(latest_snapshot(snapshots, steps))
-    return latest_snapshot(snapshots.repartition(*ordering.keys), steps)
+def along_timeline(snapshots: DataFrame, timeline: Ordering, calculate: Step, settings: Settings) -> DataFrame:
+    """The result of a calculation over the newest snapshot for each key and moment of a timeline."""
+    moments = [*timeline.keys, *timeline.order]
+    return timeline.apply(snapshots, calculate, settings.max_group_rows, lambda rows: latest_snapshot(rows, moments))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintgauge.functions import measures
+from sprintgauge.functions.lists import or_empty
 from sprintgauge.functions.measures import OVERALLOCATED, WORK_MIX
 from sprintgauge.functions.text import fixed_point
 from sprintgauge.operators.capacity import plan_entries, with_team_capacity
-from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.joins import KeyList, join_on
 from sprintgauge.settings import DEFAULTS, Settings
 
 SPRINT = ("sprint_name", "sprint_start_date", "sprint_end_date")
@@ -17,6 +18,8 @@ LOAD = ("team_capacity", "assigned_points")
 COUNTS = ("team_members_count", "total_issues_count", "completed_issues_count")
 RATES = ("team_completion_rate", "team_capacity_utilization")
 VERDICT = ("team_allocation_status", "unused_capacity")
+TEAM = ("manager", "sprint_name")
+TEAM_MEMBER = ("manager", "assignee", "email")
 MEMBER_IN_SPRINT = ("sprint_name", "assignee", "email", "manager")
 
 SPRINT_METRICS = (*SPRINT, *LOAD, *COUNTS, "scope_creep", *WORK_MIX, *RATES, *VERDICT)
@@ -76,22 +79,21 @@ def measure_sprints(
     return with_team_verdict(teams, settings, limits.underallocated, limits.unused).select(*also_by, *SPRINT_METRICS)
 
 
-def measure_managers(rows: DataFrame, plan: DataFrame, sprints: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def measure_managers(rows: DataFrame, plan: DataFrame, sprints: KeyList, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per manager. Capacity covers all the sprints, even those where the team has no work."""
     limits = settings.thresholds
     work = summarize_work(rows, ["manager"], settings, issues_repeat=True)
     teams = with_team_capacity(work, plan_entries(plan, sprints), ["manager"])
-    judged = with_team_verdict(teams, settings, limits.underallocated, limits.unused)
-    return judged.select("manager", *LOAD, *COUNTS, *WORK_MIX, *RATES, *VERDICT)
+    rated = with_team_verdict(teams, settings, limits.underallocated, limits.unused)
+    return rated.select("manager", *LOAD, *COUNTS, *WORK_MIX, *RATES, *VERDICT)
 
 
 def measure_teams(rows: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """`TEAM_METRICS` for each manager and sprint."""
-    keys = ["manager", "sprint_name"]
-    return judge_teams(with_team_capacity(summarize_work(rows, keys, settings), plan_entries(plan), keys), settings)
+    return rate_teams(with_team_capacity(summarize_work(rows, TEAM, settings), plan_entries(plan), TEAM), settings)
 
 
-def judge_teams(teams: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def rate_teams(teams: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """`TEAM_METRICS` from work that is summarized by manager and sprint and has a `team_capacity`."""
     under = settings.thresholds.team_underallocated
     names = {"manager": "manager_name", "team_completion_rate": "team_efficiency"}
@@ -116,19 +118,29 @@ def allocate_members(rows: DataFrame, settings: Settings = DEFAULTS, per_sprint:
 
     The load of all sprints together is compared with the largest single capacity, unless `per_sprint`.
     """
-    load, capacity = F.col("assigned_points"), F.col("capacity_points")
-    keys = ["manager", F.col("assignee").alias("individual_name"), "email", *(["sprint_name"] if per_sprint else [])]
-    members = rows.groupBy(*keys).agg(
-        F.max("capacity").alias("capacity_points"),
+    also_by = ["sprint_name"] if per_sprint else []
+    members = rows.groupBy(*TEAM_MEMBER, *also_by).agg(
+        F.max("capacity").alias("individual_capacity"),
         F.sum("points").alias("assigned_points"),
-        measures.completed_points().alias("completed_story_points"),
+        measures.completed_points().alias("completed_points"),
     )
-    under = settings.thresholds.member_underallocated
-    return members.withColumns(
-        {
-            "rate_of_completion": measures.percentage(F.col("completed_story_points"), load),
-            "individual_allocation_status": measures.allocation_status(load, capacity, under),
-        }
+    return rate_members(members, settings, also_by)
+
+
+def rate_members(members: DataFrame, settings: Settings = DEFAULTS, also_by: Sequence[str] = ()) -> DataFrame:
+    """The result of `allocate_members`, from work that is summarized by `TEAM_MEMBER`."""
+    load, capacity = F.col("assigned_points"), F.col("individual_capacity")
+    verdict = measures.allocation_status(load, capacity, settings.thresholds.member_underallocated)
+    return members.select(
+        "manager",
+        F.col("assignee").alias("individual_name"),
+        "email",
+        *also_by,
+        capacity.alias("capacity_points"),
+        load,
+        F.col("completed_points").alias("completed_story_points"),
+        measures.percentage(F.col("completed_points"), load).alias("rate_of_completion"),
+        verdict.alias("individual_allocation_status"),
     )
 
 
@@ -139,7 +151,7 @@ def with_overallocated_roster(teams: DataFrame, members: DataFrame) -> DataFrame
         .groupBy(F.col("manager").alias("manager_name"))
         .agg(F.sort_array(F.collect_list(F.struct("individual_name"))).alias("names"))
     )
-    names = F.coalesce("names", F.array())
+    names = or_empty("names")
     roster = F.struct(F.size(names).cast("long").alias("count"), names.alias("individuals"))
     return join_on(teams, rosters, ["manager_name"], "left").select(
         *teams.columns, roster.alias("overallocated_individuals")

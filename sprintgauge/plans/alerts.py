@@ -53,4 +53,5 @@ def member_overload_alerts(spark: SparkSession, source: Source, settings: Settin
 
 
 def _alert(name: str, applies: Column, gap: Column) -> Column:
-    return F.when(applies, F.struct(F.lit(name).alias("alert"), gap.alias("gap_points"), F.lit(_ADVICE[name]).alias("advice")))
+    alert = F.struct(F.lit(name).alias("alert"), gap.alias("gap_points"), F.lit(_ADVICE[name]).alias("advice"))
+    return F.when(applies, alert)

@@ -1,5 +1,7 @@
 """Issue lists: the newest state of everything, by manager, by assignee and by release."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from sprintgauge.functions.cleaning import distinct_entries
 from sprintgauge.functions.lists import or_empty
 from sprintgauge.functions.measures import points_where, total
 from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.ordering import grouped_in_pages
 from sprintgauge.operators.snapshots import (
     ISSUE_IN_SPRINT,
     SNAPSHOT_ORDER,
@@ -48,28 +51,36 @@ def manager_issue_detail(
 
 
 def assignee_rollup(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, manager: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    manager: str | None = None,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Issue keys, points, capacity and spill-over of each assignee over all sprints.
 
-    `manager` keeps only that manager's snapshots, before the newest is chosen.
+    `manager` keeps only that manager's snapshots, before the newest is chosen. `page_size` spreads an
+    assignee over numbered rows of that many keys, for queues whose list is too long for one row.
     """
-    return roll_up_assignees(restrict(read_snapshots(spark, source), manager=manager), settings)
+    snapshots = restrict(read_snapshots(spark, source), manager=manager)
+    return roll_up_assignees(snapshots, ["assignee"], settings, page_size)
 
 
-def roll_up_assignees(snapshots: DataFrame, settings: Settings, *also_by: str) -> DataFrame:
-    """`assignee_rollup` of some snapshots, separately for each value of the `also_by` columns."""
-    issues = with_progress(latest_snapshot(exclude_backlog(snapshots, settings)), settings)
-    return (
-        issues.where(F.col("assignee").isNotNull())
-        .groupBy(*also_by, "assignee")
-        .agg(
-            F.sort_array(F.collect_list("issue_key")).alias("issue_keys"),
-            total("points").alias("total_story_points"),
-            F.max("total_capacity_story_points").alias("total_capacity_story_points"),
-            total("spill_over_count").alias("spill_over_count"),
-            F.count("*").alias("total_issues"),
-        )
+def roll_up_assignees(
+    snapshots: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS, page_size: int | None = None
+) -> DataFrame:
+    """`assignee_rollup` of some snapshots, by keys that include the assignee."""
+    issues = (
+        with_progress(latest_snapshot(exclude_backlog(snapshots, settings)), settings)
+        .where(F.col("assignee").isNotNull())
+        .select(*ISSUE_IN_SPRINT, "assignee", "points", "total_capacity_story_points", "spill_over_count")
+    )
+    return grouped_in_pages(issues, keys, ISSUE_IN_SPRINT, page_size).agg(
+        F.sort_array(F.collect_list("issue_key")).alias("issue_keys"),
+        total("points").alias("total_story_points"),
+        F.max("total_capacity_story_points").alias("total_capacity_story_points"),
+        total("spill_over_count").alias("spill_over_count"),
+        F.count("*").alias("total_issues"),
     )
 
 

@@ -28,13 +28,15 @@ def blocker_impact(spark: SparkSession, source: Source, settings: Settings = DEF
         .where(~F.col("issue_done") & (F.col("blocker_state") == "open"))
         .select(F.col("issue_key").alias("origin"), F.col("blocker_key").alias("target"), "points")
     )
+    bundles = stage(_bundle_alike(links))
+    paths = shortest_paths(bundles.select("origin", F.explode("targets").alias("target")))
     waiting = F.col("origin") != F.col("target")
     return (
-        join_on(shortest_paths(links), links.select("origin", "points").distinct(), ["origin"])
+        join_on(paths, bundles, ["origin"])
         .groupBy(F.col("target").alias("blocker_key"))
         .agg(
-            F.count_if(F.col("distance") == 1).alias("direct_issues"),
-            F.count_if(waiting).alias("waiting_issues"),
+            total(F.when(F.col("distance") == 1, F.col("issues"))).alias("direct_issues"),
+            total(F.when(waiting, F.col("issues"))).alias("waiting_issues"),
             total(F.when(waiting, F.col("points"))).alias("waiting_points"),
             F.max(F.when(waiting, F.col("distance"))).alias("max_distance"),
             F.bool_or(~waiting).alias("in_cycle"),
@@ -121,3 +123,17 @@ def _dependencies(snapshots: DataFrame, settings: Settings) -> DataFrame:
         F.when(known, ~F.col("project").eqNullSafe(F.col("blocker.project"))).alias("external"),
         "points",
     )
+
+
+def _bundle_alike(links: DataFrame) -> DataFrame:
+    """One `origin` for all issues that block nothing and wait on the same `targets`, with their totals.
+
+    However many issues wait on one blocker, their paths are then followed once.
+    """
+    issues = links.groupBy("origin", "points").agg(F.sort_array(F.collect_list("target")).alias("targets"))
+    blockers = links.select(F.col("target").alias("origin"), F.col("target").alias("blocker")).distinct()
+    return (
+        issues.join(blockers, "origin", "left")
+        .groupBy("targets", "blocker")
+        .agg(F.min("origin").alias("origin"), F.count("*").alias("issues"), total("points").alias("points"))
+    )

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from sprintgauge.functions.measures import allocation_status, points_where, ratio, total
 from sprintgauge.operators import workload
 from sprintgauge.operators.capacity import plan_entries, planned_rows, seat_capacity, with_team_capacity
+from sprintgauge.operators.joins import KeyList
 from sprintgauge.operators.snapshots import active_sprints, last_ending_sprint, named_only, restrict
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_plan, read_snapshots
 from sprintgauge.sources.workspace import materialize
 
 
-def read_active(spark: SparkSession, source: Source, settings: Settings) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_active(spark: SparkSession, source: Source, settings: Settings) -> tuple[DataFrame, DataFrame, KeyList]:
     """The snapshots, the plan and the names of the active sprints."""
     snapshots, plan = read_snapshots(spark, source), read_plan(spark, source)
     return snapshots, plan, active_sprints(snapshots, settings.as_of)
@@ -94,7 +95,7 @@ def member_allocation(
 ) -> DataFrame:
     """Whether each person is overallocated, underallocated or balanced over all active sprints.
 
-    The load of several sprints is held against one sprint's capacity; `per_sprint` judges each alone.
+    The load of several sprints is held against one sprint's capacity; `per_sprint` rates each alone.
     """
     rows = planned_rows(*read_active(spark, source, settings), settings, same_manager=True)
     return workload.allocate_members(rows, settings, per_sprint).drop("rate_of_completion")
@@ -124,7 +125,7 @@ def sprint_metrics_corrected(spark: SparkSession, source: Source, settings: Sett
     )
 
 
-def _team_health(snapshots: DataFrame, plan: DataFrame, sprints: DataFrame, settings: Settings) -> DataFrame:
+def _team_health(snapshots: DataFrame, plan: DataFrame, sprints: KeyList, settings: Settings) -> DataFrame:
     rows = materialize(planned_rows(snapshots, plan, sprints, settings, same_manager=True))
     teams = workload.measure_teams(rows, plan, settings)
     return workload.with_overallocated_roster(teams, workload.allocate_members(rows, settings))

@@ -2,18 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.functions.measures import completion_band
+from sprintgauge.operators.joins import KeyList
 from sprintgauge.operators.ordering import SLICE, Ordering
-from sprintgauge.operators.scorecards import issue_states, points_performance, score_teams
+from sprintgauge.operators.scorecards import points_performance, score_members, score_teams
 from sprintgauge.operators.snapshots import named_sprints, restrict, sprints_of
-from sprintgauge.operators.workload import allocate_members
 from sprintgauge.plans.metrics import read_active
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_plan, read_snapshots, read_table
-from sprintgauge.sources.workspace import materialize
 
 
 def member_points_performance(
@@ -55,8 +54,7 @@ def scorecard_members(
     The sprints are `sprint_names`, or else those of the review_sprints table.
     """
     sprints = _sprints_to_score(spark, source, sprint_names)
-    states = issue_states(read_snapshots(spark, source), read_plan(spark, source), sprints, settings, latest_only)
-    return allocate_members(states, settings)
+    return score_members(read_snapshots(spark, source), read_plan(spark, source), sprints, settings, latest_only)
 
 
 def team_scorecard(
@@ -74,15 +72,15 @@ def team_scorecard(
     """
     snapshots, plan = read_snapshots(spark, source), read_plan(spark, source)
     sprints = _sprints_to_score(spark, source, sprint_names)
-    states = materialize(issue_states(snapshots, plan, sprints, settings, latest_only))
-    return score_teams(states, settings, plan if planned_capacity else None).orderBy("manager_name", "sprint_name")
+    teams = score_teams(snapshots, plan, sprints, settings, latest_only, planned_capacity)
+    return teams.orderBy("manager_name", "sprint_name")
 
 
-def _sprints_to_score(spark: SparkSession, source: Source, sprint_names: Sequence[str] | None) -> DataFrame:
+def _sprints_to_score(spark: SparkSession, source: Source, sprint_names: Sequence[str] | None) -> KeyList:
     if sprint_names is None:
         return sprints_of(read_table(spark, source, "review_sprints"))
     return named_sprints(spark, sprint_names)
 
 
-def _best_first() -> list:
+def _best_first() -> list[Column | str]:
     return [F.desc("completion_rate"), "assignee", "email", "manager"]

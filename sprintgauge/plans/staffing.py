@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sprintgauge.functions.measures import ratio, total
 from sprintgauge.operators import workload
-from sprintgauge.operators.capacity import REPORTING_LINE, SEAT, plan_entries, planned_rows, seat_capacity
+from sprintgauge.operators.capacity import REPORTING_LINE, SEAT, contenders, plan_entries, planned_rows, seat_capacity
 from sprintgauge.operators.joins import join_on
-from sprintgauge.operators.ordering import Ordering, first_per_key, has_large_group
-from sprintgauge.operators.snapshots import in_sprints, named_only, sprint_issues, with_person
+from sprintgauge.operators.ordering import Ordering, first_per_key, large_groups
+from sprintgauge.operators.snapshots import named_only, narrow_to, sprint_issues, with_person
 from sprintgauge.plans.metrics import read_active
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_plan, read_snapshots
@@ -27,8 +27,8 @@ def unplanned_work(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     snapshots, plan, sprints = read_active(spark, source, settings)
     entries = plan_entries(plan, sprints)
-    work = (
-        with_person(sprint_issues(in_sprints(snapshots, sprints), settings))
+    work = sprints.keep(
+        with_person(sprint_issues(narrow_to(snapshots, sprints), settings))
         .groupBy(*SEAT)
         .agg(F.count("*").alias("issues"), total("points").alias("points"))
     )
@@ -67,12 +67,12 @@ def manager_card_reconciliation(spark: SparkSession, source: Source, settings: S
     They differ where tracker and plan name different managers: the headline needs both to agree, while
     the cards follow the tracker.
     """
-    active = read_active(spark, source, settings)
-    headers = (
-        planned_rows(*active, settings, same_manager=True).groupBy("manager").agg(total("points").alias("header"))
-    )
+    snapshots, plan, sprints = read_active(spark, source, settings)
+    snapshots = contenders(snapshots, sprints)
+    agreed = planned_rows(snapshots, plan, sprints, settings, same_manager=True)
+    headers = agreed.groupBy("manager").agg(total("points").alias("header"))
     cards = (
-        workload.measure_members(planned_rows(*active, settings), settings)
+        workload.measure_members(planned_rows(snapshots, plan, sprints, settings), settings)
         .where(F.col("manager").isNotNull())
         .groupBy("manager")
         .agg(F.count("*").alias("cards"), total("assigned_points").alias("on_cards"))
@@ -106,13 +106,10 @@ def reporting_line_rollup(spark: SparkSession, source: Source, settings: Setting
     work = workload.measure_seats(planned_rows(snapshots, plan, sprints, settings)).drop("capacity")
     totals = [total(name).alias(name) for name in ("capacity", "assigned_points", "completed_points")]
     people = join_on(seats, work, SEAT, "left").groupBy(*REPORTING_LINE, "person").agg(*totals)
-    level = len(REPORTING_LINE) - F.bit_count(F.grouping_id())
-    levels = people.rollup(*REPORTING_LINE).agg(level.alias("level"), F.count_distinct("person").alias("people"), *totals)
-    return levels.select(
-        "level",
-        *(name for name in levels.columns if name != "level"),
-        (ratio(F.col("assigned_points"), F.col("capacity")) * 100).alias("utilization"),
-    )
+    level = (len(REPORTING_LINE) - F.bit_count(F.grouping_id())).alias("level")
+    levels = people.rollup(*REPORTING_LINE).agg(level, F.count_distinct("person").alias("people"), *totals)
+    utilization = ratio(F.col("assigned_points"), F.col("capacity")) * 100
+    return levels.select("level", *levels.drop("level").columns, utilization.alias("utilization"))
 
 
 def chronic_overallocation(
@@ -128,8 +125,12 @@ def chronic_overallocation(
     )
     career = Ordering(["person"], ["sprint_start_date", "sprint_name"])
     over, sprint = F.col("excess") > 0, F.struct(*career.order)
+
+    def count_breaks(sprints: DataFrame) -> DataFrame:
+        return career.running_sum(sprints, breaks=F.when(over, 0).otherwise(1))
+
     return (
-        career.running_sum(career.split_if_large(seats, settings.max_group_rows), breaks=F.when(over, 0).otherwise(1))
+        career.apply(seats, count_breaks, settings.max_group_rows)
         .where(over)
         .groupBy("person", "breaks")
         .agg(
@@ -159,7 +160,7 @@ def workload_rebalancing(spark: SparkSession, source: Source, settings: Settings
         .select(*SEAT, (excess > 0).alias("gives"), F.abs(excess).alias("amount"))
         .where(F.col("amount") > 0)
     )
-    crowded = has_large_group(plan, ["current_sprint"], settings.max_group_rows)
+    crowded = large_groups(plan, ["current_sprint"], settings.max_group_rows) is not None
 
     queue = Ordering(["sprint_name", "gives"], [F.desc("amount"), "person"])
     stretches = queue.running_sum(queue.split(people) if crowded else people, end=F.col("amount")).select(

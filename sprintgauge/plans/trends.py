@@ -15,10 +15,10 @@ from sprintgauge.operators.ordering import Ordering
 from sprintgauge.operators.snapshots import (
     ISSUE_IN_SPRINT,
     SNAPSHOT_ORDER,
+    along_timeline,
     exclude_backlog,
     scheduled_snapshots,
     sprint_issues,
-    timeline,
     with_progress,
 )
 from sprintgauge.settings import DEFAULTS, Settings
@@ -36,7 +36,7 @@ def sprint_burndown(spark: SparkSession, source: Source, settings: Settings = DE
     days = Ordering(ISSUE_IN_SPRINT, ["since"])
     since = F.col("execution_timestamp").cast("date").alias("since")
     daily = snapshots.select(*ISSUE_IN_SPRINT, *SNAPSHOT_ORDER, since, "backlog", "status", "story_points")
-    states = days.shift(timeline(daily, days, settings), until=(F.date_sub("since", 1), 1))
+    states = along_timeline(daily, days, lambda rows: days.shift(rows, until=(F.date_sub("since", 1), 1)), settings)
     figures = {
         "issues": F.count("*"),
         "scope_points": total("points"),
@@ -113,9 +113,12 @@ def velocity_trend(spark: SparkSession, source: Source, settings: Settings = DEF
     )
     series = Ordering(["project"], ["sprint_end", "sprint_name"])
     earlier = {f"before_{steps}": (velocity, -steps) for steps in range(1, trailing + 1)}
-    numbered = series.number(series.split_if_large(sprints, settings.max_group_rows), "sprint_number")
     preceding = F.least(F.col("sprint_number") - 1, F.lit(trailing))
-    return series.shift(numbered, **earlier).select(
+
+    def with_history(rows: DataFrame) -> DataFrame:
+        return series.shift(series.number(rows, "sprint_number"), **earlier)
+
+    return series.apply(sprints, with_history, settings.max_group_rows).select(
         "project",
         "sprint_name",
         "sprint_end",
@@ -144,7 +147,7 @@ def time_in_status(spark: SparkSession, source: Source, settings: Settings = DEF
     )
 
     by_length = Ordering(group, [F.asc_nulls_last("hours")])
-    counted = by_length.running_sum(by_length.split_if_large(lengths, settings.max_group_rows), up_to=spells)
+    counted = by_length.apply(lengths, lambda rows: by_length.running_sum(rows, up_to=spells), settings.max_group_rows)
     half = F.col("closed_spells") / 2
     in_middle = (F.col("up_to") >= half) & (F.col("up_to") - spells <= half)
     return (

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sprintgauge.functions.dates import in_utc
-from sprintgauge.reports.contexts import REPORT_KINDS, ReportBuilder
+from sprintgauge.operators.joins import union_all
+from sprintgauge.reports.contexts import REPORT_KINDS, build_reports
 from sprintgauge.reports.prompts import read_template, with_report_request
 from sprintgauge.reports.replies import COMMENTARY_TAG, FALLBACK_INSIGHTS, REPORT, newest_insights, with_answer
 from sprintgauge.settings import DEFAULTS, Settings
@@ -51,7 +52,7 @@ def model_commentary(
     A rerun into the same output repeats only the calls that failed or whose request has changed.
     Without a model this is a dry run, which goes through all steps but reaches no service.
     """
-    reports = ReportBuilder(spark, source, settings).build(*REPORT_KINDS)
+    reports = union_all(build_reports(spark, source, REPORT_KINDS, settings))
     requests = with_report_request(reports, read_template(spark, source, "report"))
     requests = materialize(requests.select(*REPORT, "prompt", "request"))
     # The replies of a dry run are kept apart, so that a real run never takes them for finished calls.

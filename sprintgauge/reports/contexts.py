@@ -1,7 +1,7 @@
 """The data behind each report: headline figures, with the team's members nested in the row."""
 
-from collections.abc import Iterable, Sequence
-from functools import cached_property, reduce
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from sprintgauge.functions.lists import or_empty, ordered_list
 from sprintgauge.functions.measures import completion_band
 from sprintgauge.functions.text import display_name, plain_text
 from sprintgauge.operators import workload
-from sprintgauge.operators.capacity import planned_rows
-from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.capacity import contenders, planned_rows
+from sprintgauge.operators.joins import join_on, union_all
 from sprintgauge.operators.scorecards import points_performance
 from sprintgauge.plans.metrics import read_active
 from sprintgauge.settings import DEFAULTS, Settings
@@ -33,45 +33,50 @@ _OPTIONAL_COLUMNS = {
 def report_contexts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures and ordered member cards of every sprint and manager report, routed or not."""
     cards = F.transform("team_members", lambda card: card.dropFields("sprint_name")).alias("team_members")
-    reports = ReportBuilder(spark, source, settings).build(SPRINT, MANAGER)
+    reports = union_all(build_reports(spark, source, [SPRINT, MANAGER], settings))
     return reports.select(
         "report_kind", "report_key", *workload.LOAD, "completed_issues_count", "team_completion_rate", cards
     )
 
 
-class ReportBuilder:
-    """Builds reports on the active sprints, computing once what several kinds have in common.
+def build_reports(
+    spark: SparkSession, source: Source, kinds: Sequence[str], settings: Settings = DEFAULTS
+) -> list[DataFrame]:
+    """For each of the given kinds, its reports on the active sprints.
 
     A report is a row with `report_kind`, `report_key`, `manager`, the columns of `SPRINT_METRICS`, the
     cards in `team_members`, and the members' rows as text in `member_table`.
     """
+    work = _ActiveWork(spark, source, settings, thin_out=MANAGER in kinds or len(kinds) > 1)
+    builders = {SPRINT: work.sprint_reports, MANAGER: work.manager_reports, MANAGER_SPRINT: work.team_reports}
+    return [_as_kind(builders[kind](), kind) for kind in kinds]
 
-    def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS):
+
+class _ActiveWork:
+    """What the kinds of report have in common, computed once and only if one of them asks for it."""
+
+    def __init__(self, spark: SparkSession, source: Source, settings: Settings, thin_out: bool):
         self.settings = settings
         self.snapshots, self.plan, self.sprints = read_active(spark, source, settings)
-
-    def build(self, *kinds: str) -> DataFrame:
-        """All reports of the given kinds."""
-        builders = {SPRINT: self._sprints, MANAGER: self._managers, MANAGER_SPRINT: self._manager_sprints}
-        return union_all(_as_kind(builders[kind](), kind) for kind in kinds)
+        self.candidates = contenders(self.snapshots, self.sprints) if thin_out else self.snapshots
 
     @cached_property
     def _rows(self) -> DataFrame:
-        return materialize(planned_rows(self.snapshots, self.plan, self.sprints, self.settings))
+        return materialize(planned_rows(self.candidates, self.plan, self.sprints, self.settings))
 
     @cached_property
     def _team_rows(self) -> DataFrame:
-        return materialize(planned_rows(self.snapshots, self.plan, self.sprints, self.settings, same_manager=True))
+        return materialize(planned_rows(self.candidates, self.plan, self.sprints, self.settings, same_manager=True))
 
-    def _sprints(self) -> DataFrame:
+    def sprint_reports(self) -> DataFrame:
         metrics = workload.measure_sprints(self._rows, self.plan, self.settings)
         return self._with_sprint_members(metrics, "sprint_name").withColumn("report_key", F.col("sprint_name"))
 
-    def _managers(self) -> DataFrame:
+    def manager_reports(self) -> DataFrame:
         metrics = workload.measure_managers(self._team_rows, self.plan, self.sprints, self.settings)
         return self._with_sprint_members(metrics, "manager").withColumn("report_key", F.col("manager"))
 
-    def _manager_sprints(self) -> DataFrame:
+    def team_reports(self) -> DataFrame:
         names = {"manager_name": "manager", "team_efficiency": "team_completion_rate"}
         metrics = workload.measure_teams(self._team_rows, self.plan, self.settings).withColumnsRenamed(names)
         members = points_performance(self.snapshots, self.plan, self.sprints, self.settings)
@@ -97,11 +102,6 @@ class ReportBuilder:
         )
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _with_members(
     metrics: DataFrame, members: DataFrame, key: str, card: Column, order: Sequence[Column | str]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.functions.text import fill_template
+from sprintgauge.operators.joins import union_all
 from sprintgauge.reports import contexts
 from sprintgauge.reports.commentary import LanguageModel, obtain_insights
 from sprintgauge.reports.outbox import outbox_table, request_table, skipped_table
@@ -80,11 +81,12 @@ class MailRun:
 
     def address(self) -> DataFrame:
         """All reports with their `mailing`, `run_date` and `recipients`, and either `subject` or `skip_reason`."""
-        builder = contexts.ReportBuilder(self.spark, self.source, self.settings)
+        kinds = [mailing.report_kind for mailing in self.mailings]
+        built = contexts.build_reports(self.spark, self.source, kinds, self.settings)
         skip_reason = F.when(F.size("recipients") == 0, NO_RECIPIENTS).when(F.size("team_members") == 0, NO_MEMBERS)
         names = {name: F.col(name) for name in ("sprint_name", "manager")}
-        return contexts.union_all(
-            self._with_recipients(builder.build(mailing.report_kind), mailing.report_kind).withColumns(
+        return union_all(
+            self._with_recipients(reports, mailing.report_kind).withColumns(
                 {
                     "mailing": F.lit(mailing.name),
                     "run_date": F.lit(self.settings.run_date),
@@ -92,7 +94,7 @@ class MailRun:
                     "subject": F.when(skip_reason.isNull(), fill_template(mailing.subject, names)),
                 }
             )
-            for mailing in self.mailings
+            for mailing, reports in zip(self.mailings, built, strict=True)
         )
 
     def send(self) -> DataFrame:

@@ -9,7 +9,8 @@ from sprintgauge.functions.dates import report_period
 from sprintgauge.functions.measures import WORK_MIX, bar_width
 from sprintgauge.functions.text import escape_html, fill_template, first_name, fixed_point
 from sprintgauge.operators import workload
-from sprintgauge.reports.contexts import MANAGER, REPORT_KINDS, ReportBuilder
+from sprintgauge.operators.joins import union_all
+from sprintgauge.reports.contexts import MANAGER, REPORT_KINDS, build_reports
 from sprintgauge.reports.replies import FALLBACK_INSIGHTS, REPORT, model_reply_insights
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source
@@ -25,7 +26,7 @@ def report_pages(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, trust_model_html: bool = False
 ) -> DataFrame:
     """The HTML page of every report on the active sprints, with the recorded commentary."""
-    reports = ReportBuilder(spark, source, settings).build(*REPORT_KINDS)
+    reports = union_all(build_reports(spark, source, REPORT_KINDS, settings))
     commented = with_insights(reports, model_reply_insights(spark, source))
     return with_page(commented, settings, trust_model_html).select(*REPORT, "html")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sprintgauge.functions.json_values import to_json_with_nulls
 from sprintgauge.functions.text import fill_template, plain_text
 from sprintgauge.operators.workload import SPRINT_METRICS
-from sprintgauge.reports.contexts import SPRINT, ReportBuilder
+from sprintgauge.reports.contexts import SPRINT, build_reports
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_table
 
@@ -18,7 +18,7 @@ GENERATION = {"max_output_tokens": 8094, "temperature": 0, "top_p": 0.7, "top_k"
 
 def insight_requests(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each active sprint's model request: the filled prompt, its table of members and the settings."""
-    reports = ReportBuilder(spark, source, settings).build(SPRINT)
+    [reports] = build_reports(spark, source, [SPRINT], settings)
     requests = with_report_request(reports, read_template(spark, source, "report"))
     return requests.select("sprint_name", "member_table", "prompt", "request")
 

@@ -28,7 +28,7 @@ def routing_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many sprints each routing rule matches and wins, exposing unused, shadowed and silent rules."""
     rules = read_table(spark, source, "routing_rules")
     tallies = (
-        with_matching_rules(sprint_calendar(spark, source).select("sprint_name"), rules)
+        _sprint_matches(spark, source, rules)
         .select(F.explode("matching_rules").alias("rule_order"), F.array_min("matching_rules").alias("winner"))
         .groupBy("rule_order")
         .agg(
@@ -48,8 +48,7 @@ def routing_rule_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def unrouted_sprints(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The sprints that no routing rule matches. The reports of the active ones reach nobody."""
-    sprints = sprint_calendar(spark, source, settings).select("sprint_name", "sprint_end_date", "active")
-    matched = with_matching_rules(sprints, read_table(spark, source, "routing_rules"))
+    matched = _sprint_matches(spark, source, read_table(spark, source, "routing_rules"), settings)
     return matched.where(F.size("matching_rules") == 0).drop("matching_rules")
 
 
@@ -84,6 +83,12 @@ def with_matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return rows
 
 
+def _sprint_matches(spark: SparkSession, source: Source, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    # Unless the list is stored first, Spark moves a filter on the matches down to every single snapshot.
+    sprints = materialize(sprint_calendar(spark, source, settings).select("sprint_name", "sprint_end_date", "active"))
+    return with_matching_rules(sprints, rules)
+
+
 def _matches(spark: SparkSession, rules: Sequence[Row]) -> Column:
     for order, pattern in rules:
         try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sprintgauge.functions.json_values import to_json_with_nulls
 from sprintgauge.functions.lists import ordered_list
-from sprintgauge.operators.snapshots import in_sprints, sprints_of
+from sprintgauge.operators.snapshots import narrow_to, sprints_of
 from sprintgauge.plans.issues import roll_up_assignees
 from sprintgauge.plans.scorecards import team_scorecard
 from sprintgauge.reports.commentary import LanguageModel, obtain_insights
@@ -48,7 +48,7 @@ def scorecard_insight_run(
     columns = [*sprints.columns, "prompt", "answer"]
     assignees = F.lit("None")
     if with_assignees:
-        snapshots = in_sprints(read_snapshots(spark, source), sprints_of(sprints))
+        snapshots = narrow_to(read_snapshots(spark, source), sprints_of(sprints))
         sprints = sprints.join(_assignee_records(snapshots, settings), "sprint_name", "left")
         assignees = F.coalesce("assignees", F.lit("[]"))
 
@@ -63,6 +63,6 @@ def scorecard_insight_run(
 
 
 def _assignee_records(snapshots: DataFrame, settings: Settings) -> DataFrame:
-    people = roll_up_assignees(snapshots, settings, "sprint_name")
+    people = roll_up_assignees(snapshots, ["sprint_name", "assignee"], settings)
     records = ordered_list(F.struct(*people.drop("sprint_name").columns), ["assignee"])
     return materialize(people.groupBy("sprint_name").agg(to_json_with_nulls(records).alias("assignees")))

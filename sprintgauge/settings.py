@@ -56,7 +56,7 @@ class Settings:
         as_of: the run's "now" in UTC. It is a fixed moment, never the clock, so that all results of a
             run agree and can be reproduced. Scheduled runs pass their own.
         strict_points: fail on an estimate that is not a number, instead of treating it as missing.
-        latest_first: judge an issue by its newest snapshot alone. By default an issue that has moved
+        latest_first: go by an issue's newest snapshot alone. By default an issue that has moved
             to the backlog or to an unplanned person still counts in its last planned state.
         completion_in_points: divide done points by assigned points. By default the sprint, manager
             and member analyses divide the number of done issues by assigned points.

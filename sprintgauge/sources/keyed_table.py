@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.joins import KeyList
 from sprintgauge.operators.ordering import first_per_key
 from sprintgauge.sources.tables import VERSION, StoredTable
 
@@ -34,18 +34,21 @@ class KeyedTable:
         self.order = [*order, F.desc(VERSION)]
         self.log = StoredTable(spark, location, StructType(list(schema)).add(CHANGE, "string"))
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `scope`, a frame of key columns, only those that match one of its rows."""
+    def read(self, scope: KeyList | None = None) -> DataFrame:
+        """The current rows; with `scope`, a list of values for one of the keys, only those within it."""
+        current = first_per_key(self.read_unmerged(scope), self.keys, self.order)
+        return current.where(F.col(CHANGE) != REMOVED).select(*self.columns)
+
+    def read_unmerged(self, scope: KeyList | None = None) -> DataFrame:
+        """The stored rows that `read` chooses from, for callers that make such a choice anyway."""
         rows = self.log.read_folders([version.folder for version in self.log.live_versions()])
-        if scope is not None:
-            rows = join_on(rows, scope, scope.columns, "left_semi")
-        return first_per_key(rows, self.keys, self.order).where(F.col(CHANGE) != REMOVED).select(*self.columns)
+        return scope.keep(rows) if scope else rows
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write rows over those with the same keys."""
         self._record(rows.withColumn(CHANGE, F.lit(WRITTEN)), label)
 
-    def reconcile(self, fresh: DataFrame, scope: DataFrame, label: str = "") -> None:
+    def reconcile(self, fresh: DataFrame, scope: KeyList, label: str = "") -> None:
         """Make `fresh` the rows within a scope, by recording what is inserted, updated and removed.
 
         The keys must not be null.

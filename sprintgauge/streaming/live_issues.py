@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.operators.changes import status_changes
-from sprintgauge.operators.joins import broadcast_if_small
+from sprintgauge.operators.joins import KeyList
 from sprintgauge.operators.snapshots import SNAPSHOT_ORDER, newest_first
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.keyed_table import KeyedTable
@@ -44,8 +44,8 @@ def stream_status_changes(
 
     def update(batch: DataFrame, label: str) -> None:
         sightings.upsert(batch, label)
-        issues = broadcast_if_small(batch.select("issue_key").distinct())
-        table.reconcile(status_changes(sightings.read(issues), settings), issues, label)
+        issues = KeyList(batch, "issue_key")
+        table.reconcile(status_changes(sightings.read_unmerged(issues), settings), issues, label)
 
     job.run(snapshots, update)
     return table.read()

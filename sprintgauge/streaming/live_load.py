@@ -8,15 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.functions.dates import moment
-from sprintgauge.operators.capacity import SEAT, eligible_snapshots, plan_entries
-from sprintgauge.operators.snapshots import (
-    ISSUE_IN_SPRINT,
-    SNAPSHOT_ORDER,
-    latest_snapshot,
-    newest_first,
-    sprints_of,
-    with_progress,
-)
+from sprintgauge.operators.capacity import SEAT, WORK_COLUMNS, eligible_snapshots, plan_entries
+from sprintgauge.operators.joins import KeyList
+from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, latest_snapshot, newest_first, sprints_of, with_progress
 from sprintgauge.operators.workload import measure_seats, measure_sprints
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.keyed_table import CHANGE, INSERTED, REMOVED, KeyedTable
@@ -24,21 +18,6 @@ from sprintgauge.sources.readers import Source, read_plan
 from sprintgauge.sources.tables import VERSION
 from sprintgauge.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
-_COLUMNS = (
-    *ISSUE_IN_SPRINT,
-    *SNAPSHOT_ORDER,
-    "sprint_start_date",
-    "sprint_end_date",
-    "backlog",
-    "member_id",
-    "assignee",
-    "story_points",
-    "status",
-    "priority",
-    "issue_type",
-    "created",
-)
-
 
 def stream_sprint_load(
     spark: SparkSession,
@@ -60,7 +39,7 @@ def stream_sprint_load(
         issues.absorb(batch, label)
         running = batch.where(F.col("sprint_end_date") > moment(settings.as_of))
         active.upsert(running.select("sprint_name").distinct(), label)
-        sprints = sprints_of(active.read(batch.select("sprint_name").distinct()))
+        sprints = sprints_of(batch.select("sprint_name").distinct().join(active.read_unmerged(), "sprint_name", "semi"))
         table.upsert(measure_sprints(issues.of(sprints), issues.plan, settings), label)
 
     job.run(issues.snapshots, update)
@@ -124,14 +103,14 @@ class _PlannedIssues:
             raise ValueError("Live load tables keep only eligible snapshots, so they do not support latest_first")
         self.settings = settings
         self.plan = read_plan(job.spark, source)
-        self.snapshots = job.read(source, "issue_snapshots", _COLUMNS)
+        self.snapshots = job.read(source, "issue_snapshots", WORK_COLUMNS)
         schema = self._eligible(self.snapshots).schema
         self.states = KeyedTable(job.spark, f"{job.work}/issue_states", schema, ISSUE_IN_SPRINT, newest_first())
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         self.states.upsert(latest_snapshot(self._eligible(batch)), label)
 
-    def of(self, sprints: DataFrame) -> DataFrame:
+    def of(self, sprints: KeyList) -> DataFrame:
         return with_progress(self.states.read(sprints), self.settings)
 
     def _eligible(self, snapshots: DataFrame) -> DataFrame:

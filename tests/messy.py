@@ -20,7 +20,7 @@ SPRINT_STARTS = {
     "": datetime(2025, 5, 3),
     None: datetime(2025, 5, 3),
 }
-MEMBERS = ["U1", "u1", " U1\t", "U2", " u2", "U3", "U4 ", "U5", "U6", "U7", "é1", "", " ", None]
+MEMBERS = ["U1", "u1", " U1\t", "U2", "\u00a0u2", "U3", "U4\u2003", "U5", "U6", "U7", "é1", "", " ", None]
 NAMES = ["Ann", "ann", "Bo O'Neil <x>", "cy@example.com", "@", "Émile", "Ｚ", "😀", "", None]
 MANAGERS = ["M One", "M One", "M ONE", " M|Two", "D'Arc & Co", "", None]
 STATUSES = ["Done", "Done", "APPROVE DEFINITION OF DONE", "DONE", "Done ", "Open", "Open", "Hold", "", None]
@@ -29,6 +29,9 @@ PRIORITIES = ["Highest", "Very High", "High", "high", "Medium", "Low", "Lowest",
 TYPES = ["Story", "Story", "story", "Task", "Bug", "Epic", "", None]
 WORDS = ["Ledger", "LEDGER", "café", "fix", "export2csv", "über-long", "移行計画", "queue", "it's"]
 ISSUES = [f"{project}-{number}" for project in "AB" for number in range(1, 71)]
+REPORT_TEMPLATE = """{sprint_name} {sprint_start_date} 5% {x} {{team_capacity}}
+{assigned_points}/{scope_creep}/{team_allocation_status}
+{team_members_table}{sprint_name}"""
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
@@ -57,8 +60,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             rule(3, "x|now", []),
         ],
         "prompt_templates": [
-            {"template_name": "report", "body": "{sprint_name} {sprint_start_date} 5% {x} {{team_capacity}}\n"
-                "{assigned_points}/{scope_creep}/{team_allocation_status}\n{team_members_table}{sprint_name}"},
+            {"template_name": "report", "body": REPORT_TEMPLATE},
             {"template_name": "dataset", "body": "{records} $1 100% {assignees} {sprint_name}"},
         ],
     }
@@ -148,7 +150,7 @@ def _report(rng):
 def _reply(rng):
     kind, key = _report(rng)
     answers = [
-        "x <html_output>\n <p>a</p> </html_output><html_output>b</html_output>",
+        "x <html_output>\n <p>a</p>\u00a0</html_output><html_output>b</html_output>",
         "</html_output><html_output>open",
         "<HTML_OUTPUT>a</HTML_OUTPUT>",
         "<html_output></html_output>",
@@ -194,7 +196,8 @@ def _feed_line(rng):
         "watchers": {"key": "B-1"},
     }
     line = json.dumps({name: value for name, value in fields.items() if rng.random() < 0.95})
-    return rng.choice([line] * 25 + [f" {line} ", line[:-1], line + "x", line + "," + line, f"[{line}]", "null", "", None])
+    spoiled = [f" {line} ", line[:-1], line + "x", line + "," + line, f"[{line}]", "null", "", None]
+    return rng.choice([line] * 25 + spoiled)
 
 
 def _sheet_line(rng):

@@ -10,7 +10,9 @@ from sprintgauge.plans import estimates
 from tests.builders import snapshot
 from tests.compare import rows_of, run_sql
 
-EXACT_ACTIVITY = "count(*), count(DISTINCT issue_key), count(DISTINCT assignee) FROM issue_snapshots WHERE backlog = 'N'"
+EXACT_ACTIVITY = """
+    count(*), count(DISTINCT issue_key), count(DISTINCT assignee) FROM issue_snapshots WHERE backlog = 'N'
+"""
 
 
 @pytest.fixture(params=["messy", "sample"])

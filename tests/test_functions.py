@@ -27,7 +27,7 @@ def test_points_are_finite_decimal_numbers(check):
 
 
 def test_member_ids_lose_case_and_all_surrounding_white_space(check):
-    check(cleaning.normalize_member_id, {" u1\t": "U1", "　a b\n": "A B", " ": "", None: None})
+    check(cleaning.normalize_member_id, {"\u00a0u1\t": "U1", "\u3000a b\n": "A B", " ": "", None: None})
 
 
 def test_iso_times_need_a_zone_and_become_utc(check):
@@ -79,7 +79,7 @@ def test_html_escaping(check):
 
 
 def test_first_names(check):
-    check(text.first_name, {" Ann Lee": "Ann", "Lee, Ann": "Lee,", "\t": "", "": ""})
+    check(text.first_name, {" Ann\u00a0Lee": "Ann", "Lee, Ann": "Lee,", "\t": "", "": ""})
 
 
 def test_only_one_whole_object_is_json(check):

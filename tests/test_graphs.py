@@ -71,8 +71,6 @@ def test_blocker_impact_with_chains_diamonds_hubs_and_cycles(spark, tables):
         if direct:
             expected.append((f"A-{blocker}", len(direct), len(reached), sum(reached), max(reached.values()), in_cycle))
 
-    snapshots = [
-        snapshot(f"A-{node}", story_points=str(node), most_recent_comment=" ".join(f"Blocked by A-{b}" for b in blockers))
-        for node, blockers in waits_on.items()
-    ]
+    comments = {node: " ".join(f"Blocked by A-{blocker}" for blocker in waits_on[node]) for node in waits_on}
+    snapshots = [snapshot(f"A-{node}", story_points=str(node), most_recent_comment=comments[node]) for node in waits_on]
     assert rows_of(blocker_impact(spark, tables(issue_snapshots=snapshots))) == sorted(expected)

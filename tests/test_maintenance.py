@@ -128,7 +128,8 @@ def test_a_backfill_completes_missing_dates_and_reruns_only_those_asked_for(spar
 def test_a_backfill_sees_a_snapshot_only_after_its_arrival(spark, tables, latest_first, days):
     shelved_late = snapshot(hour=1, backlog="Y", loaded_at=datetime(2025, 5, 8))
     source = tables(issue_snapshots=[snapshot(), shelved_late], capacity_plan=[planned()])
-    result = metric_tables.sprint_metrics_backfill(spark, source, Settings(datetime(2025, 5, 15), latest_first=latest_first))
+    settings = Settings(as_of=datetime(2025, 5, 15), latest_first=latest_first)
+    result = metric_tables.sprint_metrics_backfill(spark, source, settings)
     assert [day.day for (day,) in rows_of(result, "run_date")] == days
 
 

@@ -148,7 +148,11 @@ def test_trusted_commentary_is_left_as_it_is(spark, team):
 def test_a_rerun_repeats_only_failed_and_changed_calls(spark, output, tmp_path):
     first_log, second_log, replies = tmp_path / "first", tmp_path / "second", reply_table(spark, output)
     found = call_model(requests_for(spark, A="a", B="b", C="c"), recording_model(first_log, failing=["b"]), replies)
-    assert rows_of(newest_insights(found), "report_key", "insights") == [("A", "a"), ("B", FALLBACK_INSIGHTS), ("C", "c")]
+    assert rows_of(newest_insights(found), "report_key", "insights") == [
+        ("A", "a"),
+        ("B", FALLBACK_INSIGHTS),
+        ("C", "c"),
+    ]
 
     found = call_model(requests_for(spark, A="a", B="b", C="new"), recording_model(second_log), replies)
     assert rows_of(newest_insights(found), "report_key", "insights") == [("A", "a"), ("B", "b"), ("C", "new")]

@@ -2,15 +2,19 @@
 
 import random
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from sprintgauge import Settings
 from sprintgauge.catalog import JOBS
-from sprintgauge.operators.joins import broadcast_if_small, join_on
-from sprintgauge.operators.ordering import SLICE, Ordering, has_large_group
+from sprintgauge.operators.joins import KeyList, join_on
+from sprintgauge.operators.ordering import SLICE, Ordering, large_groups
+from sprintgauge.operators.snapshots import active_sprints, narrow_to
 from sprintgauge.plans.metrics import sprint_metrics
+from sprintgauge.sources.readers import read_snapshots
+from tests.builders import START, snapshot
 from tests.compare import assert_matches_sql, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -39,15 +43,25 @@ def test_a_hot_join_key_is_split_even_between_two_aggregations(spark, configure,
     assert "skew=true" in plan_of(joined.groupBy("key").agg(F.max("value"), F.sum("count")))
 
 
-@pytest.mark.parametrize(("max_bytes", "broadcast"), [(10_000, True), (1_000, False)])
-def test_a_list_is_broadcast_only_within_its_measured_limit(spark, configure, plan_of, max_bytes, broadcast):
-    configure(NO_BROADCAST)
-    names = spark.range(100).select(F.col("id").cast("string").alias("name"))
-    kept = join_on(names, broadcast_if_small(names.where("name >= '5'"), max_bytes), ["name"], "left_semi")
+@pytest.mark.parametrize(("limit", "broadcast"), [("4KB", True), ("3000", False), ("-1", False)])
+def test_a_list_is_broadcast_only_if_its_measured_size_allows(spark, configure, plan_of, limit, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": "false"})
+    names = spark.range(100_000).select((F.col("id") % 100).cast("string").alias("name"))
+    kept = KeyList(names.where("name >= '5'"), "name").keep(names).distinct()
     assert ("BroadcastHashJoin" in plan_of(kept)) == broadcast
     assert kept.count() == 55
 
 
+def test_without_a_broadcast_old_history_is_still_dropped_before_any_shuffle(spark, configure, plan_of, tables):
+    configure(NO_BROADCAST)
+    rows = [snapshot("A-1"), snapshot("A-2", sprint_end_date=START), snapshot("A-3", sprint_end_date=None)]
+    old = snapshot("B-1", sprint_name="old", sprint_end_date=datetime(2025, 2, 1))
+    snapshots = read_snapshots(spark, tables(issue_snapshots=[*rows, old]))
+    narrowed = narrow_to(snapshots, active_sprints(snapshots, Settings().as_of))
+    assert rows_of(narrowed, "issue_key") == [("A-1",), ("A-2",), ("A-3",)]
+    assert "Exchange" not in plan_of(narrowed)
+
+
 def test_sprint_metrics_prunes_filters_and_thins_out_before_shuffling(spark, sample, plan_of):
     plan = plan_of(sprint_metrics(spark, sample), "formatted")
     assert "EqualTo(backlog,N)" in plan
@@ -74,10 +88,31 @@ def test_sliced_calculations_equal_those_of_one_window(spark, configure, keys):
     assert rows_of(calculate(sliced)) == rows_of(calculate(rows))
 
 
-def test_large_groups_are_noticed(spark):
-    rows = spark.createDataFrame([(None,), (None,), (None,), ("a",)], "key string")
-    assert has_large_group(rows, ["key"], 2)
-    assert not has_large_group(rows, ["key"], 3)
+def test_a_large_group_is_singled_out_among_many_small_ones(spark):
+    rows = spark.range(900_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    selected = rows.where(large_groups(rows, ["key"], 1_000))
+    assert selected.where("key IS NULL").count() == 300_000
+    assert selected.count() < 300_100
+    assert large_groups(rows.dropna(), ["key"], 60) is None
+
+
+@pytest.mark.parametrize(
+    ("name", "entries", "count"),
+    [
+        ("assignee_rollup", "issue_keys", "total_issues"),
+        ("blocked_issues", "issue_keys", "blocked_count"),
+        ("sprint_labels", "labels", "labelled_issues"),
+    ],
+)
+def test_pages_are_bounded_and_add_up_to_the_whole_list(spark, configure, messy, name, entries, count):
+    configure(KEEP_SMALL_PARTITIONS)
+    whole = JOBS[name](spark, messy)
+    key, joined = whole.columns[0], {}
+    for group, _, page, counted in rows_of(JOBS[name](spark, messy, page_size=2), key, "page", entries, count):
+        assert len(page) <= 2
+        listed, so_far = joined.get(group, ([], 0))
+        joined[group] = (listed + page, so_far + counted)
+    assert [(group, *values) for group, values in joined.items()] == rows_of(whole, key, entries, count)
 
 
 @pytest.mark.parametrize(
@@ -87,11 +122,13 @@ def test_large_groups_are_noticed(spark):
         "completion_leaderboard",
         "issue_state_history",
         "sprint_burndown",
+        "team_scorecard",
         "time_in_status",
+        "unplanned_work",
         "velocity_trend",
         "workload_rebalancing",
     ],
 )
-def test_results_stay_exact_when_every_group_is_split(spark, configure, messy, name):
+def test_results_stay_exact_without_broadcasts_and_with_groups_split(spark, configure, messy, name):
     configure(KEEP_SMALL_PARTITIONS | NO_BROADCAST)
     assert assert_matches_sql(JOBS[name](spark, messy, Settings(max_group_rows=1)), name, messy)

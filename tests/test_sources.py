@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sprintgauge import SchemaError, TableSource
+from sprintgauge.operators.joins import KeyList
 from sprintgauge.sources import keyed_table
 from sprintgauge.sources.keyed_table import CHANGE, KeyedTable
 from sprintgauge.sources.readers import read_plan, read_snapshots
@@ -110,7 +111,8 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(spark, outpu
 def test_partitions_are_replaced_one_by_one_and_can_become_empty(spark, output):
     one, two, three = (date(2025, 5, day) for day in (1, 2, 3))
     table = PartitionedTable(spark, output, "day date, n int", ["day"])
-    table.replace_partitions(spark.createDataFrame([(one, 1), (two, 2), (three, 3)], table.schema), [[one], [two], [three]])
+    rows = spark.createDataFrame([(one, 1), (two, 2), (three, 3)], table.schema)
+    table.replace_partitions(rows, [[one], [two], [three]])
     table.replace_partitions(spark.createDataFrame([(two, 20)], table.schema), [[two], [three]])
     assert rows_of(table.read()) == [(one, 1), (two, 20)]
 
@@ -121,7 +123,8 @@ def test_a_keyed_table_records_only_differences_and_folds_its_writes(spark, outp
     table = KeyedTable(spark, output, schema, ["team", "name"])
     table.upsert(spark.createDataFrame([("a", "same", None), ("a", "up", 1), ("a", "gone", 1), ("b", "x", 1)], schema))
     fresh = [("a", "new", 3), ("a", "same", None), ("a", "up", None)]
-    table.reconcile(spark.createDataFrame(fresh, schema), spark.createDataFrame([("a",)], "team string"))
+    team_a = spark.createDataFrame(fresh, schema)
+    table.reconcile(team_a, KeyList(team_a, "team"))
     assert rows_of(table.read()) == [*fresh, ("b", "x", 1)]
     recorded = table.changes().where(F.col(CHANGE) != "written")
     assert rows_of(recorded, "name", CHANGE) == [("gone", "removed"), ("new", "inserted"), ("up", "updated")]

@@ -147,6 +147,6 @@ def test_settings_change_the_rules(spark, example, change, expected):
     assert rows_of(result, *figures, "team_allocation_status") == [expected]
 
 
-def test_allocation_can_be_judged_sprint_by_sprint(spark, example):
+def test_allocation_can_be_rated_sprint_by_sprint(spark, example):
     result = metrics.member_allocation(spark, example, JUNE_10, per_sprint=True).where("individual_name = 'U1'")
     assert rows_of(result, "sprint_name", "individual_allocation_status") == [("A", "BALANCED"), ("B", UNDER)]
