@@ -59,6 +59,7 @@ _JOBS = (
     contexts.report_contexts,
     routing.routing_rule_audit,
     routing.unrouted_sprints,
+    routing.contact_gaps,
     prompts.insight_requests,
     replies.model_reply_insights,
     commentary.model_commentary,
@@ -78,6 +79,7 @@ _JOBS = (
     metric_tables.sprint_metrics_refresh,
     metric_tables.sprint_metrics_backfill,
     audits.snapshot_quality_audit,
+    audits.snapshot_freshness,
     audits.plan_conflicts,
     live_issues.stream_current_issues,
     live_issues.stream_status_changes,

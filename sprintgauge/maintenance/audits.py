@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.functions.cleaning import normalize_member_id, parse_points
-from sprintgauge.functions.measures import loaded_late
+from sprintgauge.functions.dates import elapsed_hours, moment
+from sprintgauge.functions.measures import loaded_late, points_where, total
 from sprintgauge.operators.capacity import SEAT, plan_entries
 from sprintgauge.operators.joins import join_on
-from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT
+from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, active_sprints, narrow_to, sprint_issues
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_plan, read_snapshots
 from sprintgauge.sources.tables import StoredTable
@@ -50,6 +51,34 @@ def snapshot_quality_audit(
     )
 
 
+def snapshot_freshness(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How old each active sprint's data is, and how much of its work the last extraction did not confirm.
+
+    Reports use an issue's newest non-backlog snapshot however old it is. So a missed extraction, or an
+    issue that has left the sprint, changes nothing in them; here it shows.
+    """
+    snapshots, time = read_snapshots(spark, source), F.col("execution_timestamp")
+    sprints = active_sprints(snapshots, settings.as_of)
+    snapshots = narrow_to(snapshots, sprints)
+    extractions = sprints.keep(snapshots.groupBy("sprint_name").agg(F.max(time).alias("last_extracted")))
+    work = (
+        sprint_issues(snapshots, settings)
+        .groupBy("sprint_name", F.to_date(time).alias("last_seen"))
+        .agg(F.count("*").alias("issues"), F.sum("points").alias("points"))
+    )
+    stale = F.col("last_seen") < F.to_date("last_extracted")
+    age = elapsed_hours(F.col("last_extracted"), moment(settings.as_of))
+    return (
+        extractions.join(work, "sprint_name", "left")
+        .groupBy("sprint_name", "last_extracted", age.alias("hours_old"))
+        .agg(
+            total("issues").alias("issues"),
+            total(F.when(stale, F.col("issues"))).alias("stale_issues"),
+            points_where(stale).alias("stale_points"),
+        )
+    )
+
+
 def plan_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """People planned more than once in a sprint, and by how much that inflates their team's capacity."""
     return (

@@ -175,7 +175,7 @@ def with_capacity_insight(teams: DataFrame, settings: Settings = DEFAULTS) -> Da
     over, under = load > capacity, load < capacity * settings.thresholds.unused
     points = F.when(over, load - capacity).when(under, capacity - load).otherwise(0.0)
     kind = F.when(over, "overallocated").when(under, "underutilized").otherwise("balanced")
-    extent = F.when(over | under, F.format_string(" by %s points", points)).otherwise("")
+    extent = F.when(over | under, F.format_string(" by %s points", fixed_point(points, 2))).otherwise("")
     insight = F.struct(
         kind.alias("kind"),
         points.alias("points"),

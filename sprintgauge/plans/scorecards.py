@@ -39,7 +39,7 @@ def completion_leaderboard(spark: SparkSession, source: Source, settings: Settin
     rates = overall.split(members.select("manager", "assignee", "email", "completion_rate"))
     ranked = overall.number(rates, "position")
     band = completion_band(F.col("completion_rate"), settings.thresholds)
-    return in_team.number(ranked, "team_position").drop(SLICE).withColumn("band", band)
+    return in_team.number(ranked, "team_position").drop(SLICE).withColumn("band", band).orderBy("position")
 
 
 def scorecard_members(

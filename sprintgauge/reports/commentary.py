@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +30,14 @@ class LanguageModel:
     Attributes:
         call: sends one JSON request and returns the HTTP status and body. It runs on the executors and
             should time out by itself. If it raises, the request counts as failed and the run goes on.
-        concurrency: the number of calls in flight at once.
-        calls_per_commit: replies are stored after about this many calls. A crash repeats only the calls
-            made since then.
+        concurrency: the most calls in flight at once; `None` allows one for each core of the cluster.
+        calls_per_commit: replies are stored after about this many calls, or with `None` all at the end.
+            A crash repeats only the calls made since replies were last stored.
     """
 
     call: Callable[[str], Response]
-    concurrency: int = 4
-    calls_per_commit: int = 5_000
+    concurrency: int | None = 8
+    calls_per_commit: int | None = 1_000
 
 
 def model_commentary(
@@ -53,10 +53,12 @@ def model_commentary(
     Without a model this is a dry run, which goes through all steps but reaches no service.
     """
     reports = union_all(build_reports(spark, source, REPORT_KINDS, settings))
-    requests = with_report_request(reports, read_template(spark, source, "report"))
+    requests = with_report_request(reports, read_template(spark, source, "report"), settings)
     requests = materialize(requests.select(*REPORT, "prompt", "request"))
-    # The replies of a dry run are kept apart, so that a real run never takes them for finished calls.
-    insights = obtain_insights(source, requests, output_folder(spark, model and output), model or dry_run_model())
+    if model is None:
+        # Its replies stay out of the output folder, where a real run would take them for finished calls.
+        model, output = dry_run_model(), None
+    insights = obtain_insights(source, requests, output_folder(spark, output), model)
     return (
         requests.join(insights, list(REPORT), "left")
         .select(*REPORT, "prompt", "usable", "answer", "insights")
@@ -77,8 +79,9 @@ def call_model(requests: DataFrame, model: LanguageModel, replies: StoredTable)
     request_id, now = F.sha2(F.concat_ws("\n", *REPORT, "request"), 256), in_utc(F.current_timestamp())
     requests = requests.select(*REPORT, "request", request_id.alias("request_id"))
     pending = materialize(requests.join(with_answer(replies.read()).where("usable"), "request_id", "left_anti"))
+    tasks = model.concurrency or requests.sparkSession.sparkContext.defaultParallelism
     for portion in _portions(pending, model.calls_per_commit):
-        responses = _send(portion.repartition(model.concurrency, "request_id"), model.call)
+        responses = _send(portion.repartition(tasks, "request_id"), model.call)
         replies.append(responses.withColumns({"received_at": now, "reply_id": F.xxhash64("request_id", now)}))
     return replies.read().join(requests, "request_id", "left_semi")
 
@@ -97,17 +100,18 @@ def dry_run_model() -> LanguageModel:
         note = f"<p>Dry run: the prompt has {len(prompt.splitlines())} lines and {len(prompt)} characters.</p>"
         return 200, json.dumps({"response": {"answer": f"<{COMMENTARY_TAG}>{note}</{COMMENTARY_TAG}>"}})
 
-    return LanguageModel(describe)
+    return LanguageModel(describe, concurrency=None, calls_per_commit=None)
 
 
-def _portions(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+def _portions(requests: DataFrame, size: int | None) -> list[DataFrame]:
     """All requests in portions of about the given size, laid out so that each portion reads only its own."""
-    count = math.ceil(requests.count() / size)
+    waiting = requests.count()
+    if size is None or waiting <= size:
+        return [requests] if waiting else []
+    count = math.ceil(waiting / size)
     numbered = requests.withColumn("portion", F.pmod(F.xxhash64("request_id"), F.lit(count)))
-    if count > 1:
-        numbered = stage(numbered.repartition("portion"), "portion")
-    for number in range(count):
-        yield numbered.where(F.col("portion") == number).drop("portion")
+    stored = stage(numbered.repartition("portion"), "portion")
+    return [stored.where(F.col("portion") == number).drop("portion") for number in range(count)]
 
 
 def _send(requests: DataFrame, call: Callable[[str], Response]) -> DataFrame:

@@ -150,6 +150,6 @@ class MailRun:
     def _with_commentary(self, reports: DataFrame) -> DataFrame:
         if not self.options.use_model:
             return reports.withColumn("insights", F.lit(MODEL_OFF_INSIGHTS))
-        requests = with_report_request(reports, read_template(self.spark, self.source, "report"))
+        requests = with_report_request(reports, read_template(self.spark, self.source, "report"), self.settings)
         self.store(request_table(self.spark, self.output), requests)
         return with_insights(reports, obtain_insights(self.source, requests, self.output, self.options.model))

@@ -1,7 +1,5 @@
 """Rendering reports as HTML with column expressions."""
 
-from importlib.resources import files
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from sprintgauge.operators import workload
 from sprintgauge.operators.joins import union_all
 from sprintgauge.reports.contexts import MANAGER, REPORT_KINDS, build_reports
 from sprintgauge.reports.replies import FALLBACK_INSIGHTS, REPORT, model_reply_insights
+from sprintgauge.reports.templates import template_text
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source
 
@@ -63,7 +62,7 @@ def with_page(reports: DataFrame, settings: Settings = DEFAULTS, trust_model_htm
     return (
         workload.with_capacity_insight(reports, settings)
         .withColumn("period", period)
-        .withColumn("html", fill_template(_template("page.html"), values))
+        .withColumn("html", fill_template(template_text("page.html"), values))
         .drop("capacity_insight")
     )
 
@@ -80,7 +79,7 @@ def _cards(members: Column, name_sprint: Column) -> Column:
             "bar_width": _bar(card["completion_rate"]),
         }
         on_left, is_last = place % 2 == 0, place == F.size(members) - 1
-        html = fill_template(_template("card.html"), values)
+        html = fill_template(template_text("card.html"), values)
         return F.concat_ws("", F.when(on_left, "<tr>"), html, F.when(~on_left | is_last, "</tr>\n"))
 
     return F.array_join(F.transform(members, cell), "")
@@ -92,7 +91,3 @@ def _figure(number: Column, unit: str = "") -> Column:
 
 def _bar(percent: Column) -> Column:
     return fixed_point(F.greatest(bar_width(percent), F.lit(0.0)), 2)
-
-
-def _template(name: str) -> str:
-    return files(__package__).joinpath("templates", name).read_text(encoding="utf-8")

@@ -1,6 +1,7 @@
 """Turning reports into requests for a language model."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,11 @@ from sprintgauge.reports.contexts import SPRINT, build_reports
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_table
 
-# The generation settings that go with every prompt.
-GENERATION = {"max_output_tokens": 8094, "temperature": 0, "top_p": 0.7, "top_k": 15}
-
 
 def insight_requests(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each active sprint's model request: the filled prompt, its table of members and the settings."""
     [reports] = build_reports(spark, source, [SPRINT], settings)
-    requests = with_report_request(reports, read_template(spark, source, "report"))
+    requests = with_report_request(reports, read_template(spark, source, "report"), settings)
     return requests.select("sprint_name", "member_table", "prompt", "request")
 
 
@@ -29,16 +27,16 @@ def read_template(spark: SparkSession, source: Source, name: str) -> str | None:
     return template.body if template else None
 
 
-def with_report_request(reports: DataFrame, template: str | None) -> DataFrame:
+def with_report_request(reports: DataFrame, template: str | None, settings: Settings) -> DataFrame:
     """Add `prompt` and `request` to reports. Placeholders are `{team_members_table}` and any sprint metric."""
     types = {column.name: column.dataType for column in reports.schema}
     values = {name: plain_text(F.col(name), types[name]) for name in SPRINT_METRICS}
-    return with_request(reports, template, {**values, "team_members_table": F.col("member_table")})
+    return with_request(reports, template, {**values, "team_members_table": F.col("member_table")}, settings)
 
 
-def with_request(rows: DataFrame, template: str | None, values: Mapping[str, Column]) -> DataFrame:
+def with_request(rows: DataFrame, template: str | None, values: Mapping[str, Column], settings: Settings) -> DataFrame:
     """Add the filled template as `prompt`, null without one, and the JSON `request` that carries it."""
     prompt = F.lit(None).cast("string") if template is None else fill_template(template, values)
-    parameters = F.struct(*(F.lit(value).alias(name) for name, value in GENERATION.items()))
+    parameters = F.struct(*(F.lit(value).alias(name) for name, value in asdict(settings.generation).items()))
     request = F.struct(F.col("prompt").alias("input"), parameters.alias("llm_parameter"))
     return rows.withColumn("prompt", prompt).withColumn("request", to_json_with_nulls(request))

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.functions.lists import or_empty
+from sprintgauge.operators.capacity import planned_rows
 from sprintgauge.operators.joins import join_on
 from sprintgauge.operators.snapshots import named_only
+from sprintgauge.plans.metrics import read_active
 from sprintgauge.plans.sprint_profile import sprint_calendar
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_table
@@ -52,6 +54,25 @@ def unrouted_sprints(spark: SparkSession, source: Source, settings: Settings = D
     return matched.where(F.size("matching_rules") == 0).drop("matching_rules")
 
 
+def contact_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The managers with reports to get for whom the address book has no address, or more than one."""
+    rows = planned_rows(*read_active(spark, source, settings), settings, same_manager=True)
+    managers = rows.groupBy("manager").agg(F.count_distinct("sprint_name").alias("active_sprints"))
+    listed = (
+        read_table(spark, source, "contacts")
+        .groupBy("manager")
+        .agg(F.count_distinct(F.nullif("manager_email", F.lit(""))).alias("addresses"))
+    )
+    addresses = F.col("addresses")
+    problem = (
+        F.when(addresses.isNull(), "not_listed")
+        .when(addresses == 0, "no_address")
+        .when(addresses > 1, "several_addresses")
+    )
+    checked = managers.join(listed, "manager", "left").withColumn("problem", problem)
+    return checked.where(F.col("problem").isNotNull()).fillna({"addresses": 0})
+
+
 def with_routed_recipients(reports: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the `recipients` of the first rule that matches the sprint's name; empty without one."""
     winners = with_matching_rules(reports, rules).withColumn("rule_order", F.array_min("matching_rules"))

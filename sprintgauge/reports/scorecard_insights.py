@@ -54,7 +54,7 @@ def scorecard_insight_run(
 
     keyed = sprints.withColumns({"report_kind": F.lit(SCORECARD), "report_key": F.col("sprint_name")})
     values = {"records": F.col("records"), "assignees": assignees}
-    requests = with_request(keyed, read_template(spark, source, "dataset"), values)
+    requests = with_request(keyed, read_template(spark, source, "dataset"), values, settings)
     output = output_folder(spark, output)
     answers = obtain_insights(source, requests, output, model)
     table = StoredTable(spark, f"{output}/scorecard_insights")

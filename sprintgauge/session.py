@@ -12,6 +12,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streaming jobs keep state for every issue or snapshot, more than an executor's heap would hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A mail run generates more classes than the default cache holds, and would compile them again.

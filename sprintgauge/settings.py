@@ -48,6 +48,16 @@ class Thresholds:
     late_load_hours: int = 24
 
 
+@dataclass(frozen=True)
+class Generation:
+    """The settings that go to the language model with every prompt."""
+
+    max_output_tokens: int = 8094
+    temperature: float = 0
+    top_p: float = 0.7
+    top_k: int = 15
+
+
 @dataclass(frozen=True)
 class Settings:
     """Parameters shared by all jobs.
@@ -66,6 +76,7 @@ class Settings:
     as_of: datetime = datetime(2025, 5, 8)
     vocabulary: Vocabulary = Vocabulary()
     thresholds: Thresholds = Thresholds()
+    generation: Generation = Generation()
     strict_points: bool = False
     latest_first: bool = False
     completion_in_points: bool = False

@@ -2,11 +2,11 @@
 
 Each write goes to a new Parquet folder, `<table>/_version=<n>`, and counts only once an empty marker
 file has been put there. A job that stops midway thus leaves the previous content readable. A write may
-carry a label, such as a batch number; writing a label again does nothing, which makes restarts safe.
+carry a label, such as a batch number. Repeating the latest label does nothing, so a retry is safe.
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -38,34 +38,43 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
-        found = []
-        for path in files.find(self.spark, self.location, f"{VERSION}=*/{_MARKER}.*"):
-            folder, marker = path.rsplit("/", 1)
-            _, mode, label = marker.split(".", 2)
-            found.append(Version(int(_value_of(folder)), folder, mode == "replace", unquote(label)))
-        return sorted(found)
+        return sorted(self._newest_first())
 
     def live_versions(self) -> list[Version]:
         """The writes that make up the present content: the last replacement and all that follow it."""
-        live: list[Version] = []
-        for version in self.versions():
-            live = [version] if version.replaces else [*live, version]
+        live = []
+        for version in self._newest_first():
+            live.insert(0, version)
+            if version.replaces:
+                break
         return live
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
         return [version.label for version in self.versions() if version.label]
 
+    def latest_label(self) -> str | None:
+        """The last of the `labels`, found without looking at older writes."""
+        return next((version.label for version in self._newest_first() if version.label), None)
+
     def add_version(self, write: Callable[[str], None], replaces: bool, label: str = "") -> None:
         """Have `write` fill a new folder, then mark it finished. Folders of failed writes are passed over."""
-        if label and label in self.labels():
+        if label and label == self.latest_label():
             return
-        taken = [int(_value_of(folder)) for folder in files.find(self.spark, self.location, f"{VERSION}=*")]
-        folder = f"{self.location}/{VERSION}={max(taken, default=0) + 1}"
+        folder = f"{self.location}/{VERSION}={max(self._folders(), default=0) + 1}"
         write(folder)
         mode = "replace" if replaces else "append"
         files.touch(self.spark, f"{folder}/{_MARKER}.{mode}.{quote(label, safe='')}")
 
+    def _folders(self) -> dict[int, str]:
+        return {int(_value_of(folder)): folder for folder in files.find(self.spark, self.location, f"{VERSION}=*")}
+
+    def _newest_first(self) -> Iterator[Version]:
+        for number, folder in sorted(self._folders().items(), reverse=True):
+            for marker in files.find(self.spark, folder, f"{_MARKER}.*"):
+                _, mode, label = marker.rpartition("/")[2].split(".", 2)
+                yield Version(number, folder, mode == "replace", unquote(label))
+
 
 class _ParquetVersions(VersionedFolder):
     """Versions that hold rows. With a declared `schema`, a table that was never written reads as empty."""

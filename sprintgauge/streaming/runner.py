@@ -74,7 +74,7 @@ class StreamJob:
         """Run a streaming aggregation, keeping a table equal to it."""
 
         def write_batch(rows: DataFrame, label: str) -> None:
-            if label in table.log.labels():
+            if label == table.log.latest_label():
                 # Spark saves the aggregation's state only while a batch is read, so a retry must read it too.
                 rows.write.format("noop").mode("append").save()
             else:

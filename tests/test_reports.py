@@ -7,8 +7,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from sprintgauge import Generation, Settings, TableSource
 from sprintgauge.crosscheck import crosscheck_sql
-from sprintgauge.reports import routing
+from sprintgauge.reports import routing, setup_tables
 from sprintgauge.reports.commentary import LanguageModel, call_model, model_commentary, reply_table
 from sprintgauge.reports.pages import report_pages
 from sprintgauge.reports.prompts import insight_requests
@@ -42,7 +43,7 @@ def recording_model(log_file, failing=(), **options):
             raise TimeoutError("no answer")
         return 200, json.dumps({"response": {"answer": request}})
 
-    return LanguageModel(call, **options)
+    return LanguageModel(call, concurrency=2, **options)
 
 
 def requests_for(spark, **texts):
@@ -76,6 +77,21 @@ def test_requests_equal_those_built_one_by_one(spark, messy):
         assert json.loads(found[3]) == {"input": prompt, "llm_parameter": settings}
 
 
+def test_rules_and_starter_prompts_can_come_from_code(spark, tables):
+    folder = tables(issue_snapshots=[snapshot()], capacity_plan=[planned()])
+    source = {
+        "issue_snapshots": TableSource(f"{folder}/issue_snapshots.parquet"),
+        "capacity_plan": TableSource(f"{folder}/capacity_plan.parquet"),
+        "routing_rules": setup_tables.routing_rules(spark, {"S$": ["lead@example.com"], ".": ["all@example.com"]}),
+        "prompt_templates": setup_tables.prompt_templates(spark),
+    }
+    assert rows_of(routing.routing_rule_audit(spark, source)) == [(1, 1, 1, "live"), (2, 1, 0, "shadowed")]
+    request = json.loads(insight_requests(spark, source, Settings(generation=Generation(top_k=1))).first().request)
+    assert "3.00 taken on, 10.00 available" in request["input"]
+    assert "{" not in request["input"]
+    assert request["llm_parameter"]["top_k"] == 1
+
+
 def test_without_a_template_there_is_no_prompt(spark, tables):
     source = tables(issue_snapshots=[snapshot()], capacity_plan=[planned()])
     assert rows_of(insight_requests(spark, source), "prompt") == [(None,)]
@@ -111,7 +127,7 @@ def test_a_sprint_page_shows_its_figures(pages):
     page = pages["sprint"]
     for shown in ("<h1>S</h1>", "May 01, 2025 - May 15, 2025", ">20.00<", ">41.00<", ">2.44<", "205.00%", "Medium: 3"):
         assert shown in page
-    assert "overallocated by 21.0 points" in page
+    assert "overallocated by 21.00 points" in page
     assert max(map(float, re.findall(r'style="width: ([\d.]+)%', page))) == 100
 
 
