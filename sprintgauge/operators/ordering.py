@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sprintgauge.operators.joins import join_on
 from sprintgauge.sources.workspace import materialize
 
+PAGE = "page"
 SLICE = "_slice"
 _COUNT_BUCKETS = 16_384
 
@@ -47,8 +48,10 @@ def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column
     return bucket.isin(large) if large else None
 
 
-def grouped_in_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str], page_size: int | None) -> GroupedData:
-    """Rows grouped by key and, given a `page_size`, by a `page` that holds that many of them in order.
+def grouped_in_pages(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], page_size: int | None
+) -> GroupedData:
+    """Rows grouped by key and, given a `page_size`, by a `PAGE` that holds that many of them in order.
 
     Pages bound the size of a list that is collected from the group, without losing any of its entries.
     """
@@ -56,7 +59,14 @@ def grouped_in_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         return rows.groupBy(*keys)
     ordering = Ordering(keys, order)
     numbered = ordering.number(ordering.split(rows), "_place")
-    return numbered.groupBy(*keys, F.ceil(F.col("_place") / page_size).alias("page"))
+    return numbered.groupBy(*keys, F.ceil(F.col("_place") / page_size).alias(PAGE))
+
+
+def page_suffix(rows: DataFrame) -> Column:
+    """What to add to a name to tell its further pages apart, such as ' (page 2)'; else empty text."""
+    if PAGE not in rows.columns:
+        return F.lit("")
+    return F.when(F.col(PAGE) > 1, F.format_string(" (page %d)", PAGE)).otherwise("")
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from sprintgauge.functions import measures
 from sprintgauge.functions.lists import or_empty, ordered_list
 from sprintgauge.operators.capacity import REPORTING_LINE, SEAT, plan_entries, seat_capacity, with_team_capacity
 from sprintgauge.operators.joins import KeyList, join_on
+from sprintgauge.operators.ordering import grouped_in_pages
 from sprintgauge.operators.snapshots import (
     ISSUE_IN_SPRINT,
     exclude_backlog,
@@ -94,7 +95,7 @@ def score_teams(
         capacities = join_on(variants, work, SEAT, "left_semi").select("manager", "capacity").distinct()
         teams = with_team_capacity(teams, capacities, ["manager"])
     teams = rate_teams(teams, replace(settings, completion_in_points=True))
-    return _with_ranked_members(teams, _members(work, settings))
+    return _with_ranked_members(teams, _members(work, settings), settings.page_size)
 
 
 def _sprint_work(snapshots: DataFrame, sprints: KeyList, settings: Settings, latest_only: bool) -> DataFrame:
@@ -154,14 +155,15 @@ def _issue_counts(states: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
-def _with_ranked_members(teams: DataFrame, members: DataFrame) -> DataFrame:
-    card = F.struct(*members.drop("manager").columns)
-    rankings = members.groupBy(F.col("manager").alias("manager_name")).agg(
+def _with_ranked_members(teams: DataFrame, members: DataFrame, page_size: int | None) -> DataFrame:
+    best_first = [-F.col("rate_of_completion"), "individual_name", "email"]
+    rankings = grouped_in_pages(members, ["manager"], best_first, page_size).agg(
         F.count_if(F.col("individual_allocation_status") == measures.OVERALLOCATED).alias("overallocated"),
-        ordered_list(card, [-F.col("rate_of_completion"), "individual_name", "email"]).alias("ranked"),
+        ordered_list(F.struct(*members.drop("manager").columns), best_first).alias("ranked"),
     )
-    return join_on(teams, rankings, ["manager_name"], "left").select(
-        *teams.columns,
-        F.zeroifnull("overallocated").alias("overallocated_individuals_count"),
-        or_empty("ranked").alias("team_members_performance"),
+    return (
+        join_on(teams, rankings.withColumnRenamed("manager", "manager_name"), ["manager_name"], "left")
+        .withColumn("overallocated_individuals_count", F.zeroifnull("overallocated"))
+        .withColumn("team_members_performance", or_empty("ranked"))
+        .drop("overallocated", "ranked")
     )

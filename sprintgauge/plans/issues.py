@@ -51,31 +51,23 @@ def manager_issue_detail(
 
 
 def assignee_rollup(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    manager: str | None = None,
-    page_size: int | None = None,
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, manager: str | None = None
 ) -> DataFrame:
     """Issue keys, points, capacity and spill-over of each assignee over all sprints.
 
-    `manager` keeps only that manager's snapshots, before the newest is chosen. `page_size` spreads an
-    assignee over numbered rows of that many keys, for queues whose list is too long for one row.
+    `manager` keeps only that manager's snapshots, before the newest is chosen.
     """
-    snapshots = restrict(read_snapshots(spark, source), manager=manager)
-    return roll_up_assignees(snapshots, ["assignee"], settings, page_size)
+    return roll_up_assignees(restrict(read_snapshots(spark, source), manager=manager), ["assignee"], settings)
 
 
-def roll_up_assignees(
-    snapshots: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS, page_size: int | None = None
-) -> DataFrame:
+def roll_up_assignees(snapshots: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """`assignee_rollup` of some snapshots, by keys that include the assignee."""
     issues = (
         with_progress(latest_snapshot(exclude_backlog(snapshots, settings)), settings)
         .where(F.col("assignee").isNotNull())
         .select(*ISSUE_IN_SPRINT, "assignee", "points", "total_capacity_story_points", "spill_over_count")
     )
-    return grouped_in_pages(issues, keys, ISSUE_IN_SPRINT, page_size).agg(
+    return grouped_in_pages(issues, keys, ISSUE_IN_SPRINT, settings.page_size).agg(
         F.sort_array(F.collect_list("issue_key")).alias("issue_keys"),
         total("points").alias("total_story_points"),
         F.max("total_capacity_story_points").alias("total_capacity_story_points"),

@@ -62,8 +62,8 @@ def manager_sprint_analysis(
 
 def most_recent_sprint(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Team health per manager in the one sprint that ends last, whether or not it is still active."""
-    snapshots = read_snapshots(spark, source)
-    return _team_health(snapshots, read_plan(spark, source), last_ending_sprint(snapshots), settings).select(
+    snapshots, plan = read_snapshots(spark, source), read_plan(spark, source)
+    return _team_health(snapshots, plan, last_ending_sprint(snapshots), replace(settings, page_size=None)).select(
         "sprint_name",
         "manager_name",
         *workload.LOAD,
@@ -128,4 +128,4 @@ def sprint_metrics_corrected(spark: SparkSession, source: Source, settings: Sett
 def _team_health(snapshots: DataFrame, plan: DataFrame, sprints: KeyList, settings: Settings) -> DataFrame:
     rows = materialize(planned_rows(snapshots, plan, sprints, settings, same_manager=True))
     teams = workload.measure_teams(rows, plan, settings)
-    return workload.with_overallocated_roster(teams, workload.allocate_members(rows, settings))
+    return workload.with_overallocated_roster(teams, workload.allocate_members(rows, settings), settings.page_size)

@@ -75,20 +75,15 @@ def primary_component(spark: SparkSession, source: Source, settings: Settings =
     return first_per_key(counts, ["sprint_name"], [F.desc("issues"), "component"])
 
 
-def sprint_labels(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, page_size: int | None = None
-) -> DataFrame:
-    """The labels in use in each sprint, and how many of its issues have one.
-
-    `page_size` spreads a sprint over numbered rows of that many labels, whose counts add up.
-    """
+def sprint_labels(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The labels in use in each sprint, and how many of its issues have one."""
     labels = (
         _issues(spark, source, settings)
         .select("sprint_name", F.posexplode_outer(distinct_entries(F.col("labels"))).alias("place", "label"))
         .groupBy("sprint_name", "label")
         .agg(F.count_if(F.col("place") == 0).alias("first_labels"))
     )
-    return grouped_in_pages(labels, ["sprint_name"], ["label"], page_size).agg(
+    return grouped_in_pages(labels, ["sprint_name"], ["label"], settings.page_size).agg(
         F.sort_array(F.collect_list("label")).alias("labels"), F.sum("first_labels").alias("labelled_issues")
     )
 
@@ -108,16 +103,11 @@ def workload_distribution(
     )
 
 
-def blocked_issues(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, page_size: int | None = None
-) -> DataFrame:
-    """The count, points and keys of the work now on hold in each sprint.
-
-    `page_size` spreads a sprint over numbered rows of that many keys, whose counts and points add up.
-    """
+def blocked_issues(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The count, points and keys of the work now on hold in each sprint."""
     held = _issues(spark, source, settings).where(F.col("status") == settings.vocabulary.hold)
     held = held.select("sprint_name", "issue_key", "points")
-    return grouped_in_pages(held, ["sprint_name"], ["issue_key"], page_size).agg(
+    return grouped_in_pages(held, ["sprint_name"], ["issue_key"], settings.page_size).agg(
         F.count("*").alias("blocked_count"),
         total("points").alias("blocked_points"),
         F.sort_array(F.collect_list("issue_key")).alias("issue_keys"),

@@ -12,6 +12,7 @@ from sprintgauge.functions.text import display_name, plain_text
 from sprintgauge.operators import workload
 from sprintgauge.operators.capacity import contenders, planned_rows
 from sprintgauge.operators.joins import join_on, union_all
+from sprintgauge.operators.ordering import grouped_in_pages, page_suffix
 from sprintgauge.operators.scorecards import points_performance
 from sprintgauge.plans.metrics import read_active
 from sprintgauge.settings import DEFAULTS, Settings
@@ -44,8 +45,9 @@ def build_reports(
 ) -> list[DataFrame]:
     """For each of the given kinds, its reports on the active sprints.
 
-    A report is a row with `report_kind`, `report_key`, `manager`, the columns of `SPRINT_METRICS`, the
-    cards in `team_members`, and the members' rows as text in `member_table`.
+    A report is a row with `report_kind`, `report_key`, `manager`, the columns of `SPRINT_METRICS`, its
+    `card_count` cards in `team_members`, and the members' rows as text in `member_table`. The key of a
+    report's further pages ends in their `page_suffix`.
     """
     work = _ActiveWork(spark, source, settings, thin_out=MANAGER in kinds or len(kinds) > 1)
     builders = {SPRINT: work.sprint_reports, MANAGER: work.manager_reports, MANAGER_SPRINT: work.team_reports}
@@ -53,7 +55,7 @@ def build_reports(
 
 
 class _ActiveWork:
-    """What the kinds of report have in common, computed once and only if one of them asks for it."""
+    """What the kinds of report have in common, worked out only if one of them asks for it."""
 
     def __init__(self, spark: SparkSession, source: Source, settings: Settings, thin_out: bool):
         self.settings = settings
@@ -66,15 +68,14 @@ class _ActiveWork:
 
     @cached_property
     def _team_rows(self) -> DataFrame:
-        return materialize(planned_rows(self.candidates, self.plan, self.sprints, self.settings, same_manager=True))
+        return planned_rows(self.candidates, self.plan, self.sprints, self.settings, same_manager=True)
 
     def sprint_reports(self) -> DataFrame:
-        metrics = workload.measure_sprints(self._rows, self.plan, self.settings)
-        return self._with_sprint_members(metrics, "sprint_name").withColumn("report_key", F.col("sprint_name"))
+        return self._with_sprint_members(workload.measure_sprints(self._rows, self.plan, self.settings), "sprint_name")
 
     def manager_reports(self) -> DataFrame:
         metrics = workload.measure_managers(self._team_rows, self.plan, self.sprints, self.settings)
-        return self._with_sprint_members(metrics, "manager").withColumn("report_key", F.col("manager"))
+        return self._with_sprint_members(metrics, "manager")
 
     def team_reports(self) -> DataFrame:
         names = {"manager_name": "manager", "team_efficiency": "team_completion_rate"}
@@ -82,13 +83,31 @@ class _ActiveWork:
         members = points_performance(self.snapshots, self.plan, self.sprints, self.settings)
         card = self._card(display_name(F.col("assignee")), "capacity", "story_points", F.lit(None).cast("string"))
         best_first = [-F.col("completion_rate"), "assignee", "email"]
-        reports = _with_members(metrics, members, "manager", card, best_first)
-        return reports.withColumn("report_key", F.concat_ws("|", "manager", "sprint_name"))
+        return self._with_members(metrics, workload.TEAM, members, card, best_first)
 
     def _with_sprint_members(self, metrics: DataFrame, key: str) -> DataFrame:
         members = workload.measure_members(self._rows, self.settings)
         card = self._card(F.col("assignee"), "individual_capacity", "assigned_points", F.col("sprint_name"))
-        return _with_members(metrics, members, key, card, workload.MEMBER_IN_SPRINT)
+        return self._with_members(metrics, [key], members, card, workload.MEMBER_IN_SPRINT)
+
+    def _with_members(
+        self, metrics: DataFrame, keys: Sequence[str], members: DataFrame, card: Column, order: Sequence[Column | str]
+    ) -> DataFrame:
+        """Reports that are named by all the keys, and have the members that share the first."""
+        line = F.concat_ws("|", *(plain_text(F.col(column.name), column.dataType) for column in members.schema))
+        nested = grouped_in_pages(members, keys[:1], order, self.settings.page_size).agg(
+            F.count("*").alias("count"),
+            ordered_list(card, order).alias("cards"),
+            ordered_list(line, order).alias("lines"),
+        )
+        return join_on(metrics, nested, keys[:1], "left").select(
+            F.concat(F.concat_ws("|", *keys), page_suffix(nested)).alias("report_key"),
+            page_suffix(nested).alias("page_suffix"),
+            *metrics.columns,
+            F.zeroifnull("count").alias("card_count"),
+            or_empty("cards").alias("team_members"),
+            F.concat_ws("\n", F.lit("|".join(members.columns)), "lines").alias("member_table"),
+        )
 
     def _card(self, name: Column, capacity: str, points: str, sprint: Column) -> Column:
         return F.struct(
@@ -102,20 +121,6 @@ class _ActiveWork:
         )
 
 
-def _with_members(
-    metrics: DataFrame, members: DataFrame, key: str, card: Column, order: Sequence[Column | str]
-) -> DataFrame:
-    line = F.concat_ws("|", *(plain_text(F.col(column.name), column.dataType) for column in members.schema))
-    nested = members.groupBy(key).agg(
-        ordered_list(card, order).alias("cards"), ordered_list(line, order).alias("lines")
-    )
-    return join_on(metrics, nested, [key], "left").select(
-        *metrics.columns,
-        or_empty("cards").alias("team_members"),
-        F.concat_ws("\n", F.lit("|".join(members.columns)), "lines").alias("member_table"),
-    )
-
-
 def _as_kind(reports: DataFrame, kind: str) -> DataFrame:
     missing = sorted(_OPTIONAL_COLUMNS.keys() - reports.columns)
     nulls = {name: F.lit(None).cast(_OPTIONAL_COLUMNS[name]) for name in missing}

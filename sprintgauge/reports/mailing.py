@@ -83,31 +83,17 @@ class MailRun:
         """All reports with their `mailing`, `run_date` and `recipients`, and either `subject` or `skip_reason`."""
         kinds = [mailing.report_kind for mailing in self.mailings]
         built = contexts.build_reports(self.spark, self.source, kinds, self.settings)
-        skip_reason = F.when(F.size("recipients") == 0, NO_RECIPIENTS).when(F.size("team_members") == 0, NO_MEMBERS)
-        names = {name: F.col(name) for name in ("sprint_name", "manager")}
-        return union_all(
-            self._with_recipients(reports, mailing.report_kind).withColumns(
-                {
-                    "mailing": F.lit(mailing.name),
-                    "run_date": F.lit(self.settings.run_date),
-                    "skip_reason": skip_reason,
-                    "subject": F.when(skip_reason.isNull(), fill_template(mailing.subject, names)),
-                }
-            )
-            for mailing, reports in zip(self.mailings, built, strict=True)
-        )
+        return union_all(map(self._addressed, self.mailings, built))
 
     def send(self) -> DataFrame:
         """Fill the outbox, and return all reports: those that are due with their page, the others without."""
         reports = materialize(self.address())
         is_due = F.col("skip_reason").isNull()
-        pages = with_page(self._with_commentary(reports.where(is_due)), self.settings, self.options.trust_model_html)
-        messages = pages.withColumns(
-            {"sender": F.lit(self.options.sender), "card_count": F.size("team_members").cast("long")}
-        )
-        self.store(skipped_table(self.spark, self.output), reports.where(~is_due))
-        self.store(outbox_table(self.spark, self.output), messages)
-        return messages.unionByName(reports.where(~is_due), allowMissingColumns=True)
+        skipped = reports.where(~is_due).drop("card_count")
+        messages = with_page(self._with_commentary(reports.where(is_due)), self.settings, self.options.trust_model_html)
+        self.store(skipped_table(self.spark, self.output), skipped)
+        self.store(outbox_table(self.spark, self.output), messages.withColumn("sender", F.lit(self.options.sender)))
+        return messages.unionByName(skipped, allowMissingColumns=True)
 
     def summarize(self, reports: DataFrame) -> DataFrame:
         """One row of counts per mailing, from the reports that `send` returned and from the outbox."""
@@ -139,6 +125,18 @@ class MailRun:
         partitions = [(self.settings.run_date, mailing.name) for mailing in self.mailings]
         table.replace_partitions(reports.withColumn("report_kind", F.col("mailing")), partitions)
 
+    def _addressed(self, mailing: Mailing, reports: DataFrame) -> DataFrame:
+        skip_reason = F.when(F.size("recipients") == 0, NO_RECIPIENTS).when(F.col("card_count") == 0, NO_MEMBERS)
+        subject = fill_template(mailing.subject, {name: F.col(name) for name in ("sprint_name", "manager")})
+        return self._with_recipients(reports, mailing.report_kind).withColumns(
+            {
+                "mailing": F.lit(mailing.name),
+                "run_date": F.lit(self.settings.run_date),
+                "skip_reason": skip_reason,
+                "subject": F.when(skip_reason.isNull(), F.concat(subject, "page_suffix")),
+            }
+        )
+
     def _with_recipients(self, reports: DataFrame, kind: str) -> DataFrame:
         if override := flatten_addresses(self.options.override_recipients):
             return reports.withColumn("recipients", F.lit(override))

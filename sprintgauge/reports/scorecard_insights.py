@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sprintgauge.functions.json_values import to_json_with_nulls
 from sprintgauge.functions.lists import ordered_list
+from sprintgauge.operators.ordering import PAGE, grouped_in_pages, page_suffix
 from sprintgauge.operators.snapshots import narrow_to, sprints_of
 from sprintgauge.plans.issues import roll_up_assignees
 from sprintgauge.plans.scorecards import team_scorecard
@@ -37,32 +38,37 @@ def scorecard_insight_run(
     The result is also written to the `scorecard_insights` table; a failed call leaves its answer null.
     """
     scorecards = team_scorecard(spark, source, settings, sprint_names)
-    rows = ordered_list(F.struct(*scorecards.columns), ["manager_name"])
-    sprints = materialize(
-        scorecards.groupBy("sprint_name").agg(
-            F.count("*").alias("record_count"),
-            rows["manager_name"].alias("managers"),
-            to_json_with_nulls(rows).alias("records"),
-        )
-    )
-    columns = [*sprints.columns, "prompt", "answer"]
+    sprints = _records_by_sprint(scorecards, settings.page_size)
     assignees = F.lit("None")
     if with_assignees:
+        sprints = materialize(sprints)
         snapshots = narrow_to(read_snapshots(spark, source), sprints_of(sprints))
         sprints = sprints.join(_assignee_records(snapshots, settings), "sprint_name", "left")
         assignees = F.coalesce("assignees", F.lit("[]"))
 
-    keyed = sprints.withColumns({"report_kind": F.lit(SCORECARD), "report_key": F.col("sprint_name")})
     values = {"records": F.col("records"), "assignees": assignees}
-    requests = with_request(keyed, read_template(spark, source, "dataset"), values, settings)
+    requests = materialize(with_request(sprints, read_template(spark, source, "dataset"), values, settings))
     output = output_folder(spark, output)
-    answers = obtain_insights(source, requests, output, model)
+    answered = requests.join(obtain_insights(source, requests, output, model), list(REPORT), "left")
     table = StoredTable(spark, f"{output}/scorecard_insights")
-    table.replace(requests.join(answers, list(REPORT), "left").select(*columns))
+    table.replace(answered.select("sprint_name", "record_count", "managers", "records", "prompt", "answer"))
     return table.read()
 
 
+def _records_by_sprint(scorecards: DataFrame, page_size: int | None) -> DataFrame:
+    scorecards = scorecards.withColumnRenamed(PAGE, "member_page")
+    order = ["manager_name", "member_page"] if page_size else ["manager_name"]
+    rows = ordered_list(F.struct(*scorecards.columns), order)
+    sprints = grouped_in_pages(scorecards, ["sprint_name"], order, page_size).agg(
+        F.count("*").alias("record_count"),
+        rows["manager_name"].alias("managers"),
+        to_json_with_nulls(rows).alias("records"),
+    )
+    key = F.concat("sprint_name", page_suffix(sprints))
+    return sprints.withColumns({"report_kind": F.lit(SCORECARD), "report_key": key})
+
+
 def _assignee_records(snapshots: DataFrame, settings: Settings) -> DataFrame:
     people = roll_up_assignees(snapshots, ["sprint_name", "assignee"], settings)
     records = ordered_list(F.struct(*people.drop("sprint_name").columns), ["assignee"])
-    return materialize(people.groupBy("sprint_name").agg(to_json_with_nulls(records).alias("assignees")))
+    return people.groupBy("sprint_name").agg(to_json_with_nulls(records).alias("assignees"))

@@ -71,6 +71,9 @@ class Settings:
         completion_in_points: divide done points by assigned points. By default the sprint, manager
             and member analyses divide the number of done issues by assigned points.
         max_group_rows: the most rows of one key that a single task may put in order.
+        page_size: the most entries in a nested list of issues, labels, people or teams. A longer list
+            continues in further rows, and a longer report in further messages. Set it where one group's
+            list would be too large for one row; by default lists are not split.
     """
 
     as_of: datetime = datetime(2025, 5, 8)
@@ -81,6 +84,7 @@ class Settings:
     latest_first: bool = False
     completion_in_points: bool = False
     max_group_rows: int = 1_000_000
+    page_size: int | None = None
 
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:

@@ -82,6 +82,20 @@ def test_overrides_replace_all_routing_and_a_failed_call_stops_no_report(spark,
         assert ("Fresh" if message.report_key == "unrouted" else FALLBACK_INSIGHTS) in message.html
 
 
+def test_a_long_report_continues_in_further_messages(spark, tables, output):
+    people = ["U1", "U2", "U3"]
+    source = tables(
+        issue_snapshots=[snapshot(f"A-{person}", member_id=person) for person in people],
+        capacity_plan=[planned(person) for person in people],
+        routing_rules=[rule(1, "S$", ["lead@example.com"])],
+    )
+    mail_runs.sprint_mail_run(spark, source, Settings(page_size=2), output)
+    first, second = rows_of(outbox_table(spark, output).read(), "report_key", "subject", "html")
+    assert first[:2] == ("S", "Sprint Analysis Report for S")
+    assert second[:2] == ("S (page 2)", "Sprint Analysis Report for S (page 2)")
+    assert [[person for person in people if person in page[2]] for page in (first, second)] == [["U1", "U2"], ["U3"]]
+
+
 def test_a_kind_without_data_does_not_stop_the_other(spark, tables):
     source = tables(
         issue_snapshots=[snapshot(manager=None)],

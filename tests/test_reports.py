@@ -216,3 +216,10 @@ def test_scorecard_prompts_can_list_assignees_and_survive_a_failed_call(spark, t
     people = json.loads(row.prompt.split("\n")[1])
     assert [person["issue_keys"] for person in people] == [["A-1"], ["A-3"], ["A-2"]]
     assert row.answer is None
+
+
+def test_long_scorecards_get_one_prompt_per_page(spark, team):
+    result = scorecard_insight_run(spark, team, Settings(page_size=1), sprint_names=["S"])
+    pages = sorted((json.loads(row.records) for row in result.collect()), key=lambda page: page[0]["member_page"])
+    names = [person["individual_name"] for [record] in pages for person in record["team_members_performance"]]
+    assert (len(pages), names) == (3, ["bo@example.com", HOSTILE_NAME, "Al"])

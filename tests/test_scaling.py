@@ -19,6 +19,7 @@ from tests.compare import assert_matches_sql, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 KEEP_SMALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+TEAM = ["manager_name", "sprint_name"]
 
 
 @pytest.fixture
@@ -97,22 +98,24 @@ def test_a_large_group_is_singled_out_among_many_small_ones(spark):
 
 
 @pytest.mark.parametrize(
-    ("name", "entries", "count"),
+    ("name", "keys", "entries", "count"),
     [
-        ("assignee_rollup", "issue_keys", "total_issues"),
-        ("blocked_issues", "issue_keys", "blocked_count"),
-        ("sprint_labels", "labels", "labelled_issues"),
+        ("assignee_rollup", ["assignee"], "issue_keys", "total_issues"),
+        ("blocked_issues", ["sprint_name"], "issue_keys", "blocked_count"),
+        ("sprint_labels", ["sprint_name"], "labels", "labelled_issues"),
+        ("team_scorecard", TEAM, "team_members_performance", "overallocated_individuals_count"),
+        ("manager_sprint_analysis", TEAM, "overallocated_individuals.individuals", "overallocated_individuals.count"),
     ],
 )
-def test_pages_are_bounded_and_add_up_to_the_whole_list(spark, configure, messy, name, entries, count):
-    configure(KEEP_SMALL_PARTITIONS)
-    whole = JOBS[name](spark, messy)
-    key, joined = whole.columns[0], {}
-    for group, _, page, counted in rows_of(JOBS[name](spark, messy, page_size=2), key, "page", entries, count):
+def test_pages_are_bounded_and_add_up_to_the_whole_list(spark, messy, name, keys, entries, count):
+    paged, joined = JOBS[name](spark, messy, Settings(page_size=2)), {}
+    for *group, _, page, counted in rows_of(paged, *keys, "page", entries, count):
         assert len(page) <= 2
-        listed, so_far = joined.get(group, ([], 0))
-        joined[group] = (listed + page, so_far + counted)
-    assert [(group, *values) for group, values in joined.items()] == rows_of(whole, key, entries, count)
+        listed, so_far = joined.get(tuple(group), ([], 0))
+        joined[tuple(group)] = (listed + page, so_far + counted)
+    assert max(len(listed) for listed, _ in joined.values()) > 2
+    whole = rows_of(JOBS[name](spark, messy), *keys, entries, count)
+    assert [(*group, *values) for group, values in joined.items()] == whole
 
 
 @pytest.mark.parametrize(
