@@ -63,10 +63,8 @@ def build_parser() -> ArgumentParser:
         )
         command.add_argument("--source", required=True, help="the folder that holds <table>.parquet for each table")
         command.add_argument("--output", help="the folder for the job's tables; without it, the first rows are shown")
-        for option, annotation in _options(job).items():
-            kind = annotation.__args__[0] if isinstance(annotation, UnionType) else annotation
-            if kind in _OPTION_STYLES and option != "output":
-                command.add_argument(f"--{option.replace('_', '-')}", default=SUPPRESS, **_OPTION_STYLES[kind])
+        for parameter in _keyword_parameters(job):
+            _add_options(command, parameter)
         command.set_defaults(as_of=datetime.combine(datetime.now(UTC).date(), time()))
     return parser
 
@@ -75,15 +73,16 @@ def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
     return [found for found in inspect.signature(job).parameters.values() if found.default is not found.empty]
 
 
-def _options(job: Callable) -> dict[str, object]:
-    """The type of each value that a job can be given."""
-    options = {}
-    for parameter in _keyword_parameters(job):
-        if parameter.annotation in _OPTION_GROUPS:
-            options |= {field.name: field.type for field in fields(parameter.annotation)}
-        else:
-            options[parameter.name] = parameter.annotation
-    return options
+def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
+    """The option for a plain parameter, or a documented section of options for one of the `_OPTION_GROUPS`."""
+    section, types = command, {parameter.name: parameter.annotation}
+    if parameter.annotation in _OPTION_GROUPS:
+        section = command.add_argument_group(parameter.name, inspect.getdoc(parameter.annotation))
+        types = {field.name: field.type for field in fields(parameter.annotation)}
+    for name, annotation in types.items():
+        kind = annotation.__args__[0] if isinstance(annotation, UnionType) else annotation
+        if kind in _OPTION_STYLES and name != "output":
+            section.add_argument(f"--{name.replace('_', '-')}", default=SUPPRESS, **_OPTION_STYLES[kind])
 
 
 def _arguments(job: Callable, given: dict[str, object]) -> dict[str, object]:

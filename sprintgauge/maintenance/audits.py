@@ -7,7 +7,7 @@ from sprintgauge.functions.cleaning import normalize_member_id, parse_points
 from sprintgauge.functions.dates import elapsed_hours, moment
 from sprintgauge.functions.measures import loaded_late, points_where, total
 from sprintgauge.operators.capacity import SEAT, plan_entries
-from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.ordering import Ordering
 from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, active_sprints, narrow_to, sprint_issues
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_plan, read_snapshots
@@ -22,35 +22,34 @@ def snapshot_quality_audit(
 
     Reading the table first checks its column names and types against the declared schema.
     """
-    tests = _fault_tests(settings)
-    extraction = [*ISSUE_IN_SPRINT, "execution_timestamp"]
-    snapshots = stage(
-        read_snapshots(spark, source)
-        .groupBy("snapshot_id", "project", *extraction, *(test.alias(name) for name, test in tests.items()))
-        .agg(F.count("*").alias("copies"))
-    )
-    ties = snapshots.groupBy(*extraction).agg((F.count("*") > 1).alias("tied")).where("tied")
-    counted = ["tied", *tests]
-    faults = F.array_compact(F.array(*(F.when(F.col(name), name) for name in ["repeated", *counted])))
-    table = StoredTable(spark, f"{output_folder(spark, output)}/snapshot_faults")
-    table.replace(
-        join_on(snapshots, ties, extraction, "left", nulls_match=True)
-        .withColumn("repeated", F.col("copies") > 1)
-        .where(F.greatest("repeated", *counted))
-        .select("snapshot_id", "project", faults.alias("faults"))
-    )
-    return (
-        snapshots.select("project", "copies")
-        .unionByName(table.read(), allowMissingColumns=True)
-        .groupBy("project")
-        .agg(
-            F.sum("copies").alias("total_rows"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            *(F.count_if(F.array_contains("faults", name)).alias(name) for name in counted),
-        )
+    faults = ["tied", *_fault_tests(settings)]
+    checked = stage(check_snapshots(read_snapshots(spark, source), settings))
+    found = F.array_compact(F.array(*(F.when(F.col(name), name) for name in ["repeated", *faults])))
+    faulty = checked.where(F.greatest("repeated", *faults)).select("snapshot_id", "project", found.alias("faults"))
+    StoredTable(spark, f"{output_folder(spark, output)}/snapshot_faults").replace(faulty)
+    return checked.groupBy("project").agg(
+        F.sum("copies").alias("total_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
+        *(F.count_if(name).alias(name) for name in faults),
     )
 
 
+def check_snapshots(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per snapshot id, with its project, its number of `copies` and a flag for each fault."""
+    extraction = Ordering([*ISSUE_IN_SPRINT, "execution_timestamp"], ["snapshot_id"])
+    flags = (test.alias(name) for name, test in _fault_tests(settings).items())
+    tested = snapshots.select("snapshot_id", "project", *extraction.keys, *flags)
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"), (F.count("*") > 1).alias("repeated"))
+
+    def mark_ties(rows: DataFrame) -> DataFrame:
+        rivals = extraction.shift(rows, lower=(F.col("snapshot_id"), -1), higher=(F.col("snapshot_id"), 1))
+        return rivals.withColumn("tied", F.coalesce("lower", "higher").isNotNull()).drop("lower", "higher")
+
+    return extraction.apply(tested, mark_ties, settings.max_group_rows, count_copies).drop(*extraction.keys)
+
+
 def snapshot_freshness(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How old each active sprint's data is, and how much of its work the last extraction did not confirm.
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.joins import join_on, union_all
 from sprintgauge.sources.workspace import stage
 
 
@@ -32,15 +32,20 @@ def roll_up_forest(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         has_parent.alias("climbing"),
         *amounts,
     )
+    finished = []
     before, remaining = None, state.where(climbing).count()
     # Depths have no gaps, so once a pass brings no node to a root, only cycles are left.
     while remaining not in (0, before):
-        state = stage(_climb(state, amounts))
+        moved = stage(_climb(state, amounts))
+        finished.append(moved.where("finished").drop("finished"))
+        state = moved.where(~F.col("finished")).drop("finished")
         before, remaining = remaining, state.where(climbing).count()
-    return state.where(~climbing).select("node", F.col("ancestor").alias("root"), "depth", *amounts)
+    rooted = union_all([*finished, state.where(~climbing)])
+    return rooted.select("node", F.col("ancestor").alias("root"), "depth", *amounts)
 
 
 def _climb(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """One pass. A node is `finished` once it has found its root and nothing is handed up to it any more."""
     climbers = state.where("climbing")
     above = state.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "climbing").alias("above"))
     moved = join_on(climbers, above, ["ancestor"]).select(
@@ -53,6 +58,7 @@ def _climb(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
         moved.unionByName(state.where(~F.col("climbing")))
         .join(handed_up, "node", "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"below.{name}") for name in amounts})
+        .withColumn("finished", ~F.col("climbing") & F.col("below").isNull())
         .drop("below")
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -88,11 +89,11 @@ class Ordering:
         ties. Finding the large keys reads the rows once more, so they should come from storage.
         """
         is_large = large_groups(rows, self.keys, max_rows)
-        small = rows if is_large is None else rows.where(~is_large)
-        result = calculate(thin_out(small.repartition(*self.keys)))
         if is_large is None:
-            return result
-        return result.unionByName(calculate(self.split(thin_out(rows.where(is_large)))).drop(SLICE))
+            return calculate(thin_out(rows.repartition(*self.keys)))
+        whole = thin_out(rows.where(~is_large).repartition(*self.keys))
+        sliced = self.split(thin_out(rows.where(is_large)))
+        return calculate(whole).unionByName(calculate(sliced).drop(SLICE))
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Cut rows into slices of similar size. The checkpoint keeps the cuts fixed if tasks are rerun."""
@@ -100,7 +101,11 @@ class Ordering:
         return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
     def shift(self, rows: DataFrame, **columns: tuple[Column, int]) -> DataFrame:
-        """Add values of nearby rows. Each is given with its offset: -1 is the row before, 1 the next."""
+        """Add values of nearby rows. Each is given with its offset: -1 is the row before, 1 the next.
+
+        In a slice, only the rows near its ends cannot see far enough. A second window brings just these
+        border rows of a key together, while interior rows stay in their slices.
+        """
         sliced = SLICE in rows.columns
         local = Window.partitionBy(*self.keys, *([SLICE] if sliced else [])).orderBy(*self.order)
         nearby = {name: F.lead(value, offset).over(local) for name, (value, offset) in columns.items()}
@@ -123,7 +128,14 @@ class Ordering:
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's place within its key, from 1."""
-        return self.running_sum(rows, **{name: F.lit(1)})
+        if self.keys or SLICE not in rows.columns:
+            return self.running_sum(rows, **{name: F.lit(1)})
+        # With a single sequence there is just one count per slice, few enough to become constants.
+        sizes = dict(rows.groupBy(SLICE).count().collect())
+        before = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+        offsets = F.expr(f"array({', '.join(map(str, before))})").cast("array<long>")
+        in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.order))
+        return rows.withColumn(name, offsets[F.col(SLICE)] + in_slice)
 
     def running_sum(self, rows: DataFrame, **columns: Column) -> DataFrame:
         """Add sums of non-null values from the key's first row to the current one."""

@@ -64,7 +64,7 @@ class Settings:
 
     Attributes:
         as_of: the run's "now" in UTC. It is a fixed moment, never the clock, so that all results of a
-            run agree and can be reproduced. Scheduled runs pass their own.
+            run agree and can be reproduced. The command line defaults to the start of the current day.
         strict_points: fail on an estimate that is not a number, instead of treating it as missing.
         latest_first: go by an issue's newest snapshot alone. By default an issue that has moved
             to the backlog or to an unplanned person still counts in its last planned state.

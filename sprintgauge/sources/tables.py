@@ -1,6 +1,6 @@
 """Output tables that change in one step and never lose a file.
 
-Each write goes to a new Parquet folder, `<table>/_version=<n>`, and counts only once an empty marker
+Each write goes to a new Parquet folder, `<table>/table_version=<n>`, and counts only once an empty marker
 file has been put there. A job that stops midway thus leaves the previous content readable. A write may
 carry a label, such as a batch number. Repeating the latest label does nothing, so a retry is safe.
 A table has one writer at a time.
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from sprintgauge.sources import files
 
-VERSION = "_version"
+VERSION = "table_version"
 _MARKER = "_COMMITTED"
 
 
@@ -64,15 +64,15 @@ class VersionedFolder:
         folder = f"{self.location}/{VERSION}={max(self._folders(), default=0) + 1}"
         write(folder)
         mode = "replace" if replaces else "append"
-        files.touch(self.spark, f"{folder}/{_MARKER}.{mode}.{quote(label, safe='')}")
+        files.touch(self.spark, f"{folder}/{_MARKER}-{mode}-{quote(label, safe='')}")
 
     def _folders(self) -> dict[int, str]:
         return {int(_value_of(folder)): folder for folder in files.find(self.spark, self.location, f"{VERSION}=*")}
 
     def _newest_first(self) -> Iterator[Version]:
         for number, folder in sorted(self._folders().items(), reverse=True):
-            for marker in files.find(self.spark, folder, f"{_MARKER}.*"):
-                _, mode, label = marker.rpartition("/")[2].split(".", 2)
+            for marker in files.find(self.spark, folder, f"{_MARKER}-*"):
+                _, mode, label = marker.rpartition("/")[2].split("-", 2)
                 yield Version(number, folder, mode == "replace", unquote(label))
 
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,14 @@ def shared_folder(spark: SparkSession) -> str:
     Where that is unset, a single-machine session gets a temporary folder. A cluster must name one,
     because its executors cannot see each other's disks.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if configured and (in_use is None or urlparse(configured).path not in in_use):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sprintgauge-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sprintgauge-"))
     return context.getCheckpointDir()
 
 

@@ -81,7 +81,7 @@ def test_sliced_calculations_equal_those_of_one_window(spark, configure, keys):
 
     def calculate(frame):
         frame = ordering.shift(frame, before=(value, -1), far_before=(value, -3), after=(value, 1))
-        frame = ordering.running_sum(frame, total=F.zeroifnull(value))
+        frame = ordering.running_sum(ordering.number(frame, "place"), total=F.zeroifnull(value))
         return ordering.running_max(frame, peak=value * F.col("step")).drop(SLICE)
 
     sliced = ordering.split(rows)
@@ -124,6 +124,7 @@ def test_pages_are_bounded_and_add_up_to_the_whole_list(spark, messy, name, keys
         "chronic_overallocation",
         "completion_leaderboard",
         "issue_state_history",
+        "snapshot_quality_audit",
         "sprint_burndown",
         "team_scorecard",
         "time_in_status",

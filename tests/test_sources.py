@@ -87,7 +87,7 @@ def test_a_failed_write_leaves_the_old_content(spark, output):
     table.replace(spark.range(1))
     with pytest.raises(SparkRuntimeException, match="stopped"):
         table.replace(spark.range(8).where(F.assert_true(F.col("id") < 7, "stopped").isNull()))
-    spark.range(5, 9).write.parquet(f"{output}/_version=3")
+    spark.range(5, 9).write.parquet(f"{output}/table_version=3")
     assert rows_of(table.read()) == [(0,)]
     table.append(spark.range(1, 2))
     assert rows_of(table.read()) == [(0,), (1,)]
