@@ -9,7 +9,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_object(text: Column, fields: str) -> Column:
     """The named fields of a text that is exactly one JSON object; null for any other text.
 
-    `fields` is a DDL list. Declare them as string or variant, which accept every JSON value.
+    `fields` is a DDL list. Declare them as string or variant, which accept every JSON value. Use a variant
+    only to learn its `json_type`: Spark decodes a variant's text in the machine's default charset.
 
     Spark's parsers stop at the end of the first value and overlook what follows. The text is therefore
     read as the first item of a list whose second item, the text's own checksum, must be reached too.

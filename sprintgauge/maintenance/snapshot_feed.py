@@ -58,8 +58,9 @@ def parse_feed_lines(lines: DataFrame, feed_names: Mapping[str, str] = FEED_NAME
     """Each line's `verdict`, with its typed `snapshot` if that is 'ok' and its `raw_line` if not."""
     names = {column: feed_names.get(column, column) for column in TRACKER_FIELDS.names}
     loose = ", ".join(f"`{name}` {'variant' if column in LIST_FIELDS else 'string'}" for column, name in names.items())
+    lists = ", ".join(f"`{names[column]}` array<string>" for column in LIST_FIELDS)
     fields = F.col("fields")
-    snapshot = F.struct(*(_typed(fields[names[column.name]], column) for column in TRACKER_FIELDS))
+    snapshot = F.struct(*(_typed(names[column.name], column) for column in TRACKER_FIELDS))
     are_lists = F.array(*(json_type(fields[names[column]]).isin("ARRAY", "VOID") for column in LIST_FIELDS))
     verdict = (
         F.when(fields.isNull(), "malformed")
@@ -75,15 +76,16 @@ def parse_feed_lines(lines: DataFrame, feed_names: Mapping[str, str] = FEED_NAME
     ok = F.col("verdict") == "ok"
     return (
         lines.join(firsts, "line_id", "left")
-        .withColumn("fields", parse_object(F.col("raw_line"), loose))
+        .withColumns({"fields": parse_object(F.col("raw_line"), loose), "lists": F.from_json("raw_line", lists)})
         .withColumn("snapshot", snapshot)
         .withColumn("verdict", verdict)
         .withColumns({"snapshot": F.when(ok, F.col("snapshot")), "raw_line": F.when(~ok, F.col("raw_line"))})
-        .drop("fields")
+        .drop("fields", "lists")
     )
 
 
-def _typed(value: Column, column: StructField) -> Column:
-    """A loosely parsed value in its declared type; null if it does not fit."""
+def _typed(name: str, column: StructField) -> Column:
+    """The parsed field of that name in its declared type; null if it does not fit."""
+    value = F.col("lists" if column.name in LIST_FIELDS else "fields")[name]
     typed = parse_iso_time(value) if column.dataType == TIME else value.try_cast(column.dataType)
     return typed.alias(column.name)

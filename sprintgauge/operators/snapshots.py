@@ -41,15 +41,16 @@ def last_ending_sprint(snapshots: DataFrame) -> KeyList:
 def narrow_to(snapshots: DataFrame, sprints: KeyList) -> DataFrame:
     """All snapshots of the given sprints, and as few others as is possible without shuffling them.
 
-    A short list filters exactly. For one too long to broadcast, the earliest end that these sprints ever
-    had still rules out the older history. Callers then join with the sprints' plan, which does the rest.
+    A short list filters exactly. One too long to broadcast is boiled down to the days on which its sprints
+    were ever said to end. Those are bounded by the calendar, and for active sprints they rule out most of
+    the history. Callers then join with the sprints' plan, which does the rest.
     """
     if sprints.is_small:
         return sprints.keep(snapshots)
-    end = F.col("sprint_end_date")
-    ends = sprints.keep(snapshots.groupBy("sprint_name").agg(F.min(end).alias("earliest")))
-    earliest = ends.agg(F.min("earliest")).first()[0]
-    return snapshots.where(end.isNull() | (end >= moment(earliest or datetime.max)))
+    end_day = F.to_date("sprint_end_date")
+    ends = sprints.keep(snapshots.select("sprint_name", end_day.alias("day")).distinct())
+    days = ends.agg(F.collect_set("day")).first()[0]
+    return snapshots.where(end_day.isNull() | end_day.isin(days))
 
 
 def exclude_backlog(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -36,8 +36,8 @@ def with_answer(replies: DataFrame) -> DataFrame:
     """Add whether a reply is `usable`, and if so its `answer`, which is empty when the body holds none."""
     response = F.col("_body.response")
     well_formed = F.col("_body").isNotNull() & (response.isNull() | (json_type(response) == "OBJECT"))
-    answer = F.try_variant_get(response, "$.answer", "variant")
-    text = or_blank(F.when(json_type(answer) == "STRING", answer.cast("string")))
+    is_text = json_type(F.try_variant_get(response, "$.answer", "variant")) == "STRING"
+    text = or_blank(F.when(is_text, F.from_json("body", "response struct<answer: string>")["response"]["answer"]))
     return (
         replies.withColumn("_body", parse_object(F.col("body"), "response variant"))
         .withColumn("usable", call_succeeded() & well_formed)

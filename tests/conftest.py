@@ -12,7 +12,8 @@ from tests.messy import messy_tables
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        # Clusters often run without a UTF-8 locale, so no result may depend on the default charset.
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII -XX:+UseParallelGC -Xmn400m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

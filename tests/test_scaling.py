@@ -14,7 +14,7 @@ from sprintgauge.operators.ordering import SLICE, Ordering, large_groups
 from sprintgauge.operators.snapshots import active_sprints, narrow_to
 from sprintgauge.plans.metrics import sprint_metrics
 from sprintgauge.sources.readers import read_snapshots
-from tests.builders import START, snapshot
+from tests.builders import snapshot
 from tests.compare import assert_matches_sql, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -55,7 +55,8 @@ def test_a_list_is_broadcast_only_if_its_measured_size_allows(spark, configure,
 
 def test_without_a_broadcast_old_history_is_still_dropped_before_any_shuffle(spark, configure, plan_of, tables):
     configure(NO_BROADCAST)
-    rows = [snapshot("A-1"), snapshot("A-2", sprint_end_date=START), snapshot("A-3", sprint_end_date=None)]
+    mistyped = datetime(2024, 5, 15)
+    rows = [snapshot("A-1"), snapshot("A-2", sprint_end_date=mistyped), snapshot("A-3", sprint_end_date=None)]
     old = snapshot("B-1", sprint_name="old", sprint_end_date=datetime(2025, 2, 1))
     snapshots = read_snapshots(spark, tables(issue_snapshots=[*rows, old]))
     narrowed = narrow_to(snapshots, active_sprints(snapshots, Settings().as_of))
