@@ -28,6 +28,13 @@ from sprintgauge.sources.workspace import output_folder
 BACKFILL_RUNS = 18
 
 _WATCHED = ("assigned_points", "total_issues_count", "completed_issues_count", "team_allocation_status")
+_METRICS = """
+    sprint_name string, sprint_start_date timestamp_ntz, sprint_end_date timestamp_ntz, team_capacity double,
+    assigned_points double, team_members_count bigint, total_issues_count bigint, completed_issues_count bigint,
+    scope_creep bigint, high_priority_count bigint, medium_priority_count bigint, low_priority_count bigint,
+    stories_count bigint, tasks_count bigint, bugs_count bigint, others_count bigint, team_completion_rate double,
+    team_capacity_utilization double, team_allocation_status string, unused_capacity double
+"""
 _HISTORY = """
     run_date date, sprint_name string, team_capacity double, assigned_points double, total_issues_count bigint,
     completed_issues_count bigint, scope_creep bigint, team_completion_rate double, team_allocation_status string
@@ -43,29 +50,38 @@ def sprint_metrics_refresh(
 ) -> DataFrame:
     """Update the stored `sprint_metrics` after a load, and show which sprints moved.
 
-    Only sprints with snapshots that arrived since `loaded_since`, by default a day before the run, are
-    measured again; sprints that have ended are removed. A first run begins by storing the metrics as
-    they stood before that load. After a change to the plan, pass an early time to measure all sprints.
+    Only sprints with snapshots that arrived since `loaded_since` are measured again; sprints that have
+    ended are removed. By default that is a day before the run, or the last refresh if days were missed.
+    A first run begins by storing the metrics as they stood before that load. After a change to the plan,
+    pass an early time to measure all sprints.
     """
     snapshots, plan, active = read_active(spark, source, settings)
-    is_new = F.col("loaded_at") >= moment(loaded_since or settings.as_of - timedelta(days=1))
+    table = sprint_metrics_table(spark, output_folder(spark, output))
+    this_refresh, last_refresh = settings.as_of.isoformat(), table.log.latest_label()
+    if loaded_since is None:
+        loaded_since = min(settings.as_of - timedelta(days=1), datetime.fromisoformat(last_refresh or this_refresh))
+    is_new = F.col("loaded_at") >= moment(loaded_since)
 
     def measure(rows: DataFrame, sprints: KeyList) -> DataFrame:
         return measure_sprints(planned_rows(rows, plan, sprints, settings), plan, settings)
 
-    touched = sprints_of(active.keep(snapshots.where(is_new).select("sprint_name").distinct()))
-    fresh = measure(snapshots, touched)
-    table = KeyedTable(spark, f"{output_folder(spark, output)}/sprint_metrics", fresh.schema, ["sprint_name"])
-    if not table.log.versions():
+    if not table.log.live_versions():
         earlier = snapshots.where(~is_new)
         table.upsert(measure(earlier, active_sprints(earlier, settings.as_of)))
 
     before = table.read()
-    ended = active.exclude(before.select("sprint_name"))
-    table.reconcile(fresh, sprints_of(touched.values.union(ended)))
+    with_news = active.keep(snapshots.where(is_new).select("sprint_name").distinct())
+    affected = sprints_of(with_news.union(active.exclude(before.select("sprint_name"))))
+    label = this_refresh if this_refresh != last_refresh else ""
+    table.reconcile(active.keep(measure(snapshots, affected)), affected, label)
     return _movements(before, table.read())
 
 
+def sprint_metrics_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `sprint_metrics_refresh` keeps in an output folder."""
+    return KeyedTable(spark, f"{output}/sprint_metrics", _METRICS, ["sprint_name"])
+
+
 def sprint_metrics_backfill(
     spark: SparkSession,
     source: Source,

@@ -89,6 +89,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.as_of.tzinfo is not None:
             raise ValueError("as_of must be a UTC time without a time zone, like the stored timestamps")
+        if self.page_size is not None and self.page_size < 1:
+            raise ValueError("page_size must be at least 1")
 
     @property
     def run_date(self) -> date:

@@ -1,4 +1,4 @@
-"""Live load of sprints and people against a capacity plan that stays fixed while a job runs.
+"""Live load of sprints and people. Plan and settings are fixed: to change them, start on a new output.
 
 A newer snapshot replaces its issue's earlier contribution, which a streaming sum cannot take back. So
 these jobs store each issue's newest planned state, and sum up again only the sprints a batch touches.

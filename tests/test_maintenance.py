@@ -110,6 +110,14 @@ def test_a_refresh_measures_only_sprints_with_new_snapshots_and_drops_ended_ones
     assert refresh(plan, 9) == [("moved", 8, "unchanged"), ("new", 3, "unchanged")]
 
 
+def test_a_refresh_catches_up_on_days_that_were_missed(spark, tables, output):
+    snapshots = [snapshot(), snapshot(hour=1, story_points="8", loaded_at=datetime(2025, 5, 4))]
+    for loaded, day in ((snapshots[:1], 3), (snapshots, 8)):
+        source = tables(issue_snapshots=loaded, capacity_plan=[planned()])
+        metric_tables.sprint_metrics_refresh(spark, source, Settings(as_of=datetime(2025, 5, day)), output)
+    assert_matches_sql(metric_tables.sprint_metrics_table(spark, output).read(), "sprint_metrics", source)
+
+
 def test_a_backfill_completes_missing_dates_and_reruns_only_those_asked_for(spark, tables, output):
     def backfill(points, first_day, last_day, **options):
         source = tables(issue_snapshots=[snapshot(story_points=points)], capacity_plan=[planned()])

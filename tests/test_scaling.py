@@ -72,6 +72,10 @@ def test_sprint_metrics_prunes_filters_and_thins_out_before_shuffling(spark, sam
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|SinglePartition", plan)
 
 
+def test_a_roster_that_is_only_counted_is_not_collected(spark, messy, plan_of):
+    assert "collect_list" not in plan_of(JOBS["most_recent_sprint"](spark, messy))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_calculations_equal_those_of_one_window(spark, configure, keys):
     configure(KEEP_SMALL_PARTITIONS)

@@ -58,6 +58,15 @@ def test_a_catalog_table_with_a_derived_column(spark, tables):
     assert rows_of(read_plan(spark, {"capacity_plan": source}), "director") == [("m1",)]
 
 
+def test_an_extract_without_loader_columns_can_derive_them(spark, tables):
+    rows = [snapshot(), snapshot(), snapshot(status="Done")]
+    extract = read_snapshots(spark, tables(issue_snapshots=rows)).drop("snapshot_id", "loaded_at")
+    extract.createOrReplaceTempView("extracts")
+    derived = {"snapshot_id": F.xxhash64("*"), "loaded_at": "execution_timestamp"}
+    snapshots = read_snapshots(spark, {"issue_snapshots": TableSource("extracts", "table", column_map=derived)})
+    assert snapshots.select("snapshot_id", "loaded_at").distinct().count() == 2
+
+
 def test_scratch_output_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in output_folder(spark, None)
 

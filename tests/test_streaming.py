@@ -1,6 +1,8 @@
 """Live tables follow their input batch by batch, and survive being stopped."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from sprintgauge.sources.keyed_table import KeyedTable
 from sprintgauge.sources.schemas import SCHEMAS
 from sprintgauge.streaming import live_issues, live_load, monitors
+from sprintgauge.streaming.runner import StreamOptions
 from tests.builders import START, planned, snapshot, write_table
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import stop_at_call
@@ -16,13 +19,15 @@ from tests.failures import stop_at_call
 
 @pytest.fixture
 def arrive(tmp_path):
-    """Add a file of snapshots to a watched source, and return that source."""
+    """Add a finished file of snapshots to a watched source, and return that source."""
     folder, numbers = tmp_path / "issue_snapshots.parquet", itertools.count()
     folder.mkdir()
     write_table(tmp_path / "capacity_plan.parquet", "capacity_plan", [planned("U1"), planned("U2", capacity=0.0)])
 
     def add(*snapshots):
-        write_table(folder / f"{next(numbers)}.parquet", "issue_snapshots", snapshots)
+        written = tmp_path / f"{next(numbers)}.parquet"
+        write_table(written, "issue_snapshots", snapshots)
+        written.rename(folder / written.name)
         return str(tmp_path)
 
     return add
@@ -96,3 +101,19 @@ def test_a_callers_own_stream_is_accepted(spark, arrive):
     folder = f"{arrive(snapshot())}/issue_snapshots.parquet"
     source = {"issue_snapshots": spark.readStream.schema(SCHEMAS["issue_snapshots"]).parquet(folder)}
     assert rows_of(live_issues.stream_current_issues(spark, source), "issue_key") == [("A-1",)]
+
+
+def test_with_a_poll_interval_a_job_runs_until_it_is_stopped(spark, arrive, output):
+    source, table = arrive(snapshot()), live_issues.current_issues_table(spark, output)
+    every_second = StreamOptions(poll_interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(live_issues.stream_current_issues, spark, source, output, every_second)
+        while not (table.log.labels() or job.done()):
+            time.sleep(0.2)
+        [query] = spark.streams.active
+        try:
+            arrive(snapshot("A-2"))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows_of(job.result(), "issue_key") == [("A-1",), ("A-2",)]
