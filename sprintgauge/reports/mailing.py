@@ -21,6 +21,8 @@ from sprintgauge.sources.tables import PartitionedTable
 from sprintgauge.sources.workspace import materialize, output_folder
 
 NO_RECIPIENTS, NO_MEMBERS = SKIP_REASONS = ("no_recipients", "no_members")
+
+# What a report says in place of commentary when the model is switched off.
 MODEL_OFF_INSIGHTS = "<b>LLM insights are not enabled for this test run.</b>"
 
 
@@ -54,6 +56,7 @@ class Mailing:
     subject: str
 
 
+# The subject lines that recipients know and filter on, the double space in the third included.
 SPRINT_MAILS = Mailing("sprint", contexts.SPRINT, "Sprint Analysis Report for {sprint_name}")
 MANAGER_MAILS = Mailing("manager", contexts.MANAGER, "Manager-wise Sprint Analysis Report for {manager}")
 TEAM_MAILS = Mailing("manager_sprint", contexts.MANAGER_SPRINT, "Sprint Analysis Report for  {sprint_name} - {manager}")

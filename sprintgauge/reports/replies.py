@@ -10,6 +10,8 @@ from sprintgauge.operators.ordering import first_per_key
 from sprintgauge.sources.readers import Source, read_table
 
 REPORT = ("report_kind", "report_key")
+
+# The HTTP statuses of a good call, the element that holds the commentary, and what a report says without it.
 SUCCESS_STATUSES = (200, 201)
 COMMENTARY_TAG = "html_output"
 FALLBACK_INSIGHTS = "AI insights unavailable at this time."

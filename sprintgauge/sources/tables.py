@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sprintgauge.sources import files
@@ -85,12 +86,13 @@ class _ParquetVersions(VersionedFolder):
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, with the number of their write in `VERSION`."""
-        if not folders and self.schema is None:
+        schema = self.schema and StructType(list(self.schema)).add(VERSION, "integer")
+        if folders:
+            paths = [files.literal_path(folder) for folder in folders]
+            return self.spark.read.load(paths, "parquet", schema, basePath=self.location)
+        if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.location}")
-        reader = self.spark.read.option("basePath", self.location) if folders else self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(StructType(list(self.schema)).add(VERSION, "integer"))
-        return reader.parquet(*map(files.literal_path, folders))
+        return self.spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class StoredTable(_ParquetVersions):

@@ -1,5 +1,6 @@
 """Live counts that show whether the extraction and the model service are healthy."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ def stream_extraction_volume(
     """Count the snapshots that each project's extraction delivers per day, and how many of them come late."""
     job = StreamJob(spark, output, "extraction_volume", stream)
     table = extraction_volume_table(spark, job.output)
+    columns = ["snapshot_id", "project", "backlog", "execution_timestamp", "loaded_at"]
     volume = (
-        job.read(source, "issue_snapshots", ["snapshot_id", "project", "backlog", "execution_timestamp", "loaded_at"])
-        .dropDuplicates(["snapshot_id"])
+        _once_each(job.read(source, "issue_snapshots", columns), "snapshot_id")
         .groupBy("project", F.to_date("execution_timestamp").alias("day"))
         .agg(
             F.count("*").alias("snapshots"),
@@ -47,8 +48,7 @@ def stream_model_health(
     job = StreamJob(spark, output, "model_health", stream)
     table = model_health_table(spark, job.output)
     health = (
-        job.read(source, "model_replies", ["reply_id", "report_kind", "status", "received_at"])
-        .dropDuplicates(["reply_id"])
+        _once_each(job.read(source, "model_replies", ["reply_id", "report_kind", "status", "received_at"]), "reply_id")
         .groupBy("report_kind", F.window("received_at", HEALTH_WINDOW, HEALTH_WINDOW_STEP))
         .agg(
             F.count("*").alias("calls"),
@@ -77,3 +77,18 @@ def model_health_table(spark: SparkSession, output: str) -> KeyedTable:
         failure_share double
     """
     return KeyedTable(spark, f"{output}/model_health", schema, ["report_kind", "window_start"])
+
+
+def _once_each(stream: DataFrame, id_column: str) -> DataFrame:
+    """A stream without redelivered rows.
+
+    On a stream, dropDuplicates shuffles every copy to its id's task. Dropping the copies within each
+    Arrow batch first keeps a flood of redeliveries from landing in one task.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
