@@ -15,7 +15,7 @@ from sprintgauge.sources.workspace import stage
 
 
 def roll_up_forest(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Each node's `root` and `depth`, with the amounts summed over the node and all its descendants.
+    """Each node's `root`, `depth` and `height`, with the amounts summed over it and all its descendants.
 
     `nodes` has one row per `node`, with its `parent` (another node, or null) and non-null amounts. Nodes
     in or under a cycle have no root and are left out.
@@ -30,6 +30,7 @@ def roll_up_forest(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         F.coalesce("parent", "node").alias("ancestor"),
         has_parent.cast("long").alias("depth"),
         has_parent.alias("climbing"),
+        F.lit(0).cast("long").alias("height"),
         *amounts,
     )
     finished = []
@@ -41,23 +42,26 @@ def roll_up_forest(nodes: DataFrame, amounts: Sequence[str]) -> DataFrame:
         state = moved.where(~F.col("finished")).drop("finished")
         before, remaining = remaining, state.where(climbing).count()
     rooted = union_all([*finished, state.where(~climbing)])
-    return rooted.select("node", F.col("ancestor").alias("root"), "depth", *amounts)
+    return rooted.select("node", F.col("ancestor").alias("root"), "depth", "height", *amounts)
 
 
 def _climb(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """One pass. A node is `finished` once it has found its root and nothing is handed up to it any more."""
     climbers = state.where("climbing")
     above = state.select(F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "climbing").alias("above"))
+    depth = (F.col("depth") + F.col("above.depth")).alias("depth")
     moved = join_on(climbers, above, ["ancestor"]).select(
-        "node", "above.ancestor", (F.col("depth") + F.col("above.depth")).alias("depth"), "above.climbing", *amounts
+        "node", "above.ancestor", depth, "above.climbing", "height", *amounts
     )
+    height = F.max(F.col("depth") + F.col("height")).alias("height")
     handed_up = climbers.groupBy(F.col("ancestor").alias("node")).agg(
-        F.struct(*(F.sum(name).alias(name) for name in amounts)).alias("below")
+        F.struct(height, *(F.sum(name).alias(name) for name in amounts)).alias("below")
     )
     return (
         moved.unionByName(state.where(~F.col("climbing")))
         .join(handed_up, "node", "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"below.{name}") for name in amounts})
+        .withColumn("height", F.greatest("height", "below.height"))
         .withColumn("finished", ~F.col("climbing") & F.col("below").isNull())
         .drop("below")
     )

@@ -22,23 +22,35 @@ def issue_dependencies(spark: SparkSession, source: Source, settings: Settings =
 
 
 def blocker_impact(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """How much open work waits on each open issue, directly or through a chain of dependencies."""
+    """How much open work waits on each open issue, directly or through a chain of dependencies.
+
+    Where a blocker's dependants form a tree, they are summed up it. Only beyond an issue with several
+    blockers, or in a cycle, can work be reached twice; there the paths are listed, to count it once.
+    """
     links = stage(
         _dependencies(read_snapshots(spark, source), settings)
         .where(~F.col("issue_done") & (F.col("blocker_state") == "open"))
-        .select(F.col("issue_key").alias("origin"), F.col("blocker_key").alias("target"), "points")
+        .groupBy(F.col("issue_key").alias("node"), "points")
+        .agg(F.sort_array(F.collect_list("blocker_key")).alias("targets"))
+    )
+    nodes = stage(_waiting_and_awaited(links))
+    trees = roll_up_forest(nodes, ["issues", "points", "forks"]).where(F.col("forks") == 0)
+    bundles = stage(_bundle_alike(nodes, trees))
+
+    steps = bundles.select("origin", F.explode("targets").alias("target"))
+    tree_tops = trees.select(F.col("node").alias("target"))
+    paths = shortest_paths(stage(join_on(steps, tree_tops, ["target"], "left_anti"))).unionByName(
+        join_on(steps, tree_tops, ["target"], "left_semi").withColumn("distance", F.lit(1))
     )
-    bundles = stage(_bundle_alike(links))
-    paths = shortest_paths(bundles.select("origin", F.explode("targets").alias("target")))
     waiting = F.col("origin") != F.col("target")
     return (
         join_on(paths, bundles, ["origin"])
         .groupBy(F.col("target").alias("blocker_key"))
         .agg(
-            total(F.when(F.col("distance") == 1, F.col("issues"))).alias("direct_issues"),
+            total(F.when(F.col("distance") == 1, F.col("members"))).alias("direct_issues"),
             total(F.when(waiting, F.col("issues"))).alias("waiting_issues"),
             total(F.when(waiting, F.col("points"))).alias("waiting_points"),
-            F.max(F.when(waiting, F.col("distance"))).alias("max_distance"),
+            F.max(F.when(waiting, F.col("distance") + F.col("height"))).alias("max_distance"),
             F.bool_or(~waiting).alias("in_cycle"),
         )
     )
@@ -74,7 +86,7 @@ def epic_hierarchy_rollup(spark: SparkSession, source: Source, settings: Setting
     )
     return (
         nodes.select("node", "parent")
-        .join(roll_up_forest(nodes, list(amounts)), "node", "left")
+        .join(roll_up_forest(nodes, list(amounts)).drop("height"), "node", "left")
         .withColumnsRenamed({"node": "issue_key", "parent": "parent_key", "root": "root_key"})
     )
 
@@ -125,15 +137,40 @@ def _dependencies(snapshots: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _bundle_alike(links: DataFrame) -> DataFrame:
-    """One `origin` for all issues that block nothing and wait on the same `targets`, with their totals.
+def _waiting_and_awaited(links: DataFrame) -> DataFrame:
+    """One `node` per issue in a link. Its sole blocker is its `parent`; `forks` wait on it and on others too."""
+    targets = F.first("targets", ignorenulls=True)
+    awaited = links.select(F.explode("targets").alias("node"), (F.size("targets") > 1).alias("by_fork"))
+    return (
+        links.unionByName(awaited, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            targets.alias("targets"),
+            F.when(F.size(targets) == 1, targets[0]).alias("parent"),
+            F.lit(1).cast("long").alias("issues"),
+            total("points").alias("points"),
+            F.count_if("by_fork").alias("forks"),
+            (F.count("by_fork") > 0).alias("awaited"),
+        )
+    )
+
+
+def _bundle_alike(nodes: DataFrame, trees: DataFrame) -> DataFrame:
+    """The `origin`s of paths, each with the totals of the work that it stands for.
 
-    However many issues wait on one blocker, their paths are then followed once.
+    The top of a tree stands for the whole tree. No path leads through it, or through an issue that blocks
+    nothing, so all such `members` with the same `targets` share one origin, however many they are.
     """
-    issues = links.groupBy("origin", "points").agg(F.sort_array(F.collect_list("target")).alias("targets"))
-    blockers = links.select(F.col("target").alias("origin"), F.col("target").alias("blocker")).distinct()
+    tree = trees.select("node", F.struct("issues", "points", "height").alias("tree"))
+    on_paths = F.col("awaited") & F.col("tree").isNull()
     return (
-        issues.join(blockers, "origin", "left")
-        .groupBy("targets", "blocker")
-        .agg(F.min("origin").alias("origin"), F.count("*").alias("issues"), total("points").alias("points"))
+        nodes.join(tree, "node", "left")
+        .groupBy("targets", F.when(on_paths, F.col("node")).alias("kept_apart"))
+        .agg(
+            F.min("node").alias("origin"),
+            F.count("*").alias("members"),
+            F.sum(F.coalesce("tree.issues", "issues")).alias("issues"),
+            F.sum(F.coalesce("tree.points", "points")).alias("points"),
+            F.max(F.zeroifnull("tree.height")).alias("height"),
+        )
     )

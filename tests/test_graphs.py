@@ -31,10 +31,10 @@ def test_forest_rollup_with_a_long_chain_a_hub_and_cycles(spark):
             path.append(parents[path[-1]])
         if parents[path[-1]] is None:
             paths[node] = path
-    expected = [
-        (node, path[-1], len(path) - 1, sum(other for other in paths if node in paths[other]))
-        for node, path in sorted(paths.items())
-    ]
+    expected = []
+    for node, path in sorted(paths.items()):
+        steps_down = {other: paths[other].index(node) for other in paths if node in paths[other]}
+        expected.append((node, path[-1], len(path) - 1, max(steps_down.values()), sum(steps_down)))
 
     nodes = spark.createDataFrame([(*link, link[0]) for link in parents.items()], "node long, parent long, weight long")
     assert rows_of(roll_up_forest(nodes, ["weight"])) == expected
@@ -62,6 +62,8 @@ def test_blocker_impact_with_chains_diamonds_hubs_and_cycles(spark, tables):
     waits_on |= {node: {rng.choice([5, rng.randrange(node)])} for node in range(40, 90)}
     waits_on |= {node: set(rng.sample(range(90, 150), rng.choice([0, 1, 1, 2, 3]))) - {node} for node in range(90, 150)}
     waits_on |= {150: {151}, 151: {152}, 152: {150}, 153: {151}, 154: {153}, 155: {39, 153}, 156: {39, 153}, 157: {155}}
+    waits_on |= {200: set(), 230: {20, 95}} | {node: {node - 1} for node in [*range(201, 212), *range(231, 240)]}
+    waits_on |= {node: {rng.randrange(200, node)} for node in [*range(212, 230), *range(240, 260)]}
     waiting = {blocker: {node for node in waits_on if blocker in waits_on[node]} for blocker in waits_on}
 
     expected = []
