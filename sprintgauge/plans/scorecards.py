@@ -53,7 +53,7 @@ def scorecard_members(
 
     The sprints are `sprint_names`, or else those of the review_sprints table.
     """
-    sprints = _sprints_to_score(spark, source, sprint_names)
+    sprints = sprints_to_score(spark, source, sprint_names)
     return score_members(read_snapshots(spark, source), read_plan(spark, source), sprints, settings, latest_only)
 
 
@@ -71,12 +71,13 @@ def team_scorecard(
     team's capacity from the plan of that sprint, instead of summing its people's distinct capacities.
     """
     snapshots, plan = read_snapshots(spark, source), read_plan(spark, source)
-    sprints = _sprints_to_score(spark, source, sprint_names)
+    sprints = sprints_to_score(spark, source, sprint_names)
     teams = score_teams(snapshots, plan, sprints, settings, latest_only, planned_capacity)
     return teams.orderBy("manager_name", "sprint_name")
 
 
-def _sprints_to_score(spark: SparkSession, source: Source, sprint_names: Sequence[str] | None) -> KeyList:
+def sprints_to_score(spark: SparkSession, source: Source, sprint_names: Sequence[str] | None) -> KeyList:
+    """The named sprints, or without a list those of the review_sprints table."""
     if sprint_names is None:
         return sprints_of(read_table(spark, source, "review_sprints"))
     return named_sprints(spark, sprint_names)

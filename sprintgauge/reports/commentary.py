@@ -1,6 +1,7 @@
 """Calling a language model from the executors, without repeating stored calls after a restart."""
 
 import json
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -118,8 +119,12 @@ def _send(requests: DataFrame, call: Callable[[str], Response]) -> DataFrame:
     def attempt(request: str) -> Response:
         try:
             status, body = call(request)
+            if not isinstance(status, int | None) or not isinstance(body, str | None):
+                raise TypeError("A model call must return a status number and a text")
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
+            # The error's message may quote a URL with credentials, so it is kept out of the reply table.
+            logging.getLogger("sprintgauge").exception("A model call failed")
+            return None, type(error).__name__
         return status, body
 
     def send_batches(batches):

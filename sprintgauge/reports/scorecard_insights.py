@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from sprintgauge.functions.json_values import to_json_with_nulls
 from sprintgauge.functions.lists import ordered_list
 from sprintgauge.operators.ordering import PAGE, grouped_in_pages, page_suffix
-from sprintgauge.operators.snapshots import narrow_to, sprints_of
+from sprintgauge.operators.scorecards import score_teams
+from sprintgauge.operators.snapshots import narrow_to
 from sprintgauge.plans.issues import roll_up_assignees
-from sprintgauge.plans.scorecards import team_scorecard
+from sprintgauge.plans.scorecards import sprints_to_score
 from sprintgauge.reports.commentary import LanguageModel, obtain_insights
 from sprintgauge.reports.prompts import read_template, with_request
 from sprintgauge.reports.replies import REPORT
 from sprintgauge.settings import DEFAULTS, Settings
-from sprintgauge.sources.readers import Source, read_snapshots
+from sprintgauge.sources.readers import Source, read_plan, read_snapshots
 from sprintgauge.sources.tables import StoredTable
 from sprintgauge.sources.workspace import materialize, output_folder
 
@@ -37,13 +38,12 @@ def scorecard_insight_run(
     sprint's per-assignee rollup to its prompt. Without a `model`, answers come from the recorded replies.
     The result is also written to the `scorecard_insights` table; a failed call leaves its answer null.
     """
-    scorecards = team_scorecard(spark, source, settings, sprint_names)
+    snapshots, named = read_snapshots(spark, source), sprints_to_score(spark, source, sprint_names)
+    scorecards = score_teams(snapshots, read_plan(spark, source), named, settings)
     sprints = _records_by_sprint(scorecards, settings.page_size)
     assignees = F.lit("None")
     if with_assignees:
-        sprints = materialize(sprints)
-        snapshots = narrow_to(read_snapshots(spark, source), sprints_of(sprints))
-        sprints = sprints.join(_assignee_records(snapshots, settings), "sprint_name", "left")
+        sprints = sprints.join(_assignee_records(narrow_to(snapshots, named), settings), "sprint_name", "left")
         assignees = F.coalesce("assignees", F.lit("[]"))
 
     values = {"records": F.col("records"), "assignees": assignees}

@@ -176,6 +176,12 @@ def test_a_rerun_repeats_only_failed_and_changed_calls(spark, output, tmp_path):
     assert sorted(second_log.read_text().split()) == ["b", "new"]
 
 
+def test_a_malformed_response_counts_as_a_failed_call(spark, output):
+    model = LanguageModel(lambda request: (200, {"already": "parsed"}), concurrency=1)
+    replies = call_model(requests_for(spark, A="a"), model, reply_table(spark, output))
+    assert rows_of(replies, "status", "body") == [(None, "TypeError")]
+
+
 def test_a_run_stopped_between_commits_calls_each_request_once(spark, output, tmp_path):
     texts = {f"S{number}": f"r{number}" for number in range(9)}
     requests, model = requests_for(spark, **texts), recording_model(tmp_path / "calls", calls_per_commit=3)
