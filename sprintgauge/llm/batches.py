@@ -79,7 +79,7 @@ class Pieces:
 
     def distinct_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct piece, the same on every machine."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct.cast(pa.binary()).to_pylist()), np.uint64)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, objects(self.distinct.cast(pa.binary()))), np.uint64)
 
 
 def split_words(texts: pa.Array) -> Pieces:
@@ -96,9 +96,14 @@ def non_blank(lists: pa.ListArray) -> Pieces:
     return Pieces.of(pieces.filter(pc.invert(blank)), bounds - np.searchsorted(dropped, bounds))
 
 
+def objects(values: pa.Array) -> list:
+    """Texts or byte strings as a Python list. The way through NumPy is ten times faster than `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def joined_bytes(texts: pa.Array) -> np.ndarray:
     """The bytes of non-null texts, one after the other."""
-    return np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+    return np.frombuffer(b"".join(objects(texts.cast(pa.large_binary()))), np.uint8)
 
 
 def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -109,10 +114,19 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of non-null texts, one after the other, and the number in each text."""
-    joined = "".join(texts.to_pylist()).encode("utf-32-le")
+    joined = "".join(objects(texts)).encode("utf-32-le")
     return np.frombuffer(joined, np.uint32), pc.utf8_length(texts).to_numpy()
 
 
+def map_characters(characters: np.ndarray, convert: Callable[[str], int]) -> np.ndarray:
+    """Code points converted by a function that is called once for each distinct character."""
+    table = np.zeros(characters.max(initial=0) + 1, np.uint32)
+    table[characters] = 1
+    present = np.flatnonzero(table)
+    table[present] = [convert(chr(character)) for character in present]
+    return table[characters]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given lengths start, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -138,12 +152,6 @@ def gather_runs(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> t
     return values[places], new_bounds
 
 
-def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order of first occurrence, and each value's place among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-
-
 def ngram_hashes(symbols: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     """For each width from 1 to `longest`, a 64-bit hash of every run of that many unsigned symbols."""
     hashes = np.ones(len(symbols) + 1, np.uint64)

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintgauge.llm.batches import bounds_of, cut_bytes, gather_runs, with_computed
+from sprintgauge.llm.batches import bounds_of, cut_bytes, gather_runs, objects, with_computed
 from sprintgauge.llm.corpus import whole_text
 
 # The usual cut of a text into words for byte-level vocabularies: contractions, letters, digits, signs, spaces.
@@ -106,7 +106,7 @@ class _Encoder:
             self._forget()
         known, split = len(self.words), regex.compile(self.vocabulary.split_pattern).findall
         self.words.default_factory = count(known).__next__
-        codes = [np.fromiter(map(self.words.__getitem__, split(text)), np.int32) for text in texts.to_pylist()]
+        codes = [np.fromiter(map(self.words.__getitem__, split(text)), np.int32) for text in objects(texts)]
 
         ids, bounds = MergeReplay([word.encode() for word in islice(self.words, known, None)], self.vocabulary).run()
         self.ids, self.bounds = np.append(self.ids, ids), np.append(self.bounds, len(self.ids) + bounds[1:])

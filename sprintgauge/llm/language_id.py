@@ -8,6 +8,7 @@ Documents" (2014).
 """
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,8 +24,8 @@ from sprintgauge.llm.batches import (
     Pieces,
     bounds_of,
     code_points,
+    map_characters,
     ngram_hashes,
-    owners_of,
     prepare_workers,
     split_words,
     with_computed,
@@ -46,15 +47,16 @@ _COLUMNS = "lang_pred string, score double, lang_mixture array<struct<lang: stri
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The log-probability of each n-gram bucket (rows) in each language (columns)."""
+    """The log-probability of each n-gram bucket (columns) in each language (rows)."""
 
     languages: list[str]
     log_probabilities: np.ndarray
 
     def word_likelihoods(self, words: pa.Array) -> np.ndarray:
         """How well each language explains each word, relative to the one that explains it best."""
-        buckets, owners = _ngrams(words)
-        logs = np.stack([np.bincount(owners, row[buckets], len(words)) for row in self.log_probabilities.T], axis=1)
+        buckets, lengths = _ngrams(words)
+        starts, rows = bounds_of(lengths)[:-1], np.pad(self.log_probabilities, [(0, 0), (0, 1)])
+        logs = np.stack([np.add.reduceat(row[buckets].sum(axis=0), starts) for row in rows], axis=1)
         # Each character is seen by n-grams of every length, so their evidence is averaged and not added.
         return np.exp((logs - logs.max(axis=1, keepdims=True)) / LONGEST_NGRAM) + STRAY_WORD_LIKELIHOOD
 
@@ -70,9 +72,10 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
         for batch in batches:
             for lang in batch["lang"].unique():
                 words = _lettered_words(batch["text"].filter(pc.equal(batch["lang"], lang)))
-                buckets, owners = _ngrams(words.distinct)
-                uses = np.bincount(words.codes, minlength=len(words.distinct))
-                totals[languages.index(lang.as_py())] += np.bincount(buckets, uses[owners], BUCKETS)
+                buckets, lengths = _ngrams(words.distinct)
+                uses = np.repeat(np.bincount(words.codes, minlength=len(lengths)).astype(float), lengths)
+                for row in buckets:
+                    totals[languages.index(lang.as_py())] += np.bincount(row, uses, BUCKETS)[:BUCKETS]
         for place, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.record_batch({"cell": place * BUCKETS + seen, "uses": total[seen].astype(np.int64)})
@@ -86,7 +89,7 @@ def learn_profiles(docs: DataFrame) -> LanguageProfiles:
     learned = np.flatnonzero(counts.any(axis=1))
     shares = counts[learned] / counts[learned].sum(axis=1, keepdims=True)
     logs = np.log((1 - UNSEEN_SHARE) * shares + UNSEEN_SHARE / BUCKETS).astype(np.float32)
-    return LanguageProfiles([languages[place] for place in learned], logs.T)
+    return LanguageProfiles([languages[place] for place in learned], logs)
 
 
 def with_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: float = 3.0) -> DataFrame:
@@ -105,7 +108,7 @@ def with_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: float =
             likelihoods = profiles.word_likelihoods(words.distinct)
             for mixture, (start, end) in zip(mixtures, pairwise(words.bounds), strict=True):
                 if start < end:
-                    shares = select_mixture(likelihoods.take(words.codes[start:end], axis=0), penalty)
+                    shares = select_mixture(likelihoods.take(words.codes[start:end], axis=0).astype(float), penalty)
                     mixture += sorted(((profiles.languages[i], x) for i, x in shares.items()), key=lambda s: -s[1])
         names, scores = zip(*(mixture[0] if mixture else (UNDETERMINED, 0.0) for mixture in mixtures), strict=True)
         return [names, scores, mixtures]
@@ -144,18 +147,19 @@ def fit_proportions(likelihoods: np.ndarray) -> np.ndarray:
 def _lettered_words(texts: pa.Array) -> Pieces:
     """The lower-cased words that hold a letter."""
     words = split_words(pc.utf8_lower(texts))
-    has_letter = np.array([any(map(str.isalpha, word)) for word in words.distinct.to_pylist()], bool)[words.codes]
+    has_letter = pc.match_substring_regex(words.distinct, r"\pL").to_numpy(zero_copy_only=False)[words.codes]
     return Pieces(words.distinct, words.codes[has_letter], bounds_of(has_letter)[words.bounds])
 
 
 def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every n-gram of the words, and its word. Digits, signs and both ends read as a space."""
-    padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " ")
-    characters, lengths = code_points(pc.replace_substring_regex(padded, r"[^\pL\pM ]+ ?", " "))
-    word_of = owners_of(lengths)
-    buckets, owners = [], []
-    for offset, hashes in enumerate(ngram_hashes(characters, LONGEST_NGRAM)):
-        inside = word_of[: len(hashes)] == word_of[offset:]
-        buckets.append((hashes[inside] % np.uint64(BUCKETS)).astype(np.int64))
-        owners.append(word_of[offset:][inside])
-    return np.concatenate(buckets), np.concatenate(owners)
+    """The bucket of the n-gram of each length (rows) at each place of the words, and the places in each word.
+
+    Digits, signs and both ends of a word read as a space. An n-gram that would leave its word gets `BUCKETS`.
+    """
+    characters, lengths = code_points(pc.binary_join_element_wise("", words.cast(pa.string()), "", " "))
+    characters = map_characters(characters, lambda c: ord(c if unicodedata.category(c)[0] in "LM" else " "))
+    buckets, ends = np.empty((LONGEST_NGRAM, len(characters)), np.int32), bounds_of(lengths)[1:]
+    for overhang, hashes in enumerate(ngram_hashes(characters, LONGEST_NGRAM)):
+        buckets[overhang, : len(hashes)] = hashes & np.uint64(BUCKETS - 1)
+        buckets[overhang, ends[:, None] - np.arange(1, overhang + 1)] = BUCKETS
+    return buckets, lengths

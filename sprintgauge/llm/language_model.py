@@ -23,19 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintgauge.llm.batches import (
-    bounds_of,
-    ngram_hashes,
-    number_values,
-    prepare_workers,
-    split_words,
-)
+from sprintgauge.llm.batches import bounds_of, ngram_hashes, prepare_workers, split_words
 from sprintgauge.llm.corpus import whole_text
 
 # The text that one task holds at a time, on average.
 BLOCK_BYTES = 4 * 2**20
 # A block's tokens are walked as this many stretches side by side, so that each step is an array operation.
-LANES = 4096
+LANES = 2**15
 
 _ROOT = 0
 _END_HASH = np.uint64(0)
@@ -57,7 +51,8 @@ def score_documents(
     if order < 1 or prior_strength <= 0:
         raise ValueError("order and prior_strength must be positive")
     prepare_workers(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), trains.eqNullSafe(True).alias("trained"), whole_text().alias("text"))
+    trained = trains.eqNullSafe(True).alias("trained")
+    texts = docs.select(F.col("doc_id").cast("long"), trained, whole_text().alias("text"))
     smoothing = Smoothing(*_training_size(texts), prior_strength)
     all_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     parts = max(math.ceil(all_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
@@ -69,7 +64,7 @@ def score_documents(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         ngrams = BlockNgrams(block["text"].combine_chunks(), order)
         counts = np.empty(len(ngrams.keys))
-        counts[ngrams.keys.argsort()] = np.concatenate(_unpack_column(answers.sort_by("shard"), "counts"))
+        counts[ngrams.keys.argsort(kind="stable")] = np.concatenate(_unpack_column(answers.sort_by("shard"), "counts"))
         return _scores(block, ngrams, counts, smoothing)
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))).groupBy("block")
@@ -116,7 +111,7 @@ class BlockNgrams:
         self.keys, self.ending = np.empty(0, np.uint64), np.full((order + 1, len(self.tokens)), _ROOT, np.int32)
         for before, hashes in enumerate(ngram_hashes(symbols, order)):
             ends = np.flatnonzero(history >= before)
-            distinct, numbers = number_values(hashes[ends - before])
+            distinct, numbers = np.unique(hashes[ends - before], return_inverse=True)
             self.ending[before + 1, ends] = numbers + len(self.keys) + 1
             self.keys = np.append(self.keys, distinct)
 
@@ -173,6 +168,9 @@ class BackoffAutomaton:
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
             wanted = self._arc_keys(states[waiting], tokens[waiting])
+            # Searching in key order keeps to one part of the arcs at a time, which is several times faster.
+            by_key = wanted.argsort()
+            waiting, wanted = waiting[by_key], wanted[by_key]
             arcs = self.arcs.searchsorted(wanted)
             exists = self.arcs.take(arcs, mode="clip") == wanted
             moving, arcs, waiting = waiting[exists], arcs[exists], waiting[~exists]
@@ -201,7 +199,7 @@ def _training_size(texts: DataFrame) -> tuple[int, int]:
 
 def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
     """One row for each shard, a range of hashes, that holds some of the keys. Sorted keys travel as their gaps."""
-    by_key, half = keys.argsort(), np.uint64(32)
+    by_key, half = keys.argsort(kind="stable"), np.uint64(32)
     keys, counts = keys[by_key], counts[by_key]
     shard_of = ((keys >> half) * np.uint64(shards) >> half).astype(np.int64)
     cuts = np.flatnonzero(np.diff(shard_of)) + 1
@@ -218,7 +216,8 @@ def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) ->
 
 def _answers(requests: pa.Table) -> pa.Table:
     """The requests to one shard, with each block's own counts replaced by the totals of all."""
-    _, numbers = number_values(np.concatenate([gaps.cumsum() for gaps in _unpack_column(requests, "gaps")]))
+    keys = np.concatenate([gaps.cumsum() for gaps in _unpack_column(requests, "gaps")])
+    _, numbers = np.unique(keys, return_inverse=True)
     totals = np.bincount(numbers, np.concatenate(_unpack_column(requests, "counts")))[numbers]
     packed = list(map(_pack, np.split(totals, bounds_of(requests["size"].to_numpy())[1:-1])))
     return requests.select(["block", "shard", "size"]).append_column("counts", [packed])

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sprintgauge.llm.batches import bounds_of, gather_runs, ngram_hashes, number_values, split_words, with_computed
+from sprintgauge.llm.batches import bounds_of, gather_runs, ngram_hashes, split_words, with_computed
 from sprintgauge.llm.corpus import lookup_side, whole_text
 from sprintgauge.operators.graphs import connected_groups
 from sprintgauge.operators.joins import join_on
@@ -232,7 +232,7 @@ class _TileSets:
         self.percent, self.k, self.min_agreement = similarity.percent, similarity.sketch_size, similarity.min_agreement
         self.sizes = sets.value_lengths().to_numpy().astype(np.int64)
         self.bounds = bounds_of(self.sizes)
-        distinct, self.numbers = number_values(sets.flatten().to_numpy())
+        distinct, self.numbers = np.unique(sets.flatten().to_numpy(), return_inverse=True)
         # For each shingle, its rank from 1 in the marked set, or 0. The last entry pads short sketches.
         self.marks = np.zeros(len(distinct) + 1, np.int32)
         ranks = np.arange(self.k)

@@ -7,26 +7,27 @@ a minimum length fail without being compared, and the limits widen by the noise
 
 import math
 import unicodedata
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintgauge.llm.batches import (
     Pieces,
     code_points,
+    map_characters,
     non_blank,
-    number_values,
     prepare_workers,
     run_totals,
     split_words,
     with_computed,
 )
 from sprintgauge.llm.corpus import languages_of, whole_text
+from sprintgauge.sources.workspace import stage
 
 CHARACTER_CLASSES = ("lower", "upper", "uncased", "digit", "space", "stop", "symbol", "punctuation", "other")
 # Characters with a class of their own, and the classes of the remaining ones by Unicode category.
@@ -37,6 +38,10 @@ REPEAT_WINDOW = 3
 # A text that makes up more than this share of the corpus counts once in the references, not once per copy.
 MASS_COPY_SHARE = 0.001
 
+# Bins that stand beside those of words. No word holds a space.
+_ALL = "all documents"
+_CLASS_BINS = [f"class {name}" for name in CHARACTER_CLASSES]
+_Masses = Iterator[tuple[str, float]]
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "nearest_lang string, class_distance double, word_distance double, diverges boolean"
@@ -52,7 +57,7 @@ class QualityRules:
         max_repeat_percent: documents fail if more of their words lie in three-word windows that occur twice.
         max_class_distance: the farthest that a long document's character classes may be from the reference.
         max_word_distance: the same for its common words.
-        common_words: how many words of each language have a bin; all other words share one.
+        common_word_share: words with at least this share of a language have a bin; all others share one.
         min_reference_documents: a language needs this many documents of `min_words` to have a reference.
     """
 
@@ -60,7 +65,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_class_distance: float = 0.3
     max_word_distance: float = 0.3
-    common_words: int = 20
+    common_word_share: float = 0.004
     min_reference_documents: int = 10
 
 
@@ -81,31 +86,33 @@ def learn_references(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> di
 
     Every document weighs the same, and a mass-copied text as much as one document, so that neither a huge
     nor a much repeated piece of junk becomes the norm. Pass trusted documents where there are some.
+
+    Common words are found exactly without shuffling the vocabulary. A word gets at least half of a common word's
+    share from batches in which it has half that share, so one pass names a bounded number of candidates and
+    a second counts them.
     """
 
-    def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                yield from _summed_shares(batch.filter(pc.equal(batch["lang"], lang)), rules)
+    def locally_common(lang: str, texts: pa.Array, words: Pieces, weights: np.ndarray) -> _Masses:
+        masses = _word_masses(words, weights)
+        is_common = masses > weights.sum() * rules.common_word_share / 2
+        yield from zip(words.distinct.filter(is_common).to_pylist(), masses[is_common], strict=True)
+        yield _ALL, weights.sum()
 
-    prepare_workers(docs.sparkSession)
-    languages = languages_of(docs)
-    partial = _with_copy_weights(docs).mapInArrow(sum_shares, "lang string, is_word boolean, bin string, mass double")
-    totals = partial.groupBy("lang", "is_word", "bin").agg(F.round(F.sum("mass"), 6).alias("mass"))
-    place = F.row_number().over(Window.partitionBy("lang", "is_word").orderBy(F.desc("mass"), "bin"))
-    most_bins = max(rules.common_words, len(CHARACTER_CLASSES))
-    rows = totals.withColumn("place", place).where(F.col("place") <= most_bins).collect()
+    def histograms(lang: str, texts: pa.Array, words: Pieces, weights: np.ndarray) -> _Masses:
+        bins, classes = _bins(words, candidates[lang]), _class_counts(texts)
+        yield from zip(candidates[lang], np.bincount(bins, _word_masses(words, weights)), strict=False)
+        yield from zip(_CLASS_BINS, weights / np.maximum(classes.sum(axis=1), 1) @ classes, strict=True)
 
+    weighted, languages = _with_copy_weights(docs), languages_of(docs)
+    sightings = _sum_masses(weighted, languages, locally_common, rules, rules.common_word_share / 2)
+    candidates = {lang: sorted(masses.keys() - {_ALL}) for lang, masses in sightings.items()}
     references = {}
-    for lang in languages:
-        own = [row for row in rows if row.lang == lang]
-        classes = {row.bin: row.mass for row in own if not row.is_word}
-        words = {row.bin: row.mass for row in own if row.is_word and row.place <= rules.common_words}
-        documents = sum(classes.values())
-        if round(documents) >= max(rules.min_reference_documents, 1):
-            class_masses = np.array([classes.get(name, 0) for name in CHARACTER_CLASSES])
-            word_masses = np.array([*words.values(), max(documents - sum(words.values()), 0)])
-            references[lang] = Reference(class_masses / documents, list(words), word_masses / documents)
+    for lang, masses in _sum_masses(weighted, languages, histograms, rules).items():
+        documents = sightings[lang].get(_ALL, 0)
+        if documents >= max(rules.min_reference_documents, 1):
+            common = [word for word in candidates[lang] if masses[word] >= documents * rules.common_word_share]
+            by_class, by_word = (np.array([masses[name] for name in bins]) / documents for bins in (_CLASS_BINS, common))
+            references[lang] = Reference(by_class, common, np.append(by_word, max(1 - by_word.sum(), 0)))
     return references
 
 
@@ -140,20 +147,50 @@ def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.nda
 def _with_copy_weights(docs: DataFrame) -> DataFrame:
     """`lang`, `text` and `weight`. Fewer than 1 / MASS_COPY_SHARE texts can be mass-copied, so they are broadcast."""
     texts = docs.select("lang", "text", F.xxhash64("lang", "text").alias("digest")).dropna()
-    copied = texts.groupBy("digest").count().where(F.col("count") > max(1, MASS_COPY_SHARE * docs.count()))
+    copied = stage(texts.groupBy("digest").count().where(F.col("count") > max(1, MASS_COPY_SHARE * docs.count())))
     weight = 1 / F.coalesce("count", F.lit(1))
     return texts.join(F.broadcast(copied), "digest", "left").select("lang", "text", weight.alias("weight"))
 
 
-def _summed_shares(batch: pa.RecordBatch, rules: QualityRules) -> Iterator[pa.RecordBatch]:
-    """The weighted sums of the class shares and word shares of some texts in one language."""
-    words, classes = split_words(batch["text"]), _class_counts(batch["text"])
-    weights = batch["weight"].to_numpy() * (words.lengths >= max(rules.min_words, 1))
-    class_masses = weights / np.maximum(classes.sum(axis=1), 1) @ classes
-    word_masses = np.bincount(words.codes, np.repeat(weights / np.maximum(words.lengths, 1), words.lengths))
-    for is_word, bins, masses in (False, pa.array(CHARACTER_CLASSES), class_masses), (True, words.distinct, word_masses):
-        labels = {"lang": pa.repeat(batch["lang"][0], len(bins)), "is_word": pa.repeat(is_word, len(bins))}
-        yield pa.record_batch({**labels, "bin": bins, "mass": masses.astype(float)}).filter(masses > 0)
+def _sum_masses(
+    weighted: DataFrame,
+    languages: list[str],
+    measure: Callable[[str, pa.Array, Pieces, np.ndarray], _Masses],
+    rules: QualityRules,
+    least_share: float | None = None,
+) -> dict[str, dict[str, float]]:
+    """By language and bin, the sum of what `measure` yields for each batch; optionally only the larger bins."""
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["lang"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["lang"], lang))
+                words = split_words(own["text"])
+                weights = own["weight"].to_numpy() * (words.lengths >= max(rules.min_words, 1))
+                bins, masses = zip(*measure(lang, own["text"], words, weights), strict=True)
+                yield pa.record_batch({"lang": [lang] * len(bins), "bin": bins, "mass": np.array(masses, float)})
+
+    prepare_workers(weighted.sparkSession)
+    partial = weighted.mapInArrow(per_batch, "lang string, bin string, mass double")
+    totals = partial.groupBy("lang", "bin").agg(F.round(F.sum("mass"), 6).alias("mass"))
+    if least_share:
+        totals = stage(totals)
+        floors = totals.where(F.col("bin") == _ALL).select("lang", (F.col("mass") * least_share).alias("floor"))
+        totals = totals.join(F.broadcast(floors), "lang").where(F.col("mass") >= F.col("floor"))
+    summed = {lang: {} for lang in languages}
+    for row in totals.collect():
+        summed[row.lang][row.bin] = row.mass
+    return summed
+
+
+def _word_masses(words: Pieces, weights: np.ndarray) -> np.ndarray:
+    """For each distinct word, the weighted sum of its shares of the texts."""
+    return np.bincount(words.codes, np.repeat(weights / np.maximum(words.lengths, 1), words.lengths))
+
+
+def _bins(words: Pieces, common: list[str]) -> np.ndarray:
+    """For each distinct word, its place among the common words, or the place after the last."""
+    return pc.index_in(words.distinct, pa.array(common, words.distinct.type)).fill_null(len(common)).to_numpy()
 
 
 def _measure(texts: pa.Array, references: Mapping[str, Reference], rules: QualityRules) -> list:
@@ -175,8 +212,7 @@ def _compare(words: Pieces, classes: np.ndarray, references: Mapping[str, Refere
     owners, distances, excesses = words.owners, [], []
     for reference in references.values():
         bins = len(reference.word_shares)
-        bin_of = pc.index_in(words.distinct, pa.array(reference.words, words.distinct.type)).fill_null(bins - 1)
-        common = np.bincount(owners * bins + bin_of.to_numpy()[words.codes], minlength=len(classes) * bins)
+        common = np.bincount(owners * bins + _bins(words, reference.words)[words.codes], minlength=len(classes) * bins)
         common = common.reshape(-1, bins)
         by_class = jensen_shannon_distance(classes, reference.class_shares)
         by_word = jensen_shannon_distance(common, reference.word_shares)
@@ -201,11 +237,9 @@ def _widened(limit: float, counts: np.ndarray) -> np.ndarray:
 def _class_counts(texts: pa.Array) -> np.ndarray:
     """The number of characters of each text (rows) in each class (columns)."""
     characters, lengths = code_points(texts)
-    class_of = np.zeros(characters.max(initial=0) + 1, np.uint8)
-    for character in pc.unique(characters).to_pylist():
-        class_of[character] = CHARACTER_CLASSES.index(_class_name(chr(character)))
-    per_text = np.split(class_of[characters], np.cumsum(lengths)[:-1])
-    return np.array([np.bincount(classes, minlength=len(CHARACTER_CLASSES)) for classes in per_text])
+    classes = map_characters(characters, lambda character: CHARACTER_CLASSES.index(_class_name(character)))
+    per_text = np.split(classes, np.cumsum(lengths)[:-1])
+    return np.array([np.bincount(own, minlength=len(CHARACTER_CLASSES)) for own in per_text])
 
 
 def _class_name(character: str) -> str:
@@ -219,7 +253,7 @@ def _class_name(character: str) -> str:
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     """The number of lines with a word that equal an earlier line of their text."""
     lines = non_blank(pc.split_pattern(texts, "\n"))
-    distinct, _ = number_values(lines.codes * np.int64(len(texts)) + lines.owners)
+    distinct = np.unique(lines.codes * np.int64(len(texts)) + lines.owners)
     return lines.lengths - np.bincount(distinct % len(texts), minlength=len(texts))
 
 
@@ -230,7 +264,7 @@ def _repeated_words(words: Pieces) -> np.ndarray:
     windows = owners[starts]
     # Windows grow a word at a time, and one that has become unique in its text drops out.
     for offset in range(REPEAT_WINDOW):
-        _, windows = number_values(windows * np.int64(len(words.distinct)) + words.codes[starts + offset])
+        _, windows = np.unique(windows * len(words.distinct) + words.codes[starts + offset], return_inverse=True)
         repeated = np.bincount(windows)[windows] > 1
         starts, windows = starts[repeated], windows[repeated]
     covered = np.zeros(len(owners), bool)

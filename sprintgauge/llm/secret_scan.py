@@ -194,6 +194,7 @@ def _identifier_styles(words: Column, digits: Column) -> list[Column]:
         F.concat_ws("-", words, F.right(digits, F.lit(4))),
         F.concat_ws("/", words[0], digits.substr(2, 4), words[1], words[2]),
         F.concat_ws("-", digits.substr(2, 3), F.reverse(digits)),
+        F.format_string("__%s__/%s----%s", words[0], words[1], words[2]),
     ]
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from sprintgauge.llm.batches import Pieces, bounds_of, cut_bytes, joined_bytes, run_totals, with_computed
+from sprintgauge.llm.batches import Pieces, bounds_of, cut_bytes, joined_bytes, objects, run_totals, with_computed
 from sprintgauge.llm.corpus import whole_text
 
 SPACE_MARK = "\u2581"
@@ -55,7 +55,7 @@ class TokenCounter:
         """The number of tokens in each non-null text."""
         pieces = _pre_tokens(texts)
         unproved = pc.invert(pc.is_in(pieces.distinct, self.whole_tokens))
-        merged = _merge(self._processor, pieces.distinct.filter(unproved).to_pylist())
+        merged = _merge(self._processor, objects(pieces.distinct.filter(unproved)))
         tokens = np.ones(len(pieces.distinct), np.int64)
         tokens[unproved.to_numpy(zero_copy_only=False)] = list(map(len, merged))
         return run_totals(tokens[pieces.codes], pieces.bounds)
