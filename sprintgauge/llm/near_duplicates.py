@@ -204,7 +204,7 @@ def _tiles(judged: DataFrame, sets: DataFrame) -> DataFrame:
     )
     spread, open_blocks = F.xxhash64("node"), F.col("open")
     block = F.when(settled, open_blocks + F.pmod(spread, "closed")).otherwise(F.pmod(spread, open_blocks))
-    partners = F.sequence(F.lit(0), open_blocks + F.when(settled, F.col("closed")).otherwise(0) - 1)
+    partners = F.sequence(F.lit(0), open_blocks + F.when(settled, 0).otherwise(F.zeroifnull("closed")) - 1)
     return (
         join_on(judged, blocks.where(open_blocks > 0), ["leader"])
         .join(sets, "node")

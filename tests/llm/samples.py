@@ -67,7 +67,7 @@ def documents(spark, texts, ids=None, langs=None):
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING_COLUMNS if name not in rows.columns})
 
 
 def odd_documents(spark, *more):
