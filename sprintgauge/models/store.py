@@ -23,9 +23,9 @@ class StoredModel(VersionedFolder):
 
     def load(self) -> PipelineModel:
         """The model saved last."""
-        if not (versions := self.versions()):
+        if not (latest := self.latest()):
             raise FileNotFoundError(f"No model has been saved to {self.location}")
-        return PipelineModel.load(versions[-1].folder)
+        return PipelineModel.load(latest.folder)
 
 
 def constant_model(column: str, value: float) -> PipelineModel:

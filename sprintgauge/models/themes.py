@@ -2,27 +2,31 @@
 
 import math
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.functions.text import words_of
 from sprintgauge.models.store import StoredModel, constant_model
+from sprintgauge.operators.joins import join_on
+from sprintgauge.operators.ordering import top_per_key
 from sprintgauge.operators.snapshots import current_issues, named_only
 from sprintgauge.sources.readers import Source, read_snapshots
 from sprintgauge.sources.workspace import materialize, output_folder
 
 MIN_WORD_LETTERS = 2
-VOCABULARY_SIZE = 4096
+# Every word is hashed to one of this many features, so the model has a fixed size and ignores no word.
+FEATURES = 2**16
 TERMS_PER_THEME = 5
 TRAINING_ROWS_PER_TASK = 200_000
 MIN_TRAINING_TASKS = 8
 SEED = 7
 
+_FEATURE_OF_WORD = f"string(pmod(xxhash64(word), {FEATURES}))"
+
 
 def issue_theme_clusters(spark: SparkSession, source: Source, output: str | None = None, themes: int = 12) -> DataFrame:
     """Group the issues of all teams into themes by their summary and description.
@@ -49,29 +53,31 @@ def with_words(issues: DataFrame) -> DataFrame:
 def train_theme_model(issues: DataFrame, themes: int) -> PipelineModel:
     """Fit k-means to the weighted words of issues that have been through `with_words`."""
     count = issues.count()
-    weights = _word_weights(issues, count)
+    words = materialize(_weighted_words(issues, count))
+    features = words.groupBy(F.expr(_FEATURE_OF_WORD)).agg(F.sum(F.col("weight") * F.col("users")) / F.sum("users"))
+    weights = {feature: round(weight, 9) for feature, weight in sorted(features.collect())}
     if not weights:
-        return constant_model("prediction", 0)
+        return _with_terms(constant_model("prediction", 0), [[]])
     stages = [
-        CountVectorizerModel.from_vocabulary(list(weights), inputCol="words", outputCol="present"),
+        SQLTransformer(statement=f"SELECT *, transform(words, word -> {_FEATURE_OF_WORD}) AS hashed FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(list(weights), inputCol="hashed", outputCol="present"),
         ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(k=themes, seed=SEED, maxIter=15),
     ]
     # The random start of k-means depends on the layout of rows, so the layout is made to follow their content.
     tasks = max(MIN_TRAINING_TASKS, math.ceil(count / TRAINING_ROWS_PER_TASK))
-    return Pipeline(stages=stages).fit(issues.repartition(tasks, "issue_key").sortWithinPartitions("issue_key"))
+    model = Pipeline(stages=stages).fit(issues.repartition(tasks, "issue_key").sortWithinPartitions("issue_key"))
+    return _with_terms(model, _typical_words(model.transform(issues), words, themes))
 
 
 def with_theme(issues: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the nearest `theme` and its `theme_terms` to issues with `words`."""
-    theme = F.col("prediction").cast("int")
-    terms = F.array(*(F.lit(words).cast("array<string>") for words in _typical_words(model)))
-    return model.transform(issues).select(*issues.columns, theme.alias("theme"), terms[theme].alias("theme_terms"))
+    return model.transform(issues).select(*issues.columns, "theme", "theme_terms")
 
 
-def _word_weights(issues: DataFrame, issue_count: int) -> dict[str, float]:
-    """The model's vocabulary, with a weight for each word.
+def _weighted_words(issues: DataFrame, issue_count: int) -> DataFrame:
+    """Every `word` with its `weight` and the number of issues that are its `users`.
 
     An issue's subject tends to be named in both its summary and its description, while stock phrases are
     not. A word's rarity is therefore multiplied by the smoothed share of its issues that echo it.
@@ -83,16 +89,21 @@ def _word_weights(issues: DataFrame, issue_count: int) -> dict[str, float]:
     )
     users = F.col("users")
     weight = F.log1p(issue_count / users) * (F.col("echoes") + 1) / (users + 10)
-    ranked = uses.orderBy(F.desc(weight * users), "word").limit(VOCABULARY_SIZE)
-    return dict(ranked.select("word", weight).collect())
-
-
-def _typical_words(model: PipelineModel) -> list[list[str]]:
-    """For each theme, the words that weigh most in its centre."""
-    if not isinstance(model.stages[-1], KMeansModel):
-        return [[]]
-    vocabulary = model.stages[0].vocabulary
-    return [
-        [vocabulary[place] for place in np.argsort(-centre, kind="stable")[:TERMS_PER_THEME] if centre[place] > 0]
-        for centre in np.round(model.stages[-1].clusterCenters(), 9)
-    ]
+    return uses.select("word", users, weight.alias("weight"))
+
+
+def _typical_words(placed: DataFrame, words: DataFrame, themes: int) -> list[list[str]]:
+    """For each theme, the words with the largest total weight in its issues."""
+    uses = placed.select("prediction", F.explode("words").alias("word")).groupBy("prediction", "word").count()
+    heaviest_first = [F.desc(F.col("count") * F.col("weight")), "word"]
+    top = top_per_key(join_on(uses, words, ["word"]), ["prediction"], heaviest_first, TERMS_PER_THEME)
+    ranked = sorted(top.select("position", "prediction", "word").collect())
+    return [[row.word for row in ranked if row.prediction == theme] for theme in range(themes)]
+
+
+def _with_terms(model: PipelineModel, terms: list[list[str]]) -> PipelineModel:
+    """The model with a last stage that names its themes. Terms consist of letters, so they need no escaping."""
+    lists = ", ".join(f"array({', '.join(map(repr, words))})" for words in terms)
+    named = f"cast(array({lists})[int(prediction)] AS array<string>) AS theme_terms"
+    naming = SQLTransformer(statement=f"SELECT *, int(prediction) AS theme, {named} FROM __THIS__")
+    return PipelineModel([*model.stages, naming])

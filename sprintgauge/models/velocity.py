@@ -1,10 +1,10 @@
 """Forecasting what a project will complete in its next sprint."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintgauge.models.store import report_quality
-from sprintgauge.operators.ordering import top_per_key
+from sprintgauge.models.store import PREDICTION_DECIMALS, report_quality
+from sprintgauge.operators.joins import join_on
 from sprintgauge.plans.trends import velocity_trend
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source
@@ -14,28 +14,27 @@ MIN_SPRINTS = 4
 
 
 def velocity_forecast(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None, memory: int = 12
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """The points each project can be expected to complete next sprint, as a check on its planned capacity.
 
-    The forecast is the median of the last `memory` sprints, which one freak sprint does not move. The
-    backtest makes the same forecast for the last sprint from those before it. Its error is stored as
+    The forecast is the mean of all the project's sprints, of which the nth weighs n, so recent ones count most.
+    The backtest makes the same forecast for the last sprint from those before it. Its error is stored as
     `velocity_forecast_quality`, beside that of simply repeating the sprint before.
     """
-    age, velocity = F.col("position"), F.col("velocity")
-    history = velocity_trend(spark, source, settings).where(F.col("project").isNotNull())
+    number = F.col("sprint_number")
+    history = materialize(velocity_trend(spark, source, settings))
+    lengths = history.groupBy("project").agg(F.max(number).alias("sprints")).where(F.col("sprints") >= MIN_SPRINTS)
     forecasts = materialize(
-        top_per_key(history, ["project"], [F.desc("sprint_number")], memory + 1)
-        .groupBy("project")
+        join_on(history, lengths, ["project"])
+        .groupBy("project", "sprints")
         .agg(
-            F.max("sprint_number").alias("sprints"),
-            F.min_by("sprint_name", age).alias("last_sprint"),
-            F.min_by(velocity, age).alias("last_velocity"),
-            F.greatest(F.median(F.when(age > 1, velocity)), F.lit(0.0)).alias("backtest_velocity"),
-            F.greatest(F.median(F.when(age <= memory, velocity)), F.lit(0.0)).alias("next_velocity"),
-            F.min_by("velocity_change", age).alias("last_change"),
+            F.max_by("sprint_name", number).alias("last_sprint"),
+            F.max_by("velocity", number).alias("last_velocity"),
+            _expected_velocity(F.when(number < F.col("sprints"), number)).alias("backtest_velocity"),
+            _expected_velocity(number).alias("next_velocity"),
+            F.max_by("velocity_change", number).alias("last_change"),
         )
-        .where(F.col("sprints") >= MIN_SPRINTS)
     )
     quality = forecasts.agg(
         F.lit("mean absolute error").alias("metric"),
@@ -45,3 +44,8 @@ def velocity_forecast(
     )
     report_quality(quality, f"{output_folder(spark, output)}/velocity_forecast_quality")
     return forecasts.drop("last_change")
+
+
+def _expected_velocity(weight: Column) -> Column:
+    """Aggregate: the weighted mean of the sprints that have a weight, and at least 0."""
+    return F.greatest(F.round(F.sum(weight * F.col("velocity")) / F.sum(weight), PREDICTION_DECIMALS), F.lit(0.0))

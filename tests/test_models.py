@@ -1,5 +1,7 @@
 """The models beat their baselines on held-out data, never see what they predict, and are repeatable."""
 
+import random
+import string
 from datetime import datetime
 
 import pandas as pd
@@ -7,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprintgauge.models.spillover_risk import spillover_risk_model
+from sprintgauge.models.sprint_outcome import sprint_outcome_forecast
 from sprintgauge.models.store import StoredModel
 from sprintgauge.models.story_points import story_point_estimator
 from sprintgauge.models.themes import issue_theme_clusters, with_theme, with_words
@@ -87,14 +90,15 @@ def test_velocity_forecast_beats_repeating_the_last_sprint(spark, data_dir, outp
     assert error <= 0.95 * baseline
 
 
-def test_velocity_backtest_leaves_out_the_last_sprint(spark, tables):
+def test_velocity_uses_every_sprint_and_its_backtest_all_but_the_last(spark, tables):
     velocities = {"A": [2, 4, 6, 100], "B": [-1, -1, -1, -1], "short": [1, 2, 3], None: [1, 2, 3, 4]}
+    velocities["long"] = [399, *[0] * 19]
     snapshots = [
         snapshot(
             f"{project}-{n}",
             project=project,
             sprint_name=f"S{n}",
-            sprint_end_date=datetime(2025, n, 1),
+            sprint_end_date=datetime(2025, 1, n),
             status="Done",
             story_points=str(points),
         )
@@ -102,7 +106,11 @@ def test_velocity_backtest_leaves_out_the_last_sprint(spark, tables):
         for n, points in enumerate(history, 1)
     ]
     result = velocity_forecast(spark, tables(issue_snapshots=snapshots))
-    assert rows_of(result) == [("A", 4, "S4", 100, 4, 5), ("B", 4, "S4", -1, 0, 0)]
+    assert rows_of(result) == [
+        ("A", 4, "S4", 100, 4.6667, 42.8),
+        ("B", 4, "S4", -1, 0, 0),
+        ("long", 20, "S20", 0, 2.1, 1.9),
+    ]
 
 
 def test_themes_follow_components_are_repeatable_and_place_new_issues(spark, sample, output, configure):
@@ -125,3 +133,43 @@ def test_themes_follow_components_are_repeatable_and_place_new_issues(spark, sam
 def test_themes_of_next_to_no_text(spark, tables, summary, terms):
     source = tables(issue_snapshots=[snapshot("A-1", summary=summary), snapshot("A-2", summary="")])
     assert rows_of(issue_theme_clusters(spark, source)) == [("A-1", 0, terms, None)]
+
+
+def test_themes_separate_beside_a_far_larger_vocabulary(spark, tables):
+    rng = random.Random(1)
+    words = ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(12_040)]
+    topics = {"manual": (words[40:], 10), "first": (words[:20], 3), "second": (words[20:40], 3)}
+    issues = [
+        snapshot(f"{name}-{n}", summary=" ".join(text), component_s=[name])
+        for name, (text, count) in topics.items()
+        for n in range(count)
+    ]
+    themes = issue_theme_clusters(spark, tables(issue_snapshots=issues), themes=3).drop("issue_key").distinct().collect()
+    assert len({row.theme for row in themes}) == len(themes) == 3
+    assert all(len(set(row.theme_terms) & set(topics[row.component][0])) == 5 for row in themes)
+
+
+def test_sprint_outcomes_beat_the_pace_so_far_and_intervals_hold(spark, data_dir, output):
+    days = sprint_outcome_forecast(spark, data_dir / "sf0.1", output=output).toPandas()
+    assert days.predicted_points.between(days.low_points, days.high_points).all()
+    assert (days.final_points.isna() == (days.split == "score")).all()
+
+    tested = days[days.split == "test"]
+    error, baseline = reported_scores(spark, f"{output}/sprint_outcome_quality")
+    assert len(tested) >= 2000
+    assert error == pytest.approx((tested.final_points - tested.predicted_points).abs().mean())
+    assert error <= 0.7 * baseline
+    assert 0.7 <= tested.final_points.between(tested.low_points, tested.high_points).mean() <= 0.9
+
+
+def test_a_sprint_outcome_is_forecast_without_later_snapshots_or_test_outcomes(spark, tables):
+    def sprint(name, month, outcome):
+        start, end = datetime(2025, month, 20), datetime(2025, month, 22)
+        state = {"sprint_name": name, "sprint_start_date": start, "sprint_end_date": end, "story_points": "10"}
+        return [snapshot(execution_timestamp=start, **state), snapshot(execution_timestamp=end, status=outcome, **state)]
+
+    source = tables(issue_snapshots=[*sprint("past", 3, "Done"), *sprint("won", 4, "Done"), *sprint("lost", 4, "Open")])
+    tested = sprint_outcome_forecast(spark, source).where("split = 'test'")
+    forecast = pytest.approx(10, abs=0.01)
+    expected = [("lost", 0, forecast)] * 2 + [("won", 10, forecast)] * 2
+    assert rows_of(tested, "sprint_name", "final_points", "predicted_points") == expected
