@@ -59,7 +59,7 @@ def snapshot_freshness(spark: SparkSession, source: Source, settings: Settings =
     snapshots, time = read_snapshots(spark, source), F.col("execution_timestamp")
     sprints = active_sprints(snapshots, settings.as_of)
     snapshots = narrow_to(snapshots, sprints)
-    extractions = sprints.keep(snapshots.groupBy("sprint_name").agg(F.max(time).alias("last_extracted")))
+    extractions = snapshots.groupBy("sprint_name").agg(F.max(time).alias("last_extracted"))
     work = (
         sprint_issues(snapshots, settings)
         .groupBy("sprint_name", F.to_date(time).alias("last_seen"))

@@ -76,8 +76,11 @@ def seat_capacity(entries: DataFrame, keys: Sequence[str] = SEAT) -> DataFrame:
 
 
 def with_team_capacity(teams: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `team_capacity`: the total of all matching entries, idle people and repeats included."""
-    return join_on(teams, entries.groupBy(*keys).agg(F.sum("capacity").alias("team_capacity")), keys, "left")
+    """Add `team_capacity`: the total of all matching entries, idle people and repeats included.
+
+    Both sides are already summed by team, so no key is hot and a plain join can reuse their shuffles.
+    """
+    return teams.join(entries.groupBy(*keys).agg(F.sum("capacity").alias("team_capacity")), list(keys), "left")
 
 
 def eligible_snapshots(

@@ -51,15 +51,27 @@ class KeyList:
         self.is_small = (size or 0) <= _broadcast_limit(rows.sparkSession)
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows whose value is in the list."""
-        return self._join(rows, "left_semi")
+        """The rows whose value is in the list. A short list prunes a table that is partitioned by the column."""
+        if not self.is_small:
+            return join_on(rows, self.values, [self.column], "left_semi")
+        # Spark prunes only on plain equality, and only if the list has a filter; this one passes every text.
+        listed = self.values.select(F.col(self.column).alias("_listed")).where(F.col("_listed") >= "")
+        return rows.join(F.broadcast(listed), F.col(self.column) == F.col("_listed"), "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows whose value is not in the list."""
-        return self._join(rows, "left_anti")
+        return join_on(rows, F.broadcast(self.values) if self.is_small else self.values, [self.column], "left_anti")
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_on(rows, F.broadcast(self.values) if self.is_small else self.values, [self.column], how)
+
+class GivenKeys(KeyList):
+    """A list that the caller spelled out. It filters as a constant, which reaches the scan of any source."""
+
+    def __init__(self, spark: SparkSession, column: str, given: Iterable[str]):
+        self.column, self.given, self.is_small = column, sorted(set(given) - {None}), True
+        self.values = spark.range(1).select(F.explode(F.lit(self.given).cast("array<string>")).alias(column))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(self.column).isin(self.given))
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

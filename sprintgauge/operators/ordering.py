@@ -63,6 +63,14 @@ def grouped_in_pages(
     return numbered.groupBy(*keys, F.ceil(F.col("_place") / page_size).alias(PAGE))
 
 
+def summed_over_pages(pages: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Rows from `grouped_in_pages`, with a count replaced by its total over all pages of the same key."""
+    if PAGE not in pages.columns:
+        return pages
+    totals = pages.groupBy(*keys).agg(F.sum(column).alias(column))
+    return join_on(pages.drop(column), totals, keys, nulls_match=True)
+
+
 def page_suffix(rows: DataFrame) -> Column:
     """What to add to a name to tell its further pages apart, such as ' (page 2)'; else empty text."""
     if PAGE not in rows.columns:

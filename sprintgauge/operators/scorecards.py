@@ -14,7 +14,7 @@ from sprintgauge.functions import measures
 from sprintgauge.functions.lists import or_empty, ordered_list
 from sprintgauge.operators.capacity import REPORTING_LINE, SEAT, plan_entries, seat_capacity, with_team_capacity
 from sprintgauge.operators.joins import KeyList, join_on
-from sprintgauge.operators.ordering import grouped_in_pages
+from sprintgauge.operators.ordering import grouped_in_pages, summed_over_pages
 from sprintgauge.operators.snapshots import (
     ISSUE_IN_SPRINT,
     exclude_backlog,
@@ -34,21 +34,27 @@ _SUMS = ("assigned_points", "completed_points", "completed_issues_count", *measu
 
 
 def points_performance(
-    snapshots: DataFrame, plan: DataFrame, sprints: KeyList, settings: Settings = DEFAULTS, latest_only: bool = False
+    snapshots: DataFrame,
+    plan: DataFrame,
+    sprints: KeyList,
+    settings: Settings = DEFAULTS,
+    latest_only: bool = False,
+    per_sprint: bool = False,
 ) -> DataFrame:
     """Points and completion of each named person under each plan manager.
 
     A state here leaves out the issue and the sprint, so issues with equal points and status merge.
-    With `latest_only` they stay apart.
+    With `latest_only` they stay apart. `per_sprint` measures each sprint as if it were the only one.
     """
     work = named_only(_sprint_work(snapshots, sprints, settings, latest_only), "assignee").select(*SEAT, *_WORK_STATE)
     entries = _plan_variants(plan.where(F.col("manager").isNotNull()), sprints, ["manager"], latest_only)
+    team = TEAM if per_sprint else ["manager"]
     if latest_only:
         states = join_on(work, entries, SEAT)
     else:
-        states = join_on(work.distinct(), entries, SEAT).drop(*SEAT).distinct()
-    return allocate_members(states, settings).select(
-        "manager",
+        states = join_on(work.distinct(), entries, SEAT).select(*team, *_WORK_STATE, "capacity").distinct()
+    return allocate_members(states, settings, per_sprint).select(
+        *team,
         F.col("individual_name").alias("assignee"),
         "email",
         F.col("capacity_points").alias("capacity"),
@@ -85,10 +91,12 @@ def score_teams(
     seats = _seats(variants)
     work = materialize(_weighted_work(states, seats, settings))
 
-    teams = work.groupBy(*TEAM).agg(
-        *measures.sprint_bounds(), *_summed(), F.count_distinct("assignee").alias("team_members_count")
+    teams = work.unionByName(_team_issues(states, seats), allowMissingColumns=True).groupBy(*TEAM).agg(
+        *measures.sprint_bounds(),
+        *_summed(),
+        F.count_distinct("assignee").alias("team_members_count"),
+        (measures.total("kept_issues") + F.count_distinct("issue_key")).alias("total_issues_count"),
     )
-    teams = join_on(teams, _issue_counts(states, seats), TEAM, nulls_match=True)
     if planned_capacity:
         teams = with_team_capacity(teams, plan_entries(plan), TEAM)
     else:
@@ -141,18 +149,15 @@ def _members(work: DataFrame, settings: Settings) -> DataFrame:
     return rate_members(work.groupBy(*TEAM_MEMBER).agg(capacity, *_summed()), settings)
 
 
-def _issue_counts(states: DataFrame, seats: DataFrame) -> DataFrame:
-    """Each team's distinct issues. Only those that changed hands need to meet the plan one by one."""
+def _team_issues(states: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each team's issues: by `issue_key` those that changed hands, and the others as counts of `kept_issues`."""
     holders = states.groupBy(*ISSUE_IN_SPRINT).agg(
         F.min("person").alias("person"), (F.min("person") != F.max("person")).alias("changed_hands")
     )
     kept = holders.where(~F.col("changed_hands")).groupBy(*SEAT).agg(F.count("*").alias("kept_issues"))
     passed_on = join_on(states.select(*SEAT, "issue_key"), holders.where("changed_hands"), ISSUE_IN_SPRINT, "left_semi")
-    return (
-        join_on(kept.unionByName(passed_on, allowMissingColumns=True), seats, SEAT)
-        .groupBy(*TEAM)
-        .agg((measures.total("kept_issues") + F.count_distinct("issue_key")).alias("total_issues_count"))
-    )
+    issues = join_on(kept.unionByName(passed_on, allowMissingColumns=True), seats, SEAT)
+    return issues.select(*TEAM, "issue_key", "kept_issues")
 
 
 def _with_ranked_members(teams: DataFrame, members: DataFrame, page_size: int | None) -> DataFrame:
@@ -161,6 +166,7 @@ def _with_ranked_members(teams: DataFrame, members: DataFrame, page_size: int |
         F.count_if(F.col("individual_allocation_status") == measures.OVERALLOCATED).alias("overallocated"),
         ordered_list(F.struct(*members.drop("manager").columns), best_first).alias("ranked"),
     )
+    rankings = summed_over_pages(rankings, ["manager"], "overallocated")
     return (
         join_on(teams, rankings.withColumnRenamed("manager", "manager_name"), ["manager_name"], "left")
         .withColumn("overallocated_individuals_count", F.zeroifnull("overallocated"))

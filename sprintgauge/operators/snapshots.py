@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sprintgauge.functions.cleaning import normalize_member_id, parse_points
 from sprintgauge.functions.dates import moment
 from sprintgauge.functions.measures import is_done
-from sprintgauge.operators.joins import KeyList
+from sprintgauge.operators.joins import GivenKeys, KeyList
 from sprintgauge.operators.ordering import Ordering, Step, first_per_key
 from sprintgauge.settings import DEFAULTS, Settings
 
@@ -29,7 +29,7 @@ def active_sprints(snapshots: DataFrame, as_of: datetime) -> KeyList:
 
 def named_sprints(spark: SparkSession, names: Iterable[str]) -> KeyList:
     """The sprints in a caller's list."""
-    return sprints_of(spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("sprint_name")))
+    return GivenKeys(spark, "sprint_name", names)
 
 
 def last_ending_sprint(snapshots: DataFrame) -> KeyList:
@@ -39,18 +39,17 @@ def last_ending_sprint(snapshots: DataFrame) -> KeyList:
 
 
 def narrow_to(snapshots: DataFrame, sprints: KeyList) -> DataFrame:
-    """All snapshots of the given sprints, and as few others as is possible without shuffling them.
+    """Exactly the snapshots of the given sprints.
 
-    A short list filters exactly. One too long to broadcast is boiled down to the days on which its sprints
-    were ever said to end. Those are bounded by the calendar, and for active sprints they rule out most of
-    the history. Callers then join with the sprints' plan, which does the rest.
+    A list too long to broadcast is joined by shuffle. To keep most of the history out of that shuffle, the
+    snapshots are first filtered by the days on which those sprints were ever said to end, of which the
+    calendar allows only so many.
     """
-    if sprints.is_small:
-        return sprints.keep(snapshots)
-    end_day = F.to_date("sprint_end_date")
-    ends = sprints.keep(snapshots.select("sprint_name", end_day.alias("day")).distinct())
-    days = ends.agg(F.collect_set("day")).first()[0]
-    return snapshots.where(end_day.isNull() | end_day.isin(days))
+    if not sprints.is_small:
+        end_day = F.to_date("sprint_end_date")
+        ends = sprints.keep(snapshots.select("sprint_name", end_day.alias("day")).distinct())
+        snapshots = snapshots.where(end_day.isNull() | end_day.isin(ends.agg(F.collect_set("day")).first()[0]))
+    return sprints.keep(snapshots)
 
 
 def exclude_backlog(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from sprintgauge.functions.measures import OVERALLOCATED, WORK_MIX
 from sprintgauge.functions.text import fixed_point
 from sprintgauge.operators.capacity import plan_entries, with_team_capacity
 from sprintgauge.operators.joins import KeyList, join_on
-from sprintgauge.operators.ordering import grouped_in_pages
+from sprintgauge.operators.ordering import grouped_in_pages, summed_over_pages
 from sprintgauge.settings import DEFAULTS, Settings
 
 SPRINT = ("sprint_name", "sprint_start_date", "sprint_end_date")
@@ -148,11 +148,10 @@ def rate_members(members: DataFrame, settings: Settings = DEFAULTS, also_by: Seq
 def with_overallocated_roster(teams: DataFrame, members: DataFrame, page_size: int | None = None) -> DataFrame:
     """Add `overallocated_individuals`: the number and sorted names of the manager's overloaded people."""
     overloaded = members.where(F.col("individual_allocation_status") == OVERALLOCATED)
-    rosters = (
-        grouped_in_pages(overloaded, ["manager"], ["individual_name", "email"], page_size)
-        .agg(F.count("*").alias("count"), F.sort_array(F.collect_list(F.struct("individual_name"))).alias("names"))
-        .withColumnRenamed("manager", "manager_name")
+    pages = grouped_in_pages(overloaded, ["manager"], ["individual_name", "email"], page_size).agg(
+        F.count("*").alias("count"), F.sort_array(F.collect_list(F.struct("individual_name"))).alias("names")
     )
+    rosters = summed_over_pages(pages, ["manager"], "count").withColumnRenamed("manager", "manager_name")
     roster = F.struct(F.zeroifnull("count").alias("count"), or_empty("names").alias("individuals"))
     joined = join_on(teams, rosters, ["manager_name"], "left")
     return joined.withColumn("overallocated_individuals", roster).drop("count", "names")

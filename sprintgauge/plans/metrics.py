@@ -1,5 +1,6 @@
 """How loaded the active sprints, their teams and their people are, and how far along."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,19 @@ from sprintgauge.functions.measures import allocation_status, points_where, rati
 from sprintgauge.operators import workload
 from sprintgauge.operators.capacity import plan_entries, planned_rows, seat_capacity, with_team_capacity
 from sprintgauge.operators.joins import KeyList
-from sprintgauge.operators.snapshots import active_sprints, last_ending_sprint, named_only, restrict
+from sprintgauge.operators.snapshots import active_sprints, last_ending_sprint, named_only, named_sprints, restrict
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_plan, read_snapshots
 from sprintgauge.sources.workspace import materialize
 
 
-def read_active(spark: SparkSession, source: Source, settings: Settings) -> tuple[DataFrame, DataFrame, KeyList]:
-    """The snapshots, the plan and the names of the active sprints."""
+def read_active(
+    spark: SparkSession, source: Source, settings: Settings, sprint_names: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame, KeyList]:
+    """The snapshots, the plan and the names of the active sprints, or of the given ones in their place."""
     snapshots, plan = read_snapshots(spark, source), read_plan(spark, source)
+    if sprint_names is not None:
+        return snapshots, plan, named_sprints(spark, sprint_names)
     return snapshots, plan, active_sprints(snapshots, settings.as_of)
 
 
@@ -48,13 +53,18 @@ def manager_metrics(spark: SparkSession, source: Source, settings: Settings = DE
 
 
 def manager_sprint_analysis(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, drop_unnamed: bool = False
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    drop_unnamed: bool = False,
+    sprint_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Team health per manager and active sprint, with the roster of the manager's overallocated people.
 
-    `drop_unnamed` ignores snapshots whose assignee or manager is null or empty.
+    `drop_unnamed` ignores snapshots whose assignee or manager is null or empty. `sprint_names` are analysed
+    in place of the active sprints, whatever their dates.
     """
-    snapshots, plan, sprints = read_active(spark, source, settings)
+    snapshots, plan, sprints = read_active(spark, source, settings, sprint_names)
     if drop_unnamed:
         snapshots = named_only(snapshots, "assignee", "manager")
     return _team_health(snapshots, plan, sprints, settings).orderBy("manager_name", "sprint_name")

@@ -21,13 +21,15 @@ def member_points_performance(
     settings: Settings = DEFAULTS,
     manager: str | None = None,
     latest_only: bool = False,
+    sprint_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Completion in points of each person under each plan manager in the active sprints, best first.
 
     `manager` restricts the job to one plan manager. `latest_only` counts each issue once, in its newest
-    state, instead of counting the distinct states of a person's work.
+    state, instead of counting the distinct states of a person's work. `sprint_names` are analysed in place
+    of the active sprints, whatever their dates.
     """
-    snapshots, plan, sprints = read_active(spark, source, settings)
+    snapshots, plan, sprints = read_active(spark, source, settings, sprint_names)
     members = points_performance(snapshots, restrict(plan, manager=manager), sprints, settings, latest_only)
     return members.orderBy(*_best_first())
 

@@ -27,7 +27,7 @@ def unplanned_work(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     snapshots, plan, sprints = read_active(spark, source, settings)
     entries = plan_entries(plan, sprints)
-    work = sprints.keep(
+    work = (
         with_person(sprint_issues(narrow_to(snapshots, sprints), settings))
         .groupBy(*SEAT)
         .agg(F.count("*").alias("issues"), total("points").alias("points"))

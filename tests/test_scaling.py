@@ -11,10 +11,10 @@ from sprintgauge import Settings
 from sprintgauge.catalog import JOBS
 from sprintgauge.operators.joins import KeyList, join_on
 from sprintgauge.operators.ordering import SLICE, Ordering, large_groups
-from sprintgauge.operators.snapshots import active_sprints, narrow_to
+from sprintgauge.operators.snapshots import active_sprints, named_sprints, narrow_to
 from sprintgauge.plans.metrics import sprint_metrics
 from sprintgauge.sources.readers import read_snapshots
-from tests.builders import snapshot
+from tests.builders import planned, snapshot
 from tests.compare import assert_matches_sql, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -53,15 +53,40 @@ def test_a_list_is_broadcast_only_if_its_measured_size_allows(spark, configure,
     assert kept.count() == 55
 
 
-def test_without_a_broadcast_old_history_is_still_dropped_before_any_shuffle(spark, configure, plan_of, tables):
+def test_without_a_broadcast_the_sprint_filter_is_exact_and_thins_out_first(spark, configure, plan_of, tables):
     configure(NO_BROADCAST)
     mistyped = datetime(2024, 5, 15)
     rows = [snapshot("A-1"), snapshot("A-2", sprint_end_date=mistyped), snapshot("A-3", sprint_end_date=None)]
     old = snapshot("B-1", sprint_name="old", sprint_end_date=datetime(2025, 2, 1))
-    snapshots = read_snapshots(spark, tables(issue_snapshots=[*rows, old]))
+    undated = snapshot("B-2", sprint_name="undated", sprint_end_date=None)
+    snapshots = read_snapshots(spark, tables(issue_snapshots=[*rows, old, undated]))
     narrowed = narrow_to(snapshots, active_sprints(snapshots, Settings().as_of))
     assert rows_of(narrowed, "issue_key") == [("A-1",), ("A-2",), ("A-3",)]
-    assert "Exchange" not in plan_of(narrowed)
+    assert re.search(r"Filter .*sprint_end_date.*2025-05-15", plan_of(narrowed))
+
+
+@pytest.mark.parametrize("limit", ["10MB", "-1"])
+def test_strict_points_ignore_sprints_that_nobody_asked_for(spark, configure, tables, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    source = tables(
+        issue_snapshots=[snapshot(), snapshot("B-1", sprint_name="other", story_points="TBD")],
+        capacity_plan=[planned(), planned(sprint="other")],
+        review_sprints=[{"sprint_name": "S"}],
+    )
+    assert rows_of(JOBS["team_scorecard"](spark, source, Settings(strict_points=True)), "assigned_points") == [(3,)]
+
+
+def test_only_the_partitions_of_the_chosen_sprints_are_read(spark, tables, tmp_path):
+    rows = [snapshot(), snapshot("B-1", sprint_name="old", sprint_end_date=datetime(2025, 2, 1))]
+    folder = tmp_path / "issue_snapshots.parquet"
+    read_snapshots(spark, tables(issue_snapshots=rows)).write.partitionBy("sprint_name").parquet(str(folder))
+    snapshots = read_snapshots(spark, tmp_path)
+    choices = [named_sprints(spark, ["S"]), active_sprints(snapshots, Settings().as_of)]
+    # Deliberately corrupted for the test: reading the other sprint's file would fail.
+    [unwanted] = folder.glob("sprint_name=old/*.parquet")
+    unwanted.write_bytes(bytes(unwanted.stat().st_size))
+    for sprints in choices:
+        assert rows_of(narrow_to(snapshots, sprints), "issue_key") == [("A-1",)]
 
 
 def test_sprint_metrics_prunes_filters_and_thins_out_before_shuffling(spark, sample, plan_of):
@@ -116,11 +141,14 @@ def test_pages_are_bounded_and_add_up_to_the_whole_list(spark, messy, name, keys
     paged, joined = JOBS[name](spark, messy, Settings(page_size=2)), {}
     for *group, _, page, counted in rows_of(paged, *keys, "page", entries, count):
         assert len(page) <= 2
-        listed, so_far = joined.get(tuple(group), ([], 0))
-        joined[tuple(group)] = (listed + page, so_far + counted)
+        listed, counts = joined.get(tuple(group), ([], []))
+        joined[tuple(group)] = (listed + page, [*counts, counted])
     assert max(len(listed) for listed, _ in joined.values()) > 2
     whole = rows_of(JOBS[name](spark, messy), *keys, entries, count)
-    assert [(*group, *values) for group, values in joined.items()] == whole
+    assert [(*group, listed) for group, (listed, _) in joined.items()] == [row[:-1] for row in whole]
+    for (_, counts), (*_, whole_count) in zip(joined.values(), whole, strict=True):
+        # A team's figures stand in full on each of its pages; other counts are those of the page.
+        assert set(counts) == {whole_count} if keys == TEAM else sum(counts) == whole_count
 
 
 @pytest.mark.parametrize(
@@ -129,6 +157,7 @@ def test_pages_are_bounded_and_add_up_to_the_whole_list(spark, messy, name, keys
         "chronic_overallocation",
         "completion_leaderboard",
         "issue_state_history",
+        "snapshot_freshness",
         "snapshot_quality_audit",
         "sprint_burndown",
         "team_scorecard",
