@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.operators.changes import state_periods
+from sprintgauge.operators.joins import KeyList
 from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, SNAPSHOT_ORDER
 from sprintgauge.settings import DEFAULTS, Settings
+from sprintgauge.sources.keyed_table import KeyedTable
 from sprintgauge.sources.readers import Source, read_snapshots
 from sprintgauge.sources.tables import StoredTable
 from sprintgauge.sources.workspace import output_folder, stage
@@ -30,21 +32,22 @@ def current_issues_merge(spark: SparkSession, source: Source, output: str | None
     snapshots = read_snapshots(spark, source).withColumn("batch", F.trunc(F.to_date("loaded_at"), "month"))
     table = issue_state_table(spark, output_folder(spark, output))
     labels = {month: f"{month:%Y-%m}-with-{rows}-rows" for month, rows in snapshots.groupBy(batch).count().collect()}
-    merged = table.labels()
+    merged = table.log.labels()
     if pending := sorted(month for month, label in labels.items() if label not in merged):
         summaries = stage(_summarize_batches(snapshots.where(batch.isin(pending))), "batch")
         for month in pending:
-            table.replace(merge_batch(table.read(), summaries.where(batch == month), month), labels[month])
+            summary = summaries.where(batch == month)
+            table.upsert(merge_batch(table.read(KeyList(summary, "issue_key")), summary, month), labels[month])
     return table.read().drop("batch_counts")
 
 
-def issue_state_table(spark: SparkSession, output: str) -> StoredTable:
+def issue_state_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `current_issues_merge` keeps in an output folder."""
-    return StoredTable(spark, f"{output}/issue_states", _ISSUE_STATES)
+    return KeyedTable(spark, f"{output}/issue_states", _ISSUE_STATES, ISSUE_IN_SPRINT)
 
 
 def merge_batch(states: DataFrame, summary: DataFrame, batch: date) -> DataFrame:
-    """The issue states after one summarized batch. A late, older snapshot never overwrites a newer one.
+    """The issue states that one summarized batch changes. A late, older snapshot never overwrites a newer one.
 
     Snapshots are counted per batch, so merging a batch again replaces its count instead of adding to it.
     Copies of a snapshot share its time of first arrival, and so are never in different batches.
@@ -61,6 +64,7 @@ def merge_batch(states: DataFrame, summary: DataFrame, batch: date) -> DataFrame
             F.min("first_seen").alias("first_seen"),
             F.flatten(F.collect_list("counts")).alias("batch_counts"),
         )
+        .where(F.array_contains("batch_counts.batch", batch))
         .select(*ISSUE_IN_SPRINT, "newest.*", "first_seen", in_all.alias("snapshots"), "batch_counts")
     )
 

@@ -65,7 +65,7 @@ def sprint_metrics_refresh(
     def measure(rows: DataFrame, sprints: KeyList) -> DataFrame:
         return measure_sprints(planned_rows(rows, plan, sprints, settings), plan, settings)
 
-    if not table.log.live_versions():
+    if table.log.latest() is None:
         earlier = snapshots.where(~is_new)
         table.upsert(measure(earlier, active_sprints(earlier, settings.as_of)))
 

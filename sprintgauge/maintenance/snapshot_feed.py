@@ -4,20 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from sprintgauge.functions.cleaning import parse_points
 from sprintgauge.functions.dates import moment, parse_iso_time
 from sprintgauge.functions.json_values import json_type, parse_object
 from sprintgauge.functions.text import or_blank
+from sprintgauge.operators.ordering import Ordering
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_table
-from sprintgauge.sources.schemas import LIST_FIELDS, TIME, TRACKER_FIELDS
+from sprintgauge.sources.schemas import LIST_FIELDS, SCHEMAS, TIME, TRACKER_FIELDS
 from sprintgauge.sources.tables import StoredTable
 from sprintgauge.sources.workspace import materialize, output_folder
 
 # The declared columns that the feed calls by another name.
 FEED_NAMES = {"issue_key": "key", "member_id": "staff_no"}
+# Loaded lines are numbered above this, clear of the row numbers that other loaders give to a growing history.
+FEED_ID_FLOOR = 2**62
 
 
 def snapshot_feed_load(
@@ -29,16 +32,15 @@ def snapshot_feed_load(
 ) -> DataFrame:
     """Load raw JSON lines into a snapshot table, quarantine the bad ones, and give a verdict on each line.
 
-    Accepted lines go to `issue_snapshots`, which the analyses can read, with the line's id as snapshot id
-    and the run's moment as load time. The others go to `feed_quarantine`. Known lines add no rows.
+    Accepted lines go to `issue_snapshots`, which makes the output folder a source for the analyses. They get
+    the run's moment as load time, and snapshot ids that follow all stored ones in the order of their line ids.
+    The others go to `feed_quarantine`. Known lines add no rows, and keep their ids.
     """
     lines = materialize(parse_feed_lines(read_table(spark, source, "snapshot_feed"), feed_names))
     output, accepted = output_folder(spark, output), F.col("verdict") == "ok"
-    snapshots = lines.where(accepted).select(
-        F.col("line_id").alias("snapshot_id"), "snapshot.*", moment(settings.as_of).alias("loaded_at"), "line_digest"
-    )
+    table = snapshot_table(spark, output)
+    table.append(_new_snapshots(lines.where(accepted), table.read(), settings))
     rejected = lines.where(~accepted).select("line_id", "file_name", "raw_line", "verdict")
-    StoredTable(spark, f"{output}/issue_snapshots").append_new(snapshots, ["line_digest"])
     StoredTable(spark, f"{output}/feed_quarantine").append_new(rejected, ["line_id", "file_name"])
     return lines.select("line_id", "verdict", "snapshot.*").select(
         "line_id",
@@ -54,6 +56,12 @@ def snapshot_feed_load(
     )
 
 
+def snapshot_table(spark: SparkSession, output: str) -> StoredTable:
+    """The snapshots kept in an output folder. Those from a feed have the `line_digest` of their raw line."""
+    schema = StructType(list(SCHEMAS["issue_snapshots"])).add("line_digest", "string")
+    return StoredTable(spark, f"{output}/issue_snapshots", schema)
+
+
 def parse_feed_lines(lines: DataFrame, feed_names: Mapping[str, str] = FEED_NAMES) -> DataFrame:
     """Each line's `verdict`, with its typed `snapshot` if that is 'ok' and its `raw_line` if not."""
     names = {column: feed_names.get(column, column) for column in TRACKER_FIELDS.names}
@@ -84,6 +92,14 @@ def parse_feed_lines(lines: DataFrame, feed_names: Mapping[str, str] = FEED_NAME
     )
 
 
+def _new_snapshots(lines: DataFrame, stored: DataFrame, settings: Settings) -> DataFrame:
+    last_id = max(FEED_ID_FLOOR, stored.agg(F.max("snapshot_id")).first()[0] or 0)
+    by_line = Ordering([], ["line_id"])
+    numbered = by_line.number(by_line.split(lines.join(stored, "line_digest", "left_anti")), "place")
+    snapshot_id, loaded_at = (F.col("place") + last_id).alias("snapshot_id"), moment(settings.as_of).alias("loaded_at")
+    return numbered.select(snapshot_id, "snapshot.*", loaded_at, "line_digest")
+
+
 def _typed(name: str, column: StructField) -> Column:
     """The parsed field of that name in its declared type; null if it does not fit."""
     value = F.col("lists" if column.name in LIST_FIELDS else "fields")[name]

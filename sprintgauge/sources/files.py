@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on the same file systems and credentials that Spark uses."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +29,32 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file; fails if it exists."""
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files under a location."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
+    return file_system.getContentSummary(path).getLength()
+
+
+def uri(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def publish(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a new text file, which appears under its name only once it is complete."""
+    file_system, draft = _resolve(spark, f"{folder}/_DRAFT{name}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, _resolve(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"Could not create {name} in {folder}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _resolve(spark: SparkSession, location: str):

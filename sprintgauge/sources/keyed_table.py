@@ -1,6 +1,6 @@
 """An output table with one row per key, updated by writing only the rows that change."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +8,23 @@ from pyspark.sql.types import StructType
 
 from sprintgauge.operators.joins import KeyList
 from sprintgauge.operators.ordering import first_per_key
-from sprintgauge.sources.tables import VERSION, StoredTable
+from sprintgauge.sources.tables import VERSION, PartitionedTable
 
-CHANGE = "_change"
-INSERTED, UPDATED, REMOVED, WRITTEN = "inserted", "updated", "removed", "written"
-
-# Reading merges all writes since the last full one. Beyond this many, they are folded into a new one.
+# The session setting for the number of buckets in a new table. A table keeps the number it started with.
+BUCKETS_SETTING = "spark.sprintgauge.buckets"
+DEFAULT_BUCKETS = 8
+# Reading a bucket merges all its writes. Beyond this many, they are folded into one.
 MAX_LIVE_WRITES = 16
 
+REMOVED = "_removed"
+
 
 class KeyedTable:
-    """A stored log of changed rows. A key's current row is its first by `order`, or else its last written."""
+    """A stored log of changed rows. A key's current row is its first by `order`, or else its last written.
+
+    Rows are kept in buckets by the hash of the first key, and a `scope` is a list of values for that key. An
+    update reads, writes and folds only the buckets of its own keys.
+    """
 
     def __init__(
         self,
@@ -32,40 +38,49 @@ class KeyedTable:
         self.columns = schema.names
         self.keys = keys
         self.order = [*order, F.desc(VERSION)]
-        self.log = StoredTable(spark, location, StructType(list(schema)).add(CHANGE, "string"))
+        logged = StructType(list(schema)).add(REMOVED, "boolean").add("buckets", "integer").add("bucket", "integer")
+        self.log = PartitionedTable(spark, location, logged, ["buckets", "bucket"])
 
     def read(self, scope: KeyList | None = None) -> DataFrame:
-        """The current rows; with `scope`, a list of values for one of the keys, only those within it."""
-        current = first_per_key(self.read_unmerged(scope), self.keys, self.order)
-        return current.where(F.col(CHANGE) != REMOVED).select(*self.columns)
+        """The current rows, all or those within a scope."""
+        return self._current(self.read_unmerged(scope)).select(*self.columns)
 
     def read_unmerged(self, scope: KeyList | None = None) -> DataFrame:
         """The stored rows that `read` chooses from, for callers that make such a choice anyway."""
-        rows = self.log.read_folders([version.folder for version in self.log.live_versions()])
-        return scope.keep(rows) if scope else rows
+        stored = self.log.partitions()
+        if scope is None or not stored:
+            return self._rows_in(stored.values())
+        wanted = self._with_bucket(scope.values).select(*self.log.partition_by).distinct().collect()
+        return scope.keep(self._rows_in(stored.get(tuple(map(str, bucket)), []) for bucket in wanted))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write rows over those with the same keys."""
-        self._record(rows.withColumn(CHANGE, F.lit(WRITTEN)), label)
+        self._record(rows.select(*self.columns, F.lit(False).alias(REMOVED)), label)
 
     def reconcile(self, fresh: DataFrame, scope: KeyList, label: str = "") -> None:
-        """Make `fresh` the rows within a scope, by recording what is inserted, updated and removed.
-
-        The keys must not be null.
-        """
+        """Make `fresh` the rows within a scope, by recording only the differences. The keys must not be null."""
         values = [name for name in self.columns if name not in self.keys]
         old = self.read(scope).select(*self.keys, F.struct(*values).alias("old"))
         new = fresh.select(*self.keys, F.struct(*values).alias("new"))
-        change = F.when(F.col("old").isNull(), INSERTED).when(F.col("new").isNull(), REMOVED).otherwise(UPDATED)
         differences = old.join(new, list(self.keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        latest = (F.coalesce("new", "old")[name].alias(name) for name in values)
-        self._record(differences.select(*self.keys, *latest, change.alias(CHANGE)), label)
-
-    def changes(self) -> DataFrame:
-        """Every change ever recorded, with its kind in `CHANGE` and the number of its write in `VERSION`."""
-        return self.log.read_folders([version.folder for version in self.log.versions() if not version.replaces])
+        self._record(differences.select(*self.keys, "new.*", F.isnull("new").alias(REMOVED)), label)
 
     def _record(self, changes: DataFrame, label: str) -> None:
-        self.log.append(changes, label)
-        if len(self.log.live_versions()) > MAX_LIVE_WRITES:
-            self.log.replace(self.read().withColumn(CHANGE, F.lit(WRITTEN)))
+        self._write(changes, [], label)
+        stored = self.log.partitions()
+        if crowded := {bucket: folders for bucket, folders in stored.items() if len(folders) > MAX_LIVE_WRITES}:
+            self._write(self._current(self._rows_in(crowded.values())), crowded)
+
+    def _write(self, rows: DataFrame, replaced: Iterable[Sequence[str]], label: str = "") -> None:
+        self.log.replace_partitions(self._with_bucket(rows).hint("rebalance", "bucket"), replaced, label)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        configured = self.log.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        buckets = F.lit(int(next((count for count, _ in self.log.partitions()), configured)))
+        return rows.withColumns({"buckets": buckets, "bucket": F.pmod(F.xxhash64(self.keys[0]), buckets)})
+
+    def _rows_in(self, buckets: Iterable[list[str]]) -> DataFrame:
+        return self.log.read_folders([folder for folders in buckets for folder in folders])
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, self.order).where(~F.col(REMOVED))

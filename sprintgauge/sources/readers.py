@@ -1,6 +1,6 @@
 """Reading input tables from any Spark source, checked against their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from os import PathLike
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NullType, NumericType, StructField, StructType, TimestampType
 
 from sprintgauge.functions.dates import in_utc
+from sprintgauge.sources import files
 from sprintgauge.sources.schemas import DATE, NUMBER, SCHEMAS, TEXT, TIME
+from sprintgauge.sources.tables import StoredTable
 
 
 class SchemaError(ValueError):
@@ -35,22 +37,23 @@ class TableSource:
     column_map: Mapping[str, str | Column] = field(default_factory=dict)
 
 
-# Either a folder that holds `<table>.parquet` for each table, or the tables one by one.
-Source = str | PathLike | Mapping[str, DataFrame | TableSource]
+# A folder, the tables one by one, or a list of such sources of which the first that has a table counts.
+# A folder holds a table as `<table>.parquet`, or as `<table>` if one of the jobs has stored it there.
+type Source = str | PathLike | Mapping[str, DataFrame | TableSource] | Sequence[Source]
 
 
-def locate(source: Source, table: str) -> DataFrame | TableSource:
+def locate(spark: SparkSession, source: Source, table: str) -> DataFrame | TableSource:
     """The part of a source that holds one table."""
-    if not isinstance(source, Mapping):
-        return TableSource(f"{source}/{table}.parquet")
-    if table not in source:
-        raise SchemaError(f"This job needs the table {table}, but the source has only {sorted(source)}")
-    return source[table]
+    found = _search(spark, source, table)
+    if found is None:
+        searched = sorted(source) if isinstance(source, Mapping) else source
+        raise SchemaError(f"This job needs the table {table}, which is not in {searched}")
+    return found
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table in its declared schema. Raises `SchemaError` before any data is processed."""
-    stored = locate(source, table)
+    stored = locate(spark, source, table)
     if isinstance(stored, TableSource):
         stored = map_columns(load(spark, stored, SCHEMAS[table]), stored.column_map)
     return conform(stored, table)
@@ -98,6 +101,17 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*(_convert(table, name, found[name], declared[name]).alias(name) for name in declared))
 
 
+def _search(spark: SparkSession, source: Source, table: str) -> DataFrame | TableSource | None:
+    if isinstance(source, Mapping):
+        return source.get(table)
+    if not isinstance(source, str | PathLike):
+        return next((found for part in source if (found := _search(spark, part, table)) is not None), None)
+    if files.find(spark, str(source), f"{table}.parquet"):
+        return TableSource(f"{source}/{table}.parquet")
+    stored = StoredTable(spark, f"{source}/{table}")
+    return stored.read() if stored.latest() else None
+
+
 def _convert(table: str, name: str, found: DataType, declared: DataType) -> Column:
     if declared == TIME and isinstance(found, TimestampType):
         return in_utc(F.col(name))

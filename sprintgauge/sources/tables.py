@@ -1,6 +1,6 @@
 """Output tables that change in one step and never lose a file.
 
-Each write goes to a new Parquet folder, `<table>/table_version=<n>`, and counts only once an empty marker
+Each write goes to a new Parquet folder, `<table>/table_version=<n>`, and counts only once a marker
 file has been put there. A job that stops midway thus leaves the previous content readable. A write may
 carry a label, such as a batch number. Repeating the latest label does nothing, so a retry is safe.
 A table has one writer at a time.
@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ class Version:
     folder: str
     replaces: bool
     label: str
+    marker: str
 
 
 class VersionedFolder:
@@ -41,6 +43,10 @@ class VersionedFolder:
         """All finished writes, oldest first."""
         return sorted(self._newest_first())
 
+    def latest(self) -> Version | None:
+        """The last finished write, found without looking at older ones."""
+        return next(self._newest_first(), None)
+
     def live_versions(self) -> list[Version]:
         """The writes that make up the present content: the last replacement and all that follow it."""
         live = []
@@ -58,14 +64,16 @@ class VersionedFolder:
         """The last of the `labels`, found without looking at older writes."""
         return next((version.label for version in self._newest_first() if version.label), None)
 
-    def add_version(self, write: Callable[[str], None], replaces: bool, label: str = "") -> None:
-        """Have `write` fill a new folder, then mark it finished. Folders of failed writes are passed over."""
+    def add_version(self, write: Callable[[str], str | None], replaces: bool, label: str = "") -> None:
+        """Have `write` fill a new folder, then mark it finished. Folders of failed writes are passed over.
+
+        The marker holds whatever text `write` returns.
+        """
         if label and label == self.latest_label():
             return
         folder = f"{self.location}/{VERSION}={max(self._folders(), default=0) + 1}"
-        write(folder)
         mode = "replace" if replaces else "append"
-        files.touch(self.spark, f"{folder}/{_MARKER}-{mode}-{quote(label, safe='')}")
+        files.publish(self.spark, folder, f"{_MARKER}-{mode}-{quote(label, safe='')}", write(folder) or "")
 
     def _folders(self) -> dict[int, str]:
         return {int(_value_of(folder)): folder for folder in files.find(self.spark, self.location, f"{VERSION}=*")}
@@ -74,7 +82,7 @@ class VersionedFolder:
         for number, folder in sorted(self._folders().items(), reverse=True):
             for marker in files.find(self.spark, folder, f"{_MARKER}-*"):
                 _, mode, label = marker.rpartition("/")[2].split("-", 2)
-                yield Version(number, folder, mode == "replace", unquote(label))
+                yield Version(number, folder, mode == "replace", unquote(label), marker)
 
 
 class _ParquetVersions(VersionedFolder):
@@ -122,6 +130,8 @@ class StoredTable(_ParquetVersions):
 class PartitionedTable(_ParquetVersions):
     """A table in which each write replaces some partitions, such as run dates, and keeps the others.
 
+    The marker of each write is a manifest: it lists the folders that then make up the table, one per line and
+    relative to the table. Any program can thus read the present content by following the newest marker.
     Partition values become folder names, so they must be dates, numbers or plain words.
     """
 
@@ -129,29 +139,34 @@ class PartitionedTable(_ParquetVersions):
         super().__init__(spark, location, schema)
         self.partition_by = partition_by
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence[object]]) -> None:
-        """Replace the listed partitions by these rows. One that gets no rows becomes empty."""
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Sequence[object]], label: str = "") -> None:
+        """Empty the listed partitions and add these rows, in one step."""
+        replaced = {"/".join(map("{}={}".format, self.partition_by, values)) for values in partitions}
 
-        def write(folder: str) -> None:
+        def write(folder: str) -> str:
             rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(folder)
-            for values in partitions:
-                steps = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=True))
-                files.make_folder(self.spark, "/".join((folder, *steps)))
+            for partition in replaced:
+                files.make_folder(self.spark, f"{folder}/{partition}")
+            written = files.find(self.spark, folder, "/".join(f"{name}=*" for name in self.partition_by))
+            kept = [entry for entry in self._manifest() if entry.partition("/")[2] not in replaced]
+            return "\n".join([*kept, *(path[path.rindex(f"{VERSION}=") :] for path in written)])
 
-        self.add_version(write, replaces=False)
+        self.add_version(write, False, label)
 
-    def partitions(self) -> dict[tuple[str, ...], str]:
-        """The newest folder of each partition, by the partition's values as text."""
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        return {
-            tuple(map(_value_of, folder.removeprefix(f"{version.folder}/").split("/"))): folder
-            for version in self.versions()
-            for folder in files.find(self.spark, version.folder, pattern)
-        }
+    def partitions(self) -> dict[tuple[str, ...], list[str]]:
+        """The folders that make up each partition, by the partition's values as text."""
+        folders = {}
+        for entry in self._manifest():
+            folders.setdefault(tuple(map(_value_of, entry.split("/")[1:])), []).append(f"{self.location}/{entry}")
+        return folders
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change what the returned frame holds."""
-        return self.read_folders(list(self.partitions().values())).select(*self.schema.names)
+        return self.read_folders(list(chain(*self.partitions().values()))).select(*self.schema.names)
+
+    def _manifest(self) -> list[str]:
+        latest = self.latest()
+        return files.read_text(self.spark, latest.marker).splitlines() if latest else []
 
 
 def _value_of(folder: str) -> str:

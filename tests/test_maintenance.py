@@ -44,6 +44,15 @@ def test_loading_feed_lines_again_adds_only_new_ones(spark, tables, output):
     ]
 
 
+def test_feeds_with_the_same_line_ids_get_distinct_and_lasting_snapshot_ids(spark, tables, output):
+    feeds, seen = [raw_lines(feed_line("A-1"), feed_line("A-2")), raw_lines(feed_line("B-1"))], []
+    for lines in (*feeds, feeds[0]):
+        snapshot_feed.snapshot_feed_load(spark, tables(snapshot_feed=lines), output=output)
+        seen.append(dict(rows_of(read_snapshots(spark, output), "snapshot_id", "issue_key")))
+    assert list(seen[1].values()) == ["A-1", "A-2", "B-1"]
+    assert seen[0].items() < seen[1].items() == seen[2].items()
+
+
 def test_loading_sheet_lines_again_adds_nothing(spark, tables, output):
     long_name = 'a "b", ' * 5_000
     quoted = long_name.replace('"', '""')
@@ -74,7 +83,7 @@ def test_a_stopped_merge_resumes_with_the_first_unmerged_month(spark, tables, ou
     assert rows_of(table.read(), "status", "snapshots") == [("Done", 1)]
 
     assert rows_of(issue_tables.current_issues_merge(spark, source, output), "status", "snapshots") == [("Done", 3)]
-    assert [label[:7] for label in table.labels()] == ["2025-05", "2025-06", "2025-12"]
+    assert [label[:7] for label in table.log.labels()] == ["2025-05", "2025-06", "2025-12"]
 
 
 def test_a_month_that_has_grown_is_merged_again_without_double_counting(spark, tables, output):
@@ -84,6 +93,14 @@ def test_a_month_that_has_grown_is_merged_again_without_double_counting(spark, t
     assert_matches_sql(issue_tables.current_issues_merge(spark, grown, output), "current_issues_merge", grown)
 
 
+def test_a_merge_writes_only_the_issues_of_its_batch(spark, tables, output):
+    snapshots = [snapshot(f"A-{n}", sprint_name=name) for n in range(20) for name in "ST"]
+    snapshots.append(snapshot("A-7", 1, status="Done", loaded_at=datetime(2025, 6, 1)))
+    assert issue_tables.current_issues_merge(spark, tables(issue_snapshots=snapshots), output).count() == 40
+    written = spark.read.parquet(issue_tables.issue_state_table(spark, output).log.latest().folder)
+    assert rows_of(written, "issue_key", "sprint_name", "status", "snapshots") == [("A-7", "S", "Done", 2)]
+
+
 def test_a_rerun_replaces_the_state_history(spark, tables, output):
     for key in ("A-1", "A-2"):
         issue_tables.issue_state_history(spark, tables(issue_snapshots=[snapshot(key)]), output=output)

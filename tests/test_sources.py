@@ -9,11 +9,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sprintgauge import SchemaError, TableSource
-from sprintgauge.operators.joins import KeyList
+from sprintgauge.operators.joins import GivenKeys, KeyList
 from sprintgauge.sources import keyed_table
-from sprintgauge.sources.keyed_table import CHANGE, KeyedTable
+from sprintgauge.sources.keyed_table import REMOVED, KeyedTable
 from sprintgauge.sources.readers import read_plan, read_snapshots
-from sprintgauge.sources.tables import PartitionedTable, StoredTable
+from sprintgauge.sources.tables import VERSION, PartitionedTable, StoredTable
 from sprintgauge.sources.workspace import output_folder, shared_folder
 from tests.builders import planned, snapshot
 from tests.compare import rows_of
@@ -127,7 +127,7 @@ def test_partitions_are_replaced_one_by_one_and_can_become_empty(spark, output):
 
 
 def test_a_keyed_table_records_only_differences_and_folds_its_writes(spark, output, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_LIVE_WRITES", 1)
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_WRITES", 2)
     schema = "team string, name string, n int"
     table = KeyedTable(spark, output, schema, ["team", "name"])
     table.upsert(spark.createDataFrame([("a", "same", None), ("a", "up", 1), ("a", "gone", 1), ("b", "x", 1)], schema))
@@ -135,6 +135,24 @@ def test_a_keyed_table_records_only_differences_and_folds_its_writes(spark, outp
     team_a = spark.createDataFrame(fresh, schema)
     table.reconcile(team_a, KeyList(team_a, "team"))
     assert rows_of(table.read()) == [*fresh, ("b", "x", 1)]
-    recorded = table.changes().where(F.col(CHANGE) != "written")
-    assert rows_of(recorded, "name", CHANGE) == [("gone", "removed"), ("new", "inserted"), ("up", "updated")]
-    assert len(table.log.live_versions()) == 1
+    recorded = table.read_unmerged().where(F.col(VERSION) == 2)
+    assert rows_of(recorded, "name", REMOVED) == [("gone", True), ("new", False), ("up", False)]
+
+    table.upsert(team_a)
+    assert rows_of(table.read_unmerged(), *table.columns) == [*fresh, ("b", "x", 1)]
+
+
+def test_an_update_of_one_key_reads_writes_and_folds_only_its_bucket(spark, output, configure, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_WRITES", 1)
+    configure({keyed_table.BUCKETS_SETTING: "5"})
+    rows = spark.range(100).select(F.col("id").cast("string").alias("key"), "id")
+    table = KeyedTable(spark, output, rows.schema, ["key"])
+    table.upsert(rows)
+    before = table.log.partitions()
+
+    configure({keyed_table.BUCKETS_SETTING: "3"})
+    assert len(table.read(GivenKeys(spark, "key", ["7"])).inputFiles()) == 1
+    table.upsert(rows.where("id = 7").withColumn("id", -F.col("id")))
+    after = table.log.partitions()
+    assert (len(after), sum(after[bucket] != before[bucket] for bucket in after)) == (5, 1)
+    assert table.read().agg(F.count("*"), F.min("id")).first() == (100, -7)
