@@ -1,19 +1,23 @@
-"""Finding the moments at which an issue's state changes."""
+"""Finding the moments at which an issue's state or a person's load changes."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sprintgauge.functions.alerts import is_overloaded
 from sprintgauge.functions.dates import elapsed_hours
 from sprintgauge.functions.measures import is_done
+from sprintgauge.operators.capacity import SEAT
 from sprintgauge.operators.ordering import Ordering
 from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, SNAPSHOT_ORDER, along_timeline, with_person, with_progress
 from sprintgauge.settings import DEFAULTS, Settings
+from sprintgauge.sources.workspace import materialize
 
 _TIME = "execution_timestamp"
 _ISSUE_TIMELINE = Ordering(["issue_key"], [_TIME])
 _SPRINT_TIMELINE = Ordering(ISSUE_IN_SPRINT, [_TIME])
+_SEAT_TIMELINE = Ordering(SEAT, [_TIME])
 
 
 def status_changes(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -69,6 +73,39 @@ def state_periods(snapshots: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return along_timeline(sightings, _SPRINT_TIMELINE, periods, settings)
 
 
+def overload_changes(eligible: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each extraction at which a person's overload alert in a sprint is `raised` or `withdrawn`.
+
+    Every eligible snapshot takes its issue's previous state off one person's load and puts the new one on
+    another's or the same. Points are summed as decimals, so that taking them off leaves no rounding error.
+    """
+    amounts = ("issues", "estimates", "points")
+
+    def entry(state: Column, sign: int) -> Column:
+        values = F.lit(1), state["points"].isNotNull().cast("int"), F.zeroifnull(state["points"])
+        signed = ((value * sign).alias(name) for name, value in zip(amounts, values, strict=True))
+        return F.struct(state["person"].alias("person"), state["capacity"].alias("capacity"), *signed)
+
+    def entries(rows: DataFrame) -> DataFrame:
+        state = F.struct("person", "capacity", F.col("points").try_cast("decimal(28, 9)").alias("points"))
+        moves = _SPRINT_TIMELINE.shift(with_progress(rows, settings), previous=(state, -1))
+        both = F.inline(F.array(entry(F.col("previous"), -1), entry(state, 1)))
+        return moves.select("sprint_name", _TIME, both).dropna(subset="person")
+
+    def changes(rows: DataFrame) -> DataFrame:
+        loads = _SEAT_TIMELINE.running_sum(rows, **{f"held_{name}": F.col(name) for name in amounts})
+        points = F.col("held_points").cast("double").alias("assigned_points")
+        known_points = F.when(F.col("held_estimates") > 0, points)
+        over = is_overloaded(known_points, F.col("capacity"), settings.thresholds).eqNullSafe(True)
+        turns = _SEAT_TIMELINE.shift(loads, was_over=(over, -1)).where(over != F.col("was_over").eqNullSafe(True))
+        change = F.col(_TIME).alias("changed_at"), F.when(over, "raised").otherwise("withdrawn").alias("change")
+        return turns.select(*SEAT, *change, F.col("held_issues").alias("issues"), points, "capacity")
+
+    steps = along_timeline(eligible, _SPRINT_TIMELINE, entries, settings).groupBy(*SEAT, "capacity", _TIME)
+    steps = materialize(steps.agg(*(F.sum(name).alias(name) for name in amounts)))
+    return _SEAT_TIMELINE.apply(steps, changes, settings.max_group_rows)
+
+
 def _mark_changes(rows: DataFrame, timeline: Ordering, state: Sequence[str]) -> DataFrame:
     """Add the `previous` state, null on a key's first row, whether this row `changed` it, and `next_time`."""
     current = F.struct(*state)

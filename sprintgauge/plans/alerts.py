@@ -1,8 +1,9 @@
 """Verdicts and alerts on the load of sprints, teams and people."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintgauge.functions.alerts import is_overloaded, load_percent, team_alerts
 from sprintgauge.functions.text import display_name
 from sprintgauge.operators import workload
 from sprintgauge.operators.capacity import planned_rows
@@ -10,11 +11,6 @@ from sprintgauge.plans.metrics import planned_issue_rows, read_active
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source
 
-_ADVICE = {
-    "overallocated": "Take work out of the sprint, or give the team more time.",
-    "unused_capacity": "Give the team more work, or review its planned capacity.",
-}
-
 
 def capacity_insights(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The capacity verdict and utilization bar at the top of each active sprint's report."""
@@ -27,14 +23,10 @@ def team_observations(spark: SparkSession, source: Source, settings: Settings =
     """An alert, with advice, for each team that is overallocated or far below capacity in an active sprint."""
     snapshots, plan, sprints = read_active(spark, source, settings)
     rows = planned_rows(snapshots, plan, sprints, settings, same_manager=True)
-    load, capacity = F.col("assigned_points"), F.col("team_capacity")
-    alerts = F.array(
-        _alert("overallocated", load > capacity, load - capacity),
-        _alert("unused_capacity", load < capacity * settings.thresholds.team_underallocated, capacity - load),
-    )
+    alerts = team_alerts(F.col("assigned_points"), F.col("team_capacity"), settings.thresholds)
     return (
         workload.measure_teams(rows, plan, settings)
-        .select("*", F.inline(F.array_compact(alerts)))
+        .select("*", F.inline(alerts))
         .select("manager_name", "sprint_name", "alert", "assigned_points", "team_capacity", "gap_points", "advice")
     )
 
@@ -43,15 +35,10 @@ def member_overload_alerts(spark: SparkSession, source: Source, settings: Settin
     """The people whose load in an active sprint is far above their capacity: by default, over 130%."""
     load, capacity = F.col("assigned_points"), F.col("individual_capacity")
     members = workload.measure_members(planned_issue_rows(spark, source, settings), settings)
-    return members.where(load > capacity * settings.thresholds.overload).select(
+    return members.where(is_overloaded(load, capacity, settings.thresholds)).select(
         *workload.MEMBER_IN_SPRINT,
         display_name(F.col("assignee")).alias("display_name"),
         capacity,
         load,
-        F.round(F.try_divide(load, capacity) * 100, 1).alias("load_percent"),
+        load_percent(load, capacity).alias("load_percent"),
     )
-
-
-def _alert(name: str, applies: Column, gap: Column) -> Column:
-    alert = F.struct(F.lit(name).alias("alert"), gap.alias("gap_points"), F.lit(_ADVICE[name]).alias("advice"))
-    return F.when(applies, alert)

@@ -9,6 +9,7 @@ from sprintgauge.operators.snapshots import SNAPSHOT_ORDER, newest_first
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.keyed_table import KeyedTable
 from sprintgauge.sources.readers import Source
+from sprintgauge.sources.workspace import materialize
 from sprintgauge.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
 
@@ -43,6 +44,7 @@ def stream_status_changes(
     sightings = KeyedTable(spark, f"{job.work}/sightings", snapshots.schema, extraction, newest_first())
 
     def update(batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
         sightings.upsert(batch, label)
         issues = KeyList(batch, "issue_key")
         table.reconcile(status_changes(sightings.read_unmerged(issues), settings), issues, label)

@@ -1,23 +1,29 @@
 """Live load of sprints and people. Plan and settings are fixed: to change them, start on a new output.
 
 A newer snapshot replaces its issue's earlier contribution, which a streaming sum cannot take back. So
-these jobs store each issue's newest planned state, and sum up again only the sprints a batch touches.
+these jobs store the issues' planned states, and sum up again only the sprints a batch touches.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintgauge.functions.alerts import is_overloaded
 from sprintgauge.functions.dates import moment
-from sprintgauge.operators.capacity import SEAT, WORK_COLUMNS, eligible_snapshots, plan_entries
+from sprintgauge.operators.capacity import WORK_COLUMNS, eligible_snapshots, plan_entries
+from sprintgauge.operators.changes import overload_changes
 from sprintgauge.operators.joins import KeyList
-from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, latest_snapshot, newest_first, sprints_of, with_progress
+from sprintgauge.operators.snapshots import SNAPSHOT_ORDER, latest_snapshot, newest_first, sprints_of, with_progress
 from sprintgauge.operators.workload import measure_seats, measure_sprints
 from sprintgauge.settings import DEFAULTS, Settings
-from sprintgauge.sources.keyed_table import CHANGE, INSERTED, REMOVED, KeyedTable
+from sprintgauge.sources.keyed_table import KeyedTable
 from sprintgauge.sources.readers import Source, read_plan
-from sprintgauge.sources.tables import VERSION
+from sprintgauge.sources.workspace import materialize
 from sprintgauge.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 
+_ISSUE = ("sprint_name", "issue_key")
+
 
 def stream_sprint_load(
     spark: SparkSession,
@@ -32,10 +38,11 @@ def stream_sprint_load(
     """
     job = StreamJob(spark, output, "sprint_load", stream)
     table = sprint_load_table(spark, job.output)
-    issues = _PlannedIssues(job, source, settings)
+    issues = _PlannedIssues(job, source, settings, WORK_COLUMNS, _ISSUE)
     active = KeyedTable(spark, f"{job.work}/active_sprints", "sprint_name string", ["sprint_name"])
 
     def update(batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
         issues.absorb(batch, label)
         running = batch.where(F.col("sprint_end_date") > moment(settings.as_of))
         active.upsert(running.select("sprint_name").distinct(), label)
@@ -55,20 +62,24 @@ def stream_overload_alerts(
 ) -> DataFrame:
     """Raise and withdraw personal overload alerts as issues are assigned, re-estimated and handed over.
 
-    The result is the alerts standing at the end; `overload_alert_log` tells how they came and went.
+    The result is the alerts standing at the end. The job also keeps the log of how they came and went.
     """
-    job = StreamJob(spark, output, "overload_alerts", stream)
-    table = overload_alerts_table(spark, job.output)
-    issues = _PlannedIssues(job, source, settings)
-    overloaded = F.col("assigned_points") > F.col("capacity") * settings.thresholds.overload
+    return overload_alerts_table(spark, _follow_alerts(spark, source, settings, output, stream)).read()
 
-    def update(batch: DataFrame, label: str) -> None:
-        issues.absorb(batch, label)
-        sprints = sprints_of(batch)
-        table.reconcile(measure_seats(issues.of(sprints)).where(overloaded), sprints, label)
 
-    job.run(issues.snapshots, update)
-    return table.read()
+def overload_alert_log(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    stream: StreamOptions = CATCH_UP,
+) -> DataFrame:
+    """Log each raising and withdrawal of an overload alert at the extraction that caused it.
+
+    This is the job of `stream_overload_alerts` with its other table as the result. The log does not depend
+    on how snapshots arrive: a late one corrects the entries of its sprint.
+    """
+    return alert_log_table(spark, _follow_alerts(spark, source, settings, output, stream)).read()
 
 
 def sprint_load_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -84,34 +95,56 @@ def sprint_load_table(spark: SparkSession, output: str) -> KeyedTable:
 def overload_alerts_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `stream_overload_alerts` keeps in an output folder."""
     schema = "person string, sprint_name string, issues bigint, assigned_points double, capacity double"
-    return KeyedTable(spark, f"{output}/overload_alerts", schema, SEAT)
+    return KeyedTable(spark, f"{output}/overload_alerts", schema, ["sprint_name", "person"])
 
 
-def overload_alert_log(spark: SparkSession, output: str) -> DataFrame:
-    """Each raising and withdrawal of an alert, in the order of `sequence`, with the alert's last figures."""
-    table = overload_alerts_table(spark, output)
-    event = F.when(F.col(CHANGE) == INSERTED, "raised").when(F.col(CHANGE) == REMOVED, "withdrawn")
-    events = table.changes().where(event.isNotNull())
-    return events.select(F.col(VERSION).alias("sequence"), event.alias("event"), *table.columns)
+def alert_log_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `overload_alert_log` keeps in an output folder."""
+    schema = """
+        person string, sprint_name string, changed_at timestamp_ntz, change string, issues bigint,
+        assigned_points double, capacity double
+    """
+    return KeyedTable(spark, f"{output}/overload_alert_log", schema, ["sprint_name", "person", "changed_at"])
+
+
+def _follow_alerts(
+    spark: SparkSession, source: Source, settings: Settings, output: str | None, stream: StreamOptions
+) -> str:
+    """Keep the standing alerts and their log, and return the folder that holds them."""
+    job = StreamJob(spark, output, "overload_alerts", stream)
+    alerts, log = overload_alerts_table(spark, job.output), alert_log_table(spark, job.output)
+    columns = [*_ISSUE, *SNAPSHOT_ORDER, "sprint_start_date", "backlog", "member_id", "story_points", "status"]
+    issues = _PlannedIssues(job, source, settings, columns, [*_ISSUE, "execution_timestamp"])
+    overloaded = is_overloaded(F.col("assigned_points"), F.col("capacity"), settings.thresholds)
+
+    def update(batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
+        issues.absorb(batch, label)
+        sprints = sprints_of(batch)
+        alerts.reconcile(measure_seats(issues.of(sprints)).where(overloaded), sprints, label)
+        log.reconcile(overload_changes(issues.states.read_unmerged(sprints), settings), sprints, label)
+
+    job.run(issues.snapshots, update)
+    return job.output
 
 
 class _PlannedIssues:
-    """A job's stream of snapshots, and the newest eligible state of each issue and sprint seen in it."""
+    """Some columns of a job's stream of snapshots, and the newest eligible state seen in it for each key."""
 
-    def __init__(self, job: StreamJob, source: Source, settings: Settings):
+    def __init__(self, job: StreamJob, source: Source, settings: Settings, columns: Sequence[str], keys: Sequence[str]):
         if settings.latest_first:
             raise ValueError("Live load tables keep only eligible snapshots, so they do not support latest_first")
         self.settings = settings
         self.plan = read_plan(job.spark, source)
-        self.snapshots = job.read(source, "issue_snapshots", WORK_COLUMNS)
+        self.snapshots = job.read(source, "issue_snapshots", columns)
         schema = self._eligible(self.snapshots).schema
-        self.states = KeyedTable(job.spark, f"{job.work}/issue_states", schema, ISSUE_IN_SPRINT, newest_first())
+        self.states = KeyedTable(job.spark, f"{job.work}/issue_states", schema, keys, newest_first())
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        self.states.upsert(latest_snapshot(self._eligible(batch)), label)
+        self.states.upsert(latest_snapshot(self._eligible(batch), self.states.keys), label)
 
     def of(self, sprints: KeyList) -> DataFrame:
-        return with_progress(self.states.read(sprints), self.settings)
+        return with_progress(latest_snapshot(self.states.read_unmerged(sprints)), self.settings)
 
     def _eligible(self, snapshots: DataFrame) -> DataFrame:
         return eligible_snapshots(snapshots, plan_entries(self.plan), self.settings)

@@ -5,12 +5,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sprintgauge.sources import files
 from sprintgauge.sources.keyed_table import KeyedTable
 from sprintgauge.sources.readers import Source, TableSource, conform, load, locate, map_columns, read_table
 from sprintgauge.sources.schemas import SCHEMAS
-from sprintgauge.sources.tables import VersionedFolder
 from sprintgauge.sources.workspace import output_folder
 
 
@@ -19,13 +19,14 @@ class StreamOptions:
     """How a job takes in its input.
 
     Attributes:
-        batches: the input that is there at the start is worked off in about this many batches.
-        files_per_batch: a fixed batch size to use instead.
+        bytes_per_batch: the most input that a batch takes, unless a single file is larger.
+        min_batches: a job that only catches up on a small folder or file still takes about this many batches,
+            so that a stop costs only part of its work.
         poll_interval: such as '1 minute', to keep running. Without it the job ends once it has caught up.
     """
 
-    batches: int = 3
-    files_per_batch: int | None = None
+    bytes_per_batch: int = 16 * 2**30
+    min_batches: int = 3
     poll_interval: str | None = None
 
 
@@ -44,15 +45,14 @@ class StreamJob:
     def read(self, source: Source, table: str, columns: Sequence[str]) -> DataFrame:
         """Some columns of an input table as a stream, checked against the declared schema.
 
-        A streaming DataFrame is used as it is, and a folder is watched for new files. Any other source,
-        such as a single file, is replayed once in its stored order.
+        A streaming DataFrame is used as it is, and a folder or catalog table is watched for new files. Any other
+        source, such as a single file or a view, is replayed: each start takes up the rows that are new in it.
         """
-        stored = locate(source, table)
+        stored = locate(self.spark, source, table)
+        if isinstance(stored, TableSource) and (stream := self._open(stored, SCHEMAS[table])) is not None:
+            stored = map_columns(stream, stored.column_map)
         if isinstance(stored, DataFrame) and stored.isStreaming:
             return conform(stored, table).select(*columns)
-        if isinstance(stored, TableSource) and stored.location and files.is_folder(self.spark, stored.location):
-            stream = self._watch(stored, load(self.spark, stored, SCHEMAS[table]))
-            return conform(map_columns(stream, stored.column_map), table).select(*columns)
         return self._replay(read_table(self.spark, source, table).select(*columns))
 
     def run(self, stream: DataFrame, write_batch: Callable[[DataFrame, str], None]) -> None:
@@ -82,18 +82,32 @@ class StreamJob:
 
         self.run(aggregate, write_batch)
 
-    def _watch(self, stored: TableSource, present: DataFrame) -> DataFrame:
-        per_batch = self.options.files_per_batch or math.ceil(len(present.inputFiles()) / self.options.batches)
-        reader = self.spark.readStream.format(stored.format).schema(present.schema).options(**stored.options)
-        return reader.option("maxFilesPerTrigger", max(per_batch, 1)).load(stored.location)
+    def _open(self, stored: TableSource, declared: StructType) -> DataFrame | None:
+        """A source as a stream, or `None` if Spark cannot watch it."""
+        if stored.format == "table":
+            if self.spark.catalog.getTable(stored.location).tableType in ("VIEW", "TEMPORARY"):
+                return None
+            reader = self.spark.readStream.options(**stored.options, maxBytesPerTrigger=self.options.bytes_per_batch)
+            return reader.table(stored.location)
+        if stored.location and files.is_folder(self.spark, stored.location):
+            return self._watch(stored, load(self.spark, stored, declared).schema)
+        return None
+
+    def _watch(self, stored: TableSource, schema: StructType) -> DataFrame:
+        limit = self.options.bytes_per_batch
+        if not self.options.poll_interval:
+            limit = min(limit, files.size(self.spark, stored.location) // self.options.min_batches + 1)
+        reader = self.spark.readStream.format(stored.format).schema(schema)
+        return reader.options(**stored.options, maxBytesPerTrigger=limit).load(stored.location)
 
     def _replay(self, rows: DataFrame) -> DataFrame:
-        """Spark takes in whole files, so rows are copied into as many files as there should be batches."""
-
-        def write(folder: str) -> None:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self.options.batches)).parquet(folder)
-
-        copy = VersionedFolder(self.spark, f"{self.work}/replay")
-        copy.add_version(write, replaces=True, label="input")
-        folder = copy.versions()[-1].folder
-        return self._watch(TableSource(folder), self.spark.read.schema(rows.schema).parquet(folder))
+        """Add the rows that a copy of the source lacks to that copy, in several files, and watch it."""
+        if self.options.poll_interval:
+            raise ValueError("Only a folder, a catalog table or a streaming DataFrame can be polled for new rows")
+        copy = f"{self.work}/replay"
+        if files.is_folder(self.spark, copy):
+            rows = rows.exceptAll(self.spark.read.schema(rows.schema).parquet(files.literal_path(copy)))
+        files.make_folder(self.spark, copy)
+        if per_file := math.ceil(rows.count() / self.options.min_batches):
+            rows.write.option("maxRecordsPerFile", per_file).parquet(copy, mode="append")
+        return self._watch(TableSource(copy), rows.schema)

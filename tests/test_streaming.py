@@ -1,18 +1,23 @@
 """Live tables follow their input batch by batch, and survive being stopped."""
 
 import itertools
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sprintgauge import Settings, TableSource
+from sprintgauge.catalog import JOBS
+from sprintgauge.sources import keyed_table
 from sprintgauge.sources.keyed_table import KeyedTable
 from sprintgauge.sources.schemas import SCHEMAS
 from sprintgauge.streaming import live_issues, live_load, monitors
 from sprintgauge.streaming.runner import StreamOptions
-from tests.builders import START, planned, snapshot, write_table
+from tests.builders import START, planned, reply, snapshot, write_table, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import stop_at_call
 
@@ -62,13 +67,59 @@ def test_a_handover_withdraws_one_alert_and_raises_another(spark, arrive, output
     live_load.stream_overload_alerts(spark, arrive(snapshot(story_points="14")), output=output)
     source = arrive(snapshot(hour=1, story_points="14", member_id="U2"))
     assert rows_of(live_load.stream_overload_alerts(spark, source, output=output)) == [("U2", "S", 1, 14, 0)]
-    assert rows_of(live_load.overload_alert_log(spark, output), "sequence", "event", "person") == [
-        (1, "raised", "U1"),
-        (2, "raised", "U2"),
-        (2, "withdrawn", "U1"),
+    later = START + timedelta(hours=1)
+    assert rows_of(live_load.alert_log_table(spark, output).read()) == [
+        ("U1", "S", START, "raised", 1, 14, 10),
+        ("U1", "S", later, "withdrawn", 0, 0, 10),
+        ("U2", "S", later, "raised", 1, 14, 0),
     ]
 
 
+def test_the_alert_log_sees_inside_a_batch_is_corrected_and_outlives_old_versions(spark, arrive, output, monkeypatch):
+    def hours(log):
+        return [((time - START) / timedelta(hours=1), change) for time, change in rows_of(log, "changed_at", "change")]
+
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_WRITES", 1)
+    source = arrive(snapshot(hour=2, story_points="14"), snapshot(hour=3, story_points="15"), snapshot(hour=4))
+    assert hours(live_load.overload_alert_log(spark, source, output=output)) == [(2, "raised"), (4, "withdrawn")]
+    live_load.overload_alert_log(spark, arrive(snapshot(hour=1, story_points="20")), Settings(max_group_rows=1), output)
+
+    table = live_load.alert_log_table(spark, output)
+    in_use = {Path(folder).parents[1] for folders in table.log.partitions().values() for folder in folders}
+    assert (superseded := set(Path(table.log.location).iterdir()) - in_use)
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert hours(table.read()) == [(1, "raised"), (4, "withdrawn")]
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_rows_added_to_a_single_file_between_two_runs_are_taken_up(spark, tmp_path, output, name):
+    snapshots = [snapshot(), snapshot(hour=1, status="Done", story_points="14"), snapshot("A-2")]
+    replies = [reply("S", None, status) for status in (200, 429, 500)]
+    for count in (1, 3):
+        rows = {"issue_snapshots": snapshots[:count], "model_replies": replies[:count], "capacity_plan": [planned()]}
+        source = write_tables(tmp_path, **rows)
+        result = JOBS[name](spark, source, output=output, stream=StreamOptions(min_batches=1))
+    assert assert_matches_sql(result, name, source)
+
+
+def test_a_catalog_table_is_streamed_without_a_copy_in_batches_of_the_given_bytes(spark, arrive, output):
+    folder = f"{arrive(snapshot())}/issue_snapshots.parquet"
+    spark.catalog.createTable("arriving", folder, schema=SCHEMAS["issue_snapshots"])
+    source, one_file = {"issue_snapshots": TableSource("arriving", "table")}, StreamOptions(bytes_per_batch=1)
+    live_issues.stream_current_issues(spark, source, output, one_file)
+    for key in ("A-2", "A-3"):
+        arrive(snapshot(key))
+    assert live_issues.stream_current_issues(spark, source, output, one_file).count() == 3
+    assert len(live_issues.current_issues_table(spark, output).log.labels()) == 3
+    assert not list(Path(output).glob("*/replay"))
+
+
+def test_a_single_file_cannot_be_polled(spark, empty):
+    with pytest.raises(ValueError, match="can be polled"):
+        live_issues.stream_current_issues(spark, empty, stream=StreamOptions(poll_interval="1 second"))
+
+
 def test_counts_resume_after_a_stop_without_loss_or_double_counting(spark, messy, output):
     table = monitors.extraction_volume_table(spark, output)
     with stop_at_call(KeyedTable, "upsert", 2), pytest.raises(StreamingQueryException):
