@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sprintgauge.functions.lists import or_empty
 from sprintgauge.operators.joins import join_on, union_all
 from sprintgauge.sources.workspace import stage
 
@@ -67,24 +68,67 @@ def _climb(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     )
 
 
+def cycle_leaders(nodes: DataFrame) -> DataFrame:
+    """The smallest `node` of each cycle that following `parent` runs into.
+
+    Each pass doubles every node's jump, and keeps only the nodes that some jump lands on. Chains thus wear
+    away from both ends, and each cycle is done once all its members have seen the same smallest one.
+    """
+    jumps = nodes.select("node", F.col("parent").alias("ancestor"), F.col("node").alias("smallest")).dropna()
+    while True:
+        above = jumps.select(F.col("node").alias("ancestor"), F.struct("ancestor", "smallest").alias("above"))
+        landed = jumps.join(jumps.select(F.col("ancestor").alias("node")).distinct(), "node")
+        seen = F.least("smallest", "above.smallest").alias("smallest")
+        differs = (F.col("smallest") != F.col("above.smallest")).alias("differs")
+        jumps = stage(join_on(landed, above, ["ancestor"]).select("node", "above.ancestor", seen, differs))
+        if jumps.where("differs").isEmpty():
+            return jumps.select(F.col("smallest").alias("node")).distinct()
+
+
 def shortest_paths(links: DataFrame) -> DataFrame:
-    """The `distance` from each `origin` to every `target` that it reaches along distinct directed links.
+    """The least `distance` from each `origin` to every `target` that it reaches along links of positive distance.
 
-    A node on a cycle reaches itself. Each pass extends only the paths of exactly the longest length
-    searched so far, by the paths already known, which doubles that length.
+    A node on a cycle reaches itself. Each pass extends only the paths of exactly the most steps searched so
+    far, by the paths already known, which doubles that number.
     """
-    paths = links.select("origin", "target", F.lit(1).cast("long").alias("distance"))
-    searched = 1
-    while not (longest := paths.where(F.col("distance") == searched)).isEmpty():
-        first_legs = longest.select("origin", F.col("target").alias("via"))
+
+    def shortest(paths: DataFrame) -> DataFrame:
+        best = paths.groupBy("origin", "target").agg(F.min(F.struct("distance", "steps")).alias("best"))
+        return stage(best.select("origin", "target", "best.*"))
+
+    paths, searched = shortest(links.withColumn("steps", F.lit(1))), 1
+    while not (longest := paths.where(F.col("steps") == searched)).isEmpty():
+        first_legs = longest.select("origin", F.col("target").alias("via"), F.col("distance").alias("so_far"))
         extended = join_on(first_legs, paths.withColumnRenamed("origin", "via"), ["via"]).select(
-            "origin", "target", (F.col("distance") + searched).alias("distance")
+            "origin", "target", F.col("so_far") + F.col("distance"), F.col("steps") + searched
         )
-        paths = stage(paths.union(extended).groupBy("origin", "target").agg(F.min("distance").alias("distance")))
-        searched *= 2
+        paths, searched = shortest(paths.union(extended)), searched * 2
     return paths
 
 
+def smallest_reached(links: DataFrame, count: int) -> DataFrame:
+    """For each `node`, the `smallest` few distinct values among all that it reaches, in order.
+
+    A link leads from `node` to `target` and carries the target's `value`. Nodes take over their targets' lists
+    until none changes. A target with a single link of its own is then skipped, so chains halve with each pass,
+    and the links never grow in number. Only a run of nodes with several links each takes a pass per node.
+    """
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        smallest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("seen")))), 1, count)
+        changed = ~smallest.eqNullSafe(F.any_value("smallest"))
+        targets = F.collect_set("target").alias("targets")
+        return stage(rows.groupBy("node").agg(changed.alias("changed"), smallest.alias("smallest"), targets))
+
+    state = gathered(links.withColumns({"seen": F.array("value"), "smallest": F.lit(None)}))
+    while not state.where("changed").isEmpty():
+        ahead = state.select(F.col("node").alias("target"), F.struct("smallest", "targets").alias("ahead"))
+        steps = join_on(state.withColumn("target", F.explode_outer("targets")), ahead, ["target"], "left")
+        target = F.when(F.size("ahead.targets") > 1, F.col("target")).otherwise(F.get("ahead.targets", 0))
+        state = gathered(steps.withColumns({"seen": F.concat("smallest", or_empty("ahead.smallest")), "target": target}))
+    return state.select("node", "smallest")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """For undirected links between `node` and `other`, the smallest member of each node's `group`.
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.functions.cleaning import normalize_address
-from sprintgauge.functions.measures import total
-from sprintgauge.operators.graphs import connected_groups, roll_up_forest, shortest_paths
+from sprintgauge.functions.dates import moment
+from sprintgauge.operators.dependants import sum_dependants
+from sprintgauge.operators.graphs import connected_groups, roll_up_forest, smallest_reached
 from sprintgauge.operators.joins import join_on
 from sprintgauge.operators.snapshots import SNAPSHOT_ORDER, current_issues, latest_snapshot, named_only, with_person
+from sprintgauge.plans.sprint_profile import sprint_calendar
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_snapshots
 from sprintgauge.sources.workspace import stage
@@ -18,41 +20,51 @@ DEPENDENCY_PATTERN = r"(?i:blocked by|depends on|waiting on) ([A-Z]+-[0-9]+)"
 
 def issue_dependencies(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Who waits on whom according to the latest comments, marking dependencies on other projects."""
-    return _dependencies(read_snapshots(spark, source), settings).drop("points")
+    return _dependencies(_issues(read_snapshots(spark, source), settings)).drop("points")
 
 
 def blocker_impact(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How much open work waits on each open issue, directly or through a chain of dependencies.
 
-    Where a blocker's dependants form a tree, they are summed up it. Only beyond an issue with several
-    blockers, or in a cycle, can work be reached twice; there the paths are listed, to count it once.
+    Each waiting issue counts once, however many paths it has, and chains are followed to any depth.
     """
     links = stage(
-        _dependencies(read_snapshots(spark, source), settings)
-        .where(~F.col("issue_done") & (F.col("blocker_state") == "open"))
+        _open_links(_issues(read_snapshots(spark, source), settings))
         .groupBy(F.col("issue_key").alias("node"), "points")
         .agg(F.sort_array(F.collect_list("blocker_key")).alias("targets"))
     )
-    nodes = stage(_waiting_and_awaited(links))
-    trees = roll_up_forest(nodes, ["issues", "points", "forks"]).where(F.col("forks") == 0)
-    bundles = stage(_bundle_alike(nodes, trees))
-
-    steps = bundles.select("origin", F.explode("targets").alias("target"))
-    tree_tops = trees.select(F.col("node").alias("target"))
-    paths = shortest_paths(stage(join_on(steps, tree_tops, ["target"], "left_anti"))).unionByName(
-        join_on(steps, tree_tops, ["target"], "left_semi").withColumn("distance", F.lit(1))
-    )
-    waiting = F.col("origin") != F.col("target")
-    return (
-        join_on(paths, bundles, ["origin"])
-        .groupBy(F.col("target").alias("blocker_key"))
-        .agg(
-            total(F.when(F.col("distance") == 1, F.col("members"))).alias("direct_issues"),
-            total(F.when(waiting, F.col("issues"))).alias("waiting_issues"),
-            total(F.when(waiting, F.col("points"))).alias("waiting_points"),
-            F.max(F.when(waiting, F.col("distance") + F.col("height"))).alias("max_distance"),
-            F.bool_or(~waiting).alias("in_cycle"),
-        )
+    return sum_dependants(links).withColumnRenamed("node", "blocker_key")
+
+
+def dependency_schedule_risk(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each blocked issue can finish in its sprint, given the last of all that it waits on: its gate.
+
+    An issue is due when its active sprint ends. Without one, or in the backlog, it is unscheduled, which
+    counts as later than any time. Chains are followed to any depth.
+    """
+    issues, due = _issues(read_snapshots(spark, source), settings), F.col("due_at")
+    ends = sprint_calendar(spark, source, settings).where("active").select("sprint_name", "sprint_end_date")
+    due_at = F.when(F.col("backlog") == settings.vocabulary.in_sprint, F.col("sprint_end_date"))
+    dated = stage(join_on(issues, ends, ["sprint_name"], "left").withColumn("due_at", due_at))
+
+    lead_time = F.timestamp_diff("MICROSECOND", due, moment(settings.as_of)).alias("lead_time")
+    latest_first = F.struct(lead_time, "issue_key", due, "project").alias("value")
+    links = _open_links(issues).select(F.col("issue_key").alias("node"), F.col("blocker_key").alias("target"))
+    links = join_on(links, dated.select(F.col("issue_key").alias("target"), latest_first), ["target"])
+    # An issue on a cycle reaches itself, so the runner-up is kept too.
+    gate = F.filter("smallest", lambda blocker: blocker["issue_key"] != F.col("node"))[0].alias("gate")
+    gates = smallest_reached(links, 2).select(F.col("node").alias("issue_key"), gate)
+
+    gate_due = F.col("gate.due_at")
+    verdict = F.when(due.isNull(), "unscheduled").when(gate_due.isNull(), "blocker_unscheduled")
+    return dated.join(gates, "issue_key").select(
+        "issue_key",
+        "sprint_name",
+        due,
+        F.col("gate.issue_key").alias("gate_key"),
+        gate_due.alias("gate_due_at"),
+        (~F.col("project").eqNullSafe(F.col("gate.project"))).alias("external"),
+        verdict.when(gate_due > due, "late").otherwise("fits").alias("verdict"),
     )
 
 
@@ -116,14 +128,16 @@ def person_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     return join_on(grouped.select("person", "group_id").distinct(), facts, ["group_id"])
 
 
-def _dependencies(snapshots: DataFrame, settings: Settings) -> DataFrame:
-    """`issue_dependencies`, with the `points` of the waiting issue."""
+def _issues(snapshots: DataFrame, settings: Settings) -> DataFrame:
+    """Each issue's newest state with the `blockers` that its comment names, stored."""
     mentioned = F.regexp_extract_all("most_recent_comment", F.lit(DEPENDENCY_PATTERN))
-    issues = stage(
-        current_issues(snapshots, settings).select(
-            "issue_key", "project", "points", "done", F.array_except(mentioned, F.array("issue_key")).alias("blockers")
-        )
-    )
+    blockers = F.array_except(mentioned, F.array("issue_key")).alias("blockers")
+    state = ("issue_key", "project", "sprint_name", "backlog", "points", "done")
+    return stage(current_issues(snapshots, settings).select(*state, blockers))
+
+
+def _dependencies(issues: DataFrame) -> DataFrame:
+    """`issue_dependencies`, with the `points` of the waiting issue."""
     waiting = issues.withColumn("blocker_key", F.explode("blockers"))
     blockers = issues.select(F.col("issue_key").alias("blocker_key"), F.struct("project", "done").alias("blocker"))
     known = F.col("blocker").isNotNull()
@@ -137,40 +151,5 @@ def _dependencies(snapshots: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _waiting_and_awaited(links: DataFrame) -> DataFrame:
-    """One `node` per issue in a link. Its sole blocker is its `parent`; `forks` wait on it and on others too."""
-    targets = F.first("targets", ignorenulls=True)
-    awaited = links.select(F.explode("targets").alias("node"), (F.size("targets") > 1).alias("by_fork"))
-    return (
-        links.unionByName(awaited, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            targets.alias("targets"),
-            F.when(F.size(targets) == 1, targets[0]).alias("parent"),
-            F.lit(1).cast("long").alias("issues"),
-            total("points").alias("points"),
-            F.count_if("by_fork").alias("forks"),
-            (F.count("by_fork") > 0).alias("awaited"),
-        )
-    )
-
-
-def _bundle_alike(nodes: DataFrame, trees: DataFrame) -> DataFrame:
-    """The `origin`s of paths, each with the totals of the work that it stands for.
-
-    The top of a tree stands for the whole tree. No path leads through it, or through an issue that blocks
-    nothing, so all such `members` with the same `targets` share one origin, however many they are.
-    """
-    tree = trees.select("node", F.struct("issues", "points", "height").alias("tree"))
-    on_paths = F.col("awaited") & F.col("tree").isNull()
-    return (
-        nodes.join(tree, "node", "left")
-        .groupBy("targets", F.when(on_paths, F.col("node")).alias("kept_apart"))
-        .agg(
-            F.min("node").alias("origin"),
-            F.count("*").alias("members"),
-            F.sum(F.coalesce("tree.issues", "issues")).alias("issues"),
-            F.sum(F.coalesce("tree.points", "points")).alias("points"),
-            F.max(F.zeroifnull("tree.height")).alias("height"),
-        )
-    )
+def _open_links(issues: DataFrame) -> DataFrame:
+    return _dependencies(issues).where(~F.col("issue_done") & (F.col("blocker_state") == "open"))

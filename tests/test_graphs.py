@@ -1,11 +1,14 @@
 """The link-following operators against plain searches in Python."""
 
 import random
+from datetime import timedelta
 
+from sprintgauge.operators import graphs
 from sprintgauge.operators.graphs import connected_groups, roll_up_forest
-from sprintgauge.plans.links import blocker_impact
-from tests.builders import snapshot
-from tests.compare import rows_of
+from sprintgauge.plans.links import blocker_impact, dependency_schedule_risk
+from sprintgauge.sources.workspace import stage
+from tests.builders import END, snapshot
+from tests.compare import assert_matches_sql, rows_of
 
 
 def distances_from(start, neighbours):
@@ -56,7 +59,8 @@ def test_connected_groups_with_a_long_shuffled_chain(spark):
     assert rows_of(groups) == sorted((node, group) for node, group in smallest.items() if node != group)
 
 
-def test_blocker_impact_with_chains_diamonds_hubs_and_cycles(spark, tables):
+def tangled_dependencies():
+    """What each issue waits on: chains, diamonds, hubs, and cycles with and without forks."""
     rng = random.Random(3)
     waits_on = {0: set()} | {node: {node - 1} for node in range(1, 40)}
     waits_on |= {node: {rng.choice([5, rng.randrange(node)])} for node in range(40, 90)}
@@ -64,6 +68,20 @@ def test_blocker_impact_with_chains_diamonds_hubs_and_cycles(spark, tables):
     waits_on |= {150: {151}, 151: {152}, 152: {150}, 153: {151}, 154: {153}, 155: {39, 153}, 156: {39, 153}, 157: {155}}
     waits_on |= {200: set(), 230: {20, 95}} | {node: {node - 1} for node in [*range(201, 212), *range(231, 240)]}
     waits_on |= {node: {rng.randrange(200, node)} for node in [*range(212, 230), *range(240, 260)]}
+    for first, exits in (300, set()), (400, {3, 305}):
+        waits_on |= {first + step: {first + (step + 1) % 12} for step in range(12)}
+        waits_on |= {node: {rng.choice([node - 1, rng.randrange(first, node)])} for node in range(first + 12, first + 50)}
+        waits_on[first + 7] |= exits
+    return waits_on
+
+
+def blocked(node, blockers, **fields):
+    comment = " ".join(f"Blocked by A-{blocker}" for blocker in blockers)
+    return snapshot(f"A-{node}", story_points=str(node), most_recent_comment=comment, **fields)
+
+
+def test_blocker_impact_with_chains_diamonds_hubs_and_cycles(spark, tables):
+    waits_on = tangled_dependencies()
     waiting = {blocker: {node for node in waits_on if blocker in waits_on[node]} for blocker in waits_on}
 
     expected = []
@@ -73,6 +91,33 @@ def test_blocker_impact_with_chains_diamonds_hubs_and_cycles(spark, tables):
         if direct:
             expected.append((f"A-{blocker}", len(direct), len(reached), sum(reached), max(reached.values()), in_cycle))
 
-    comments = {node: " ".join(f"Blocked by A-{blocker}" for blocker in waits_on[node]) for node in waits_on}
-    snapshots = [snapshot(f"A-{node}", story_points=str(node), most_recent_comment=comments[node]) for node in waits_on]
+    snapshots = [blocked(*entry) for entry in waits_on.items()]
     assert rows_of(blocker_impact(spark, tables(issue_snapshots=snapshots))) == sorted(expected)
+
+
+def test_a_long_chain_behind_a_fork_stores_no_more_rows_than_it_has_issues(spark, tables, monkeypatch):
+    def measured(rows):
+        stored.append(stage(rows))
+        return stored[-1]
+
+    length, stored = 5000, []
+    monkeypatch.setattr(graphs, "stage", measured)
+    chain = [blocked(node, [node - 1]) for node in range(2, length)]
+    source = tables(issue_snapshots=[blocked(0, []), blocked(1, []), *chain, blocked(length, [length - 1, 0])])
+    found = rows_of(blocker_impact(spark, source), "blocker_key", "waiting_issues", "max_distance")
+    assert found == sorted([("A-0", 1, 1), *((f"A-{node}", length - node, length - node) for node in range(1, length))])
+    assert max(table.count() for table in stored) <= length + 1
+
+
+def test_the_gate_of_each_issue_is_found_through_chains_forks_and_cycles(spark, tables):
+    rng = random.Random(4)
+
+    def scheduled():
+        days = rng.randrange(150)
+        backlog = rng.choice("N" * 60 + "Y")
+        return {"sprint_name": f"S{days}", "sprint_end_date": END + timedelta(days), "backlog": backlog}
+
+    issues = [blocked(*entry, project=rng.choice(["A", None]), **scheduled()) for entry in tangled_dependencies().items()]
+    source = tables(issue_snapshots=issues)
+    expected = assert_matches_sql(dependency_schedule_risk(spark, source), "dependency_schedule_risk", source)
+    assert {row[-1] for row in expected} == {"unscheduled", "blocker_unscheduled", "late", "fits"}
