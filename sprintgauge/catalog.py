@@ -1,9 +1,19 @@
 """All jobs by name. Each takes a session and a source of tables, and returns a DataFrame."""
 
 from sprintgauge.maintenance import audits, issue_tables, metric_tables, plan_sheets, snapshot_feed
-from sprintgauge.models import spillover_risk, story_points, themes, velocity
+from sprintgauge.models import spillover_risk, sprint_outcome, story_points, themes, velocity
 from sprintgauge.plans import alerts, estimates, issues, links, metrics, scorecards, sprint_profile, staffing, trends
-from sprintgauge.reports import commentary, contexts, mail_runs, pages, prompts, replies, routing, scorecard_insights
+from sprintgauge.reports import (
+    commentary,
+    contexts,
+    ingest_run,
+    mail_runs,
+    pages,
+    prompts,
+    replies,
+    routing,
+    scorecard_insights,
+)
 from sprintgauge.streaming import live_issues, live_load, monitors
 
 _JOBS = (
@@ -51,6 +61,7 @@ _JOBS = (
     trends.spillover_journeys,
     links.issue_dependencies,
     links.blocker_impact,
+    links.dependency_schedule_risk,
     links.epic_hierarchy_rollup,
     links.person_identity_groups,
     estimates.approx_org_activity,
@@ -63,6 +74,7 @@ _JOBS = (
     prompts.insight_requests,
     replies.model_reply_insights,
     commentary.model_commentary,
+    commentary.refresh_commentary,
     pages.report_pages,
     mail_runs.sprint_mail_run,
     mail_runs.manager_mail_run,
@@ -70,6 +82,8 @@ _JOBS = (
     mail_runs.combined_mail_run,
     mail_runs.sprint_summary_test_run,
     mail_runs.mail_run_resume,
+    mail_runs.sprint_review_run,
+    ingest_run.ingest_to_outbox_run,
     scorecard_insights.scorecard_insight_run,
     snapshot_feed.snapshot_feed_load,
     plan_sheets.plan_sheet_load,
@@ -85,11 +99,13 @@ _JOBS = (
     live_issues.stream_status_changes,
     live_load.stream_sprint_load,
     live_load.stream_overload_alerts,
+    live_load.overload_alert_log,
     monitors.stream_extraction_volume,
     monitors.stream_model_health,
     spillover_risk.spillover_risk_model,
     story_points.story_point_estimator,
     velocity.velocity_forecast,
+    sprint_outcome.sprint_outcome_forecast,
     themes.issue_theme_clusters,
 )
 

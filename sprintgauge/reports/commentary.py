@@ -1,28 +1,41 @@
-"""Calling a language model from the executors, without repeating stored calls after a restart."""
+"""Calling a language model from the executors, without repeating a finished call after a restart."""
 
 import json
 import logging
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sprintgauge.functions.dates import in_utc
 from sprintgauge.operators.joins import union_all
-from sprintgauge.reports.contexts import REPORT_KINDS, build_reports
-from sprintgauge.reports.prompts import read_template, with_report_request
-from sprintgauge.reports.replies import COMMENTARY_TAG, FALLBACK_INSIGHTS, REPORT, newest_insights, with_answer
+from sprintgauge.reports.contexts import REPORT_KINDS, SPRINT, build_reports
+from sprintgauge.reports.prompts import MODEL_FIELD, read_template, with_report_request
+from sprintgauge.reports.replies import (
+    COMMENTARY_TAG,
+    FALLBACK_INSIGHTS,
+    REPORT,
+    SUCCESS_STATUSES,
+    newest_insights,
+    with_answer,
+    with_recorded_insights,
+)
 from sprintgauge.settings import DEFAULTS, Settings
-from sprintgauge.sources.readers import Source, read_table
+from sprintgauge.sources import files
+from sprintgauge.sources.readers import Source
 from sprintgauge.sources.schemas import SCHEMAS
-from sprintgauge.sources.tables import StoredTable
-from sprintgauge.sources.workspace import materialize, output_folder, stage
+from sprintgauge.sources.tables import VERSION, StoredTable
+from sprintgauge.sources.workspace import materialize, output_folder
 
 Response = tuple[int | None, str | None]
 
+# The model name in the requests of a dry run, which keeps their replies apart from real ones.
+DRY_RUN = "dry-run"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -32,13 +45,10 @@ class LanguageModel:
         call: sends one JSON request and returns the HTTP status and body. It runs on the executors and
             should time out by itself. If it raises, the request counts as failed and the run goes on.
         concurrency: the most calls in flight at once; `None` allows one for each core of the cluster.
-        calls_per_commit: replies are stored after about this many calls, or with `None` all at the end.
-            A crash repeats only the calls made since replies were last stored.
     """
 
     call: Callable[[str], Response]
     concurrency: int | None = 8
-    calls_per_commit: int | None = 1_000
 
 
 def model_commentary(
@@ -50,46 +60,77 @@ def model_commentary(
 ) -> DataFrame:
     """Ask a model for the commentary of every report on the active sprints, keeping its replies.
 
-    A rerun into the same output repeats only the calls that failed or whose request has changed.
-    Without a model this is a dry run, which goes through all steps but reaches no service.
+    A rerun into the same output repeats only the calls that failed, were in flight when a run stopped, or
+    whose request has changed. Without a model this is a dry run, which reaches no service.
     """
-    reports = union_all(build_reports(spark, source, REPORT_KINDS, settings))
-    requests = with_report_request(reports, read_template(spark, source, "report"), settings)
-    requests = materialize(requests.select(*REPORT, "prompt", "request"))
-    if model is None:
-        # Its replies stay out of the output folder, where a real run would take them for finished calls.
-        model, output = dry_run_model(), None
-    insights = obtain_insights(source, requests, output_folder(spark, output), model)
-    return (
-        requests.join(insights, list(REPORT), "left")
-        .select(*REPORT, "prompt", "usable", "answer", "insights")
-        .fillna({"usable": False, "insights": FALLBACK_INSIGHTS})
+    requests = _requests(spark, source, REPORT_KINDS, settings, model)
+    answered = with_commentary(source, requests, output_folder(spark, output), model or dry_run_model())
+    return answered.select(*REPORT, "prompt", _model_name(), "usable", "answer", "insights")
+
+
+def refresh_commentary(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Bring the stored commentary of the active sprints up to date, and tell which sprints needed a call.
+
+    A stored reply is `reused` while the sprint's prompt, the model's name and the generation settings stay the
+    same. Runs into one output are numbered, and `answered_in` is the run that made the call. A failed call
+    leaves the answer null and is tried again next time. Without a model this is a dry run.
+    """
+    requests = materialize(_requests(spark, source, [SPRINT], settings, model).dropna(subset="prompt"))
+    table = reply_table(spark, output_folder(spark, output))
+    replies = with_answer(call_model(requests, model or dry_run_model(), table))
+    newest = replies.groupBy("request_id").agg(
+        F.max(VERSION).alias("answered_in"), F.max_by("answer", VERSION).alias("answer")
+    )
+    run = F.lit(table.latest().number).alias("run")
+    action = F.when(F.col("answered_in") < run, "reused").otherwise("called").alias("action")
+    answered = requests.withColumn("request_id", _request_id()).join(newest, "request_id")
+    return answered.select(
+        run, "sprint_name", _model_name(), "prompt", "request", "request_id", action, "answered_in", "answer"
     )
 
 
-def obtain_insights(source: Source, requests: DataFrame, output: str, model: LanguageModel | None) -> DataFrame:
-    """The `newest_insights` for some requests: from the model, or without one from the recorded replies."""
-    spark = requests.sparkSession
+def with_commentary(source: Source, requests: DataFrame, output: str, model: LanguageModel | None) -> DataFrame:
+    """Add `usable`, `answer` and `insights` to requests: from the model, or without one from the recorded replies."""
     if model is None:
-        return newest_insights(read_table(spark, source, "model_replies"))
-    return newest_insights(call_model(requests.where(F.col("prompt").isNotNull()), model, reply_table(spark, output)))
+        return with_recorded_insights(requests, source)
+    requests = materialize(requests)
+    replies = call_model(requests.dropna(subset="prompt"), model, reply_table(requests.sparkSession, output))
+    answered = requests.join(newest_insights(replies), list(REPORT), "left")
+    return answered.fillna({"usable": False, "insights": FALLBACK_INSIGHTS})
 
 
 def call_model(requests: DataFrame, model: LanguageModel, replies: StoredTable) -> DataFrame:
-    """Send each request that has no usable stored reply yet, and return all replies to these requests."""
-    request_id, now = F.sha2(F.concat_ws("\n", *REPORT, "request"), 256), in_utc(F.current_timestamp())
-    requests = requests.select(*REPORT, "request", request_id.alias("request_id"))
-    pending = materialize(requests.join(with_answer(replies.read()).where("usable"), "request_id", "left_anti"))
-    tasks = model.concurrency or requests.sparkSession.sparkContext.defaultParallelism
-    for portion in _portions(pending, model.calls_per_commit):
-        responses = _send(portion.repartition(tasks, "request_id"), model.call)
-        replies.append(responses.withColumns({"received_at": now, "reply_id": F.xxhash64("request_id", now)}))
-    return replies.read().join(requests, "request_id", "left_semi")
+    """Send each request that has no usable stored reply yet, and return all replies to these requests.
+
+    One Spark job makes all calls and adds them to the table. Until it ends, each successful call is also kept as
+    a file of its own in the table's `_journal` folder, where a retried task or a restarted run finds it.
+    """
+    spark, now = requests.sparkSession, in_utc(F.current_timestamp())
+    requests = requests.select(*REPORT, "request", _request_id().alias("request_id"), _model_name())
+    earlier = with_answer(replies.read()).groupBy("request_id")
+    earlier = earlier.agg(F.bool_or("usable").alias("answered"), F.count("*").alias("attempts"))
+    # Counting the attempts keeps a reply that proved unusable from being found again in the journal.
+    call_id = F.concat_ws("-", "request_id", F.zeroifnull("attempts")).alias("call_id")
+    pending = requests.join(earlier, "request_id", "left").where(~F.col("answered").eqNullSafe(True))
+
+    journal, tasks = f"{replies.location}/_journal", model.concurrency or spark.sparkContext.defaultParallelism
+    files.make_folder(spark, journal)
+    calls = pending.select(*requests.columns, call_id).repartition(tasks, "call_id")
+    responses = _send(calls, model.call, files.uri(spark, journal))
+    replies.append(responses.withColumns({"received_at": now, "reply_id": F.xxhash64("call_id")}))
+    stored = replies.read_folders([version.folder for version in replies.live_versions()])
+    return stored.join(requests, "request_id", "left_semi")
 
 
 def reply_table(spark: SparkSession, output: str) -> StoredTable:
     """The replies kept in an output folder. They can serve as the model_replies input of other jobs."""
-    schema = StructType(list(SCHEMAS["model_replies"])).add("request_id", "string")
+    schema = StructType(list(SCHEMAS["model_replies"])).add("request_id", "string").add("model", "string")
     return StoredTable(spark, f"{output}/model_replies", schema)
 
 
@@ -101,21 +142,28 @@ def dry_run_model() -> LanguageModel:
         note = f"<p>Dry run: the prompt has {len(prompt.splitlines())} lines and {len(prompt)} characters.</p>"
         return 200, json.dumps({"response": {"answer": f"<{COMMENTARY_TAG}>{note}</{COMMENTARY_TAG}>"}})
 
-    return LanguageModel(describe, concurrency=None, calls_per_commit=None)
+    return LanguageModel(describe, concurrency=None)
+
 
+def _requests(
+    spark: SparkSession, source: Source, kinds: Sequence[str], settings: Settings, model: LanguageModel | None
+) -> DataFrame:
+    if model is None:
+        settings = replace(settings, generation=replace(settings.generation, model_name=DRY_RUN))
+    reports = union_all(build_reports(spark, source, kinds, settings))
+    requests = with_report_request(reports, read_template(spark, source, "report"), settings)
+    return requests.select(*REPORT, "sprint_name", "prompt", "request")
 
-def _portions(requests: DataFrame, size: int | None) -> list[DataFrame]:
-    """All requests in portions of about the given size, laid out so that each portion reads only its own."""
-    waiting = requests.count()
-    if size is None or waiting <= size:
-        return [requests] if waiting else []
-    count = math.ceil(waiting / size)
-    numbered = requests.withColumn("portion", F.pmod(F.xxhash64("request_id"), F.lit(count)))
-    stored = stage(numbered.repartition("portion"), "portion")
-    return [stored.where(F.col("portion") == number).drop("portion") for number in range(count)]
 
+def _request_id() -> Column:
+    return F.sha2(F.concat_ws("\n", *REPORT, "request"), 256)
 
-def _send(requests: DataFrame, call: Callable[[str], Response]) -> DataFrame:
+
+def _model_name() -> Column:
+    return F.get_json_object("request", f"$.{MODEL_FIELD}").alias("model")
+
+
+def _send(calls: DataFrame, call: Callable[[str], Response], journal: str) -> DataFrame:
     def attempt(request: str) -> Response:
         try:
             status, body = call(request)
@@ -127,11 +175,22 @@ def _send(requests: DataFrame, call: Callable[[str], Response]) -> DataFrame:
             return None, type(error).__name__
         return status, body
 
+    def once(storage: FileSystem, entry: str, request: str) -> Response:
+        # An entry that a crash has cut off is not valid JSON, and counts as missing.
+        with suppress(FileNotFoundError, json.JSONDecodeError), storage.open_input_stream(entry) as stream:
+            return json.load(stream)
+        status, body = attempt(request)
+        if status in SUCCESS_STATUSES:
+            with storage.open_output_stream(entry) as stream:
+                stream.write(json.dumps([status, body]).encode())
+        return status, body
+
     def send_batches(batches):
+        storage, folder = FileSystem.from_uri(journal)
         for batch in batches:
-            outcomes = [attempt(request) for request in batch.pop("request")]
+            entries = (f"{folder}/{call_id}.json" for call_id in batch["call_id"])
+            outcomes = [once(storage, *pair) for pair in zip(entries, batch.pop("request"), strict=True)]
             yield batch.assign(status=[status for status, _ in outcomes], body=[body for _, body in outcomes])
 
-    return requests.mapInPandas(
-        send_batches, "report_kind string, report_key string, request_id string, status int, body string"
-    )
+    schema = StructType(list(calls.drop("request").schema)).add("status", "integer").add("body", "string")
+    return calls.mapInPandas(send_batches, schema)

@@ -1,17 +1,17 @@
 """The data behind each report: headline figures, with the team's members nested in the row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintgauge.functions.lists import or_empty, ordered_list
-from sprintgauge.functions.measures import completion_band
+from sprintgauge.functions.lists import or_empty
+from sprintgauge.functions.measures import OVERALLOCATED, completion_band
 from sprintgauge.functions.text import display_name, plain_text
 from sprintgauge.operators import workload
 from sprintgauge.operators.capacity import contenders, planned_rows
-from sprintgauge.operators.joins import join_on, union_all
+from sprintgauge.operators.joins import KeyList, join_on, union_all
 from sprintgauge.operators.ordering import grouped_in_pages, page_suffix
 from sprintgauge.operators.scorecards import points_performance
 from sprintgauge.plans.metrics import read_active
@@ -20,6 +20,7 @@ from sprintgauge.sources.readers import Source
 from sprintgauge.sources.workspace import materialize
 
 SPRINT, MANAGER, MANAGER_SPRINT = REPORT_KINDS = ("sprint", "manager", "manager_sprint")
+SPRINT_REVIEW = "sprint_review"
 
 # The columns that only some kinds of report have; the others get them as nulls.
 _OPTIONAL_COLUMNS = {
@@ -47,20 +48,24 @@ def build_reports(
 
     A report is a row with `report_kind`, `report_key`, `manager`, the columns of `SPRINT_METRICS`, its
     `card_count` cards in `team_members`, and the members' rows as text in `member_table`. The key of a
-    report's further pages ends in their `page_suffix`.
+    report's further pages is its `first_page_key` followed by their `page_suffix`.
     """
-    work = _ActiveWork(spark, source, settings, thin_out=MANAGER in kinds or len(kinds) > 1)
+    work = _SprintWork(*read_active(spark, source, settings), settings, thin_out=MANAGER in kinds or len(kinds) > 1)
     builders = {SPRINT: work.sprint_reports, MANAGER: work.manager_reports, MANAGER_SPRINT: work.team_reports}
     return [_as_kind(builders[kind](), kind) for kind in kinds]
 
 
-class _ActiveWork:
+def build_reviews(snapshots: DataFrame, plan: DataFrame, sprints: KeyList, settings: Settings = DEFAULTS) -> DataFrame:
+    """A report for each manager and given sprint, on that sprint alone, with its `overallocated_count`."""
+    return _as_kind(_SprintWork(snapshots, plan, sprints, settings, thin_out=False).reviews(), SPRINT_REVIEW)
+
+
+class _SprintWork:
     """What the kinds of report have in common, worked out only if one of them asks for it."""
 
-    def __init__(self, spark: SparkSession, source: Source, settings: Settings, thin_out: bool):
-        self.settings = settings
-        self.snapshots, self.plan, self.sprints = read_active(spark, source, settings)
-        self.candidates = contenders(self.snapshots, self.sprints) if thin_out else self.snapshots
+    def __init__(self, snapshots: DataFrame, plan: DataFrame, sprints: KeyList, settings: Settings, thin_out: bool):
+        self.snapshots, self.plan, self.sprints, self.settings = snapshots, plan, sprints, settings
+        self.candidates = contenders(snapshots, sprints) if thin_out else snapshots
 
     @cached_property
     def _rows(self) -> DataFrame:
@@ -78,45 +83,69 @@ class _ActiveWork:
         return self._with_sprint_members(metrics, "manager")
 
     def team_reports(self) -> DataFrame:
+        return self._teams_with_ranking(self._team_rows, per_sprint=False)
+
+    def reviews(self) -> DataFrame:
+        rows = materialize(self._team_rows)
+        overallocated = F.count_if(F.col("individual_allocation_status") == OVERALLOCATED).alias("overallocated_count")
+        people = workload.allocate_members(rows, self.settings, per_sprint=True)
+        counts = people.groupBy(*workload.TEAM).agg(overallocated)
+        return self._teams_with_ranking(rows, per_sprint=True).join(counts, list(workload.TEAM))
+
+    def _teams_with_ranking(self, rows: DataFrame, per_sprint: bool) -> DataFrame:
+        def card(member: Column) -> Column:
+            name = display_name(member["assignee"])
+            return self._card(member, name, "capacity", "story_points", F.lit(None).cast("string"))
+
         names = {"manager_name": "manager", "team_efficiency": "team_completion_rate"}
-        metrics = workload.measure_teams(self._team_rows, self.plan, self.settings).withColumnsRenamed(names)
-        members = points_performance(self.snapshots, self.plan, self.sprints, self.settings)
-        card = self._card(display_name(F.col("assignee")), "capacity", "story_points", F.lit(None).cast("string"))
-        best_first = [-F.col("completion_rate"), "assignee", "email"]
-        return self._with_members(metrics, workload.TEAM, members, card, best_first)
+        metrics = workload.measure_teams(rows, self.plan, self.settings).withColumnsRenamed(names)
+        members = points_performance(self.snapshots, self.plan, self.sprints, self.settings, per_sprint=per_sprint)
+        shared = workload.TEAM if per_sprint else ["manager"]
+        return self._with_members(metrics, workload.TEAM, members, shared, card, -F.col("completion_rate"))
 
     def _with_sprint_members(self, metrics: DataFrame, key: str) -> DataFrame:
-        members = workload.measure_members(self._rows, self.settings)
-        card = self._card(F.col("assignee"), "individual_capacity", "assigned_points", F.col("sprint_name"))
-        return self._with_members(metrics, [key], members, card, workload.MEMBER_IN_SPRINT)
+        def card(member: Column) -> Column:
+            return self._card(member, member["assignee"], "individual_capacity", "assigned_points", member["sprint_name"])
+
+        return self._with_members(metrics, [key], workload.measure_members(self._rows, self.settings), [key], card)
 
     def _with_members(
-        self, metrics: DataFrame, keys: Sequence[str], members: DataFrame, card: Column, order: Sequence[Column | str]
+        self,
+        metrics: DataFrame,
+        keys: Sequence[str],
+        members: DataFrame,
+        shared_keys: Sequence[str],
+        card: Callable[[Column], Column],
+        *ranking: Column,
     ) -> DataFrame:
-        """Reports that are named by all the keys, and have the members that share the first."""
-        line = F.concat_ws("|", *(plain_text(F.col(column.name), column.dataType) for column in members.schema))
-        nested = grouped_in_pages(members, keys[:1], order, self.settings.page_size).agg(
-            F.count("*").alias("count"),
-            ordered_list(card, order).alias("cards"),
-            ordered_list(line, order).alias("lines"),
+        """Reports named by their keys, with their members by `ranking` and then in the order of their columns."""
+
+        def line(member: Column) -> Column:
+            return F.concat_ws("|", *(plain_text(member[column.name], column.dataType) for column in members.schema))
+
+        order = [*ranking, *members.columns]
+        nested = grouped_in_pages(members, shared_keys, order, self.settings.page_size).agg(
+            F.sort_array(F.collect_list(F.struct(*order))).alias("members")
         )
-        return join_on(metrics, nested, keys[:1], "left").select(
-            F.concat(F.concat_ws("|", *keys), page_suffix(nested)).alias("report_key"),
+        key, listed = F.concat_ws("|", *keys), or_empty("members")
+        return join_on(metrics, nested, shared_keys, "left").select(
+            F.concat(key, page_suffix(nested)).alias("report_key"),
+            key.alias("first_page_key"),
             page_suffix(nested).alias("page_suffix"),
             *metrics.columns,
-            F.zeroifnull("count").alias("card_count"),
-            or_empty("cards").alias("team_members"),
-            F.concat_ws("\n", F.lit("|".join(members.columns)), "lines").alias("member_table"),
+            F.size(listed).cast("long").alias("card_count"),
+            F.transform(listed, card).alias("team_members"),
+            F.concat_ws("\n", F.lit("|".join(members.columns)), F.transform(listed, line)).alias("member_table"),
         )
 
-    def _card(self, name: Column, capacity: str, points: str, sprint: Column) -> Column:
+    def _card(self, member: Column, name: Column, capacity: str, points: str, sprint: Column) -> Column:
         return F.struct(
             name.alias("assignee_name"),
-            "email",
-            F.col(capacity).alias("individual_capacity"),
-            F.col(points).alias("assigned_points"),
-            "completion_rate",
-            completion_band(F.col("completion_rate"), self.settings.thresholds).alias("band"),
+            member["email"].alias("email"),
+            member[capacity].alias("individual_capacity"),
+            member[points].alias("assigned_points"),
+            member["completion_rate"].alias("completion_rate"),
+            completion_band(member["completion_rate"], self.settings.thresholds).alias("band"),
             sprint.alias("sprint_name"),
         )
 

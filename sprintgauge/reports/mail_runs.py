@@ -4,6 +4,7 @@ A rerun replaces the messages of its own date and kinds, and leaves all others.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,22 @@ from pyspark.sql import functions as F
 
 from sprintgauge.functions.text import first_name
 from sprintgauge.operators.workload import LOAD, RATES
-from sprintgauge.reports.mailing import MANAGER_MAILS, SPRINT_MAILS, SUMMARY_MAILS, TEAM_MAILS, MailOptions, MailRun
+from sprintgauge.plans.scorecards import sprints_to_score
+from sprintgauge.reports.contexts import build_reviews
+from sprintgauge.reports.mailing import (
+    MANAGER_MAILS,
+    REVIEW_MAILS,
+    SPRINT_MAILS,
+    SUMMARY_MAILS,
+    TEAM_MAILS,
+    MailOptions,
+    MailRun,
+)
 from sprintgauge.reports.outbox import pending_table
 from sprintgauge.reports.replies import REPORT
 from sprintgauge.reports.routing import flatten_addresses
 from sprintgauge.settings import DEFAULTS, Settings
-from sprintgauge.sources.readers import Source, read_table
+from sprintgauge.sources.readers import Source, read_plan, read_snapshots, read_table
 from sprintgauge.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -76,6 +87,36 @@ def manager_sprint_mail_run(
     )
 
 
+def sprint_review_run(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    mail: MailOptions = USUAL_MAIL,
+    sprint_names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Write a review to each manager of each named sprint, with load alerts in place of model commentary.
+
+    The sprints are `sprint_names`, or else those of the review_sprints table, finished or running. Each is
+    measured as if it were the only one, so a person's work in other sprints plays no part.
+    """
+    sprints = sprints_to_score(spark, source, sprint_names)
+    reviews = build_reviews(read_snapshots(spark, source), read_plan(spark, source), sprints, settings)
+    reports = MailRun(spark, source, settings, output, mail, [REVIEW_MAILS]).send(reviews)
+    return reports.select(
+        F.col("manager").alias("manager_name"),
+        "sprint_name",
+        *LOAD,
+        F.col("team_completion_rate").alias("team_efficiency"),
+        "overallocated_count",
+        "recipients",
+        "skip_reason",
+        F.when(F.col("skip_reason").isNull(), F.col("team_members.assignee_name")).alias("card_names"),
+        "observations",
+        "html",
+    )
+
+
 def combined_mail_run(
     spark: SparkSession,
     source: Source,

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintgauge.functions.text import fill_template
 from sprintgauge.operators.joins import union_all
 from sprintgauge.reports import contexts
-from sprintgauge.reports.commentary import LanguageModel, obtain_insights
+from sprintgauge.reports.commentary import LanguageModel, with_commentary
 from sprintgauge.reports.outbox import outbox_table, request_table, skipped_table
-from sprintgauge.reports.pages import with_insights, with_page
+from sprintgauge.reports.pages import with_observations, with_page
 from sprintgauge.reports.prompts import read_template, with_report_request
 from sprintgauge.reports.replies import FALLBACK_INSIGHTS
 from sprintgauge.reports.routing import flatten_addresses, with_manager_recipient, with_routed_recipients
@@ -37,6 +37,7 @@ class MailOptions:
         use_model: without it no request is made, and messages carry a note in place of commentary.
         model: the service to ask. Without one, commentary comes from the model_replies table.
         trust_model_html: put commentary into pages unchecked.
+        show_alerts: list the team's and its people's load alerts in each page.
     """
 
     sender: str = "sprint-reports@example.com"
@@ -45,15 +46,20 @@ class MailOptions:
     use_model: bool = True
     model: LanguageModel | None = None
     trust_model_html: bool = False
+    show_alerts: bool = False
 
 
 @dataclass(frozen=True)
 class Mailing:
-    """A series of messages: its `name` in the outbox, the kind of report it carries, and its subject line."""
+    """A series of messages: its `name` in the outbox, the kind of report it carries, and its subject line.
+
+    Messages that are `rule_based` carry load alerts in place of commentary, and make no model request.
+    """
 
     name: str
     report_kind: str
     subject: str
+    rule_based: bool = False
 
 
 # The subject lines that recipients know and filter on, the double space in the third included.
@@ -61,6 +67,7 @@ SPRINT_MAILS = Mailing("sprint", contexts.SPRINT, "Sprint Analysis Report for {s
 MANAGER_MAILS = Mailing("manager", contexts.MANAGER, "Manager-wise Sprint Analysis Report for {manager}")
 TEAM_MAILS = Mailing("manager_sprint", contexts.MANAGER_SPRINT, "Sprint Analysis Report for  {sprint_name} - {manager}")
 SUMMARY_MAILS = Mailing("sprint_summary", contexts.SPRINT, "Comprehensive Sprint Performance Summary - {sprint_name}")
+REVIEW_MAILS = Mailing("sprint_review", contexts.SPRINT_REVIEW, "Review of {sprint_name} - {manager}", rule_based=True)
 
 
 class MailRun:
@@ -82,21 +89,34 @@ class MailRun:
         self.options = options
         self.mailings = mailings
 
-    def address(self) -> DataFrame:
-        """All reports with their `mailing`, `run_date` and `recipients`, and either `subject` or `skip_reason`."""
+    def address(self, *built: DataFrame) -> DataFrame:
+        """All reports with their `mailing`, `run_date` and `recipients`, and either `subject` or `skip_reason`.
+
+        They are those on the active sprints, unless the reports of each mailing are given.
+        """
         kinds = [mailing.report_kind for mailing in self.mailings]
-        built = contexts.build_reports(self.spark, self.source, kinds, self.settings)
+        built = built or contexts.build_reports(self.spark, self.source, kinds, self.settings)
         return union_all(map(self._addressed, self.mailings, built))
 
-    def send(self) -> DataFrame:
+    def send(self, *built: DataFrame) -> DataFrame:
         """Fill the outbox, and return all reports: those that are due with their page, the others without."""
-        reports = materialize(self.address())
-        is_due = F.col("skip_reason").isNull()
-        skipped = reports.where(~is_due).drop("card_count")
-        messages = with_page(self._with_commentary(reports.where(is_due)), self.settings, self.options.trust_model_html)
-        self.store(skipped_table(self.spark, self.output), skipped)
-        self.store(outbox_table(self.spark, self.output), messages.withColumn("sender", F.lit(self.options.sender)))
-        return messages.unionByName(skipped, allowMissingColumns=True)
+        is_due, rule_based = F.col("skip_reason").isNull(), all(mailing.rule_based for mailing in self.mailings)
+        reports = self.address(*built)
+        if rule_based or self.options.show_alerts:
+            reports = with_observations(reports, self.settings)
+        if asks := self.options.use_model and not rule_based:
+            reports = self._with_commentary(reports, is_due)
+        else:
+            reports = reports.withColumn("insights", F.lit(None if rule_based else MODEL_OFF_INSIGHTS).cast("string"))
+        pages = with_page(reports.drop("member_table"), self.settings, self.options.trust_model_html)
+        reports = materialize(_only_if(pages, is_due, "card_count", "insights", "period", "html"))
+
+        if asks:
+            self.store(request_table(self.spark, self.output), reports.where(is_due))
+        self.store(skipped_table(self.spark, self.output), reports.where(~is_due))
+        messages = reports.where(is_due).withColumn("sender", F.lit(self.options.sender))
+        self.store(outbox_table(self.spark, self.output), messages)
+        return reports
 
     def summarize(self, reports: DataFrame) -> DataFrame:
         """One row of counts per mailing, from the reports that `send` returned and from the outbox."""
@@ -148,9 +168,10 @@ class MailRun:
         fallback = self.options.fallback_recipient if kind == contexts.MANAGER else None
         return with_manager_recipient(reports, read_table(self.spark, self.source, "contacts"), fallback)
 
-    def _with_commentary(self, reports: DataFrame) -> DataFrame:
-        if not self.options.use_model:
-            return reports.withColumn("insights", F.lit(MODEL_OFF_INSIGHTS))
+    def _with_commentary(self, reports: DataFrame, is_due: Column) -> DataFrame:
         requests = with_report_request(reports, read_template(self.spark, self.source, "report"), self.settings)
-        self.store(request_table(self.spark, self.output), requests)
-        return with_insights(reports, obtain_insights(self.source, requests, self.output, self.options.model))
+        return with_commentary(self.source, _only_if(requests, is_due, "prompt"), self.output, self.options.model)
+
+
+def _only_if(reports: DataFrame, condition: Column, *columns: str) -> DataFrame:
+    return reports.withColumns({name: F.when(condition, F.col(name)) for name in columns})

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sprintgauge.functions.alerts import ADVICE, MEMBER_OVERLOADED, is_overloaded, load_percent, team_alerts
 from sprintgauge.functions.dates import report_period
 from sprintgauge.functions.measures import WORK_MIX, bar_width
-from sprintgauge.functions.text import escape_html, fill_template, first_name, fixed_point
+from sprintgauge.functions.text import display_name, escape_html, fill_template, first_name, fixed_point
 from sprintgauge.operators import workload
 from sprintgauge.operators.joins import union_all
 from sprintgauge.reports.contexts import MANAGER, REPORT_KINDS, build_reports
-from sprintgauge.reports.replies import FALLBACK_INSIGHTS, REPORT, model_reply_insights
+from sprintgauge.reports.replies import REPORT, with_recorded_insights
 from sprintgauge.reports.templates import template_text
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source
@@ -26,18 +27,29 @@ def report_pages(
 ) -> DataFrame:
     """The HTML page of every report on the active sprints, with the recorded commentary."""
     reports = union_all(build_reports(spark, source, REPORT_KINDS, settings))
-    commented = with_insights(reports, model_reply_insights(spark, source))
+    commented = with_recorded_insights(reports, source)
     return with_page(commented, settings, trust_model_html).select(*REPORT, "html")
 
 
-def with_insights(reports: DataFrame, insights: DataFrame) -> DataFrame:
-    """Add each report's `insights`, or the fallback sentence if it has none."""
-    joined = reports.join(insights.select(*REPORT, "insights"), list(REPORT), "left")
-    return joined.fillna({"insights": FALLBACK_INSIGHTS})
+def with_observations(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add `observations`: the team's alerts, then one for each overloaded person in the order of the cards."""
+
+    def observation(alert: Column, name: Column, percent: Column) -> Column:
+        name, percent = name.cast("string").alias("display_name"), percent.cast("double").alias("load_percent")
+        return F.struct(alert.alias("alert"), name, percent)
+
+    def of_member(card: Column) -> Column:
+        load = card["assigned_points"], card["individual_capacity"]
+        found = observation(F.lit(MEMBER_OVERLOADED), display_name(card["assignee_name"]), load_percent(*load))
+        return F.when(is_overloaded(*load, settings.thresholds), found)
+
+    alerts = team_alerts(F.col("assigned_points"), F.col("team_capacity"), settings.thresholds)
+    of_team = F.transform(alerts, lambda found: observation(found["alert"], F.lit(None), F.lit(None)))
+    return reports.withColumn("observations", F.array_compact(F.concat(of_team, F.transform("team_members", of_member))))
 
 
 def with_page(reports: DataFrame, settings: Settings = DEFAULTS, trust_model_html: bool = False) -> DataFrame:
-    """Add `period` and `html` to reports that have their `insights`.
+    """Add `period` and `html` to reports. A page shows the report's `observations` and `insights`, if any.
 
     All data is escaped. Commentary keeps its markup if that is plain formatting; with any other markup
     it is shown as text, unless `trust_model_html` is set.
@@ -56,7 +68,8 @@ def with_page(reports: DataFrame, settings: Settings = DEFAULTS, trust_model_htm
         "capacity_sentence": F.col("capacity_insight.sentence"),
         "scope_creep": F.concat(F.lit("<br>Added late: "), F.col("scope_creep").cast("string")),
         "cards": _cards(F.col("team_members"), spans_sprints),
-        "insights": F.when(harmless, insights).otherwise(escape_html(insights)),
+        "observations": _observations(F.col("observations")) if "observations" in reports.columns else F.lit(""),
+        "insights": _section("Insights", "div", F.when(harmless, insights).otherwise(escape_html(insights))),
     }
     period = F.when(~spans_sprints, report_period(F.col("sprint_start_date"), F.col("sprint_end_date")))
     return (
@@ -85,6 +98,22 @@ def _cards(members: Column, name_sprint: Column) -> Column:
     return F.array_join(F.transform(members, cell), "")
 
 
+def _observations(observations: Column) -> Column:
+    def item(found: Column) -> Column:
+        alert, percent = found["alert"], F.concat(fixed_point(found["load_percent"], 1), F.lit("% of capacity"))
+        facts = F.concat_ws(", ", F.translate(alert, "_", " "), escape_html(found["display_name"]), percent)
+        advice = F.coalesce(*(F.when(alert == name, text) for name, text in ADVICE.items()))
+        return F.format_string("<li><b>%s:</b> %s</li>", facts, advice)
+
+    items = F.when(F.size(observations) > 0, F.array_join(F.transform(observations, item), "\n"))
+    return _section("Observations", "ul", items)
+
+
+def _section(heading: str, tag: str, content: Column) -> Column:
+    """A headed part of the page; nothing if its content is null."""
+    return F.concat(F.lit(f"<h2>{heading}</h2>\n<{tag}>"), content, F.lit(f"</{tag}>"))
+
+
 def _figure(number: Column, unit: str = "") -> Column:
     return F.coalesce(F.concat(fixed_point(number, 2), F.lit(unit)), F.lit("n/a"))
 

@@ -13,6 +13,9 @@ from sprintgauge.reports.contexts import SPRINT, build_reports
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_table
 
+# The field of a request that names the model.
+MODEL_FIELD = "usecase_context_id"
+
 
 def insight_requests(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each active sprint's model request: the filled prompt, its table of members and the settings."""
@@ -37,6 +40,8 @@ def with_report_request(reports: DataFrame, template: str | None, settings: Sett
 def with_request(rows: DataFrame, template: str | None, values: Mapping[str, Column], settings: Settings) -> DataFrame:
     """Add the filled template as `prompt`, null without one, and the JSON `request` that carries it."""
     prompt = F.lit(None).cast("string") if template is None else fill_template(template, values)
-    parameters = F.struct(*(F.lit(value).alias(name) for name, value in asdict(settings.generation).items()))
-    request = F.struct(F.col("prompt").alias("input"), parameters.alias("llm_parameter"))
+    generation = asdict(settings.generation)
+    model = [F.lit(name).alias(MODEL_FIELD)] if (name := generation.pop("model_name")) else []
+    parameters = F.struct(*(F.lit(value).alias(key) for key, value in generation.items()))
+    request = F.struct(F.col("prompt").alias("input"), parameters.alias("llm_parameter"), *model)
     return rows.withColumn("prompt", prompt).withColumn("request", to_json_with_nulls(request))

@@ -22,6 +22,13 @@ def model_reply_insights(spark: SparkSession, source: Source) -> DataFrame:
     return newest_insights(read_table(spark, source, "model_replies"))
 
 
+def with_recorded_insights(reports: DataFrame, source: Source) -> DataFrame:
+    """Add `usable`, `answer` and `insights` from the recorded replies. All pages of a report get its commentary."""
+    recorded = model_reply_insights(reports.sparkSession, source).withColumnRenamed("report_key", "first_page_key")
+    answered = reports.join(recorded, ["report_kind", "first_page_key"], "left")
+    return answered.fillna({"usable": False, "insights": FALLBACK_INSIGHTS})
+
+
 def newest_insights(replies: DataFrame) -> DataFrame:
     """One row per report with the `answer` of its newest reply, and the `insights` to print.
 

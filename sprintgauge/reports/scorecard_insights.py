@@ -12,13 +12,12 @@ from sprintgauge.operators.scorecards import score_teams
 from sprintgauge.operators.snapshots import narrow_to
 from sprintgauge.plans.issues import roll_up_assignees
 from sprintgauge.plans.scorecards import sprints_to_score
-from sprintgauge.reports.commentary import LanguageModel, obtain_insights
+from sprintgauge.reports.commentary import LanguageModel, with_commentary
 from sprintgauge.reports.prompts import read_template, with_request
-from sprintgauge.reports.replies import REPORT
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.readers import Source, read_plan, read_snapshots
 from sprintgauge.sources.tables import StoredTable
-from sprintgauge.sources.workspace import materialize, output_folder
+from sprintgauge.sources.workspace import output_folder
 
 SCORECARD = "scorecard"
 
@@ -47,9 +46,9 @@ def scorecard_insight_run(
         assignees = F.coalesce("assignees", F.lit("[]"))
 
     values = {"records": F.col("records"), "assignees": assignees}
-    requests = materialize(with_request(sprints, read_template(spark, source, "dataset"), values, settings))
+    requests = with_request(sprints, read_template(spark, source, "dataset"), values, settings)
     output = output_folder(spark, output)
-    answered = requests.join(obtain_insights(source, requests, output, model), list(REPORT), "left")
+    answered = with_commentary(source, requests, output, model)
     table = StoredTable(spark, f"{output}/scorecard_insights")
     table.replace(answered.select("sprint_name", "record_count", "managers", "records", "prompt", "answer"))
     return table.read()
@@ -64,8 +63,8 @@ def _records_by_sprint(scorecards: DataFrame, page_size: int | None) -> DataFram
         rows["manager_name"].alias("managers"),
         to_json_with_nulls(rows).alias("records"),
     )
-    key = F.concat("sprint_name", page_suffix(sprints))
-    return sprints.withColumns({"report_kind": F.lit(SCORECARD), "report_key": key})
+    keys = {"report_key": F.concat("sprint_name", page_suffix(sprints)), "first_page_key": F.col("sprint_name")}
+    return sprints.withColumns({"report_kind": F.lit(SCORECARD), **keys})
 
 
 def _assignee_records(snapshots: DataFrame, settings: Settings) -> DataFrame:

@@ -50,12 +50,17 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class Generation:
-    """The settings that go to the language model with every prompt."""
+    """The settings that go to the language model with every prompt. A change to any makes new requests.
+
+    Attributes:
+        model_name: the model to ask, for a service that offers several.
+    """
 
     max_output_tokens: int = 8094
     temperature: float = 0
     top_p: float = 0.7
     top_k: int = 15
+    model_name: str | None = None
 
 
 @dataclass(frozen=True)

@@ -2,21 +2,34 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sprintgauge import Settings
 from sprintgauge.reports import mail_runs
 from sprintgauge.reports.commentary import LanguageModel
+from sprintgauge.reports.ingest_run import ingest_to_outbox_run
 from sprintgauge.reports.mailing import MailOptions
 from sprintgauge.reports.outbox import outbox_table, pending_table, request_table, skipped_table
 from sprintgauge.reports.replies import FALLBACK_INSIGHTS
-from tests.builders import START, answer_body, planned, reply, rule, snapshot, write_tables
+from sprintgauge.sources.readers import read_snapshots
+from sprintgauge.sources.tables import StoredTable
+from tests.builders import START, answer_body, planned, raw_lines, reply, rule, snapshot, write_tables
 from tests.compare import rows_of
 
 TODAY, LAST_WEEK = date(2025, 5, 8), date(2025, 5, 1)
 
 
+def keys_seen_by_a_relay(output):
+    """The keys of the messages that a program without Spark finds by following the outbox's newest manifest."""
+    outbox = Path(output, "outbox")
+    manifest = max(outbox.glob("*/_COMMITTED*"), key=lambda marker: int(marker.parent.name.partition("=")[2]))
+    parts = [part for folder in manifest.read_text().split() for part in (outbox / folder).glob("*.parquet")]
+    return sorted(key for part in parts for key in pq.ParquetFile(part).read()["report_key"].to_pylist())
+
+
 @pytest.fixture(scope="module")
 def two_teams(tmp_path_factory):
     attempt = {"run_date": TODAY, "report_kind": "manager", "attempted_at": START}
@@ -54,7 +67,9 @@ def test_a_combined_run_stores_messages_requests_and_skips(spark, two_teams, out
 
 def test_a_rerun_replaces_only_its_own_date_and_kind(spark, two_teams, empty, output):
     def messages():
-        return rows_of(outbox_table(spark, output).read(), "run_date", "report_kind", "report_key")
+        found = rows_of(outbox_table(spark, output).read(), "run_date", "report_kind", "report_key")
+        assert keys_seen_by_a_relay(output) == sorted(key for *_, key in found)
+        return found
 
     others = [(LAST_WEEK, "sprint", "S"), (TODAY, "manager_sprint", "M1|S")]
     mail_runs.sprint_mail_run(spark, two_teams, Settings(as_of=datetime(2025, 5, 1)), output)
@@ -88,12 +103,14 @@ def test_a_long_report_continues_in_further_messages(spark, tables, output):
         issue_snapshots=[snapshot(f"A-{person}", member_id=person) for person in people],
         capacity_plan=[planned(person) for person in people],
         routing_rules=[rule(1, "S$", ["lead@example.com"])],
+        model_replies=[reply("S", answer_body("On track"))],
     )
     mail_runs.sprint_mail_run(spark, source, Settings(page_size=2), output)
     first, second = rows_of(outbox_table(spark, output).read(), "report_key", "subject", "html")
     assert first[:2] == ("S", "Sprint Analysis Report for S")
     assert second[:2] == ("S (page 2)", "Sprint Analysis Report for S (page 2)")
     assert [[person for person in people if person in page[2]] for page in (first, second)] == [["U1", "U2"], ["U3"]]
+    assert "On track" in first[2] and "On track" in second[2]
 
 
 def test_a_kind_without_data_does_not_stop_the_other(spark, tables):
@@ -124,3 +141,76 @@ def test_resuming_twice_leaves_each_unsent_report_pending_once(spark, two_teams,
         ("M2", "retry", ["reports@example.com"]),
         ("S", "first_send", ["lead@example.com", "m1@example.com"]),
     ]
+
+
+def test_a_manager_without_cards_is_skipped_and_alerts_can_be_shown(spark, tables, output):
+    # M2's only issue has moved to a manager whom the plan does not know, so it is in M2's figures but on no card.
+    moved = [snapshot("B-1", 0, member_id="U2", manager="M2"), snapshot("B-1", 1, member_id="U2", manager="M9")]
+    source = tables(
+        issue_snapshots=[snapshot(story_points="14"), snapshot("A-2", sprint_name="T"), *moved],
+        capacity_plan=[planned(), planned(sprint="T", capacity=5.0), planned("U2", manager="M2")],
+        contacts=[{"manager": "M1", "manager_email": address} for address in ("z@example.com", "a@example.com", "")],
+    )
+    result = mail_runs.manager_mail_run(spark, source, output=output, mail=MailOptions(show_alerts=True))
+    subject = "Manager-wise Sprint Analysis Report for M1"
+    assert rows_of(result.drop("html")) == [
+        (TODAY, "M1", 15, 17, ["a@example.com"], None, subject, 2, FALLBACK_INSIGHTS),
+        (TODAY, "M2", 10, 3, ["reports@example.com"], "no_members", None, None, None),
+    ]
+    assert rows_of(skipped_table(spark, output).read()) == [(TODAY, "manager", "M2", "no_members")]
+    [message] = outbox_table(spark, output).read().collect()
+    assert "member overloaded, U1, 140.0% of capacity" in message.html
+
+
+def test_a_review_judges_each_named_sprint_alone_and_asks_no_model(spark, tables, output):
+    finished = {"sprint_name": "old", "sprint_end_date": START}
+    source = tables(
+        issue_snapshots=[
+            snapshot("A-1", story_points="14", assignee="al<@example.com", **finished),
+            snapshot("A-2", member_id="U2", status="Done", **finished),
+            snapshot("A-3", story_points="6", assignee="al<@example.com"),
+            snapshot("B-1", member_id="U3", manager="M2", story_points="11"),
+            snapshot("C-1", sprint_name="unnamed"),
+        ],
+        capacity_plan=[
+            *(planned(sprint=name) for name in ("old", "S", "unnamed")),
+            planned("U2", "old", capacity=0.0),
+            planned("U3", manager="M2"),
+        ],
+        review_sprints=[{"sprint_name": name} for name in ("old", "S", "S", None, "unknown")],
+        contacts=[{"manager": "M1", "manager_email": "m1@example.com"}],
+    )
+    over, to = ("overallocated", None, None), ["m1@example.com"]
+    people = [("member_overloaded", "U2", None), ("member_overloaded", "al<", 140)]
+    assert rows_of(mail_runs.sprint_review_run(spark, source, output=output).drop("html")) == [
+        ("M1", "S", 10, 6, 0, 0, to, None, ["al<"], [("unused_capacity", None, None)]),
+        ("M1", "old", 10, 17, 5.88, 2, to, None, ["U2", "al<"], [over, *people]),
+        ("M2", "S", 10, 11, 0, 1, [], "no_recipients", None, [over]),
+    ]
+    pages = dict(rows_of(outbox_table(spark, output).read().where("report_kind = 'sprint_review'"), "report_key", "html"))
+    assert list(pages) == ["M1|S", "M1|old"]
+    for shown in ("Hello M1!", "Take work out of the sprint", "al&lt;, 140.0% of capacity"):
+        assert shown in pages["M1|old"]
+    assert "Insights" not in pages["M1|old"]
+    assert not request_table(spark, output).versions()
+
+
+def test_raw_lines_reach_the_outbox_and_a_rerun_adds_nothing(spark, tables, output):
+    def line(points):
+        state = {"key": "A-1", "sprint_name": "S", "staff_no": "U1", "backlog": "N", "story_points": points}
+        return json.dumps({**state, "execution_timestamp": f"{START.isoformat()}Z"})
+
+    # The broken lines are made up for the test.
+    source = tables(
+        issue_snapshots=[snapshot("A-1", snapshot_id=900), snapshot("A-2", snapshot_id=1)],
+        snapshot_feed=raw_lines(line(5), line(8), "{"),
+        capacity_plan=[planned()],
+        plan_sheet_lines=raw_lines("U1,S,M1,4,,,", "U2,S,M1,6,,,", "U3,S,M1,n/a,,,"),
+        routing_rules=[rule(1, "S", ["lead@example.com"])],
+    )
+    for _ in range(2):
+        result = ingest_to_outbox_run(spark, source, output=output).drop("html")
+        assert rows_of(result) == [("S", 10, 11, 2, 0, 0, "OVERALLOCATED", 1, 2, ["lead@example.com"], None, 2)]
+    assert read_snapshots(spark, output).count() == 4
+    assert [StoredTable(spark, f"{output}/{name}_quarantine").read().count() for name in ("feed", "sheet")] == [1, 1]
+    assert keys_seen_by_a_relay(output) == ["S"]

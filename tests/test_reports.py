@@ -6,11 +6,12 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.errors import PythonException
 
 from sprintgauge import Generation, Settings, TableSource
 from sprintgauge.crosscheck import crosscheck_sql
 from sprintgauge.reports import routing, setup_tables
-from sprintgauge.reports.commentary import LanguageModel, call_model, model_commentary, reply_table
+from sprintgauge.reports.commentary import LanguageModel, call_model, model_commentary, refresh_commentary, reply_table
 from sprintgauge.reports.pages import report_pages
 from sprintgauge.reports.prompts import insight_requests
 from sprintgauge.reports.replies import FALLBACK_INSIGHTS, newest_insights
@@ -18,7 +19,6 @@ from sprintgauge.reports.scorecard_insights import scorecard_insight_run
 from sprintgauge.sources.tables import StoredTable
 from tests.builders import answer_body, planned, reply, rule, snapshot, write_tables
 from tests.compare import assert_matches_sql, rows_of, run_sql
-from tests.failures import Stopped, stop_at_call
 
 # A hostile name and a hostile commentary, both made up for the test.
 HOSTILE_NAME = "<img src=x onerror='go()'>"
@@ -33,7 +33,7 @@ def written(value):
     return "" if value is None else str(value)
 
 
-def recording_model(log_file, failing=(), **options):
+def recording_model(log_file, failing=()):
     """A model that echoes each request and notes it in a file, as the calls run in other processes."""
 
     def call(request):
@@ -43,7 +43,7 @@ def recording_model(log_file, failing=(), **options):
             raise TimeoutError("no answer")
         return 200, json.dumps({"response": {"answer": request}})
 
-    return LanguageModel(call, concurrency=2, **options)
+    return LanguageModel(call, concurrency=2)
 
 
 def requests_for(spark, **texts):
@@ -182,22 +182,62 @@ def test_a_malformed_response_counts_as_a_failed_call(spark, output):
     assert rows_of(replies, "status", "body") == [(None, "TypeError")]
 
 
-def test_a_run_stopped_between_commits_calls_each_request_once(spark, output, tmp_path):
-    texts = {f"S{number}": f"r{number}" for number in range(9)}
-    requests, model = requests_for(spark, **texts), recording_model(tmp_path / "calls", calls_per_commit=3)
-    with stop_at_call(StoredTable, "append", 3), pytest.raises(Stopped):
-        call_model(requests, model, reply_table(spark, output))
-    assert 0 < reply_table(spark, output).read().count() < 9
+def test_a_run_stopped_inside_a_task_repeats_only_the_call_in_flight(spark, team, output, tmp_path):
+    calls = tmp_path / "calls"
 
-    assert call_model(requests, model, reply_table(spark, output)).count() == 9
-    assert sorted((tmp_path / "calls").read_text().split()) == list(texts.values())
+    def call(request):
+        with open(calls, "a") as log:
+            log.write("x")
+        if calls.read_text() == "xxx":
+            raise KeyboardInterrupt
+        return 200, "{}"
+
+    model = LanguageModel(call, concurrency=1)
+    with pytest.raises(PythonException, match="KeyboardInterrupt"):
+        model_commentary(spark, team, output=output, model=model)
+    assert rows_of(model_commentary(spark, team, output=output, model=model), "usable") == [(True,)] * 3
+    assert calls.read_text() == "xxxx"
+
+
+def test_a_garbled_success_is_asked_for_again(spark, tmp_path):
+    replies = reply_table(spark, str(tmp_path / "100% odd name"))
+    for body in ("{", answer_body("mended")):
+        found = call_model(requests_for(spark, A="a"), LanguageModel(lambda _, body=body: (200, body), 1), replies)
+    assert rows_of(newest_insights(found), "insights") == [("mended",)]
+
+
+def test_the_number_of_spark_jobs_does_not_grow_with_the_requests(spark, tmp_path):
+    context, jobs = spark.sparkContext, []
+    for count in (10, 10_000):
+        requests = requests_for(spark, **{f"S{number}": "text" for number in range(count)})
+        context.setLocalProperty("spark.jobGroup.id", f"calls-{count}")
+        replies = call_model(requests, LanguageModel(lambda _: (200, "{}"), 2), reply_table(spark, f"{tmp_path}/{count}"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert replies.count() == count
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"calls-{count}")))
+    assert jobs[0] == jobs[1]
+
+
+def test_a_refresh_calls_again_only_for_another_model_or_other_settings(spark, team, output):
+    def call(request):
+        name = json.loads(request)["usecase_context_id"]
+        return 503 if name == "down" else 200, json.dumps({"response": {"answer": name}})
+
+    def refresh(**generation):
+        result = refresh_commentary(spark, team, Settings(generation=Generation(**generation)), output, LanguageModel(call, 1))
+        return rows_of(result, "run", "action", "answered_in", "answer")
+
+    assert refresh(model_name="one") == [(1, "called", 1, "one")]
+    assert refresh(model_name="down") == [(2, "called", 2, None)]
+    assert refresh(model_name="one") == [(3, "reused", 1, "one")]
+    assert refresh(model_name="one", top_k=1) == [(4, "called", 4, "one")]
 
 
-def test_a_dry_run_comments_on_every_report_and_stores_no_replies(spark, team, output):
+def test_a_dry_run_comments_on_every_report_under_a_model_name_of_its_own(spark, team, output):
     result = rows_of(model_commentary(spark, team, output=output), "report_key", "prompt", "insights")
     assert [row[:2] for row in result] == [("M1", "\n41.00"), ("M1|S", "S\n41.00"), ("S", "S\n41.00")]
     assert result[2][2] == "<p>Dry run: the prompt has 2 lines and 7 characters.</p>"
-    assert reply_table(spark, output).read().isEmpty()
+    assert rows_of(reply_table(spark, output).read(), "model") == [("dry-run",)] * 3
 
 
 def test_scorecard_records_hold_every_column_and_fill_the_prompt(spark, messy, output):
