@@ -13,7 +13,7 @@ from sprintgauge.catalog import JOBS
 from sprintgauge.reports.commentary import LanguageModel
 from sprintgauge.reports.mailing import MailOptions
 from sprintgauge.session import build_session
-from sprintgauge.settings import Settings
+from sprintgauge.settings import Generation, Settings, Thresholds, Vocabulary
 from sprintgauge.sources.tables import StoredTable
 from sprintgauge.streaming.runner import StreamOptions
 
@@ -23,16 +23,18 @@ log = logging.getLogger(__name__)
 _OPTION_STYLES = {
     bool: {"action": BooleanOptionalAction},
     int: {"type": int, "metavar": "N"},
+    float: {"type": float, "metavar": "X"},
     str: {"metavar": "TEXT"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "UTC-TIME"},
+    tuple[str, ...]: {"nargs": "+", "metavar": "WORD"},
     Sequence[str]: {"nargs": "+", "metavar": "NAME"},
     Sequence[str | Sequence[str]]: {"nargs": "+", "metavar": "ADDRESS"},
     LanguageModel: {"type": pkgutil.resolve_name, "metavar": "MODULE:OBJECT"},
 }
 
 # Parameters of these types are spread out into one option per field.
-_OPTION_GROUPS = (Settings, MailOptions, StreamOptions)
+_OPTION_GROUPS = (Settings, Vocabulary, Thresholds, Generation, MailOptions, StreamOptions)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -46,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if given["output"]:
         table = StoredTable(spark, f"{given['output']}/results/{name}")
         table.replace(result)
-        log.info("Wrote the result to %s", table.versions()[-1].folder)
+        log.info("Wrote the result to %s", table.latest().folder)
     else:
         result.show(truncate=40)
 
@@ -61,10 +63,10 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(
             name, help=summary, description=description, formatter_class=RawDescriptionHelpFormatter
         )
-        command.add_argument("--source", required=True, help="the folder that holds <table>.parquet for each table")
+        command.add_argument("--source", required=True, nargs="+", help="the folders in which to look for each table")
         command.add_argument("--output", help="the folder for the job's tables; without it, the first rows are shown")
         for parameter in _keyword_parameters(job):
-            _add_options(command, parameter)
+            _add_options(command, command, parameter.name, parameter.annotation)
         command.set_defaults(as_of=datetime.combine(datetime.now(UTC).date(), time()))
     return parser
 
@@ -73,25 +75,24 @@ def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
     return [found for found in inspect.signature(job).parameters.values() if found.default is not found.empty]
 
 
-def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
-    """The option for a plain parameter, or a documented section of options for one of the `_OPTION_GROUPS`."""
-    section, types = command, {parameter.name: parameter.annotation}
-    if parameter.annotation in _OPTION_GROUPS:
-        section = command.add_argument_group(parameter.name, inspect.getdoc(parameter.annotation))
-        types = {field.name: field.type for field in fields(parameter.annotation)}
-    for name, annotation in types.items():
-        kind = annotation.__args__[0] if isinstance(annotation, UnionType) else annotation
-        if kind in _OPTION_STYLES and name != "output":
-            section.add_argument(f"--{name.replace('_', '-')}", default=SUPPRESS, **_OPTION_STYLES[kind])
+def _add_options(command: ArgumentParser, section, name: str, annotation: object) -> None:
+    """Add the option for a plain parameter to a section, or a documented section for one of the `_OPTION_GROUPS`."""
+    kind = annotation.__args__[0] if isinstance(annotation, UnionType) else annotation
+    if kind in _OPTION_GROUPS:
+        group = command.add_argument_group(name, inspect.getdoc(kind))
+        for field in fields(kind):
+            _add_options(command, group, field.name, field.type)
+    elif kind in _OPTION_STYLES and name != "output":
+        section.add_argument(f"--{name.replace('_', '-')}", default=SUPPRESS, **_OPTION_STYLES[kind])
 
 
 def _arguments(job: Callable, given: dict[str, object]) -> dict[str, object]:
     """A job's keyword arguments, from the options that were given."""
-    arguments = {}
-    for parameter in _keyword_parameters(job):
-        if parameter.annotation in _OPTION_GROUPS:
-            changes = {field.name: given[field.name] for field in fields(parameter.annotation) if field.name in given}
-            arguments[parameter.name] = replace(parameter.default, **changes)
-        elif parameter.name in given:
-            arguments[parameter.name] = given[parameter.name]
-    return arguments
+    return {parameter.name: _value(parameter.name, parameter.default, given) for parameter in _keyword_parameters(job)}
+
+
+def _value(name: str, default: object, given: dict[str, object]) -> object:
+    if isinstance(default, _OPTION_GROUPS):
+        return replace(default, **{field: _value(field, value, given) for field, value in vars(default).items()})
+    value = given.get(name, default)
+    return tuple(value) if isinstance(value, list) else value

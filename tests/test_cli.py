@@ -1,12 +1,14 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from sprintgauge.catalog import JOBS
 from sprintgauge.cli import main
 from sprintgauge.reports.outbox import outbox_table
 from sprintgauge.sources.tables import StoredTable
-from tests.builders import planned, snapshot
+from tests.builders import planned, raw_lines, snapshot
 from tests.compare import rows_of
 
 
@@ -35,3 +37,18 @@ def test_a_mail_run_takes_its_date_locations_and_recipients(spark, source, outpu
     [(run_date, recipients)] = rows_of(outbox_table(spark, output).read(), "run_date", "recipients")
     assert (str(run_date), recipients) == ("2025-05-02", ["a@example.com"])
     assert StoredTable(spark, f"{output}/results/sprint_mail_run").read().count() == 1
+
+
+def test_a_loaded_feed_is_analysed_for_a_named_sprint_with_the_trackers_own_words(spark, source, tables, output):
+    state = {"key": "A-1", "sprint_name": "S", "staff_no": "U1", "manager": "M1", "assignee": "Al", "backlog": "N"}
+    state |= {"issue_type": "Feature", "status": "Shipped", "story_points": 3}
+    feed = tables(snapshot_feed=raw_lines(json.dumps({**state, "execution_timestamp": "2025-05-08T02:00:00Z"})))
+    main(["snapshot_feed_load", "--source", feed, "--output", output])
+
+    def result_of(job, *columns):
+        words = ["--story", "Feature", "--done", "Shipped", "Closed", "--team-underallocated", "0.2"]
+        main([job, "--source", output, source, "--output", output, "--sprint-names", "S", *words])
+        return rows_of(StoredTable(spark, f"{output}/results/{job}").read(), *columns)
+
+    assert result_of("manager_sprint_analysis", "stories_count", "team_allocation_status") == [(1, "BALANCED")]
+    assert result_of("member_points_performance", "assignee", "completion_rate") == [("Al", 100)]
