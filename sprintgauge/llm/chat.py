@@ -10,8 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprintgauge.functions.lists import ordered_list
 from sprintgauge.llm.corpus import whole_text
 
+_TAG = r"<[^<>\[\]\\]+>|\[[^<>\[\]\\]+\]"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -57,7 +60,6 @@ class ChatTemplate:
         )
 
 
-_TAG = r"<[^<>\[\]\\]+>|\[[^<>\[\]\\]+\]"
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
@@ -90,10 +92,10 @@ def expand_replies(
 
     is_reply = F.col("role") == trained_role
     cut = F.struct("end", F.when(is_reply, F.length("body")).otherwise(0).alias("trained"))
-    piece = F.struct("end", F.concat("header", "body", F.lit(template.turn_end)).alias("piece"))
+    piece = F.concat("header", "body", F.lit(template.turn_end))
     replies = F.sort_array(F.collect_list(F.when(is_reply, cut)))
     conversations = written.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(piece))["piece"], "").alias("whole"),
+        F.array_join(ordered_list(piece, ["end"]), "").alias("whole"),
         F.max("end").alias("whole_length"),
         (F.array_union(replies, F.array(F.max(cut))) if keep_unanswered else replies).alias("cuts"),
     )
@@ -119,7 +121,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = DEFAULT_TEMPLAT
     trained = template.unescape(F.col("formatted").substr(start + 1, end - start))
     read = examples.groupBy("conv_id").agg(
         F.flatten(F.collect_list(F.when(F.col("is_whole"), template.read_turns(F.col("formatted"))))).alias("turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("example", trained.alias("text"))))["text"], "").alias("loss"),
+        F.array_join(ordered_list(trained, ["example"]), "").alias("loss"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )

@@ -171,7 +171,8 @@ def _matches(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """The best match of each item in each distinct text, which is named by its digest as `owner`."""
     windows = _segments(docs, index).withColumn("windows", _windows(index))
     # With a plain inline, Spark would compute the windows once more only to test that there are some.
-    candidates = within_radius(windows.select("*", F.inline_outer("windows")).drop("windows"), index.blocks, index.matching)
+    windows = windows.select("*", F.inline_outer("windows")).drop("windows")
+    candidates = within_radius(windows, index.blocks, index.matching)
 
     candidate = ["owner", "segment", "item", "start", "span", "n_hits", "item_weight"]
     shingles = (

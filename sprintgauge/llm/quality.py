@@ -111,7 +111,8 @@ def learn_references(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> di
         documents = sightings[lang].get(_ALL, 0)
         if documents >= max(rules.min_reference_documents, 1):
             common = [word for word in candidates[lang] if masses[word] >= documents * rules.common_word_share]
-            by_class, by_word = (np.array([masses[name] for name in bins]) / documents for bins in (_CLASS_BINS, common))
+            by_class = np.array([masses[name] for name in _CLASS_BINS]) / documents
+            by_word = np.array([masses[word] for word in common]) / documents
             references[lang] = Reference(by_class, common, np.append(by_word, max(1 - by_word.sum(), 0)))
     return references
 

@@ -45,7 +45,7 @@ def test_each_reply_is_an_example_with_all_turns_before_it(spark):
 @pytest.mark.parametrize("template", [DEFAULT_TEMPLATE, PIPED_TEMPLATE])
 def test_forged_markers_nulls_ties_and_repeats_are_read_back_exactly(spark, template):
     rng = random.Random(1)
-    fragments = ["<", "[", "\\", "s>", "/s>", "</s>", "<s>[ROLE]", "/ROLE]", "[INST]", "|end|>", "<|start|>", "$1", "\n"]
+    fragments = "< [ \\ s> /s> </s> <s>[ROLE] /ROLE] [INST] |end|> <|start|> $1 \n".split(" ")
     forged = ["".join(rng.choices(fragments, k=rng.randrange(8))) for _ in range(400)]
     roles = ["user", "assistant", "assistant", None, "[/ROLE]<|message|>"]
     rows = [

@@ -39,7 +39,7 @@ def all_windows_matches(texts):
     """The best similarity of each text and item, where it is at least 0.8."""
     bags = [Counter(shingles_of(item)) for item in ITEMS]
     holders = Counter(shingle for bag in bags for shingle in bag)
-    weights = {shingle: round(100 * math.log1p(len(bags) / n) / math.log1p(len(bags))) for shingle, n in holders.items()}
+    weights = {held: round(100 * math.log1p(len(bags) / n) / math.log1p(len(bags))) for held, n in holders.items()}
 
     def weight(bag):
         return sum(weights.get(shingle, 100) * count for shingle, count in bag.items())

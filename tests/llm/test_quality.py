@@ -48,7 +48,8 @@ def test_measures_of_odd_texts(spark, references):
 
 
 def test_junk_goes_and_prose_stays_whatever_its_label(spark, references):
-    clean = [prose("short", 50), prose("mislabelled", 300, "bb"), prose("unlabelled", 300, "cc"), "未知的 語言 " + prose(1)]
+    clean = [prose("short", 50), prose("mislabelled", 300, "bb"), prose("unlabelled", 300, "cc")]
+    clean.append(" ".join(chr(ord("一") + n) * 2 for n in range(100)))
     docs = documents(spark, clean + JUNK, langs=["aa", "aa", None, "zz", "aa", "aa", "aa", None])
     verdicts = rows_of(with_quality(docs, references), "doc_id", "kept", "base_failed", "nearest_lang")
     assert [verdict[1:3] for verdict in verdicts] == [(True, False)] * 4 + [(False, False)] * 4

@@ -26,7 +26,8 @@ def scrambled_texts(count):
 
 
 def library_encoding(vocabulary):
-    return tiktoken.Encoding("own", pat_str=vocabulary.split_pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    pattern, ranks = vocabulary.split_pattern, vocabulary.ranks
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -99,5 +100,6 @@ def test_digests_of_the_sample_corpus(spark, corpus, corpus_texts, vocabulary):
 
 @pytest.mark.parametrize("texts", [[], [None], ["", ""]])
 def test_tables_without_any_text(spark, counter, vocabulary, texts):
-    coded = with_decoded_bytes(with_token_ids(with_token_counts(documents(spark, texts), counter), vocabulary), vocabulary)
+    counted = with_token_counts(documents(spark, texts), counter)
+    coded = with_decoded_bytes(with_token_ids(counted, vocabulary), vocabulary)
     assert rows_of(coded, "n_tokens", "token_ids", "decoded") == [(0, [], b"")] * len(texts)
