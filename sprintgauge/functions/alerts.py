@@ -15,15 +15,14 @@ ADVICE = {
 
 def team_alerts(load: Column, capacity: Column, limits: Thresholds) -> Column:
     """The list of a team's alerts, each as `alert`, `gap_points` and `advice`."""
-    rules = {
-        "overallocated": (load > capacity, load - capacity),
-        "unused_capacity": (load < capacity * limits.team_underallocated, capacity - load),
-    }
-    alerts = (
-        F.when(applies, F.struct(F.lit(name).alias("alert"), gap.alias("gap_points"), F.lit(ADVICE[name]).alias("advice")))
-        for name, (applies, gap) in rules.items()
-    )
-    return F.array_compact(F.array(*alerts))
+
+    def alert(name: str, applies: Column, gap: Column) -> Column:
+        found = F.struct(F.lit(name).alias("alert"), gap.alias("gap_points"), F.lit(ADVICE[name]).alias("advice"))
+        return F.when(applies, found)
+
+    over = alert("overallocated", load > capacity, load - capacity)
+    under = alert("unused_capacity", load < capacity * limits.team_underallocated, capacity - load)
+    return F.array_compact(F.array(over, under))
 
 
 def is_overloaded(load: Column, capacity: Column, limits: Thresholds) -> Column:

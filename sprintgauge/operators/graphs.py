@@ -125,7 +125,8 @@ def smallest_reached(links: DataFrame, count: int) -> DataFrame:
         ahead = state.select(F.col("node").alias("target"), F.struct("smallest", "targets").alias("ahead"))
         steps = join_on(state.withColumn("target", F.explode_outer("targets")), ahead, ["target"], "left")
         target = F.when(F.size("ahead.targets") > 1, F.col("target")).otherwise(F.get("ahead.targets", 0))
-        state = gathered(steps.withColumns({"seen": F.concat("smallest", or_empty("ahead.smallest")), "target": target}))
+        seen = F.concat("smallest", or_empty("ahead.smallest"))
+        state = gathered(steps.withColumns({"seen": seen, "target": target}))
     return state.select("node", "smallest")
 
 

@@ -105,7 +105,8 @@ class _SprintWork:
 
     def _with_sprint_members(self, metrics: DataFrame, key: str) -> DataFrame:
         def card(member: Column) -> Column:
-            return self._card(member, member["assignee"], "individual_capacity", "assigned_points", member["sprint_name"])
+            name, sprint = member["assignee"], member["sprint_name"]
+            return self._card(member, name, "individual_capacity", "assigned_points", sprint)
 
         return self._with_members(metrics, [key], workload.measure_members(self._rows, self.settings), [key], card)
 

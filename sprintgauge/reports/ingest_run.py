@@ -38,7 +38,8 @@ def ingest_to_outbox_run(
     loaded = [{"issue_snapshots": snapshots, "capacity_plan": plan}, source]
     reports = MailRun(spark, loaded, settings, output, mail, [SPRINT_MAILS]).send()
 
-    fed = planned_issue_rows(spark, loaded, settings).join(snapshots.dropna(subset="line_digest"), "snapshot_id", "semi")
+    feed = snapshots.dropna(subset="line_digest")
+    fed = planned_issue_rows(spark, loaded, settings).join(feed, "snapshot_id", "left_semi")
     revised = plan.where(F.col("change") != "kept").withColumnRenamed("current_sprint", "sprint_name")
     news = {"feed_issues": fed, "revised_plan_rows": revised}
     for name, rows in news.items():

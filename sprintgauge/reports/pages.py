@@ -45,7 +45,8 @@ def with_observations(reports: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     alerts = team_alerts(F.col("assigned_points"), F.col("team_capacity"), settings.thresholds)
     of_team = F.transform(alerts, lambda found: observation(found["alert"], F.lit(None), F.lit(None)))
-    return reports.withColumn("observations", F.array_compact(F.concat(of_team, F.transform("team_members", of_member))))
+    of_members = F.array_compact(F.transform("team_members", of_member))
+    return reports.withColumn("observations", F.concat(of_team, of_members))
 
 
 def with_page(reports: DataFrame, settings: Settings = DEFAULTS, trust_model_html: bool = False) -> DataFrame:

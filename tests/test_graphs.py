@@ -70,7 +70,8 @@ def tangled_dependencies():
     waits_on |= {node: {rng.randrange(200, node)} for node in [*range(212, 230), *range(240, 260)]}
     for first, exits in (300, set()), (400, {3, 305}):
         waits_on |= {first + step: {first + (step + 1) % 12} for step in range(12)}
-        waits_on |= {node: {rng.choice([node - 1, rng.randrange(first, node)])} for node in range(first + 12, first + 50)}
+        for node in range(first + 12, first + 50):
+            waits_on[node] = {rng.choice([node - 1, rng.randrange(first, node)])}
         waits_on[first + 7] |= exits
     return waits_on
 
@@ -117,7 +118,8 @@ def test_the_gate_of_each_issue_is_found_through_chains_forks_and_cycles(spark,
         backlog = rng.choice("N" * 60 + "Y")
         return {"sprint_name": f"S{days}", "sprint_end_date": END + timedelta(days), "backlog": backlog}
 
-    issues = [blocked(*entry, project=rng.choice(["A", None]), **scheduled()) for entry in tangled_dependencies().items()]
+    waits_on = tangled_dependencies()
+    issues = [blocked(*entry, project=rng.choice(["A", None]), **scheduled()) for entry in waits_on.items()]
     source = tables(issue_snapshots=issues)
     expected = assert_matches_sql(dependency_schedule_risk(spark, source), "dependency_schedule_risk", source)
     assert {row[-1] for row in expected} == {"unscheduled", "blocker_unscheduled", "late", "fits"}

@@ -187,7 +187,8 @@ def test_a_review_judges_each_named_sprint_alone_and_asks_no_model(spark, tables
         ("M1", "old", 10, 17, 5.88, 2, to, None, ["U2", "al<"], [over, *people]),
         ("M2", "S", 10, 11, 0, 1, [], "no_recipients", None, [over]),
     ]
-    pages = dict(rows_of(outbox_table(spark, output).read().where("report_kind = 'sprint_review'"), "report_key", "html"))
+    reviews = outbox_table(spark, output).read().where("report_kind = 'sprint_review'")
+    pages = dict(rows_of(reviews, "report_key", "html"))
     assert list(pages) == ["M1|S", "M1|old"]
     for shown in ("Hello M1!", "Take work out of the sprint", "al&lt;, 140.0% of capacity"):
         assert shown in pages["M1|old"]

@@ -144,7 +144,8 @@ def test_themes_separate_beside_a_far_larger_vocabulary(spark, tables):
         for name, (text, count) in topics.items()
         for n in range(count)
     ]
-    themes = issue_theme_clusters(spark, tables(issue_snapshots=issues), themes=3).drop("issue_key").distinct().collect()
+    placed = issue_theme_clusters(spark, tables(issue_snapshots=issues), themes=3)
+    themes = placed.drop("issue_key").distinct().collect()
     assert len({row.theme for row in themes}) == len(themes) == 3
     assert all(len(set(row.theme_terms) & set(topics[row.component][0])) == 5 for row in themes)
 
@@ -166,7 +167,8 @@ def test_a_sprint_outcome_is_forecast_without_later_snapshots_or_test_outcomes(s
     def sprint(name, month, outcome):
         start, end = datetime(2025, month, 20), datetime(2025, month, 22)
         state = {"sprint_name": name, "sprint_start_date": start, "sprint_end_date": end, "story_points": "10"}
-        return [snapshot(execution_timestamp=start, **state), snapshot(execution_timestamp=end, status=outcome, **state)]
+        first = snapshot(execution_timestamp=start, **state)
+        return [first, snapshot(execution_timestamp=end, status=outcome, **state)]
 
     source = tables(issue_snapshots=[*sprint("past", 3, "Done"), *sprint("won", 4, "Done"), *sprint("lost", 4, "Open")])
     tested = sprint_outcome_forecast(spark, source).where("split = 'test'")

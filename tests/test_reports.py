@@ -207,11 +207,11 @@ def test_a_garbled_success_is_asked_for_again(spark, tmp_path):
 
 
 def test_the_number_of_spark_jobs_does_not_grow_with_the_requests(spark, tmp_path):
-    context, jobs = spark.sparkContext, []
+    context, model, jobs = spark.sparkContext, LanguageModel(lambda _: (200, "{}"), 2), []
     for count in (10, 10_000):
         requests = requests_for(spark, **{f"S{number}": "text" for number in range(count)})
         context.setLocalProperty("spark.jobGroup.id", f"calls-{count}")
-        replies = call_model(requests, LanguageModel(lambda _: (200, "{}"), 2), reply_table(spark, f"{tmp_path}/{count}"))
+        replies = call_model(requests, model, reply_table(spark, f"{tmp_path}/{count}"))
         context.setLocalProperty("spark.jobGroup.id", None)
         assert replies.count() == count
         jobs.append(len(context.statusTracker().getJobIdsForGroup(f"calls-{count}")))
@@ -224,7 +224,8 @@ def test_a_refresh_calls_again_only_for_another_model_or_other_settings(spark, t
         return 503 if name == "down" else 200, json.dumps({"response": {"answer": name}})
 
     def refresh(**generation):
-        result = refresh_commentary(spark, team, Settings(generation=Generation(**generation)), output, LanguageModel(call, 1))
+        settings = Settings(generation=Generation(**generation))
+        result = refresh_commentary(spark, team, settings, output, LanguageModel(call, 1))
         return rows_of(result, "run", "action", "answered_in", "answer")
 
     assert refresh(model_name="one") == [(1, "called", 1, "one")]
