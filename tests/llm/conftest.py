@@ -12,3 +12,9 @@ def corpus_texts(corpus):
     """The texts of the sample corpus by id."""
     table = pq.read_table(f"{corpus}/documents.parquet").to_pydict()
     return dict(sorted(zip(table["doc_id"], table["text"], strict=True)))
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch):
+    """Take the paths meant for lookup tables that are too large to broadcast."""
+    monkeypatch.setattr("sprintgauge.llm.corpus.MAX_BROADCAST_ROWS", 0)

@@ -102,7 +102,7 @@ def test_odd_rows_stay_and_every_copy_of_a_leak_goes(spark, index):
     assert Counter(rows_of(kept, "text", "item_id")) == Counter((text, "extra") for text in clean)
 
 
-def test_odd_items_and_ties(spark):
+def test_odd_items_and_ties(spark, no_broadcasts):
     items = [(9, ITEMS[1]), (4, ITEMS[1]), (4, ITEMS[1]), (None, ITEMS[2]), (5, None), (6, ""), (7, "too short")]
     docs = documents(spark, [ITEMS[1], ITEMS[2], "too short", None])
     judged = with_contamination(docs, BenchmarkIndex(benchmark(spark, items)))

@@ -57,7 +57,7 @@ def test_loose_groups_chains_boilerplate_and_odd_texts_match_all_pairs_across_ti
     assert rows_of(near_duplicate_components(documents(spark, texts))) == expected
 
 
-def test_repeated_rows_stay_and_a_row_without_an_id_links_others(spark):
+def test_repeated_rows_stay_and_a_row_without_an_id_links_others(spark, no_broadcasts):
     words = [f"w{n}" for n in range(120)]
     left, middle, right = (" ".join(words[start : start + 100]) for start in (0, 8, 16))
     docs = documents(spark, [left, left, middle, right, "alone", None, None], [7, 7, None, 3, None, 9, 9])
