@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sprintgauge.llm.batches import bounds_of, ngram_hashes, prepare_workers, split_words
 from sprintgauge.llm.corpus import whole_text
+from sprintgauge.sources.workspace import stage
 
 # The text that one task holds at a time, on average.
 BLOCK_BYTES = 4 * 2**20
@@ -54,8 +55,7 @@ def score_documents(
     trained = trains.eqNullSafe(True).alias("trained")
     texts = docs.select(F.col("doc_id").cast("long"), trained, whole_text().alias("text"))
     smoothing = Smoothing(*_training_size(texts), prior_strength)
-    all_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    parts = max(math.ceil(all_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    dealt, parts = _with_blocks(texts, block_bytes)
 
     def ask(block: pa.Table) -> pa.Table:
         ngrams = BlockNgrams(block["text"].combine_chunks(), order)
@@ -67,7 +67,7 @@ def score_documents(
         counts[ngrams.keys.argsort(kind="stable")] = np.concatenate(_unpack_column(answers.sort_by("shard"), "counts"))
         return _scores(block, ngrams, counts, smoothing)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))).groupBy("block")
+    blocks = dealt.groupBy("block")
     requests = blocks.applyInArrow(ask, "block long, shard long, size long, gaps binary, counts binary")
     answers = requests.groupBy("shard").applyInArrow(_answers, "block long, shard long, size long, counts binary")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
@@ -184,6 +184,22 @@ class BackoffAutomaton:
         return states.astype(np.int64) * self.labels + tokens
 
 
+def _with_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a `block` that is the same at every reading, and the number of blocks.
+
+    A hash of the row does that without storing anything. But if the repeats of one row would overfill its
+    block, rows are dealt by their position, which has to be stored to stay the same.
+    """
+    content = F.xxhash64("doc_id", "text")
+    alike = texts.groupBy(content).agg(F.sum(F.octet_length("text") + 1).alias("bytes"), F.count("*").alias("rows"))
+    repeated = F.when(F.col("rows") > 1, F.col("bytes"))
+    all_bytes, most_repeated = alike.agg(F.zeroifnull(F.sum("bytes")), F.zeroifnull(F.max(repeated))).first()
+    parts = max(math.ceil(all_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    if most_repeated <= block_bytes:
+        return texts.withColumn("block", F.pmod(content, F.lit(parts))), parts
+    return stage(texts.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts)))), parts
+
+
 def _training_size(texts: DataFrame) -> tuple[int, int]:
     """The number of training tokens, and of distinct ones."""
 

@@ -54,6 +54,14 @@ def test_odd_texts_over_many_blocks_and_lanes(spark, monkeypatch, order):
     assert_same_rows(rows_of(score_documents(docs, trains, order, block_bytes=15_000)), expected_scores(rows, order))
 
 
+def test_a_much_repeated_row_is_counted_in_full_and_scored_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    scores = score_documents(documents(spark, ["a b a"] * 900, [None] * 900), F.lit(True), block_bytes=300)
+    rows = scores.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in rows], expected_scores([(None, True, "a b a")] * 900, 2))
+    assert len({row.task for row in rows}) > 4
+
+
 def test_the_sample_corpus(spark, corpus, corpus_texts):
     rows = [(doc_id, zlib.crc32(str(doc_id).encode()) % 5 != 1, text) for doc_id, text in corpus_texts.items()]
     expected = [(doc_id, not trains, *figures) for doc_id, trains, *figures in expected_scores(rows, 2)]
