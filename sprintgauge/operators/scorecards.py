@@ -91,11 +91,15 @@ def score_teams(
     seats = _seats(variants)
     work = materialize(_weighted_work(states, seats, settings))
 
-    teams = work.unionByName(_team_issues(states, seats), allowMissingColumns=True).groupBy(*TEAM).agg(
-        *measures.sprint_bounds(),
-        *_summed(),
-        F.count_distinct("assignee").alias("team_members_count"),
-        (measures.total("kept_issues") + F.count_distinct("issue_key")).alias("total_issues_count"),
+    # A row names a member or an issue, never both, so one grouping makes both distinct.
+    sums = [*measures.sprint_bounds(), *_summed(), measures.total("kept_issues").alias("kept_issues")]
+    teams = (
+        work.unionByName(_team_issues(states, seats), allowMissingColumns=True)
+        .groupBy(*TEAM, "assignee", "issue_key")
+        .agg(*sums)
+        .groupBy(*TEAM)
+        .agg(*sums, F.count("assignee").alias("team_members_count"), F.count("issue_key").alias("passed_on_issues"))
+        .withColumn("total_issues_count", F.col("kept_issues") + F.col("passed_on_issues"))
     )
     if planned_capacity:
         teams = with_team_capacity(teams, plan_entries(plan), TEAM)
