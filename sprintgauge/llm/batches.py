@@ -41,6 +41,8 @@ def with_computed(rows: DataFrame, source: Column, compute: Callable[[pa.Array],
 
     @F.arrow_udf(schema)
     def computed(batch: pa.Array) -> pa.Array:
+        # Workers outlive their jobs, and Arrow would hold on to the most memory that any of those has used.
+        pa.default_memory_pool().release_unused()
         arrays = [pa.array(values, field.type) for values, field in zip(compute(batch), fields, strict=True)]
         return pa.StructArray.from_arrays(arrays, fields=fields)
 
@@ -147,8 +149,8 @@ def gather_runs(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> t
     starts = bounds[chosen]
     lengths = bounds[chosen + 1] - starts
     new_bounds = bounds_of(lengths)
-    places = np.repeat(starts - new_bounds[:-1], lengths)
-    places += np.arange(len(places))
+    places = np.repeat((starts - new_bounds[:-1]).astype(np.int32), lengths)
+    places += np.arange(len(places), dtype=np.int32)
     return values[places], new_bounds
 
 

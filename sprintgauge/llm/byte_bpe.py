@@ -26,9 +26,10 @@ from sprintgauge.llm.corpus import whole_text
 # The usual cut of a text into words for byte-level vocabularies: contractions, letters, digits, signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task forgets the words it has encoded once they hold this many tokens, and replays them when they return.
-REMEMBERED_TOKENS = 2_000_000
+REMEMBERED_TOKENS = 750_000
 
 _NONE = -1
+_INDEXED_AT_ONCE = 2**17
 
 
 class ByteVocabulary:
@@ -126,19 +127,20 @@ class MergeReplay:
         self.vocabulary, self.word_bounds = vocabulary, bounds_of(list(map(len, words)))
         self.whole = np.array([vocabulary.ranks.get(word, _NONE) for word in words], np.int32)
         self.tokens = vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        positions = np.arange(len(self.tokens))
+        positions = np.arange(len(self.tokens), dtype=np.int32)
         self.before, self.after = positions - 1, positions + 1
         self.before[self.word_bounds[:-1]] = self.after[self.word_bounds[1:] - 1] = _NONE
-        self.pending = np.full(len(positions), _NONE)
-        self.index: dict[int, list[np.ndarray]] = {}
+        self.pending = np.full_like(positions, _NONE)
+        self.index: dict[int, bytearray] = {}
         self.ranks: list[int] = []
-        self._index_pairs(positions)
+        for start in range(0, len(positions), _INDEXED_AT_ONCE):
+            self._index_pairs(positions[start : start + _INDEXED_AT_ONCE])
 
     def run(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one word after the other, and their bounds."""
         while self.ranks:
             rank = heapq.heappop(self.ranks)
-            positions = np.concatenate(self.index.pop(rank))
+            positions = np.frombuffer(self.index.pop(rank), np.int32).astype(np.intp)
             positions = positions[self.pending[positions] == rank]
             if len(positions):
                 self._merge(self._leftmost(np.sort(positions)), rank)
@@ -178,10 +180,10 @@ class MergeReplay:
         if not len(mergeable):
             return
         order = mergeable[ranks[mergeable].argsort()]
-        positions, ranks = positions[order], ranks[order]
+        filed, ranks = positions[order].astype(np.int32).data, ranks[order]
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None], strict=True):
             if rank not in self.index:
-                self.index[rank] = []
+                self.index[rank] = bytearray()
                 heapq.heappush(self.ranks, rank)
-            self.index[rank].append(positions[start:end])
+            self.index[rank] += filed[start:end]
