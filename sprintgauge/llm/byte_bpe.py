@@ -16,15 +16,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintgauge.llm.batches import bounds_of, cut_bytes, gather_runs, objects, with_computed
+from sprintgauge.llm.batches import bounds_of, cut_bytes, gather_runs, with_computed
 from sprintgauge.llm.corpus import whole_text
+from sprintgauge.llm.word_splitting import SPLIT_PATTERN, WordSplitter
 
-# The usual cut of a text into words for byte-level vocabularies: contractions, letters, digits, signs, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task forgets the words it has encoded once they hold this many tokens, and replays them when they return.
 REMEMBERED_TOKENS = 750_000
 
@@ -95,7 +93,7 @@ class _Encoder:
     """One task's table of encoded words, which each batch extends by replaying its new words."""
 
     def __init__(self, vocabulary: ByteVocabulary):
-        self.vocabulary = vocabulary
+        self.vocabulary, self.splitter = vocabulary, WordSplitter(vocabulary.split_pattern)
         self._forget()
 
     def _forget(self) -> None:
@@ -105,9 +103,9 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if len(self.ids) > REMEMBERED_TOKENS:
             self._forget()
-        known, split = len(self.words), regex.compile(self.vocabulary.split_pattern).findall
+        known = len(self.words)
         self.words.default_factory = count(known).__next__
-        codes = [np.fromiter(map(self.words.__getitem__, split(text)), np.int32) for text in objects(texts)]
+        codes = [np.fromiter(map(self.words.__getitem__, words), np.int32) for words in self.splitter.split(texts)]
 
         ids, bounds = MergeReplay([word.encode() for word in islice(self.words, known, None)], self.vocabulary).run()
         self.ids, self.bounds = np.append(self.ids, ids), np.append(self.bounds, len(self.ids) + bounds[1:])

@@ -3,10 +3,13 @@
 import hashlib
 import random
 import struct
+import sys
+import unicodedata
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
@@ -76,6 +79,14 @@ def test_odd_texts_encode_as_the_library_does_and_come_back(spark, rank_file, co
         assert (row.token_ids, row.decoded) == (encode(row.text or ""), (row.text or "").encode())
 
 
+def test_recently_assigned_letters_and_digits_encode_as_the_library_does(spark, vocabulary):
+    unassigned = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) == "Cn")
+    phrases = [f"a{c}'s 1{c}'ll {c}!" for c in regex.findall(r"[\p{L}\p{N}\uffff]", unassigned)]
+    texts = [" ".join(phrases[start : start + 500]) for start in range(0, len(phrases), 500)]
+    found = rows_of(with_token_ids(documents(spark, texts), vocabulary), "doc_id", "token_ids")
+    assert found == list(enumerate(map(library_encoding(vocabulary).encode_ordinary, texts)))
+
+
 def test_overlapping_pairs_merge_from_the_left_and_never_across_words():
     vocabulary = ByteVocabulary({bytes([b]): b for b in range(256)} | {b"aa": 256, b"aab": 257, b"xyz": 258})
     ids, bounds = MergeReplay([b"aaa", b"a", b"aaaab", b"xyz", b"xyzx"], vocabulary).run()
