@@ -60,5 +60,10 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write each shard as one Parquet file in slot order, under `folder/shard=<n>`. The folder must be new."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    """Write each shard as Parquet files under `folder/shard=<n>`. The folder must be new.
+
+    Tasks take ranges of slots, so a shard may be larger than one task could write. Its files, in the order of
+    their part numbers, hold its rows in slot order.
+    """
+    ranged = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ranged.write.partitionBy("shard").parquet(folder)

@@ -48,11 +48,19 @@ def test_one_much_repeated_row_is_spread_over_all_shards(spark, configure):
     assert rows_of(sharded, "shard", "slot") == [(shard, slot) for shard in range(3) for slot in range(100)]
 
 
-def test_each_shard_is_one_file_in_slot_order(spark, output):
+def test_each_small_shard_is_one_file_in_slot_order(spark, output):
     write_shards(assign_shards(documents(spark, ["text"] * 6, [5, 3, 1, 0, 2, 4]), 2), output)
     files = sorted(Path(output).glob("shard=*/*.parquet"))
     assert [pq.ParquetFile(file).read()["doc_id"].to_pylist() for file in files] == [[0, 1, 2], [3, 4, 5]]
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, output, configure):
+    configure(MANY_PARTITIONS)
+    write_shards(assign_shards(documents(spark, ["text"] * 200, range(199, -1, -1)), 1), output)
+    files = sorted(Path(output).glob("shard=0/*.parquet"))
+    assert len(files) > 1
+    assert [n for file in files for n in pq.ParquetFile(file).read()["doc_id"].to_pylist()] == list(range(200))
+
+
 def test_an_empty_table_has_no_shards(spark):
     assert assign_shards(documents(spark, []), 4).isEmpty()
