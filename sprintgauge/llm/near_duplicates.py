@@ -7,8 +7,10 @@ A document is its set of word shingles, each as one 64-bit hash, and its sketch
    listed only under its rarest ones. That keeps boilerplate off the lists and loses no overlap.
 3. Lists with the same leader, their most central node, make up one neighbourhood. Each member is compared with
    its leader, which settles a group of near copies of any size in linear time.
-4. Members that are not linked to their leader are compared with the whole neighbourhood, in tiles of bounded
-   size. A tile skips pairs that it has already connected and returns a spanning forest, never all pairs.
+4. In a crowded neighbourhood, the shingles that a member alone holds bound its similarity with any other. That
+   rules out the pairs among pages of one template, or among heavily edited copies, without forming them.
+5. The pairs that are neither connected nor ruled out are compared in tiles of bounded size. A tile skips pairs
+   that it has already connected and returns a spanning forest, never all pairs.
 
 A comparison estimates the similarity from the sketch of the union, and verifies what passes on the full sets.
 """
@@ -179,8 +181,9 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, similarity)
 
-    tiles = _tiles(judged, sets).groupBy("leader", "low", "high").applyInArrow(compare, "node long, other long")
-    return tiles.union(judged.where("settled").select("node", "leader"))
+    tiles = _tiles(_contenders(judged, sets, similarity), sets)
+    forests = tiles.groupBy("leader", "low", "high").applyInArrow(compare, "node long, other long")
+    return forests.union(judged.where("settled").select("node", "leader"))
 
 
 def _are_similar(first: Column, second: Column, similarity: Similarity) -> Column:
@@ -194,21 +197,54 @@ def _are_similar(first: Column, second: Column, similarity: Similarity) -> Colum
     return (agreement * k >= similarity.min_agreement * F.size(union_sketch)) & verified
 
 
-def _tiles(judged: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each member's set once for every tile, `low` and `high`, in which its `block` meets an unsettled one."""
-    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
-    settled = F.col("settled")
-    blocks = judged.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(~settled, load)) / BLOCK_SHINGLES).alias("open"),
-        F.ceil(F.sum(F.when(settled, load)) / BLOCK_SHINGLES).alias("closed"),
-    )
-    spread, open_blocks = F.xxhash64("node"), F.col("open")
-    block = F.when(settled, open_blocks + F.pmod(spread, "closed")).otherwise(F.pmod(spread, open_blocks))
-    partners = F.sequence(F.lit(0), open_blocks + F.when(settled, 0).otherwise(F.zeroifnull("closed")) - 1)
+def _load() -> Column:
+    return F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
+
+
+def _contenders(judged: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may still be linked to one other than their leader, and whether they are `aloof`.
+
+    A member shares none of the shingles that it alone holds, which limits the size of a set linked to it: its
+    reach. It is aloof if that is less than its own size. Of two linked sets the smaller must reach the larger, so
+    two aloof members are never linked. Shingles are counted only in neighbourhoods that overflow a block.
+    """
+    followers, size = judged.where(F.col("node") != F.col("leader")), F.col("n_shingles")
+    is_crowded = (F.sum(_load()) > BLOCK_SHINGLES) & ~F.bool_and("settled")
+    crowded = followers.groupBy("leader").agg(is_crowded.alias("crowded")).where("crowded")
+    held = join_on(followers, crowded, ["leader"], "left_semi").join(sets, "node")
+    holders = held.select("leader", "node", F.explode("shingles").alias("shingle")).groupBy("leader", "shingle")
+    sole = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where(F.col("holders") == 1)
+    unshared = sole.groupBy("leader", "node").agg(F.count("*").alias("unshared"))
+
+    both_sizes = (100 + similarity.percent) * (size - F.zeroifnull("unshared"))
+    reach = F.call_function("div", both_sizes, F.lit(similarity.percent)) - size
+    measured = followers.join(unshared, ["leader", "node"], "left")
+    measured = stage(measured.withColumns({"reach": reach, "aloof": reach < size}))
+    smallest = measured.where(~F.col("aloof")).groupBy("leader").agg(F.min(size).alias("smallest"))
+    return join_on(measured, smallest, ["leader"]).where(F.col("reach") >= F.col("smallest"))
+
+
+def _tiles(contenders: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member's set once for every tile, `low` and `high`, in which its `block` meets a `partner`.
+
+    Two blocks meet unless both are settled or both are aloof. Blocks are numbered kind by kind, in an order that
+    makes the partners of each kind consecutive.
+    """
+    settled, aloof = F.col("settled"), F.col("aloof")
+    kinds = [~settled & aloof, ~settled & ~aloof, settled & ~aloof, settled & aloof]
+    counts = (F.ceil(F.sum(F.when(kind, _load()).otherwise(0)) / BLOCK_SHINGLES) for kind in kinds)
+    blocks = contenders.groupBy("leader").agg(F.array(*accumulate(counts, initial=F.lit(0))).alias("starts"))
+
+    starts, kind = F.col("starts"), F.coalesce(*(F.when(holds, place) for place, holds in enumerate(kinds)))
+    block = starts[kind] + F.pmod(F.xxhash64("node"), starts[kind + 1] - starts[kind])
+    first = F.when(aloof, starts[1]).otherwise(starts[0])
+    end = F.when(settled, starts[2]).when(aloof, starts[3]).otherwise(starts[4])
+    partner = F.explode(F.sequence(first, end - 1)).alias("partner")
     return (
-        join_on(judged, blocks.where(open_blocks > 0), ["leader"])
+        join_on(contenders, blocks, ["leader"])
+        .where(first < end)
         .join(sets, "node")
-        .select("leader", "node", "shingles", block.alias("block"), F.explode(partners).alias("partner"))
+        .select("leader", "node", "shingles", block.alias("block"), partner)
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 

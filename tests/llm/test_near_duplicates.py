@@ -57,6 +57,31 @@ def test_loose_groups_chains_boilerplate_and_odd_texts_match_all_pairs_across_ti
     assert rows_of(near_duplicate_components(documents(spark, texts))) == expected
 
 
+@pytest.mark.parametrize("with_original", [False, True])
+def test_heavily_edited_copies_never_need_a_second_tile(spark, monkeypatch, with_original):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 16)
+    tiles, make_tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *frames: tiles.append(make_tiles(*frames)) or tiles[-1])
+    words = [f"w{n}" for n in range(200)]
+    texts = [" ".join(f"own{n}" if i % 40 == 5 + n % 30 else word for i, word in enumerate(words)) for n in range(150)]
+    texts += [" ".join(words)] * with_original
+    expected = all_pairs_components(dict(enumerate(texts)), 80)
+    assert rows_of(near_duplicate_components(documents(spark, texts))) == expected
+    assert tiles[0].where("high > 0").isEmpty()
+
+
+def test_links_that_bypass_the_leader_of_a_crowd_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
+    rng, texts = random.Random(3), []
+    for family in range(12):
+        words = [f"f{family}w{n}" for n in range(110)]
+        for page in range(30):
+            own = [f"page{page}w{n}" for n in range(rng.choice([0, 4, 10, 12, 14, 16, 18, 20, 22]))]
+            texts.append(" ".join(words[rng.randrange(25) : 110 - rng.randrange(25)] + own))
+    expected = all_pairs_components(dict(enumerate(texts)), 80)
+    assert rows_of(near_duplicate_components(documents(spark, texts))) == expected
+
+
 def test_repeated_rows_stay_and_a_row_without_an_id_links_others(spark, no_broadcasts):
     words = [f"w{n}" for n in range(120)]
     left, middle, right = (" ".join(words[start : start + 100]) for start in (0, 8, 16))
