@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sprintgauge.llm.batches import bounds_of, cut_bytes, gather_runs, with_computed
 from sprintgauge.llm.corpus import whole_text
-from sprintgauge.llm.word_splitting import SPLIT_PATTERN, WordSplitter
+from sprintgauge.llm.word_splitting import SPLIT_PATTERN, WordSplitter, word_splitter
 
 # A task forgets the words it has encoded once they hold this many tokens, and replays them when they return.
 REMEMBERED_TOKENS = 750_000
@@ -65,7 +65,7 @@ def with_token_ids(docs: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     A null or empty text has no tokens, and there are no special tokens. Repeated rows stay repeated, no
     other column is read, and there is no shuffle.
     """
-    encoder = _Encoder(vocabulary)
+    encoder = _Encoder(vocabulary, word_splitter(vocabulary.split_pattern))
     return with_computed(docs, whole_text(), lambda texts: [encoder.encode(texts)], "token_ids array<int>")
 
 
@@ -92,8 +92,8 @@ def with_decoded_bytes(rows: DataFrame, vocabulary: ByteVocabulary) -> DataFrame
 class _Encoder:
     """One task's table of encoded words, which each batch extends by replaying its new words."""
 
-    def __init__(self, vocabulary: ByteVocabulary):
-        self.vocabulary, self.splitter = vocabulary, WordSplitter(vocabulary.split_pattern)
+    def __init__(self, vocabulary: ByteVocabulary, splitter: WordSplitter):
+        self.vocabulary, self.splitter = vocabulary, splitter
         self._forget()
 
     def _forget(self) -> None:

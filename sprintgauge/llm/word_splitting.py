@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -20,26 +21,31 @@ _NEVER_ASSIGNED = "\uffff"
 _SURROGATES = range(0xD800, 0xE000)
 
 
+@dataclass(frozen=True)
 class WordSplitter:
-    """A split pattern, read as the library that defines rank files reads it.
+    """A split pattern, with a class of characters that it must read as unassigned ones."""
 
-    The `regex` package may know a later Unicode version than tiktoken. A letter or digit of that version would
-    then join the word beside it here and stand apart there, so such characters are matched as unassigned ones.
-    """
-
-    def __init__(self, pattern: str = SPLIT_PATTERN):
-        self._pattern = regex.compile(pattern)
-        self._recent = regex.compile(_recent_characters())
+    pattern: str
+    unassigned: str
 
     def split(self, texts: pa.Array) -> Iterator[list[str]]:
         """The pattern's matches in each non-null text, one text at a time."""
-        return map(self._words, objects(texts), objects(pc.match_substring_regex(texts, self._recent.pattern)))
+        pattern, affected = regex.compile(self.pattern), pc.match_substring_regex(texts, self.unassigned)
+        for text, is_affected in zip(objects(texts), objects(affected), strict=True):
+            if is_affected:
+                masked = regex.sub(self.unassigned, _NEVER_ASSIGNED, text)
+                yield [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+            else:
+                yield pattern.findall(text)
+
 
-    def _words(self, text: str, has_recent: bool) -> list[str]:
-        if not has_recent:
-            return self._pattern.findall(text)
-        masked = self._recent.sub(_NEVER_ASSIGNED, text)
-        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+def word_splitter(pattern: str) -> WordSplitter:
+    """A splitter that reads a pattern as tiktoken does. Executors need no tiktoken to use it.
+
+    The `regex` package may know a later Unicode version. A letter or digit of that version would then join the
+    word beside it here and stand apart there, so such characters are read as unassigned.
+    """
+    return WordSplitter(pattern, _recent_characters())
 
 
 @cache

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import struct
+import subprocess
 import sys
 import unicodedata
 from collections import Counter
@@ -11,9 +12,11 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 
 from sprintgauge.llm import byte_bpe
+from sprintgauge.llm.batches import prepare_workers
 from sprintgauge.llm.byte_bpe import ByteVocabulary, MergeReplay, with_decoded_bytes, with_token_ids
 from sprintgauge.llm.queries import PIECE_MODEL, RANK_FILE, encoding_report, token_count_report, tokenizer_file
 from sprintgauge.llm.token_counts import TokenCounter, with_token_counts
@@ -87,6 +90,17 @@ def test_recently_assigned_letters_and_digits_encode_as_the_library_does(spark,
     assert found == list(enumerate(map(library_encoding(vocabulary).encode_ordinary, texts)))
 
 
+def test_executors_encode_without_this_package_or_tiktoken(spark, vocabulary, monkeypatch):
+    prepare_workers(spark)
+    monkeypatch.setattr(byte_bpe, "with_computed", lambda rows, source, compute, columns: cloudpickle.dumps(compute))
+    worker = (
+        "import pickle, sys, pyarrow; sys.modules.update(sprintgauge=None, tiktoken=None); "
+        "print(pickle.load(sys.stdin.buffer)(pyarrow.array(['some text']))[0][0].as_py())"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", worker], input=with_token_ids(None, vocabulary))
+    assert printed.decode().strip() == str(library_encoding(vocabulary).encode_ordinary("some text"))
+
+
 def test_overlapping_pairs_merge_from_the_left_and_never_across_words():
     vocabulary = ByteVocabulary({bytes([b]): b for b in range(256)} | {b"aa": 256, b"aab": 257, b"xyz": 258})
     ids, bounds = MergeReplay([b"aaa", b"a", b"aaaab", b"xyz", b"xyzx"], vocabulary).run()
