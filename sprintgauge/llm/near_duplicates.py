@@ -7,9 +7,11 @@ A document is its set of word shingles, each as one 64-bit hash, and its sketch
    listed only under its rarest ones. That keeps boilerplate off the lists and loses no overlap.
 3. Lists with the same leader, their most central node, make up one neighbourhood. Each member is compared with
    its leader, which settles a group of near copies of any size in linear time.
-4. In a crowded neighbourhood, the shingles that a member alone holds bound its similarity with any other. That
+4. Those links form groups. Where several large ones meet, as the copies of two versions of a text do, the shingles
+   that they have in common bound every similarity between them, which settles them in linear time too.
+5. In a crowded neighbourhood, the shingles that a member alone holds bound its similarity with any other. That
    rules out the pairs among pages of one template, or among heavily edited copies, without forming them.
-5. The pairs that are neither connected nor ruled out are compared in tiles of bounded size. A tile skips pairs
+6. The pairs that are neither connected nor ruled out are compared in tiles of bounded size. A tile skips pairs
    that it has already connected and returns a spanning forest, never all pairs.
 
 A comparison estimates the similarity from the sketch of the union, and verifies what passes on the full sets.
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprintgauge.llm.batches import bounds_of, gather_runs, ngram_hashes, split_words, with_computed
@@ -177,13 +179,15 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     paired = join_on(members.join(sets, "node"), leading, ["leader"])
     settled = _are_similar(F.col("shingles"), F.col("leading"), similarity).alias("settled")
     judged = stage(paired.select("leader", "node", "n_shingles", settled))
+    groups = connected_groups(judged.where("settled").select("node", F.col("leader").alias("other")))
+    judged = stage(_settle_groups(judged, groups, sets, similarity))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, similarity)
 
     tiles = _tiles(_contenders(judged, sets, similarity), sets)
     forests = tiles.groupBy("leader", "low", "high").applyInArrow(compare, "node long, other long")
-    return forests.union(judged.where("settled").select("node", "leader"))
+    return forests.union(groups)
 
 
 def _are_similar(first: Column, second: Column, similarity: Similarity) -> Column:
@@ -201,6 +205,46 @@ def _load() -> Column:
     return F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
 
 
+def _reach(shareable: Column, similarity: Similarity) -> Column:
+    """The size of the largest set that can be linked to a member through at most that many of its shingles."""
+    both_sizes = F.call_function("div", (100 + similarity.percent) * shareable, F.lit(similarity.percent))
+    return both_sizes - F.col("n_shingles")
+
+
+def _settle_groups(judged: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members, with more of them `settled`. Two settled members are already connected or cannot be linked.
+
+    A member of a ranked group is settled unless it shares enough shingles with an earlier group, taken as a
+    whole, to reach the smallest set there.
+    """
+    ranked, rank, shared = stage(_with_group_ranks(judged, groups)), F.col("rank"), F.col("count")
+    held = ranked.where("has_rivals").join(sets.drop("n_shingles"), "node")
+    held = held.withColumn("shingle", F.explode("shingles"))
+    unions = held.select("leader", "shingle", rank.alias("rival"), "smallest").distinct()
+    later = held.where(rank > 1).select("leader", "shingle", "node", "n_shingles", "rank")
+    common = join_on(later, unions, ["leader", "shingle"]).where(F.col("rival") < rank)
+    overlaps = common.groupBy("leader", "node", "n_shingles", "rival", "smallest").count()
+    in_reach = overlaps.where(_reach(shared, similarity) >= F.greatest("smallest", shared))
+    rivals = in_reach.groupBy("leader", "node").agg(F.min("rival").alias("rival"))
+    settled = (rank.isNotNull() & F.isnull("rival")).alias("settled")
+    return ranked.join(rivals, ["leader", "node"], "left").select("leader", "node", "n_shingles", settled)
+
+
+def _with_group_ranks(judged: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the `rank` of each member's group, the size of its `smallest` set, and whether it `has_rivals`.
+
+    The leader's group ranks first, then its rivals: the other groups that overflow a block. The rest have nulls.
+    """
+    members = judged.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sizes = members.groupBy("leader", "group").agg(
+        F.bool_or("settled").alias("leads"), F.sum(_load()).alias("load"), F.min("n_shingles").alias("smallest")
+    )
+    large, neighbourhood = sizes.where(F.col("leads") | (F.col("load") > BLOCK_SHINGLES)), Window.partitionBy("leader")
+    rank = F.row_number().over(neighbourhood.orderBy(F.desc("leads"), F.desc("load"), "group")).alias("rank")
+    has_rivals = (F.count("*").over(neighbourhood) > 1).alias("has_rivals")
+    return join_on(members, large.select("leader", "group", "smallest", rank, has_rivals), ["leader", "group"], "left")
+
+
 def _contenders(judged: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that may still be linked to one other than their leader, and whether they are `aloof`.
 
@@ -216,8 +260,7 @@ def _contenders(judged: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     sole = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where(F.col("holders") == 1)
     unshared = sole.groupBy("leader", "node").agg(F.count("*").alias("unshared"))
 
-    both_sizes = (100 + similarity.percent) * (size - F.zeroifnull("unshared"))
-    reach = F.call_function("div", both_sizes, F.lit(similarity.percent)) - size
+    reach = _reach(size - F.zeroifnull("unshared"), similarity)
     measured = followers.join(unshared, ["leader", "node"], "left")
     measured = stage(measured.withColumns({"reach": reach, "aloof": reach < size}))
     smallest = measured.where(~F.col("aloof")).groupBy("leader").agg(F.min(size).alias("smallest"))

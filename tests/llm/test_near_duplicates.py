@@ -34,6 +34,19 @@ def edited(text, edits, rng):
     return " ".join(words)
 
 
+def signed_copies(words, name, count):
+    return [" ".join([*words, f"{name}{n}"]) for n in range(count)]
+
+
+@pytest.fixture
+def tiles(monkeypatch):
+    """The tiles of each search, with blocks of 16 sets."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 16)
+    made, make_tiles = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *frames: made.append(make_tiles(*frames)) or made[-1])
+    return made
+
+
 def test_the_sample_corpus_matches_all_pairs(spark, corpus, corpus_texts):
     expected = all_pairs_components(corpus_texts, 85)
     assert not all(kept for *_, kept in expected)
@@ -58,10 +71,7 @@ def test_loose_groups_chains_boilerplate_and_odd_texts_match_all_pairs_across_ti
 
 
 @pytest.mark.parametrize("with_original", [False, True])
-def test_heavily_edited_copies_never_need_a_second_tile(spark, monkeypatch, with_original):
-    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 16)
-    tiles, make_tiles = [], near_duplicates._tiles
-    monkeypatch.setattr(near_duplicates, "_tiles", lambda *frames: tiles.append(make_tiles(*frames)) or tiles[-1])
+def test_heavily_edited_copies_never_need_a_second_tile(spark, tiles, with_original):
     words = [f"w{n}" for n in range(200)]
     texts = [" ".join(f"own{n}" if i % 40 == 5 + n % 30 else word for i, word in enumerate(words)) for n in range(150)]
     texts += [" ".join(words)] * with_original
@@ -70,6 +80,27 @@ def test_heavily_edited_copies_never_need_a_second_tile(spark, monkeypatch, with
     assert tiles[0].where("high > 0").isEmpty()
 
 
+def test_large_groups_of_related_versions_are_not_compared_pair_by_pair(spark, tiles):
+    words, other = [f"w{n}" for n in range(200)], [f"v{n}" for n in range(70)]
+    versions = {"first": words, "revised": other[:30] + words[30:], "extended": words + other}
+    texts = [text for name, version in versions.items() for text in signed_copies(version, name, 120)]
+    texts += [" ".join(version + [f"{name}note{n}" for n in range(90)]) for name, version in versions.items()]
+    expected = all_pairs_components(dict(enumerate(texts)), 80)
+    assert sum(kept for *_, kept in expected) == 6
+    assert rows_of(near_duplicate_components(documents(spark, texts))) == expected
+    assert tiles[0].count() <= 2 * len(texts)
+
+
+@pytest.mark.parametrize(("shift", "components"), [(20, 1), (21, 2)])
+def test_one_link_at_the_threshold_joins_two_large_groups(spark, tiles, shift, components):
+    words = [f"w{n}" for n in range(300)]
+    texts = [*signed_copies(words[:184], "left", 40), *signed_copies(words[50:234], "right", 40)]
+    texts += [" ".join(words[start : start + 184]) for start in (15, 15 + shift)]
+    expected = all_pairs_components(dict(enumerate(texts)), 80)
+    assert sum(kept for *_, kept in expected) == components
+    assert rows_of(near_duplicate_components(documents(spark, texts))) == expected
+
+
 def test_links_that_bypass_the_leader_of_a_crowd_are_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 8)
     rng, texts = random.Random(3), []
