@@ -175,10 +175,11 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between `node` and `other` that connect all the similar sets of each neighbourhood."""
-    leading = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("leading"))
-    paired = join_on(members.join(sets, "node"), leading, ["leader"])
+    leads, member = F.col("node") == F.col("leader"), ["leader", "node", "n_shingles"]
+    leaders, followers = _with_sets(members.where(leads), sets), _with_sets(members.where(~leads), sets)
+    paired = join_on(followers, leaders.select("leader", F.col("shingles").alias("leading")), ["leader"])
     settled = _are_similar(F.col("shingles"), F.col("leading"), similarity).alias("settled")
-    judged = stage(paired.select("leader", "node", "n_shingles", settled))
+    judged = stage(paired.select(*member, settled).union(leaders.select(*member, F.lit(True))))
     groups = connected_groups(judged.where("settled").select("node", F.col("leader").alias("other")))
     judged = stage(_settle_groups(judged, groups, sets, similarity))
 
@@ -190,6 +191,11 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     return forests.union(groups)
 
 
+def _with_sets(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Stored narrow rows with the set of their `node`. If they are measured to be few, no set is shuffled for it."""
+    return sets.join(lookup_side(members, members.count()), "node")
+
+
 def _are_similar(first: Column, second: Column, similarity: Similarity) -> Column:
     """Whether two sorted sets pass the estimate, and then the exact test."""
     k = similarity.sketch_size
@@ -218,7 +224,7 @@ def _settle_groups(judged: DataFrame, groups: DataFrame, sets: DataFrame, simila
     whole, to reach the smallest set there.
     """
     ranked, rank, shared = stage(_with_group_ranks(judged, groups)), F.col("rank"), F.col("count")
-    held = ranked.where("has_rivals").join(sets.drop("n_shingles"), "node")
+    held = _with_sets(ranked.where("has_rivals").select("leader", "node", "rank", "smallest"), sets)
     held = held.withColumn("shingle", F.explode("shingles"))
     unions = held.select("leader", "shingle", rank.alias("rival"), "smallest").distinct()
     later = held.where(rank > 1).select("leader", "shingle", "node", "n_shingles", "rank")
@@ -255,7 +261,7 @@ def _contenders(judged: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     followers, size = judged.where(F.col("node") != F.col("leader")), F.col("n_shingles")
     is_crowded = (F.sum(_load()) > BLOCK_SHINGLES) & ~F.bool_and("settled")
     crowded = followers.groupBy("leader").agg(is_crowded.alias("crowded")).where("crowded")
-    held = join_on(followers, crowded, ["leader"], "left_semi").join(sets, "node")
+    held = _with_sets(stage(join_on(followers.select("leader", "node"), crowded, ["leader"], "left_semi")), sets)
     holders = held.select("leader", "node", F.explode("shingles").alias("shingle")).groupBy("leader", "shingle")
     sole = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where(F.col("holders") == 1)
     unshared = sole.groupBy("leader", "node").agg(F.count("*").alias("unshared"))
@@ -282,12 +288,11 @@ def _tiles(contenders: DataFrame, sets: DataFrame) -> DataFrame:
     block = starts[kind] + F.pmod(F.xxhash64("node"), starts[kind + 1] - starts[kind])
     first = F.when(aloof, starts[1]).otherwise(starts[0])
     end = F.when(settled, starts[2]).when(aloof, starts[3]).otherwise(starts[4])
-    partner = F.explode(F.sequence(first, end - 1)).alias("partner")
+    placed = join_on(contenders, blocks, ["leader"]).where(first < end)
+    placed = stage(placed.select("leader", "node", block.alias("block"), first.alias("first"), (end - 1).alias("last")))
     return (
-        join_on(contenders, blocks, ["leader"])
-        .where(first < end)
-        .join(sets, "node")
-        .select("leader", "node", "shingles", block.alias("block"), partner)
+        _with_sets(placed, sets)
+        .select("leader", "node", "shingles", "block", F.explode(F.sequence("first", "last")).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
 
