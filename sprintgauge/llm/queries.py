@@ -76,7 +76,10 @@ def encoding_report(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document holds secrets. `base_sha256` covers those that the patterns find without the model."""
+    """Where each document holds secrets. `base_sha256` covers those that the patterns find without the model.
+
+    Each span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -85,7 +88,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     docs, patterned = read_corpus_table(spark, folder), ("assign", "access", "hex")
-    return with_secrets(docs, learn_randomness(labelled_samples(docs))).select(
+    return with_secrets(docs, learn_randomness(labelled_samples(docs)), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in patterned),
         F.sha2(listed(of_kinds(*patterned)), 256).alias("base_sha256"),

@@ -96,17 +96,22 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 1000, samples_per_
     return seeds.select(F.inline(F.array(identifier, one_of(_key_styles(F.col("digest")), True))))
 
 
-def with_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def with_secrets(docs: DataFrame, model: RandomnessModel, whole_assignments: bool = False) -> DataFrame:
     """Add `secrets`, each a `kind`, `start` and `end` in code points from 0 with the end excluded.
 
     They are ordered by start, then kind. Matches of one kind are leftmost and do not overlap; those of different
-    kinds may. An `assign` span is the assigned value. A `random` span is listed unless it lies inside the others.
+    kinds may. An `assign` span is the assigned value, which is the part to redact; with `whole_assignments` it
+    starts at the name, such as `password`. A `random` span is listed unless it lies inside the others.
     A null or empty text has none. A column of that name is replaced, repeated rows stay repeated, and there
     is no shuffle.
     """
+
+    def long_enough(value: Column) -> Column:
+        return F.length(value) >= MIN_ASSIGNED_LENGTH
+
     text = whole_text()
     found = F.concat(
-        _spans(text, "assign", ASSIGNMENT, lambda value: F.length(value) >= MIN_ASSIGNED_LENGTH, group=2),
+        _spans(text, "assign", ASSIGNMENT, long_enough, group=2, whole_match=whole_assignments),
         _spans(text, "access", ACCESS_KEY),
         _spans(text, "hex", HEX_STRING),
         _spans(text, "random", LONG_TOKEN, lambda token: model.bits(token) >= model.min_bits),
@@ -142,22 +147,28 @@ def _reach_before(spans: Column) -> Column:
 
 
 def _spans(
-    text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] = F.isnotnull, group: int = 0
+    text: Column,
+    kind: str,
+    pattern: str,
+    accept: Callable[[Column], Column] = F.isnotnull,
+    group: int = 0,
+    whole_match: bool = False,
 ) -> Column:
-    """The spans of the accepted values of a pattern's group, which must end where the match ends.
+    """The spans of the accepted values of a pattern's group, or of their whole matches. Both must end together.
 
     Spark does not tell where matches are, so their ends are summed up from their lengths and those of the gaps.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        start, rank = (end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank")
-        return F.when(accept(value), F.struct(start, rank, F.lit(kind).alias("kind"), end.alias("end")))
+    def span(covered: Column, end: Column) -> Column:
+        start, rank = (end - F.length(covered)).alias("start"), F.lit(KINDS.index(kind)).alias("rank")
+        return F.struct(start, rank, F.lit(kind).alias("kind"), end.alias("end"))
 
     def locate(values: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.filter(F.zip_with(values, ends, span), F.isnotnull)
+        places = F.zip_with(matches if whole_match else values, ends, span)
+        spans = F.filter(places, lambda _, i: accept(values[i]))
         return F.when(F.exists(values, accept), spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
