@@ -1,5 +1,6 @@
 """Picking, numbering and comparing rows in order, without putting a large group into one task."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -13,6 +14,8 @@ from sprintgauge.sources.workspace import materialize
 PAGE = "page"
 SLICE = "_slice"
 _COUNT_BUCKETS = 16_384
+# Grouping and sorting take several hundred bytes of memory a row, however well the rows compress in a shuffle.
+_ROWS_PER_TASK = 250_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -39,14 +42,30 @@ def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Column
     Keys are counted in a fixed number of hash buckets, so next to nothing is shuffled. A large key makes
     its bucket stand out above the emptiest one. The condition also selects the bucket's other keys.
     """
+    return _measure_groups(rows, keys, max_rows)[0]
+
+
+def _measure_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[Column | None, int, int]:
+    """The condition of `large_groups`, the number of rows that it selects, and the number of other rows."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_COUNT_BUCKETS))
     sizes = rows.groupBy(bucket.alias("bucket")).count()
-    emptiest, fullest = sizes.agg(
+    all_rows, emptiest, fullest = sizes.agg(
+        F.zeroifnull(F.sum("count")),
         F.when(F.count("*") == _COUNT_BUCKETS, F.min("count")).otherwise(0),
         F.collect_list(F.when(F.col("count") > max_rows, F.struct("bucket", "count"))),
     ).first()
-    large = [number for number, size in fullest if size - emptiest > max_rows]
-    return bucket.isin(large) if large else None
+    large = {number: size for number, size in fullest if size - emptiest > max_rows}
+    large_rows = sum(large.values())
+    return bucket.isin(list(large)) if large else None, large_rows, all_rows - large_rows
+
+
+def _task_count(rows: DataFrame, measured_rows: int) -> list[int]:
+    """The leading argument of a repartitioning that bounds the rows per task; none if Spark may choose.
+
+    Spark by itself merges partitions by their compressed size, and never makes more than its setting says.
+    """
+    needed = math.ceil(measured_rows / _ROWS_PER_TASK)
+    return [max(needed, rows.sparkSession.sparkContext.defaultParallelism)] if needed > 1 else []
 
 
 def grouped_in_pages(
@@ -94,18 +113,23 @@ class Ordering:
         """The result of `calculate`, which must treat each key by itself, with only the large keys sliced.
 
         For all other keys a single shuffle serves every window. `thin_out` comes first, and may remove
-        ties. Finding the large keys reads the rows once more, so they should come from storage.
+        ties. Finding the large keys reads the rows once more, so they should come from storage. The same
+        count sets the number of tasks, so that more rows make more tasks and not larger ones.
         """
-        is_large = large_groups(rows, self.keys, max_rows)
+        is_large, large_rows, other_rows = _measure_groups(rows, self.keys, max_rows)
+        by_key = [*_task_count(rows, other_rows), *self.keys]
         if is_large is None:
-            return calculate(thin_out(rows.repartition(*self.keys)))
-        whole = thin_out(rows.where(~is_large).repartition(*self.keys))
-        sliced = self.split(thin_out(rows.where(is_large)))
+            return calculate(thin_out(rows.repartition(*by_key)))
+        whole = thin_out(rows.where(~is_large).repartition(*by_key))
+        sliced = self.split(thin_out(rows.where(is_large)), large_rows)
         return calculate(whole).unionByName(calculate(sliced).drop(SLICE))
 
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Cut rows into slices of similar size. The checkpoint keeps the cuts fixed if tasks are rerun."""
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
+    def split(self, rows: DataFrame, measured_rows: int = 0) -> DataFrame:
+        """Cut rows into slices of similar size. The checkpoint keeps the cuts fixed if tasks are rerun.
+
+        Given the number of rows, there are enough slices to bound the size of each.
+        """
+        ranges = rows.repartitionByRange(*_task_count(rows, measured_rows), *self.keys, *self.order)
         return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 
     def shift(self, rows: DataFrame, **columns: tuple[Column, int]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sprintgauge import Settings
 from sprintgauge.catalog import JOBS
+from sprintgauge.maintenance.audits import check_snapshots
 from sprintgauge.operators.joins import KeyList, join_on
 from sprintgauge.operators.ordering import SLICE, Ordering, large_groups
 from sprintgauge.operators.snapshots import active_sprints, named_sprints, narrow_to
@@ -127,6 +128,30 @@ def test_a_large_group_is_singled_out_among_many_small_ones(spark):
     assert large_groups(rows.dropna(), ["key"], 60) is None
 
 
+def test_more_snapshots_make_more_audit_tasks_and_not_larger_ones(spark, configure, tables):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    number = F.col("id") % 700_000
+    columns = {"snapshot_id": number, "issue_key": (number % 650_000).cast("string")}
+    template = read_snapshots(spark, tables(issue_snapshots=[snapshot()]))
+    checked = check_snapshots(spark.range(800_000).crossJoin(F.broadcast(template)).withColumns(columns))
+    tasks = checked.groupBy(F.spark_partition_id()).agg(F.sum("copies"), F.count_if("repeated"), F.count_if("tied"))
+    _, sizes, repeated, tied = zip(*tasks.collect(), strict=True)
+    assert (sum(sizes), sum(repeated), sum(tied)) == (800_000, 100_000, 100_000)
+    assert max(sizes) < 300_000
+
+
+def test_a_larger_group_makes_more_slices_and_not_larger_ones(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    rows = spark.range(801_000).withColumn("key", F.when(F.col("id") >= 800_000, F.col("id")))
+
+    def note_slice(part):
+        return part.withColumn("part", F.col(SLICE) if SLICE in part.columns else F.lit(-1))
+
+    sizes = dict(Ordering(["key"], ["id"]).apply(rows, note_slice, 1_000).groupBy("part").count().collect())
+    assert sum(sizes.values()) == 801_000
+    assert max(sizes.values()) < 300_000
+
+
 @pytest.mark.parametrize(
     ("name", "keys", "entries", "count"),
     [
