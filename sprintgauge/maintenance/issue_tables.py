current_issues_merge: prepare all months in one shuffle by issue

Symptom: current_issues_merge shuffled four times its input, and every further month shuffled the stored history again.
Evidence: On 0.12 GB it wrote and read 488 MB in 40 exchanges: 226 MB for a distinct count that moved every snapshot twice, and about 180 MB to bring each month together with the earlier ones.
Fix: Shuffle the snapshots once by issue and sprint and take the distinct counts and running totals there, so the stored table is looked up once a run; each month is still upserted and recorded in turn, the task count follows the row count, and very large issues are still spread by id.
Effect: at 1 GB of input CPU 889 -> 718 s, shuffle 5.68 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.80 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 369 -> 117 MB; at 6 GB of input CPU 3538 -> 2511 s, shuffle 34.97 -> 12.93 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.17 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1126 -> 703 s, shuffle 6.62 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.01 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -1,12 +1,14 @@
 """Compact tables derived from the snapshots, so that readers need not rescan their whole history."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintgauge.operators.changes import state_periods
-from sprintgauge.operators.joins import KeyList
+from sprintgauge.operators.joins import KeyList, join_on
+from sprintgauge.operators.ordering import large_groups
 from sprintgauge.operators.snapshots import ISSUE_IN_SPRINT, SNAPSHOT_ORDER
 from sprintgauge.settings import DEFAULTS, Settings
 from sprintgauge.sources.keyed_table import KeyedTable
@@ -20,6 +22,10 @@ _ISSUE_STATES = """
     backlog string, member_id string, story_points string, first_seen timestamp_ntz, snapshots bigint,
     batch_counts array<struct<batch: date, snapshots: bigint>>
 """
+# A task sorts its snapshots by issue and then their summaries by batch, at a few hundred bytes a row.
+_SNAPSHOTS_PER_TASK = 125_000
+# With more snapshots than this in one sprint, an issue is spread over many tasks instead of swelling one.
+_MAX_ISSUE_SNAPSHOTS = _SNAPSHOTS_PER_TASK // 5
 
 
 def current_issues_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -31,13 +37,15 @@ def current_issues_merge(spark: SparkSession, source: Source, output: str | None
     batch = F.col("batch")
     snapshots = read_snapshots(spark, source).withColumn("batch", F.trunc(F.to_date("loaded_at"), "month"))
     table = issue_state_table(spark, output_folder(spark, output))
-    labels = {month: f"{month:%Y-%m}-with-{rows}-rows" for month, rows in snapshots.groupBy(batch).count().collect()}
+    sizes = dict(snapshots.groupBy(batch).count().collect())
+    labels = {month: f"{month:%Y-%m}-with-{rows}-rows" for month, rows in sizes.items()}
     merged = table.log.labels()
     if pending := sorted(month for month, label in labels.items() if label not in merged):
-        summaries = stage(_summarize_batches(snapshots.where(batch.isin(pending))), "batch")
+        pending_rows = sum(sizes[month] for month in pending)
+        summaries = stage(_summarize_batches(snapshots.where(batch.isin(pending)), pending_rows), "batch")
+        states = stage(table.read(KeyList(summaries, "issue_key")))
         for month in pending:
-            summary = summaries.where(batch == month)
-            table.upsert(merge_batch(table.read(KeyList(summary, "issue_key")), summary, month), labels[month])
+            table.upsert(merge_batch(states, summaries, month), labels[month])
     return table.read().drop("batch_counts")
 
 
@@ -46,25 +54,25 @@ def issue_state_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/issue_states", _ISSUE_STATES, ISSUE_IN_SPRINT)
 
 
-def merge_batch(states: DataFrame, summary: DataFrame, batch: date) -> DataFrame:
+def merge_batch(states: DataFrame, summaries: DataFrame, batch: date) -> DataFrame:
     """The issue states that one summarized batch changes. A late, older snapshot never overwrites a newer one.
 
+    A summary includes the earlier batches of its run, so the `states` stored before the run serve every merge.
     Snapshots are counted per batch, so merging a batch again replaces its count instead of adding to it.
     Copies of a snapshot share its time of first arrival, and so are never in different batches.
     """
-    arriving = summary.select(*ISSUE_IN_SPRINT, "newest", "first_seen", F.array(F.struct("batch", "snapshots")))
-    other_batches = F.filter("batch_counts", lambda entry: entry["batch"] != batch)
+    state = F.struct(F.struct(*_NEWEST).alias("newest"), "first_seen", "batch_counts")
+    stored = states.select(*ISSUE_IN_SPRINT, state.alias("stored"))
+    other_batches = F.filter("stored.batch_counts", lambda entry: ~F.array_contains("counts.batch", entry["batch"]))
+    merged = {
+        "newest": F.greatest("stored.newest", "newest"),
+        "first_seen": F.least("stored.first_seen", "first_seen"),
+        "batch_counts": F.concat(F.coalesce(other_batches, F.array()), "counts"),
+    }
     in_all = F.aggregate("batch_counts.snapshots", F.lit(0).cast("long"), lambda so_far, more: so_far + more)
     return (
-        states.select(*ISSUE_IN_SPRINT, F.struct(*_NEWEST).alias("newest"), "first_seen", other_batches.alias("counts"))
-        .union(arriving)
-        .groupBy(*ISSUE_IN_SPRINT)
-        .agg(
-            F.max("newest").alias("newest"),
-            F.min("first_seen").alias("first_seen"),
-            F.flatten(F.collect_list("counts")).alias("batch_counts"),
-        )
-        .where(F.array_contains("batch_counts.batch", batch))
+        join_on(summaries.where(F.col("batch") == batch), stored, ISSUE_IN_SPRINT, "left", nulls_match=True)
+        .withColumns(merged)
         .select(*ISSUE_IN_SPRINT, "newest.*", "first_seen", in_all.alias("snapshots"), "batch_counts")
     )
 
@@ -78,10 +86,38 @@ def issue_state_history(
     return table.read()
 
 
-def _summarize_batches(snapshots: DataFrame) -> DataFrame:
-    """One row per batch, issue and sprint, so that a single scan serves any number of merges."""
-    return snapshots.groupBy("batch", *ISSUE_IN_SPRINT).agg(
+def _summarize_batches(snapshots: DataFrame, row_count: int) -> DataFrame:
+    """One row per batch, issue and sprint, so that no merge has to read the snapshots.
+
+    A single shuffle by issue and sprint serves both the distinct count and the running totals. Only the very
+    large groups are left to Spark's own plan for a distinct count, which spreads them by id but shuffles twice.
+    """
+    by_issue = [math.ceil(row_count / _SNAPSHOTS_PER_TASK), *ISSUE_IN_SPRINT]
+    is_large = large_groups(snapshots, ISSUE_IN_SPRINT, _MAX_ISSUE_SNAPSHOTS)
+    if is_large is None:
+        return _running_summaries(snapshots.repartition(*by_issue))
+    ordinary = snapshots.where(~is_large).repartition(*by_issue)
+    return _running_summaries(ordinary).unionByName(_running_summaries(snapshots.where(is_large)))
+
+
+def _running_summaries(snapshots: DataFrame) -> DataFrame:
+    """What these snapshots say of each issue and sprint by the end of each batch that has some of them."""
+    up_to_batch = Window.partitionBy(*ISSUE_IN_SPRINT).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    count = F.struct("batch", "snapshots")
+
+    def so_far(aggregate: Column, alone: Column) -> Column:
+        # Rows without a key match no stored issue, and so carry nothing over from other batches either.
+        return F.when(F.isnull("issue_key"), alone).otherwise(aggregate.over(up_to_batch))
+
+    per_batch = snapshots.groupBy(*ISSUE_IN_SPRINT, "batch").agg(
         F.max(F.struct(*_NEWEST)).alias("newest"),
         F.min("execution_timestamp").alias("first_seen"),
         F.count_distinct("snapshot_id").alias("snapshots"),
     )
+    return per_batch.select(
+        *ISSUE_IN_SPRINT,
+        so_far(F.max("newest"), F.col("newest")).alias("newest"),
+        so_far(F.min("first_seen"), F.col("first_seen")).alias("first_seen"),
+        so_far(F.collect_list(count), F.array(count)).alias("counts"),
+        "batch",
+    )

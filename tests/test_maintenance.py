@@ -9,7 +9,7 @@ from sprintgauge import Settings
 from sprintgauge.maintenance import audits, issue_tables, metric_tables, plan_sheets, snapshot_feed
 from sprintgauge.sources.readers import read_plan, read_snapshots, read_table
 from sprintgauge.sources.tables import StoredTable
-from tests.builders import planned, raw_lines, snapshot
+from tests.builders import START, planned, raw_lines, snapshot
 from tests.compare import assert_matches_sql, rows_of
 from tests.failures import Stopped, stop_at_call
 
@@ -93,6 +93,19 @@ def test_a_month_that_has_grown_is_merged_again_without_double_counting(spark, t
     assert_matches_sql(issue_tables.current_issues_merge(spark, grown, output), "current_issues_merge", grown)
 
 
+def test_several_months_are_merged_around_one_that_is_already_stored(spark, tables, output):
+    may, june, july = (datetime(2025, month, 2) for month in (5, 6, 7))
+    stored = [snapshot(hour=3, loaded_at=may), snapshot(hour=9, status="Done", loaded_at=june)]
+    stored.append(snapshot("A-2", 0, sprint_name=None, loaded_at=june))
+    issue_tables.current_issues_merge(spark, tables(issue_snapshots=stored), output)
+    added = [snapshot(hour=1, loaded_at=may), snapshot(hour=5, loaded_at=july), snapshot("A-3", loaded_at=july)]
+    added += [snapshot("A-2", hour, sprint_name=None, loaded_at=month) for hour, month in [(4, may), (2, july)]]
+    grown = tables(issue_snapshots=stored + added)
+    assert_matches_sql(issue_tables.current_issues_merge(spark, grown, output), "current_issues_merge", grown)
+    labels = issue_tables.issue_state_table(spark, output).log.labels()
+    assert [label[:7] for label in labels] == ["2025-05", "2025-06", "2025-05", "2025-07"]
+
+
 def test_a_merge_writes_only_the_issues_of_its_batch(spark, tables, output):
     snapshots = [snapshot(f"A-{n}", sprint_name=name) for n in range(20) for name in "ST"]
     snapshots.append(snapshot("A-7", 1, status="Done", loaded_at=datetime(2025, 6, 1)))
@@ -101,6 +114,26 @@ def test_a_merge_writes_only_the_issues_of_its_batch(spark, tables, output):
     assert rows_of(written, "issue_key", "sprint_name", "status", "snapshots") == [("A-7", "S", "Done", 2)]
 
 
+def test_a_merge_takes_null_keys_missing_ids_and_repeated_rows(spark, tables):
+    june = datetime(2025, 6, 1)
+    snapshots = [
+        *[snapshot("A-1", 0, sprint_name=None)] * 2,
+        snapshot("A-1", 1, sprint_name=None, status=None, loaded_at=june),
+        snapshot("A-1", 0, sprint_name=""),
+        snapshot("A-2", 0, snapshot_id=None),
+        snapshot("A-2", execution_timestamp=None, status="Hold", loaded_at=june),
+        snapshot(None, 1, status="Done"),
+        snapshot(None, 0, status="Hold", loaded_at=june),
+    ]
+    merged = issue_tables.current_issues_merge(spark, tables(issue_snapshots=snapshots))
+    assert rows_of(merged, "issue_key", "sprint_name", "status", "first_seen", "snapshots") == [
+        (None, "S", "Hold", START, 1),
+        ("A-1", None, None, START, 2),
+        ("A-1", "", "Open", START, 1),
+        ("A-2", "S", "Open", START, 1),
+    ]
+
+
 def test_a_rerun_replaces_the_state_history(spark, tables, output):
     for key in ("A-1", "A-2"):
         issue_tables.issue_state_history(spark, tables(issue_snapshots=[snapshot(key)]), output=output)

@@ -3,18 +3,21 @@
 import random
 import re
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from sprintgauge import Settings
 from sprintgauge.catalog import JOBS
+from sprintgauge.maintenance import issue_tables
 from sprintgauge.maintenance.audits import check_snapshots
 from sprintgauge.operators.joins import KeyList, join_on
 from sprintgauge.operators.ordering import SLICE, Ordering, large_groups
 from sprintgauge.operators.snapshots import active_sprints, named_sprints, narrow_to
 from sprintgauge.plans.metrics import sprint_metrics
 from sprintgauge.sources.readers import read_snapshots
+from sprintgauge.sources.workspace import stage
 from tests.builders import planned, snapshot
 from tests.compare import assert_matches_sql, rows_of
 
@@ -102,6 +105,26 @@ def test_a_roster_that_is_only_counted_is_not_collected(spark, messy, plan_of):
     assert "collect_list" not in plan_of(JOBS["most_recent_sprint"](spark, messy))
 
 
+def test_a_merge_of_many_months_shuffles_snapshots_once_and_looks_up_states_once(spark, configure, tables, plan_of):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    source = tables(issue_snapshots=[snapshot(loaded_at=datetime(2025, month, 2)) for month in (5, 6, 7)])
+    with (
+        patch.object(issue_tables, "stage", wraps=stage) as staged,
+        patch.object(issue_tables, "KeyList", wraps=KeyList) as lookups,
+    ):
+        assert rows_of(issue_tables.current_issues_merge(spark, source), "snapshots") == [(3,)]
+    summaries = staged.call_args_list[0].args[0]
+    assert (plan_of(summaries).count("Exchange"), lookups.call_count) == (1, 1)
+
+
+def test_a_merge_spreads_the_snapshots_of_a_hot_issue_by_id(spark, tables, plan_of):
+    hot = [snapshot(loaded_at=datetime(2025, month, 2)) for month in (5, 6) for _ in range(15_000)]
+    source = tables(issue_snapshots=[*hot, *hot[:50], snapshot("A-2"), snapshot(sprint_name=None)])
+    with patch.object(issue_tables, "stage", wraps=stage) as staged:
+        assert_matches_sql(issue_tables.current_issues_merge(spark, source), "current_issues_merge", source)
+    assert re.search(r"Exchange hashpartitioning\(.*snapshot_id", plan_of(staged.call_args_list[0].args[0]))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_calculations_equal_those_of_one_window(spark, configure, keys):
     configure(KEEP_SMALL_PARTITIONS)
